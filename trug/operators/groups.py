@@ -1,0 +1,29 @@
+"""Working per group, where "no group columns" means the whole table is one group."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row
+
+
+def attach(rows: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the columns of ``facts``, which has one row per group, to that group's rows.
+
+    Facts about the whole table are attached as scalar subqueries, which are computed once.
+    """
+    if by:
+        return rows.join(facts, list(by))
+    return rows.withColumns({name: facts.select(name).scalar() for name in facts.columns})
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of tables that have the same column names."""
+    return reduce(DataFrame.unionByName, tables)
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a model-sized table, failing rather than fetching more than ``limit`` rows."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise ValueError(f"more than {limit} {what}")
+    return collected
