@@ -28,6 +28,12 @@ def links(replacements: DataFrame) -> DataFrame:
     return both_ways.toDF("node", "neighbour").distinct()
 
 
+def edges_touching(replacements: DataFrame, varieties: DataFrame) -> DataFrame:
+    """The edges, as stored, that have a ``variety_id`` of the given rows at either end."""
+    keys = varieties.select("variety_id").distinct()
+    return replacements.where(F.col("variety").isin(keys) | F.col("replace_with").isin(keys))
+
+
 def direct_replacements(key_sets: DataFrame, replacements: DataFrame) -> DataFrame:
     """Per ``request_id``, the varieties outside its ``keys`` that one edge links to them.
 

@@ -9,12 +9,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import BisectingKMeans, KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.concurrency import concurrently
 from trug.functions.vectors import constant
 from trug.settings import CLUSTER_ITERATIONS, RANDOM_SEED
+from trug.sources.tables import local_table
 
 BISECTING = "bisecting"
 KMEANS = "kmeans"
@@ -131,6 +132,19 @@ def most_balanced(candidates: Sequence[Segmentation]) -> Segmentation:
     return min(candidates, key=lambda fit: (fit.balance_score is None, fit.balance_score or 0))
 
 
+def balanced_segmentation(profiles: DataFrame, k: int) -> Segmentation:
+    """Fit the candidates on stored profiles and keep the most balanced."""
+    return most_balanced(fit_candidates(Points.of(profiles), k))
+
+
+def scoreboard(spark: SparkSession, candidates: Sequence[Segmentation]) -> DataFrame:
+    """One row per candidate: its segments' ``sizes``, its score, and whether it is ``chosen``."""
+    chosen = most_balanced(candidates)
+    rows = [(fit.algorithm, fit.sizes, fit.balance_score, fit is chosen) for fit in candidates]
+    schema = "algorithm STRING, sizes ARRAY<BIGINT>, balance_score DOUBLE, chosen BOOLEAN"
+    return local_table(spark, rows, schema)
+
+
 def group_sizes(members: DataFrame, group: str) -> DataFrame:
     """The number of distinct ``members`` in each group of any given segmentation."""
     return members.groupBy(group).agg(F.count_distinct("customer").alias("members"))

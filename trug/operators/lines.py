@@ -37,7 +37,8 @@ def among(rows: DataFrame, column: str, values: DataFrame | Collection | None) -
     if values is None:
         return rows
     if isinstance(values, DataFrame):
-        return rows.join(values.select(column).distinct(), column, "left_semi")
+        kept = rows.join(values.select(column).distinct(), column, "left_semi")
+        return kept.select(rows.columns)
     return rows.where(F.col(column).isin(list(values)))
 
 

@@ -98,6 +98,12 @@ def predict(baskets: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
+def predict_per_group(baskets: DataFrame, rules: RuleIndex, keys: Sequence[str]) -> DataFrame:
+    """The non-empty predictions per ``keys``, which may name columns that the rules carry."""
+    lacking = rules.firing(baskets).where(~F.col("held"))
+    return lacking.groupBy(*keys).agg(sorted_set("consequent").alias("prediction"))
+
+
 def prediction_order() -> list[Column]:
     """Smallest basket first, then predictions descending, compared label by label."""
     return [F.asc("item_size"), F.desc("prediction")]

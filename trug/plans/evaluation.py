@@ -11,7 +11,7 @@ from trug.functions.measures import charge_year, share_at_least
 from trug.functions.text import joined
 from trug.operators import lines
 from trug.operators.baskets import basket_counts
-from trug.operators.clustering import Points, fit_candidates, most_balanced
+from trug.operators.clustering import balanced_segmentation
 from trug.operators.containment import count_itemsets
 from trug.operators.groups import union_all
 from trug.operators.itemsets import frequent_itemsets
@@ -172,7 +172,7 @@ def segmented_model_backtest(
 
     def fit_segments() -> DataFrame:
         profiles = Profiles.of(product_sets(earlier, cutoff), BREADTH_LIMIT).rows
-        chosen = most_balanced(fit_candidates(Points.of(profiles), segment_count))
+        chosen = balanced_segmentation(profiles, segment_count)
         return materialize(chosen.assign(profiles).select("customer", "segment"))
 
     segments, shop_wide = concurrently(

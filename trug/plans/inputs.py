@@ -59,9 +59,13 @@ def rules_from_lines(
     return mine_rules(baskets, thresholds, by, max_antecedent)
 
 
+def customer_sets(shop: Shop, cutoff: int, grain: str = GROUP) -> DataFrame:
+    """The products that each customer bought after the cutoff, as ``items``."""
+    return product_sets(lines.with_box(shop.lines, shop.boxes), cutoff, grain)
+
+
 def customer_profiles(
     shop: Shop, cutoff: int, grain: str = GROUP, breadth_limit: int = BREADTH_LIMIT
 ) -> Profiles:
     """The profiles of the shop's customers, from what they bought after the cutoff."""
-    boxed = lines.with_box(shop.lines, shop.boxes)
-    return Profiles.of(product_sets(boxed, cutoff, grain), breadth_limit)
+    return Profiles.of(customer_sets(shop, cutoff, grain), breadth_limit)

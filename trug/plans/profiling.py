@@ -11,10 +11,10 @@ from trug.operators.baskets import larger_than
 from trug.operators.clustering import balance_of, group_sizes
 from trug.operators.groups import attach
 from trug.operators.neighbours import ORDERINGS, nearest_customers
-from trug.operators.profiles import GROUP, VARIETY, Profiles, bought_by_customers, product, product_sets
+from trug.operators.profiles import GROUP, VARIETY, Profiles, bought_by_customers, product
 from trug.operators.projection import with_components
 from trug.operators.ranking import numbered
-from trug.plans.inputs import customer_profiles
+from trug.plans.inputs import customer_profiles, customer_sets
 from trug.plans.reports import profile_report
 from trug.registry import job
 from trug.settings import BREADTH_LIMIT, PROFILE_CUTOFF
@@ -189,8 +189,7 @@ def lookalike_customers(
 
 
 def _broad_product_sets(shop: Shop, cutoff: int) -> DataFrame:
-    sets = product_sets(lines.with_box(shop.lines, shop.boxes), cutoff)
-    return materialize(larger_than(sets, BREADTH_LIMIT))
+    return materialize(larger_than(customer_sets(shop, cutoff), BREADTH_LIMIT))
 
 
 def _buyer_shares(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.concurrency import concurrently
-from trug.functions.sets import sorted_set
 from trug.functions.text import joined
 from trug.operators import lines, seeds
 from trug.operators.groups import attach
-from trug.operators.rules import RuleIndex, mine_rules, prediction_order
+from trug.operators.rules import RuleIndex, mine_rules, predict_per_group, prediction_order
 from trug.plans.inputs import labelled_lines, large_baskets, listed_lines, rules_from_lines
 from trug.plans.reports import basket_report, prediction_report
 from trug.registry import job
@@ -115,12 +114,7 @@ def suggested_labels(
 
 def _predictions(subsets: DataFrame, rules: RuleIndex, lists: DataFrame) -> DataFrame:
     """Each subset's distinct predictions; the empty one if some list has nothing to add."""
-    per_list = (
-        rules.firing(subsets)
-        .where(~F.col("held"))
-        .groupBy("items", "list_name")
-        .agg(sorted_set("consequent").alias("prediction"))
-    )
+    per_list = predict_per_group(subsets, rules, ["items", "list_name"])
     answering = per_list.groupBy("items").count()
     answered_by_all = attach(answering, lists).where(F.col("count") == F.col("lists"))
     empty = (

@@ -17,6 +17,7 @@ from trug.operators.clustering import (
     fit_candidates,
     fit_kmeans,
     most_balanced,
+    scoreboard,
 )
 from trug.operators.groups import union_all
 from trug.operators.mixture import fit_mixture
@@ -39,11 +40,9 @@ def write_segments(commit: Commit, profiles: Profiles, segment_count: int) -> Da
     """Fit both clusterings, and write their scores and the more even one's ``segments``."""
     candidates = fit_candidates(Points.of(profiles.rows), segment_count)
     chosen = most_balanced(candidates)
-    scores = [(fit.algorithm, fit.sizes, fit.balance_score, fit is chosen) for fit in candidates]
-    for score in scores:
-        log.info("%s: sizes %s, balance score %s, chosen %s", *score)
-    schema = "algorithm STRING, sizes ARRAY<BIGINT>, balance_score DOUBLE, chosen BOOLEAN"
-    commit.replace("candidates", local_table(profiles.rows.sparkSession, scores, schema))
+    for fit in candidates:
+        log.info("%s: sizes %s, balance score %s", fit.algorithm, fit.sizes, fit.balance_score)
+    commit.replace("candidates", scoreboard(profiles.rows.sparkSession, candidates))
     members = chosen.assign(profiles.rows).select(
         "customer",
         "segment",

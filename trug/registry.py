@@ -1,5 +1,7 @@
 """The jobs that can be started by name from the command line."""
 
+import importlib
+import pkgutil
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -7,10 +9,18 @@ from pyspark.sql import DataFrame
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
-JOBS: dict[str, Callable[..., DataFrame]] = {}
+_JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
 def job(function: Job) -> Job:
     """List a function of ``(spark, data_dir, ...)`` as a job, leaving it unchanged."""
-    JOBS[function.__name__] = function
+    _JOBS[function.__name__] = function
     return function
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every batch and streaming job, by name."""
+    for name in ("trug.plans", "trug.streaming"):
+        for module in pkgutil.walk_packages(importlib.import_module(name).__path__, f"{name}."):
+            importlib.import_module(module.name)
+    return dict(sorted(_JOBS.items()))
