@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.shops import OddShop, Tables, worked_example, write_shop
 from trug.session import build_session
 
-pytest.register_assert_rewrite("tests.sql")
+pytest.register_assert_rewrite("tests.sql", "tests.vectors")
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +45,42 @@ def sample_shop(data_root, pytestconfig) -> str:
 
 def pytest_addoption(parser):
     parser.addoption("--shop", default="sf0.01", help="the sample shop that jobs are checked on")
+
+
+@pytest.fixture(scope="session")
+def example_shop(spark, tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("example"), worked_example())
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> Tables:
+    return OddShop(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def odd_shop(spark, tmp_path_factory, odd_tables) -> str:
+    return write_shop(tmp_path_factory.mktemp("odd"), odd_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_shop(spark, tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change a Spark setting until the end of the test."""
+    originals = {}
+
+    def change(key: str, value: str) -> None:
+        originals.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        spark.conf.set(key, value)

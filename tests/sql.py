@@ -31,13 +31,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
-    """The same columns, types and rows, in any order."""
+def assert_matches(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> int:
+    """The same columns, types and rows, in any order. Returns the number of rows."""
     actual, wanted = result.toArrow(), expected.to_arrow_table()
     assert [(one.name, one.type) for one in actual.schema] == [
         (one.name, one.type) for one in wanted.schema
     ]
     assert_same_rows(zip(*actual.to_pydict().values()), zip(*wanted.to_pydict().values()))
+    return actual.num_rows
+
+
+def rows(table: DataFrame) -> list[tuple]:
+    """A small table as plain tuples in a fixed order."""
+    return sorted(map(tuple, table.collect()), key=_exact_part)
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -1,4 +1,4 @@
-"""Every job whose result can be stated in SQL returns exactly that."""
+"""Every job whose result can be stated in SQL returns exactly that, on any kind of shop."""
 
 import pytest
 
@@ -9,6 +9,14 @@ JOBS = all_jobs()
 STATEMENTS = statements()
 
 
+@pytest.mark.parametrize("shop", ["sample_shop", "odd_shop", "empty_shop"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_shop(spark, sample_shop, name):
-    assert_matches(JOBS[name](spark, sample_shop), connect(sample_shop).sql(STATEMENTS[name]))
+def test_job_matches_its_statement(spark, request, name, shop):
+    data_dir = request.getfixturevalue(shop)
+    count = assert_matches(JOBS[name](spark, data_dir), connect(data_dir).sql(STATEMENTS[name]))
+    assert count > 0 or shop == "empty_shop"
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
+def test_fitted_and_estimated_results_of_an_empty_shop_are_empty(spark, empty_shop, name):
+    assert JOBS[name](spark, empty_shop).collect() == []

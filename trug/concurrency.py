@@ -17,7 +17,8 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Iterative fits and small writes leave most executors idle between their stages, so
     overlapping them shortens a job. The steps keep the caller's job group and tags.
     """
-    with_caller_properties = inheritable_thread_target(spark)
+    # Wrapping each step anew gives it its own copy of the properties, which Spark changes.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        running = [pool.submit(copy_context().run, with_caller_properties(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]

@@ -94,9 +94,10 @@ def fit_kmeans(points: Points, k: int, seed: int = RANDOM_SEED) -> Segmentation:
     """Euclidean k-means. Fewer than ``k`` distinct vectors give fewer segments."""
     if _is_trivial(points, k):
         return _single_segment(KMEANS, points)
+    # The default block solver fails when it finds fewer than k distinct starting centres.
+    estimator = KMeans(k=k, seed=seed, maxIter=CLUSTER_ITERATIONS, solver="row")
     for init_steps in _INIT_STEPS:
-        estimator = KMeans(k=k, seed=seed, maxIter=CLUSTER_ITERATIONS, initSteps=init_steps)
-        model = estimator.fit(points.rows)
+        model = estimator.setInitSteps(init_steps).fit(points.rows)
         fit = Segmentation.of(KMEANS, points.rows, model.transform, model.clusterCenters())
         if len(fit.sizes) == k or not points.more_distinct_than(len(fit.sizes)):
             break
@@ -142,7 +143,7 @@ def scoreboard(spark: SparkSession, candidates: Sequence[Segmentation]) -> DataF
     chosen = most_balanced(candidates)
     rows = [(fit.algorithm, fit.sizes, fit.balance_score, fit is chosen) for fit in candidates]
     schema = "algorithm STRING, sizes ARRAY<BIGINT>, balance_score DOUBLE, chosen BOOLEAN"
-    return local_table(spark, rows, schema)
+    return local_table(spark, rows, schema).where(F.size("sizes") > 0)
 
 
 def group_sizes(members: DataFrame, group: str) -> DataFrame:

@@ -99,14 +99,14 @@ def extract_fetched_boxes(spark: SparkSession, data_dir: str, out_dir: str | Non
 def infer_record_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Discover the fields and types of each source model's records, and load them so typed.
 
-    Writes ``fields``, which it returns, and one ``<model>_records`` table per model.
+    Writes ``fields``, which it returns, and one ``records_of_<model>`` table per model.
     """
     records = materialize(pages.raw_records(Shop(spark, data_dir).pages))
     with Outputs.of_job(spark, "infer_record_schema", out_dir).commit() as commit:
         fields = commit.replace("fields", discover_fields(records))
         models = collect_at_most(fields.select("model_name").distinct(), MAX_MODELS, "source models")
         for (model,) in models:
-            commit.replace(f"{quote(model, safe='')}_records", typed_records(records, fields, model))
+            commit.replace(f"records_of_{quote(model, safe='')}", typed_records(records, fields, model))
     return fields
 
 
