@@ -16,7 +16,14 @@ from trug.sources.tables import SCHEMAS
 Tables = dict[str, list[tuple]]
 
 START = datetime(2024, 1, 1)
-BOX_COLUMNS = ("purchase", "customer", "charge_date", "variety", "total_items", "current_percentage")
+BOX_COLUMNS = (
+    "purchase",
+    "customer",
+    "charge_date",
+    "variety",
+    "total_items",
+    "current_percentage",
+)
 
 
 def at(**elapsed: float) -> datetime:
@@ -139,17 +146,26 @@ class OddShop:
         return {name: value for name, value in pairs if value is not None or self.maybe([1], 0.5)}
 
     def line_page(self) -> dict:
-        lines = [(self.maybe(range(30)), *self.line()[1:]) for _ in range(self.random.randrange(40))]
+        lines = [
+            (self.maybe(range(30)), *self.line()[1:]) for _ in range(self.random.randrange(40))
+        ]
         names = ("_KEY", "cart_box", "variety", "product_group")
         results = [self.fields(names, (self.maybe(range(-40, 120)), *line)) for line in lines]
-        boxes = {key: self.fields(BOX_COLUMNS, self.box()) for key in self.random.sample(range(35), 28)}
+        boxes = {
+            key: self.fields(BOX_COLUMNS, self.box()) for key in self.random.sample(range(35), 28)
+        }
         for box in boxes.values():
             box["purchase"] = self.maybe(range(40))
         varieties = {
-            key: self.fields(("product_group", "color"), self.catalogue.get(self.maybe([key], 0.3), ("new", None)))
+            key: self.fields(
+                ("product_group", "color"),
+                self.catalogue.get(self.maybe([key], 0.3), ("new", None)),
+            )
             for key in self.random.sample([*self.keys[:30], "ghost"], 26)
         }
-        fetched = self.maybe([{"cart_box": boxes, "variety": varieties}] * 9 + [{"cart_box": boxes}])
+        fetched = self.maybe(
+            [{"cart_box": boxes, "variety": varieties}] * 9 + [{"cart_box": boxes}]
+        )
         return self.fields(("fetched_results", "results"), (fetched, results))
 
     def box_page(self) -> dict:
@@ -190,16 +206,25 @@ class OddShop:
         labels = [f"{group} {color}" for group, color in self.catalogue.values()] + [None, "", "?"]
         any_key = [*self.keys, "ghost", "other ghost"]
         chain = [(self.keys[n], self.keys[n + 1]) for n in range(27, 37)]
-        edges = [(self.maybe(any_key[:28]), self.maybe(any_key[:28] + any_key[38:])) for _ in range(25)]
-        members = [(name, self.maybe(self.customers)) for name in self.LISTS[:-1] for _ in range(45)]
+        edges = [
+            (self.maybe(any_key[:28]), self.maybe(any_key[:28] + any_key[38:])) for _ in range(25)
+        ]
+        members = [
+            (name, self.maybe(self.customers)) for name in self.LISTS[:-1] for _ in range(45)
+        ]
         return {
             "variety": [(key, *entry) for key, entry in self.catalogue.items()],
             "cart_box": [(key, *self.box(), self.moment()) for key in range(900)],
-            "cart_box_item": self.repeated([(key, *self.line(), self.moment()) for key in range(4000)]),
+            "cart_box_item": self.repeated(
+                [(key, *self.line(), self.moment()) for key in range(4000)]
+            ),
             "replacement": self.repeated([*chain, *edges, ("v1", "v1"), ("loop", "loop")]),
             "result_page": [self.page(key) for key in range(70)],
             "box_update": self.repeated(
-                [(key, some(850, 950), *self.box(), self.moment(), self.moment()) for key in range(300)]
+                [
+                    (key, some(850, 950), *self.box(), self.moment(), self.moment())
+                    for key in range(300)
+                ]
             ),
             "customer_list": [*members, (self.LISTS[-1], 999)],
             "suggestion_request": self.repeated([

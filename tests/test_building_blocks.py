@@ -21,11 +21,15 @@ from trug.plans.inputs import customer_sets
 from trug.sources.exports import FORMAT_OPTIONS, export
 from trug.sources.scratch import materialize, scratch_scope, shared_folder
 from trug.sources.tables import Shop, local_table
+from trug.streaming.steps import stream_source
 
 
 def test_subsets_come_longest_first_then_in_order(spark):
     sets = local_table(spark, [(1, ["a", "b", "c"]), (2, [])], "id INT, items ARRAY<STRING>")
-    found = {key: ["".join(one) for one in each] for key, each in rows(sets.select("id", subsets("items")))}
+    found = {
+        key: ["".join(one) for one in each]
+        for key, each in rows(sets.select("id", subsets("items")))
+    }
     assert found == {1: ["abc", "ab", "ac", "bc", "a", "b", "c"], 2: []}
 
 
@@ -42,7 +46,9 @@ def test_times_do_not_depend_on_the_sessions_zone(spark, configure):
     table = local_table(spark, [(moment,) for moment in moments], "moment TIMESTAMP_NTZ")
     starts = [row[0] for row in table.select(period_start("moment", 2)).collect()]
     assert starts == [datetime(2025, 3, 9, 2, 30, 2), datetime(1969, 12, 31, 23, 59, 58)]
-    instant = spark.range(1).select(F.timestamp_micros(F.lit(1_741_487_403_000_005)).alias("instant"))
+    instant = spark.range(1).select(
+        F.timestamp_micros(F.lit(1_741_487_403_000_005)).alias("instant")
+    )
     assert instant.select(utc_time("instant")).first()[0] == moments[0]
 
 
@@ -73,12 +79,18 @@ def test_operators_take_keys_of_other_types(spark):
         "box_id STRING, purchase STRING, customer STRING, charge_date STRING",
     )
     catalogue = local_table(
-        spark, [(7, "rose", "red"), (8, "lily", "white")], "variety_id BIGINT, product_group STRING, color STRING"
+        spark,
+        [(7, "rose", "red"), (8, "lily", "white")],
+        "variety_id BIGINT, product_group STRING, color STRING",
+    )
+    purchased = lines.labelled_purchases(
+        order_lines, lines.charged_after(boxes, "2024-01-01"), catalogue
     )
-    purchased = lines.labelled_purchases(order_lines, lines.charged_after(boxes, "2024-01-01"), catalogue)
     assert rows(gather(purchased)) == [("p1", ["lily white", "rose red"])]
     requests = local_table(
-        spark, [("r1", "ann", None), ("r2", None, "8,x")], "request_id STRING, customer STRING, varieties STRING"
+        spark,
+        [("r1", "ann", None), ("r2", None, "8,x")],
+        "request_id STRING, customer STRING, varieties STRING",
     )
     found = seeds.request_seeds(requests, seeds.customer_seeds(purchased, 1), catalogue)
     assert rows(found) == [("r1", ["rose red"]), ("r2", ["lily white"])]
@@ -92,6 +104,17 @@ def test_tables_read_back_unchanged_in_every_format(spark, odd_shop, tmp_path, t
     assert rows(Shop(spark, str(tmp_path)).table(table)) == rows(exported) == rows(original)
 
 
+def test_tables_can_come_from_a_catalog(spark, odd_shop, tmp_path):
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path / 'database'}'")
+    try:
+        spark.catalog.createTable("shop.topic_message", f"{odd_shop}/topic_message.parquet")
+        expected = rows(Shop(spark, odd_shop).messages)
+        assert rows(Shop(spark, "catalog:shop").messages) == expected
+        assert rows(stream_source(spark, "catalog:shop")) == expected
+    finally:
+        spark.sql("DROP DATABASE shop CASCADE")
+
+
 def test_an_export_never_overwrites(spark, tmp_path):
     with pytest.raises(PySparkException, match="already exists"):
         export(spark.range(1), str(tmp_path))

@@ -83,7 +83,9 @@ def test_lookalikes_are_nearly_the_best_possible(spark, shop):
     np.fill_diagonal(similarity, -1)
 
     result = profiling.lookalike_customers(spark, shop).toArrow().to_pandas()
-    result = result.sort_values(["customer", "similarity", "lookalike"], ascending=[True, False, True])
+    result = result.sort_values(
+        ["customer", "similarity", "lookalike"], ascending=[True, False, True]
+    )
     assert list(result.place) == [1, 2, 3, 4, 5] * len(profiles)
     assert not result.duplicated(["customer", "lookalike"]).any()
     pairs = tuple(profiles.index.get_indexer(result[name]) for name in ("customer", "lookalike"))
@@ -93,7 +95,9 @@ def test_lookalikes_are_nearly_the_best_possible(spark, shop):
 
 
 def test_lookalikes_when_few_others_exist(spark):
-    profiles = local_table(spark, [(1, [0, 1]), (2, [0, 1]), (3, [5])], "customer INT, slots ARRAY<INT>")
+    profiles = local_table(
+        spark, [(1, [0, 1]), (2, [0, 1]), (3, [5])], "customer INT, slots ARRAY<INT>"
+    )
     assert rows(neighbours.nearest_customers(profiles, 5)) == [
         (1, 1, 2, 1.0),
         (1, 2, 3, 0.0),
@@ -106,7 +110,9 @@ def test_lookalikes_when_few_others_exist(spark):
 
 def test_a_crowd_with_one_profile_is_served_by_a_few_of_its_members(spark):
     crowd = [(customer, [0, 1, 2]) for customer in range(3000)] + [(3000, [0, 1, 2, 3])]
-    found = neighbours.nearest_customers(local_table(spark, crowd, "customer INT, slots ARRAY<INT>"), 2)
+    found = neighbours.nearest_customers(
+        local_table(spark, crowd, "customer INT, slots ARRAY<INT>"), 2
+    )
     assert rows(found.groupBy("lookalike", "similarity").count()) == [
         (0, 0.75, 1),
         (0, 1.0, 2999),

@@ -1,20 +1,25 @@
 """Every job whose result can be stated in SQL returns exactly that, on any kind of shop."""
 
+from functools import partial
+
 import pytest
 
 from tests.sql import assert_matches, connect, statements
+from trug.concurrency import concurrently
 from trug.registry import all_jobs
 
 JOBS = all_jobs()
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("shop", ["sample_shop", "odd_shop", "empty_shop"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, request, name, shop):
-    data_dir = request.getfixturevalue(shop)
-    count = assert_matches(JOBS[name](spark, data_dir), connect(data_dir).sql(STATEMENTS[name]))
-    assert count > 0 or shop == "empty_shop"
+def test_job_matches_its_statement(spark, subtests, name, sample_shop, odd_shop, empty_shop):
+    shops = {"sample": sample_shop, "odd": odd_shop, "empty": empty_shop}
+    results = concurrently(spark, *[partial(JOBS[name], spark, shop) for shop in shops.values()])
+    for (kind, shop), result in zip(shops.items(), results):
+        with subtests.test(shop=kind):
+            count = assert_matches(result, connect(shop).sql(STATEMENTS[name]))
+            assert count > 0 or kind == "empty"
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])

@@ -21,10 +21,14 @@ def stored(spark, folder, table):
 
 
 @pytest.mark.parametrize(("job", "source", "table"), MERGES)
-def test_loads_in_any_order_equal_one_load(spark, odd_shop, odd_tables, tmp_path, job, source, table):
+def test_loads_in_any_order_equal_one_load(
+    spark, odd_shop, odd_tables, tmp_path, job, source, table
+):
     job(spark, odd_shop, str(tmp_path / "at_once"))
     for number, start in enumerate([1, 0, 1]):
-        load = write_shop(tmp_path / f"load{number}", {**odd_tables, source: odd_tables[source][start::2]})
+        load = write_shop(
+            tmp_path / f"load{number}", {**odd_tables, source: odd_tables[source][start::2]}
+        )
         job(spark, load, str(tmp_path / "in_loads"))
     assert stored(spark, tmp_path / "in_loads", table) == stored(spark, tmp_path / "at_once", table)
 
@@ -38,7 +42,9 @@ def test_a_repeated_merge_reports_no_change(spark, odd_shop, out_dir, job, uncha
     assert second == [(*row[:-1], unchanged) for row in first]
 
 
-def test_a_stopped_merge_leaves_the_table_readable(spark, odd_shop, odd_tables, out_dir, monkeypatch):
+def test_a_stopped_merge_leaves_the_table_readable(
+    spark, odd_shop, odd_tables, out_dir, monkeypatch
+):
     create_text = Location.create_text
 
     def stop_before_the_second_commit(location, text):
@@ -50,7 +56,8 @@ def test_a_stopped_merge_leaves_the_table_readable(spark, odd_shop, odd_tables,
         patch.setattr(Location, "create_text", stop_before_the_second_commit)
         merges.upsert_boxes(spark, odd_shop, out_dir)
     assert set(stored(spark, out_dir, "boxes")) == {(*box, None) for box in odd_tables["cart_box"]}
-    assert rows(merges.upsert_boxes(spark, odd_shop, out_dir)) == rows(merges.upsert_boxes(spark, odd_shop))
+    resumed = merges.upsert_boxes(spark, odd_shop, out_dir)
+    assert rows(resumed) == rows(merges.upsert_boxes(spark, odd_shop))
 
 
 def test_refreshed_itemsets_equal_mining_at_once_and_stay_so(spark, odd_shop, tmp_path, out_dir):
@@ -58,6 +65,7 @@ def test_refreshed_itemsets_equal_mining_at_once_and_stay_so(spark, odd_shop, tm
     mining.refresh_itemsets(spark, odd_shop, out_dir)
     baskets = stored(spark, out_dir, "baskets")
     repeated = mining.refresh_itemsets(spark, odd_shop, out_dir)
-    assert repeated.where("freq_before != freq_after OR frequent_before != frequent_after").isEmpty()
+    differs = "freq_before != freq_after OR frequent_before != frequent_after"
+    assert repeated.where(differs).isEmpty()
     assert stored(spark, out_dir, "baskets") == baskets
     assert stored(spark, out_dir, "itemsets") == stored(spark, tmp_path / "at_once", "itemsets")

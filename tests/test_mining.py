@@ -69,7 +69,11 @@ def test_more_frequent_items_than_fit_a_machine_word(spark):
 
 def test_support_is_exact_on_the_boundary(spark):
     baskets = [("shop", n, [item for item in (6, 7, 8) if n < item]) for n in range(100)]
-    assert mined(spark, baskets, "0.07") == {("shop", (7,)): 7, ("shop", (8,)): 8, ("shop", (7, 8)): 7}
+    assert mined(spark, baskets, "0.07") == {
+        ("shop", (7,)): 7,
+        ("shop", (8,)): 8,
+        ("shop", (7, 8)): 7,
+    }
 
 
 def test_a_very_wide_basket_counts_in_full(spark):
@@ -109,7 +113,9 @@ def test_rules_and_predictions_equal_those_of_fp_growth(baskets, rules):
     expected = [(sorted(row[0]), row[1][0], *row[2:]) for row in model.associationRules.collect()]
     assert_same_rows(rules.select(model.associationRules.columns).collect(), expected)
     predictions = predict(baskets, rules, ["purchase"]).select("purchase", "prediction")
-    transformed = [(row.purchase, sorted(row.prediction)) for row in model.transform(baskets).collect()]
+    transformed = [
+        (row.purchase, sorted(row.prediction)) for row in model.transform(baskets).collect()
+    ]
     assert_same_rows(predictions.collect(), transformed)
 
 

@@ -68,7 +68,7 @@ def test_only_one_complete_object_with_results_is_ok(spark, tmp_path, out_dir, m
 def test_unusable_pages_are_set_aside_with_their_bodies(spark, odd_shop, out_dir, job, model):
     job(spark, odd_shop, out_dir)
     expected = connect(odd_shop).sql(f"""
-        WITH {PAGE_LINES} SELECT page_id, model_name, fetched_at, status, body FROM judged
+        WITH {PAGE_LINES} SELECT page_id, model_name, fetched_at, status, body FROM checked
         WHERE status <> 'ok' AND model_name = '{model}'""")
     assert_same_rows(Outputs(spark, out_dir).read("quarantine").collect(), expected.fetchall())
 
@@ -83,7 +83,8 @@ def test_lookups_stay_within_a_page_and_failures_are_reported(spark, tmp_path, o
         json.dumps({"results": [line | {"product_group": "lily"}]}),
     ]
     shop = shop_with_bodies(tmp_path / "shop", bodies)
-    assert rows(ingestion.baskets_from_pages(spark, shop, out_dir, size_limit=0)) == [(7, "rose red", 1)]
+    baskets = ingestion.baskets_from_pages(spark, shop, out_dir, size_limit=0)
+    assert rows(baskets) == [(7, "rose red", 1)]
     assert rows(Outputs(spark, out_dir).read("skipped_records").drop("item_id")) == [
         (0, 2, "unknown_variety"),
         (0, 3, "null_color"),
@@ -92,7 +93,9 @@ def test_lookups_stay_within_a_page_and_failures_are_reported(spark, tmp_path, o
     ]
 
 
-def test_pages_can_come_from_a_folder_of_files(spark, odd_shop, odd_tables, empty_shop, tmp_path, out_dir):
+def test_pages_can_come_from_a_folder_of_files(
+    spark, odd_shop, odd_tables, empty_shop, tmp_path, out_dir
+):
     folder = tmp_path / "pages"
     folder.mkdir()
     for page_id, model, _, body in odd_tables["result_page"]:
@@ -147,8 +150,10 @@ def test_inferred_box_records_equal_the_parsed_json(spark, sample_shop):
     for row in loaded:
         record = expected[row.page_id, row.record_index]
         for name in row.__fields__[2:]:
-            nested = isinstance(record.get(name), dict | list)
-            assert (len(json.loads(row[name])) == len(record[name])) if nested else row[name] == record.get(name)
+            if isinstance(record.get(name), dict | list):
+                assert len(json.loads(row[name])) == len(record[name])
+            else:
+                assert row[name] == record.get(name)
 
 
 def test_multi_line_json_files_are_loaded_with_an_inferred_schema(spark, empty_shop, tmp_path):

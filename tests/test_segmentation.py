@@ -1,4 +1,4 @@
-"""Fitted segments, judged by their properties and against NumPy."""
+"""Fitted segments, checked by their properties and against NumPy."""
 
 import numpy as np
 import pandas as pd
@@ -144,7 +144,8 @@ def test_refined_lists_equal_plain_k_means_from_their_centres(spark, shop, profi
 def test_both_years_go_to_the_first_years_centres(spark, shop, out_dir):
     def profiles_of(year: int) -> pd.DataFrame:
         query = f"""
-            WITH {BOXED_LINES} SELECT customer, list_distinct(list(product_group)) AS items FROM boxed
+            WITH {BOXED_LINES}
+            SELECT customer, list_distinct(list(product_group)) AS items FROM boxed
             WHERE year = {year} AND purchase IS NOT NULL AND customer IS NOT NULL
             GROUP BY customer HAVING len(items) > 3"""
         return indicator_matrix(connect(shop).sql(query).fetchall())
@@ -209,7 +210,8 @@ def test_there_are_as_many_segments_as_distinct_profiles_allow(spark, tmp_path,
     assert list(chosen.segment) == segments
     assert set(chosen.algorithm) == {"bisecting"}
     assert list(by_customer(segmentation.kmeans_segments(spark, shop)).segment) == segments
-    assert segmentation.mixture_profile_segments(spark, shop).where("chosen").count() == len(planted)
+    compared = segmentation.mixture_profile_segments(spark, shop)
+    assert compared.where("chosen").count() == len(planted)
 
 
 def test_a_single_profile_is_projected_to_the_origin(spark, tmp_path):
@@ -229,7 +231,12 @@ def test_fitted_centres_of_three_squares(spark, fit):
 
 @pytest.mark.parametrize(
     ("sizes", "winner"),
-    [([[6, 4, 2], [4, 4, 4]], 1), ([[7, 3, 2], [7, 3, 2]], 0), ([[11, 1], [12]], 0), ([[12], [11, 1]], 1)],
+    [
+        ([[6, 4, 2], [4, 4, 4]], 1),
+        ([[7, 3, 2], [7, 3, 2]], 0),
+        ([[11, 1], [12]], 0),
+        ([[12], [11, 1]], 1),
+    ],
 )
 def test_the_lowest_deviation_wins_and_the_first_wins_ties(sizes, winner):
     candidates = [Segmentation(str(n), one, [], lambda rows: rows) for n, one in enumerate(sizes)]

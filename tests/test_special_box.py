@@ -38,7 +38,9 @@ def weighted_log_density(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def shop_with_fills(folder, fills: list[list[float | None]]) -> str:
     """A shop in which customer n bought one special box for each fill in the n-th list."""
     bought = [(customer, fill) for customer, own in enumerate(fills) for fill in own]
-    boxes = [(n, n, who, None, "box-assorted", None, fill, START) for n, (who, fill) in enumerate(bought)]
+    boxes = [
+        (n, n, who, None, "box-assorted", None, fill, START) for n, (who, fill) in enumerate(bought)
+    ]
     return write_shop(folder, {"cart_box": boxes})
 
 
@@ -65,7 +67,9 @@ def test_the_mixture_reproduces_itself_and_beats_one_gaussian(spark, shop, score
 def test_the_mixture_recovers_planted_groups_despite_an_extreme_outlier(spark):
     rng = np.random.default_rng(1)
     points = np.vstack([rng.normal(0, 0.1, (300, 2)), rng.normal(5, 1, (100, 2)), [[60, 60]]])
-    table = local_table(spark, [(n, *point) for n, point in enumerate(points)], "customer INT, x DOUBLE, y DOUBLE")
+    table = local_table(
+        spark, [(n, *point) for n, point in enumerate(points)], "customer INT, x DOUBLE, y DOUBLE"
+    )
     result = by_customer(fit_mixture(table, ["x", "y"], 2, start=F.col("x")).predict(table))
     assert list(result.prediction) == [0] * 300 + [1] * 101
     assert result.probabilities.iloc[-1].tolist() == [0, 1]
@@ -83,4 +87,5 @@ def test_degenerate_buyers_still_get_segments(spark, tmp_path, fills):
 
 def test_summation_noise_is_not_mistaken_for_a_deviation(spark, tmp_path):
     shop = shop_with_fills(tmp_path, [[0.1] * count for count in (1, 3, 6, 7)])
-    assert set(by_customer(special_box.special_box_profiles(spark, shop)).acurrent_percentage) == {0}
+    profiles = by_customer(special_box.special_box_profiles(spark, shop))
+    assert set(profiles.acurrent_percentage) == {0}

@@ -50,14 +50,17 @@ def stop_at_batch(patch, batch_id: int, after_commit: bool) -> None:
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_stops_and_replays_neither_lose_nor_double(spark, odd_tables, tmp_path, out_dir, monkeypatch, name):
+def test_stops_and_replays_neither_lose_nor_double(
+    spark, odd_tables, tmp_path, out_dir, monkeypatch, name
+):
     job, source = all_jobs()[name], SOURCES[name]
     shop = write_shop(tmp_path / "shop", {**odd_tables, source: odd_tables[source][0::3]})
     job(spark, shop, out_dir)
     for start in (1, 2):
         add_file(shop, source, odd_tables[source][start::3])
     for after_commit in (False, True):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+        stopped = pytest.raises(StreamingQueryException, match="Interrupted")
+        with monkeypatch.context() as patch, stopped:
             stop_at_batch(patch, 1, after_commit)
             job(spark, shop, out_dir, pace=FILE_BY_FILE)
         assert Outputs(spark, out_dir).batch_id == int(after_commit)
@@ -81,7 +84,9 @@ def test_a_followed_stream_writes_while_it_runs(spark, tmp_path, out_dir):
     opening = [message(1, "a b a", 0), message(2, "b  c", 1.999)]
     shop = write_shop(tmp_path / "shop", {"topic_message": opening})
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(words.stream_word_counts, spark, shop, out_dir, pace=Pace(follow=True))
+        running = pool.submit(
+            words.stream_word_counts, spark, shop, out_dir, pace=Pace(follow=True)
+        )
         try:
             first = counts_after(0)
             add_file(shop, "topic_message", [message(3, "a A", 2), message(4, "", 3)])
@@ -102,18 +107,21 @@ def test_tables_exist_before_anything_arrives(spark, tmp_path, out_dir):
 
 def test_pair_rules_are_withdrawn_and_found_for_labels_that_catch_on(spark, tmp_path, out_dir):
     def lines(boxes: range, groups: str) -> list[tuple]:
-        return [(box * 1000 + ord(group), box, "v", group, START) for box in boxes for group in groups]
+        return [
+            (box * 1000 + ord(group), box, "v", group, START) for box in boxes for group in groups
+        ]
 
     def current_rules() -> set[tuple]:
         found = purchases.stream_pair_rules(spark, shop, out_dir, thresholds=Thresholds(1, 0.5, 1))
         return set(rows(found.select("antecedent", "consequent", "freq")))
 
+    opening = lines(range(9), "ab") + lines(range(9, 30), "x") + lines(range(9, 10), "y")
     shop = write_shop(
         tmp_path / "shop",
         {
             "variety": [("v", None, "red")],
             "cart_box": [(n, n, None, None, None, None, None, START) for n in range(30)],
-            "cart_box_item": lines(range(9), "ab") + lines(range(9, 30), "x") + lines(range(9, 10), "y"),
+            "cart_box_item": opening,
         },
     )
     assert current_rules() == {("a red", "b red", 9), ("b red", "a red", 9)}
@@ -125,7 +133,11 @@ def test_moved_and_cancelled_boxes_leave_no_trace(spark, tmp_path, out_dir):
     def box(purchase, customer, size) -> tuple:
         return purchase, customer, None, "box-assorted", size, None
 
-    boxes = [(1, *box(1, 10, 0.1), START), (2, *box(2, 10, 1e30), START), (3, *box(3, 20, 5.0), START)]
+    boxes = [
+        (1, *box(1, 10, 0.1), START),
+        (2, *box(2, 10, 1e30), START),
+        (3, *box(3, 20, 5.0), START),
+    ]
     shop = write_shop(tmp_path / "shop", {"cart_box": boxes})
     add_file(shop, "box_update", [(1, 2, *box(2, 30, 7.0), START, START)])
     add_file(shop, "box_update", [(2, 3, *box(None, 20, 5.0), at(days=2), START)])
@@ -134,7 +146,9 @@ def test_moved_and_cancelled_boxes_leave_no_trace(spark, tmp_path, out_dir):
     assert rows(result) == [(10, 1, None, 0.1), (30, 1, None, 7.0)]
 
 
-def test_streamed_segments_are_fitted_once_and_stay_current(spark, sample_shop, tmp_path, out_dir, monkeypatch):
+def test_streamed_segments_are_fitted_once_and_stay_current(
+    spark, sample_shop, tmp_path, out_dir, monkeypatch
+):
     database = connect(sample_shop)
     lines = database.sql("FROM cart_box_item ORDER BY stored_at, item_id").fetchall()
     # One common group is held back, so that the vocabulary has to grow later.
@@ -159,6 +173,8 @@ def test_streamed_segments_are_fitted_once_and_stay_current(spark, sample_shop,
 
 def test_kafka_records_become_messages(spark):
     record = (None, "crème a".encode(), datetime(2025, 1, 15, 9, 0, 1, 7, tzinfo=timezone.utc))
-    messages = decoded(local_table(spark, [record], "key BINARY, value BINARY, timestamp TIMESTAMP"))
+    messages = decoded(
+        local_table(spark, [record], "key BINARY, value BINARY, timestamp TIMESTAMP")
+    )
     moment = datetime(2025, 1, 15, 9, 0, 1, 7)
     assert rows(messages) == [(None, "crème a", moment, moment)]

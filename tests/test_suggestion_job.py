@@ -53,7 +53,9 @@ def test_rules_follow_from_the_written_segments(spark, shop, out_dir):
     database = with_segments_as_lists(shop, segments)
     assert assert_matches(result, database.sql(SEGMENT_RULES_SQL)) > 0
     assert rows(segments) == rows(segmentation.segment_customers(spark, shop))
-    assert_same_rows(segment_baskets(spark, shop).collect(), database.sql(LIST_BASKETS_SQL).fetchall())
+    assert_same_rows(
+        segment_baskets(spark, shop).collect(), database.sql(LIST_BASKETS_SQL).fetchall()
+    )
 
 
 def test_single_requests_are_answered_from_a_stored_model(spark, odd_shop, odd_tables, out_dir):
@@ -86,7 +88,9 @@ def test_a_segment_without_baskets_has_no_rules(spark, example_shop, out_dir):
     assert result.collect() == []
 
 
-def test_segments_and_rules_are_replaced_together_or_not_at_all(spark, odd_shop, out_dir, monkeypatch):
+def test_segments_and_rules_are_replaced_together_or_not_at_all(
+    spark, odd_shop, out_dir, monkeypatch
+):
     def segments_in(table: str) -> set[int]:
         return {row.segment for row in Outputs(spark, out_dir).read(table).collect()}
 
@@ -113,7 +117,11 @@ def test_the_backtest_equals_a_recount_that_cannot_see_the_later_boxes(
         {segmented} WHERE charge_date <= {RECENT_CUTOFF} UNION ALL
         SELECT -1, purchase, label FROM purchased WHERE charge_date <= {RECENT_CUTOFF}"""
     tests = baskets(f"{segmented} WHERE charge_date > {RECENT_CUTOFF}", 4, "tests")
-    applicable = {"shop_wide": "r.grp = -1", "own_segment": "r.grp = t.grp", "all_segments": "r.grp >= 0"}
+    applicable = {
+        "shop_wide": "r.grp = -1",
+        "own_segment": "r.grp = t.grp",
+        "all_segments": "r.grp >= 0",
+    }
 
     result = evaluation.segmented_model_backtest(spark, odd_shop).collect()
     overall = {row.strategy: row for row in result if row.scope == "all"}

@@ -29,8 +29,8 @@ def test_every_line_is_accepted_rejected_or_out_of_scope(spark, example_shop, ou
         ("v8", "null_color"),
         ("v99", "unknown_variety"),
     ]
-    totals = Outputs(spark, out_dir).read("totals").select("outcome", "lines")
-    assert dict(rows(totals)) == {"accepted": 15, "rejected": 4, "out_of_scope": 1}
+    totals = Outputs(spark, out_dir).read("totals").first()
+    assert totals.asDict() == {"accepted": 15, "rejected": 4, "out_of_scope": 1}
 
 
 def test_boxes_of_a_purchase_form_one_basket(spark, example_shop):
@@ -107,7 +107,9 @@ def test_a_variety_list_is_answered_and_its_bad_keys_reported(spark, example_sho
 
 
 def test_profiles_use_a_strict_cutoff_and_lines_that_baskets_reject(spark, example_shop, out_dir):
-    found = profiling.purchase_profiles(spark, example_shop, out_dir, cutoff=20180101, breadth_limit=0)
+    found = profiling.purchase_profiles(
+        spark, example_shop, out_dir, cutoff=20180101, breadth_limit=0
+    )
     assert rows(found) == [(1, 3, "1110"), (2, 4, "1111"), (3, 4, "1111")]
     written = Outputs(spark, out_dir)
     assert rows(written.read("vocabulary")) == [("fern", 0), ("lily", 1), ("rose", 2), ("tulip", 3)]

@@ -24,7 +24,9 @@ def by_customer(result: DataFrame) -> pd.DataFrame:
 
 
 def squared_distances(points: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({name: ((points - row) ** 2).sum(axis=1) for name, row in centres.iterrows()})
+    return pd.DataFrame(
+        {name: ((points - row) ** 2).sum(axis=1) for name, row in centres.iterrows()}
+    )
 
 
 def distance_to_own_mean(points: pd.DataFrame, segments: pd.Series) -> pd.Series:

@@ -69,7 +69,8 @@ def job_arguments(job: Callable, given: dict[str, object]) -> dict[str, object]:
         elif dataclasses.is_dataclass(kind):
             names = [field.name for field in dataclasses.fields(kind)]
             if fields := {name: given[name] for name in names if name in given}:
-                arguments[option] = dataclasses.replace(default, **fields) if default else kind(**fields)
+                defaults = dataclasses.asdict(default) if default else {}
+                arguments[option] = kind(**defaults | fields)
     return arguments
 
 

@@ -1,6 +1,5 @@
 """Moving between arrays, scalar columns and MLlib vectors."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,13 +21,3 @@ def vector_columns(vector: str, names: Sequence[str]) -> list[Column]:
 def indicator_text(vector: str) -> Column:
     """A 0/1 vector as one character per entry."""
     return F.array_join(vector_to_array(F.col(vector)).cast("array<int>").cast("array<string>"), "")
-
-
-def total(values: Column | str) -> Column:
-    """The sum of an array of numbers."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def constant(value: list | dict, data_type: str) -> Column:
-    """A nested model parameter as one literal, sent to the JVM in a single call."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -51,7 +51,9 @@ def from_drafts(drafts: DataFrame) -> DataFrame:
 
 
 def from_rows(
-    spark: SparkSession, rows: Iterable[tuple[object, Sequence[str] | None]], id_type: str = "BIGINT"
+    spark: SparkSession,
+    rows: Iterable[tuple[object, Sequence[str] | None]],
+    id_type: str = "BIGINT",
 ) -> DataFrame:
     """A caller's own ``(id, labels)`` pairs as baskets."""
     return from_drafts(local_table(spark, rows, f"basket_id {id_type}, item_labels ARRAY<STRING>"))

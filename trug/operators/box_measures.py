@@ -50,9 +50,9 @@ def moments(measures: DataFrame) -> DataFrame:
 
 def standardized(measures: DataFrame, scale: DataFrame) -> DataFrame:
     """Add the z-scores and their ``features`` vector, by the three rows of ``moments``."""
-    scores = {row.measure: zscore(row.measure, row.mean_value, row.deviation) for row in scale.take(len(SCORES))}
-    scored = measures.withColumns({score: scores[name] for name, score in SCORES.items()})
-    return scored.withColumn("features", dense_vector(list(SCORES.values())))
+    spreads = {row.measure: (row.mean_value, row.deviation) for row in scale.take(len(SCORES))}
+    scores = {score: zscore(name, *spreads[name]) for name, score in SCORES.items()}
+    return measures.withColumns(scores).withColumn("features", dense_vector(list(scores)))
 
 
 def buyer_profiles(boxes: DataFrame, variety: object) -> DataFrame:

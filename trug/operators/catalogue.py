@@ -55,7 +55,9 @@ def label_offers(catalogue: DataFrame, replacements: DataFrame) -> DataFrame:
         .where(F.col("label").isNotNull())
         .join(links(replacements), F.col("variety_id") == F.col("node"), "left")
         .groupBy("label")
-        .agg(sorted_set("variety_id").alias("varieties"), sorted_set("neighbour").alias("neighbours"))
+        .agg(
+            sorted_set("variety_id").alias("varieties"), sorted_set("neighbour").alias("neighbours")
+        )
     )
 
 

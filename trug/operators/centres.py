@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trug.functions.vectors import constant
+from trug.functions.expressions import constant
 from trug.operators.groups import collect_at_most
 
 MAX_CENTRE_ENTRIES = 5_000_000

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.concurrency import concurrently
-from trug.functions.vectors import constant
+from trug.functions.expressions import constant
 from trug.settings import CLUSTER_ITERATIONS, RANDOM_SEED
 from trug.sources.tables import local_table
 
@@ -21,6 +21,7 @@ BISECTING = "bisecting"
 KMEANS = "kmeans"
 
 POINTS_PER_PARTITION = 100_000
+MIN_PARTITIONS = 4
 
 # Sampling steps that choose k-means' first centres: MLlib's default, and a thorough retry.
 _INIT_STEPS = (2, 10)
@@ -40,7 +41,7 @@ class Points:
     @classmethod
     def of(cls, profiles: DataFrame) -> Points:
         count = profiles.count()
-        partitions = max(1, math.ceil(count / POINTS_PER_PARTITION))
+        partitions = max(MIN_PARTITIONS, math.ceil(count / POINTS_PER_PARTITION))
         rows = profiles.select("customer", "features").repartition(partitions, "customer")
         return cls(rows.sortWithinPartitions("customer"), count)
 
@@ -163,4 +164,6 @@ def _is_trivial(points: Points, k: int) -> bool:
 
 
 def _single_segment(algorithm: str, points: Points) -> Segmentation:
-    return Segmentation.of(algorithm, points.rows, lambda rows: rows.withColumn("prediction", F.lit(0)))
+    return Segmentation.of(
+        algorithm, points.rows, lambda rows: rows.withColumn("prediction", F.lit(0))
+    )

@@ -14,14 +14,14 @@ def components(links: DataFrame) -> DataFrame:
 
     Every pass merges each node into the neighbour that a fresh hash ranks first. That removes
     a constant share of the nodes whatever the shape of the graph, so even a long chain takes
-    a logarithmic number of passes over a shrinking table (randomised contraction, Bögeholz,
-    Brand and Todor, 2020).
+    a logarithmic number of passes over a shrinking table. See Bögeholz, Brand and Todor,
+    "In-database connected component analysis" (2020).
     """
     merges = []
     links = materialize(links)
     while not merges or not links.isEmpty():
         merges.append(_leaders(links, salt=len(merges)))
-        links = materialize(_contracted(links, merges[-1]))
+        links = materialize(_between_leaders(links, merges[-1]))
 
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -61,7 +61,7 @@ def _leaders(links: DataFrame, salt: int) -> DataFrame:
     return candidates.groupBy("node").agg(F.min(rank)["leader"].alias("leader"))
 
 
-def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         links.join(leaders.toDF("node", "start"), "node")
         .join(leaders.toDF("neighbour", "end"), "neighbour")

@@ -1,7 +1,7 @@
 """Exact frequent itemsets, for any number of groups of baskets at once.
 
-This is pattern growth written as aggregations. A row ``(prefix, suffix, weight)`` stands for
-``weight`` baskets that hold the items of ``prefix`` and, after them, those of ``suffix``. A step
+This is pattern growth written as aggregations. A row ``(prefix, suffix, freq)`` stands for
+``freq`` baskets that hold the items of ``prefix`` and, after them, those of ``suffix``. A step
 
 1. counts the suffix items of each prefix and keeps the frequent ones, rarest first;
 2. cuts each suffix down to those items, and merges rows that have become equal;
@@ -21,6 +21,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trug.functions.expressions import computed_once
 from trug.functions.measures import share_at_least
 from trug.functions.sets import masked, subset_masks
 from trug.operators.baskets import basket_counts
@@ -28,7 +29,7 @@ from trug.operators.groups import attach, union_all
 from trug.sources.scratch import materialize
 
 # Suffixes drawn from at most this many items are finished by counting all their subsets.
-DIRECT_WIDTH = 10
+DIRECT_WIDTH = 12
 
 # A frequent set of more items than this has billions of subsets, all of them frequent too.
 MAX_ITEMSET_SIZE = 30
@@ -43,118 +44,108 @@ def frequent_itemsets(
     ``baskets``. Pass baskets that are stored, since they are read more than once; ``by`` must
     not be null. With ``max_size``, larger sets are not looked for.
     """
-    miner = _Miner(materialize(basket_counts(baskets, by)), list(by), min_support)
+    is_frequent = share_at_least("freq", "baskets", min_support)
     rows = baskets.select(
         *by,
         F.slice("items", 1, 0).alias("prefix"),
         F.col("items").alias("suffix"),
-        F.lit(1).alias("weight"),
+        F.lit(1).alias("freq"),
     )
-    found = []
-    for depth in count():
-        extensions = materialize(miner.extensions(rows))
-        found.append(miner.extended_prefixes(extensions))
+    counts = attach(_item_counts(rows, by), basket_counts(baskets, by), by)
+    # From the first pruning on, each row carries the size of its group.
+    group, found = [*by, "baskets"], []
+    for size in count(1):
+        extensions = materialize(_extensions(counts.where(is_frequent), group))
+        found.append(_extended_prefixes(extensions, group))
         width = extensions.agg(F.max(F.size("extensions"))).first()[0] or 0
-        if width < 2 or depth + 1 == max_size:
+        if width < 2 or size == max_size:
             break
-        rows = miner.pruned(rows, extensions, depth)
+        rows = _pruned(rows, extensions, by if size == 1 else [*by, "prefix"])
         if width <= DIRECT_WIDTH:
-            found.append(miner.frequent_subsets(miner.merged(rows)))
+            found.append(_subset_counts(_merged(rows, group), group).where(is_frequent))
             break
-        if depth:
-            rows = materialize(miner.merged(rows))
+        if size > 1:
+            rows = materialize(_merged(rows, group))
             if width > MAX_ITEMSET_SIZE and max_size is None:
-                miner.require_listable(rows)
-        rows = miner.grown(rows)
+                _require_listable(rows.where(is_frequent), by)
+        rows = _grown(rows, group)
+        counts = _item_counts(rows, group)
 
-    itemsets = union_all(found).withColumn("items", F.sort_array("items"))
+    itemsets = union_all(found).select(*by, F.sort_array("items").alias("items"), "freq", "baskets")
     if max_size is not None:
         itemsets = itemsets.where(F.size("items") <= max_size)
     return materialize(itemsets)
 
 
-class _Miner:
-    """The parts of one step, for fixed groups and a fixed support."""
+def _item_counts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per prefix, the ``freq`` of each ``item`` of its suffixes."""
+    items = rows.withColumn("item", F.explode("suffix"))
+    return items.groupBy(*group, "prefix", "item").agg(F.sum("freq").alias("freq"))
 
-    def __init__(self, totals: DataFrame, by: list[str], min_support: float):
-        self.totals = totals
-        self.by = by
-        self.min_support = min_support
 
-    def extensions(self, rows: DataFrame) -> DataFrame:
-        """Per prefix, its frequent ``(freq, item)`` continuations, rarest first.
+def _extensions(frequent: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per prefix, its frequent ``(freq, item)`` continuations, rarest first.
 
-        There can be no more of them than the mean basket size divided by the support.
-        """
-        counts = (
-            rows.select(*self.by, "prefix", "weight", F.explode("suffix").alias("item"))
-            .groupBy(*self.by, "prefix", "item")
-            .agg(F.sum("weight").alias("freq"))
-        )
-        rarest_first = F.sort_array(F.collect_list(F.struct("freq", "item")))
-        return (
-            self._frequent(counts)
-            .groupBy(*self.by, "prefix")
-            .agg(rarest_first.alias("extensions"), F.max("baskets").alias("baskets"))
-        )
+    There can be no more of them than the mean basket size divided by the support.
+    """
+    rarest_first = F.sort_array(F.collect_list(F.struct("freq", "item")))
+    return frequent.groupBy(*group, "prefix").agg(rarest_first.alias("extensions"))
 
-    def extended_prefixes(self, extensions: DataFrame) -> DataFrame:
-        """The itemsets that are a prefix and one of its extensions."""
-        return extensions.select("*", F.inline("extensions")).select(
-            *self.by, F.array_append("prefix", F.col("item")).alias("items"), "freq", "baskets"
-        )
 
-    def pruned(self, rows: DataFrame, extensions: DataFrame, depth: int) -> DataFrame:
-        """Suffixes cut down to their prefix's extensions, in that order, if two or more remain."""
-        key = [*self.by, "prefix"] if depth else self.by
-        allowed = extensions.select(*key, F.col("extensions.item").alias("allowed"))
-        kept = F.array_intersect("allowed", "suffix")
-        # As the output of a generator, the intersection is not computed again by the filter.
-        return (
-            attach(rows.where(F.size("suffix") > 1), allowed.where(F.size("allowed") > 1), key)
-            .select(*self.by, "prefix", "weight", F.explode(F.array(kept)).alias("suffix"))
-            .where(F.size("suffix") > 1)
-        )
+def _extended_prefixes(extensions: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The itemsets that are a prefix and one of its extensions."""
+    items = F.array_append("prefix", F.col("item")).alias("items")
+    return extensions.select("*", F.inline("extensions")).select(*group, items, "freq")
+
+
+def _pruned(rows: DataFrame, extensions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Suffixes cut down to their prefix's extensions, in that order, if two or more remain."""
+    allowed = extensions.select(*key, "baskets", F.col("extensions.item").alias("allowed"))
+    candidates = rows.drop("baskets").where(F.size("suffix") > 1)
+    return (
+        attach(candidates, allowed.where(F.size("allowed") > 1), key)
+        .withColumn("suffix", computed_once(F.array_intersect("allowed", "suffix")))
+        .where(F.size("suffix") > 1)
+        .drop("allowed")
+    )
 
-    def merged(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.by, "prefix", "suffix").agg(F.sum("weight").alias("weight"))
-
-    def grown(self, rows: DataFrame) -> DataFrame:
-        """One row per suffix item: the item joins the prefix and what follows it is the suffix."""
-        following = F.size("suffix") - F.col("position") - 1
-        return (
-            rows.select("*", F.posexplode("suffix").alias("position", "item"))
-            .where(following > 0)
-            .select(
-                *self.by,
-                F.array_append("prefix", F.col("item")).alias("prefix"),
-                F.slice("suffix", F.col("position") + 2, following).alias("suffix"),
-                "weight",
-            )
+
+def _merged(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*group, "prefix", "suffix").agg(F.sum("freq").alias("freq"))
+
+
+def _grown(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per suffix item: the item joins the prefix, and what follows it is the suffix."""
+    following = F.size("suffix") - F.col("position") - 1
+    return (
+        rows.select("*", F.posexplode("suffix").alias("position", "item"))
+        .where(following > 0)
+        .select(
+            *group,
+            F.array_append("prefix", F.col("item")).alias("prefix"),
+            F.slice("suffix", F.col("position") + 2, following).alias("suffix"),
+            "freq",
         )
+    )
+
+
+def _subset_counts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``freq`` of every set that is a prefix and two or more items of a suffix."""
+    return (
+        rows.withColumn("mask", F.explode(subset_masks("suffix")))
+        .where(F.bit_count("mask") > 1)
+        .groupBy(*group, F.concat("prefix", masked("suffix", "mask")).alias("items"))
+        .agg(F.sum("freq").alias("freq"))
+    )
+
 
-    def frequent_subsets(self, rows: DataFrame) -> DataFrame:
-        """The itemsets that are a prefix and two or more items of a suffix."""
-        counts = (
-            rows.withColumn("mask", F.explode(subset_masks("suffix")))
-            .where(F.bit_count("mask") > 1)
-            .groupBy(*self.by, F.concat("prefix", masked("suffix", "mask")).alias("items"))
-            .agg(F.sum("weight").alias("freq"))
+def _require_listable(frequent_rows: DataFrame, by: Sequence[str]) -> None:
+    """Fail early if a wide basket is frequent on its own, as it is in a very small group."""
+    culprit = frequent_rows.where(F.size("suffix") > MAX_ITEMSET_SIZE).first()
+    if culprit is not None:
+        group = ", ".join(f"{name}={culprit[name]!r}" for name in by) or "the table"
+        size = len(culprit.prefix) + len(culprit.suffix)
+        raise ValueError(
+            f"a set of {size} items is frequent among the {culprit.baskets} baskets of {group}, "
+            f"and its 2^{size} subsets cannot be listed; raise the support"
         )
-        return self._frequent(counts)
-
-    def require_listable(self, rows: DataFrame) -> None:
-        """Fail early if a wide basket is frequent on its own, as it is in a very small group."""
-        wide = rows.where(F.size("suffix") > MAX_ITEMSET_SIZE).withColumnRenamed("weight", "freq")
-        culprit = self._frequent(wide).first()
-        if culprit is not None:
-            group = ", ".join(f"{name}={culprit[name]!r}" for name in self.by) or "the table"
-            size = len(culprit["prefix"]) + len(culprit["suffix"])
-            raise ValueError(
-                f"a set of {size} items is frequent among the {culprit['baskets']} baskets of "
-                f"{group}, and its 2^{size} subsets cannot be listed; raise the support"
-            )
-
-    def _frequent(self, counts: DataFrame) -> DataFrame:
-        with_totals = attach(counts, self.totals, self.by)
-        return with_totals.where(share_at_least("freq", "baskets", self.min_support))

@@ -79,11 +79,11 @@ def labelled_purchases(lines: DataFrame, boxes: DataFrame, catalogue: DataFrame)
 
 def classified(lines: DataFrame, boxes: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every line with whatever its lookups find, its ``outcome`` and any ``reason``."""
-    return with_outcome(with_box(with_label(lines, catalogue, "left"), boxes, "left"))
+    return with_outcome(with_label(with_box(lines, boxes, "left"), catalogue, "left"))
 
 
 def with_outcome(looked_up: DataFrame) -> DataFrame:
-    """Judge lines whose failed lookups show as a null ``box_id`` or ``variety_id``.
+    """Classify lines whose failed lookups show as a null ``box_id`` or ``variety_id``.
 
     A line in a known box that was not bought is out of scope. Any other is rejected for its
     first fault, or else accepted.
@@ -97,18 +97,3 @@ def with_outcome(looked_up: DataFrame) -> DataFrame:
     )
     outcome = F.when(in_open_box, OUT_OF_SCOPE).when(fault.isNull(), ACCEPTED).otherwise(REJECTED)
     return looked_up.withColumns({"outcome": outcome, "reason": F.when(~in_open_box, fault)})
-
-
-def accepted(judged: DataFrame) -> DataFrame:
-    """The judged lines that are purchased and have a label."""
-    return judged.where(F.col("outcome") == ACCEPTED)
-
-
-def rejections(judged: DataFrame) -> DataFrame:
-    """One row per rejected line, with its fields, its ``reason`` and its number of ``copies``."""
-    fields = ("cart_box", "variety", "product_group", "reason")
-    return (
-        judged.where(F.col("outcome") == REJECTED)
-        .groupBy("item_id")
-        .agg(*[F.first(name).alias(name) for name in fields], F.count("*").alias("copies"))
-    )

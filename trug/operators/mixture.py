@@ -1,8 +1,8 @@
 """A Gaussian mixture with full covariances over a few numeric columns.
 
 MLlib's mixture works with plain densities. These vanish for an outlier such as a reseller, who
-then counts equally in every component and widens them all, and it fails when a component holds
-only equal vectors. Working with logarithms and a floor on the variances avoids both.
+then counts equally in every component and widens them all. Here densities stay logarithms, and a
+floor on the variances lets a component hold nothing but equal vectors.
 
 A Gaussian's log density is linear in the products of ``(1, x)`` with itself, and its parameters
 follow from the weighted sums of those same products. So each iteration is one aggregation that
@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trug.functions.vectors import constant, total
+from trug.functions.expressions import computed_once, constant
 from trug.settings import MIXTURE_ITERATIONS
 
 # The fit ends when the mean log likelihood gains less than this in an iteration.
@@ -40,21 +40,23 @@ class Mixture:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, ``log_likelihood`` and the likeliest component, ``prediction``."""
-        scores = F.transform(
-            constant(self.coefficients, "ARRAY<ARRAY<DOUBLE>>"),
-            lambda weights: total(F.zip_with(weights, "_products", lambda a, b: a * b)),
-        )
-        best = F.array_max("_scores")
+        scored, components = rows, range(len(self.coefficients))
+        products = enumerate(_products(self.columns))
+        score = F.expr(" + ".join(f"get(_factors, {place}) * {term}" for place, term in products))
+        for n in components:
+            # Kept out of the generated code, so that all iterations share one compiled class.
+            factors = computed_once(constant(self.coefficients[n], "ARRAY<DOUBLE>"))
+            scored = scored.withColumn("_factors", factors).withColumn(f"_score{n}", score)
+        scores = F.array(*[f"_score{n}" for n in components])
+        total = " + ".join(f"_odds[{n}]" for n in components)
         return (
-            rows.withColumn("_products", _products(self.columns))
-            .withColumn("_scores", scores)
-            .withColumn("_odds", F.transform("_scores", lambda score: F.exp(score - best)))
-            .withColumn("_sum", total("_odds"))
+            scored.withColumn("_best", F.array_max(scores))
+            .withColumn("_odds", _array([f"exp(_score{n} - _best)" for n in components]))
             .select(
                 *rows.columns,
-                F.transform("_odds", lambda odds: odds / F.col("_sum")).alias("probabilities"),
-                (best + F.log("_sum")).alias("log_likelihood"),
-                (F.array_position("_scores", best) - 1).cast("int").alias("prediction"),
+                _array([f"_odds[{n}] / ({total})" for n in components]).alias("probabilities"),
+                F.expr(f"_best + ln({total})").alias("log_likelihood"),
+                (F.array_position(scores, F.col("_best")) - 1).cast("int").alias("prediction"),
             )
         )
 
@@ -74,70 +76,67 @@ def fit_mixture(
     if components < 1:
         raise ValueError(f"a mixture needs at least one component, got {components}")
     points = rows.select(*columns)
-    weighted = _banded(points, start, components).withColumn("log_likelihood", F.lit(None))
-    mixture, previous = _maximized(weighted, columns, components)
+    if points.isEmpty():
+        return Mixture(columns, [[_NEVER] * len(_products(columns))] * components)
+    mixture, previous = _maximized(_banded(points, start, components), columns)
     for _ in range(iterations):
-        mixture, likelihood = _maximized(mixture.predict(points), columns, components)
-        if likelihood is None or (previous is not None and likelihood - previous < TOLERANCE):
+        mixture, likelihood = _maximized(mixture.predict(points), columns)
+        if likelihood - previous < TOLERANCE:
             break
         previous = likelihood
     return mixture
 
 
-def _products(columns: Sequence[str]) -> Column:
-    """The upper triangle of the outer product of ``(1, x)`` with itself, row by row."""
+def _products(columns: Sequence[str]) -> list[str]:
+    """As SQL, the upper triangle of the outer product of ``(1, x)`` with itself, row by row."""
     factors = ["1D", *[f"`{name}`" for name in columns]]
-    pairs = combinations_with_replacement(factors, 2)
-    return F.expr(f"array({', '.join(f'{a} * {b}' for a, b in pairs)})")
+    return [f"({a} * {b})" for a, b in combinations_with_replacement(factors, 2)]
+
+
+def _array(expressions: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
 
 
 def _banded(points: DataFrame, start: Column, components: int) -> DataFrame:
+    """The first memberships: certain, and without a likelihood yet."""
     shares = [band / components for band in range(1, components + 1)]
-    edges = points.agg(F.percentile_approx(start, shares)).first()[0] or []
-    band = F.size(F.filter(constant(edges[:-1], "ARRAY<DOUBLE>"), lambda edge: start > edge))
+    edges = points.agg(F.percentile_approx(start, shares)).first()[0]
+    band = sum(((start > edge).cast("int") for edge in edges[:-1]), F.lit(0))
     certain = [(band == number).cast("double") for number in range(components)]
-    return points.withColumn("probabilities", F.array(*certain))
+    unknown = F.lit(-np.inf)
+    return points.withColumns({"probabilities": F.array(*certain), "log_likelihood": unknown})
 
 
-def _maximized(
-    weighted: DataFrame, columns: Sequence[str], components: int
-) -> tuple[Mixture, float | None]:
+def _maximized(weighted: DataFrame, columns: Sequence[str]) -> tuple[Mixture, float]:
     """The mixture that best fits the rows' probabilities, and their mean log likelihood."""
-    upper = np.triu_indices(len(columns) + 1)
-    weighted_sums = ", ".join(f"sum(weight * products[{n}])" for n in range(len(upper[0])))
-    summaries = (
-        weighted.select(
-            _products(columns).alias("products"),
-            "log_likelihood",
-            F.posexplode("probabilities").alias("component", "weight"),
-        )
-        .groupBy("component")
-        .agg(F.expr(f"array({weighted_sums})"), F.avg("log_likelihood"))
+    weighted_sums = _array([f"sum(_weight * {product})" for product in _products(columns)])
+    summaries = sorted(
+        weighted.select("*", F.posexplode_outer("probabilities").alias("_component", "_weight"))
+        .groupBy("_component")
+        .agg(weighted_sums, F.count("*"), F.avg("log_likelihood"))
         .collect()
     )
-    sums = np.zeros((components, len(columns) + 1, len(columns) + 1))
-    for component, values, _ in summaries:
-        sums[component][upper] = values
-        sums[component].T[upper] = values
-    row_count = sums[:, 0, 0].sum()
-    forms = [_log_density(component, row_count) for component in sums]
-    coefficients = [(2 * form - np.diag(np.diag(form)))[upper].tolist() for form in forms]
-    return Mixture(columns, coefficients), summaries[0][2] if summaries else None
-
-
-def _log_density(sums: np.ndarray, row_count: float) -> np.ndarray:
-    """The symmetric Q for which ``(1, x) Q (1, x)`` is the component's weighted log density."""
-    form = np.zeros_like(sums)
-    weight = sums[0, 0]
-    if weight <= 0:
-        form[0, 0] = _NEVER
-        return form
-    mean = sums[0, 1:] / weight
-    variances, axes = np.linalg.eigh(sums[1:, 1:] / weight - np.outer(mean, mean))
+    coefficients = [_log_density(sums, len(columns), count) for _, sums, count, _ in summaries]
+    return Mixture(columns, coefficients), summaries[0][-1]
+
+
+def _log_density(weighted_sums: Sequence[float], dimensions: int, row_count: int) -> list[float]:
+    """A component's coefficients, from its weighted sums of the products."""
+    weight = weighted_sums[0]
+    if not weight:
+        return [_NEVER] + [0.0] * (len(weighted_sums) - 1)
+    upper = np.triu_indices(dimensions + 1)
+    moments = np.zeros((dimensions + 1, dimensions + 1))
+    moments[upper] = moments.T[upper] = np.divide(weighted_sums, weight)
+    mean = moments[0, 1:]
+    variances, axes = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean))
     variances = np.maximum(variances, MIN_VARIANCE)
     precision = (axes / variances) @ axes.T
-    spread = np.log(2 * np.pi * variances).sum()
-    form[0, 0] = np.log(weight / row_count) - (spread + mean @ precision @ mean) / 2
-    form[0, 1:] = form[1:, 0] = precision @ mean / 2
-    form[1:, 1:] = -precision / 2
-    return form
+
+    terms = np.zeros_like(moments)
+    spread = np.log(2 * np.pi * variances).sum() + mean @ precision @ mean
+    terms[0, 0] = np.log(weight) - np.log(row_count) - spread / 2
+    terms[0, 1:] = precision @ mean
+    # A product of two different columns stands for both its places in the symmetric matrix.
+    terms[1:, 1:] = np.diag(np.diag(precision)) / 2 - precision
+    return terms[upper].tolist()

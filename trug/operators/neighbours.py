@@ -34,7 +34,8 @@ def nearest_customers(profiles: DataFrame, places: int, orderings: int = ORDERIN
         .groupBy("slots")
         .agg(F.min("customer").alias("point"), F.collect_list("customer").alias("customers"))
     )
-    matches = materialize(_best(_sorted_neighbours(points, orderings, max(REACH, places)), 2 * places))
+    nearby = _sorted_neighbours(points, orderings, max(REACH, places))
+    matches = materialize(_best(nearby, 2 * places))
     matches = _best(matches.unionByName(_matches_of_matches(points, matches)), places)
 
     others = F.filter("ranked", lambda one: one["lookalike"] != F.col("customer"))

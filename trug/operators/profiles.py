@@ -62,8 +62,8 @@ class Vocabulary:
             slots = [(name, slot) for slot, name in enumerate(found)]
             table = local_table(products.sparkSession, slots, "product STRING, slot INT")
             return cls(table, len(found), found)
-        table = numbered(distinct, ["product"], "slot").withColumn("slot", F.col("slot").cast("int"))
-        return cls(table, table.count(), None)
+        table = numbered(distinct, ["product"], "slot")
+        return cls(table.withColumn("slot", F.col("slot").cast("int")), table.count(), None)
 
     def encode(self, sets: DataFrame) -> DataFrame:
         """Add the ``features`` and ascending ``slots`` of ``items``, ignoring unknown products."""

@@ -22,6 +22,25 @@ def top_k(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def top_k_distinct(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """Like ``top_k`` where rows that tie in ``order`` are copies and count once.
+
+    Removing the copies first would shuffle every row. Instead each partition keeps its own
+    first ``k`` of a group, which also keeps a row with very many copies spread out.
+    """
+    within_partition = Window.partitionBy(*by, "_partition").orderBy(*order)
+    leading = (
+        rows.withColumn("_partition", F.spark_partition_id())
+        .withColumn("_rank", F.dense_rank().over(within_partition))
+        .where(F.col("_rank") <= k)
+        .distinct()
+    )
+    place = F.dense_rank().over(Window.partitionBy(*by).orderBy(*order))
+    return leading.select(*rows.columns, place.alias("place")).where(F.col("place") <= k).distinct()
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in the given order, without gaps.
 

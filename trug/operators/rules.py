@@ -61,6 +61,28 @@ def mine_rules(
     return derive_rules(itemsets, thresholds.min_confidence, by)
 
 
+def essential(rules: DataFrame, by: Sequence[str] = (), flags: str | None = None) -> DataFrame:
+    """Drop each rule whose consequent already follows from its antecedent less one item.
+
+    What remains predicts the same from a fraction of the antecedents. Where rules carry a bit
+    mask in the column ``flags``, one is dropped only if such simpler rules have all its bits.
+    """
+    key = [*by, "antecedent", "consequent"]
+    own = F.col(flags) if flags else F.lit(1)
+    rules = rules.select(*key, own.alias("_flags"))
+    simpler = rules.toDF(*by, "_simpler", "consequent", "_simpler_flags")
+    covered = F.zeroifnull(F.bit_or("_simpler_flags"))
+    kept = (
+        rules.withColumn("_item", F.explode("antecedent"))
+        .withColumn("_simpler", F.array_remove("antecedent", F.col("_item")))
+        .join(simpler, [*by, "_simpler", "consequent"], "left")
+        .groupBy(*key, "_flags")
+        .agg(covered.alias("_covered"))
+        .where(F.col("_flags").bitwiseAND(F.col("_covered")) != F.col("_flags"))
+    )
+    return kept.select(*key, F.col("_flags").alias(flags)) if flags else kept.select(key)
+
+
 class RuleIndex:
     """Stored rules, filed by antecedent once so that any number of baskets can meet them.
 
@@ -90,7 +112,7 @@ def predict(baskets: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFr
     """Per basket, the sorted ``prediction`` of items it lacks, with both sizes."""
     missing = F.when(~F.col("held"), F.col("consequent"))
     return (
-        RuleIndex(rules)
+        RuleIndex(essential(rules))
         .firing(baskets, keep_all=True)
         .groupBy(*keys, F.size("items").alias("item_size"))
         .agg(sorted_set(missing).alias("prediction"))

@@ -7,19 +7,15 @@ from trug.functions.sets import sorted_set, subsets
 from trug.functions.text import split_keys
 from trug.operators.baskets import gather
 from trug.operators.catalogue import variety_labels
-from trug.operators.ranking import top_k
+from trug.operators.ranking import top_k_distinct
 from trug.operators.rules import RuleIndex
 from trug.settings import SEED_LINES
 
 
 def latest_lines(lines: DataFrame, count: int = SEED_LINES) -> DataFrame:
-    """Each customer's latest labelled lines, by ``place``; undated ones come last."""
-    distinct = (
-        lines.where(F.col("customer").isNotNull())
-        .select("customer", "charge_date", "item_id", "label")
-        .distinct()
-    )
-    return top_k(distinct, ["customer"], [F.desc_nulls_last("charge_date"), "item_id"], count)
+    """Each customer's latest distinct labelled lines, by ``place``; undated ones come last."""
+    known = lines.dropna(subset="customer").select("customer", "charge_date", "item_id", "label")
+    return top_k_distinct(known, ["customer"], [F.desc_nulls_last("charge_date"), "item_id"], count)
 
 
 def customer_seeds(lines: DataFrame, count: int = SEED_LINES) -> DataFrame:

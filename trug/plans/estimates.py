@@ -24,11 +24,9 @@ SKETCH_BITS = 15
 # A percentile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 2000
 
-# The accepted chance that a sample misjudges a given set's support by more than the tolerance.
+# The accepted chance that a sample misses a given set's support by more than the tolerance.
 SAMPLING_RISK = 1e-9
 
-_HASH_RANGE = 2**40
-
 
 @job
 def approx_label_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +69,11 @@ def approx_box_quantiles(
 
 @job
 def approx_frequent_itemsets(
-    spark: SparkSession, data_dir: str, *, thresholds: Thresholds = BROAD_RULES, tolerance: float = 0.005
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    thresholds: Thresholds = BROAD_RULES,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """Preview the frequent label sets from a sample of purchases, supports within ``tolerance``.
 
@@ -82,11 +84,13 @@ def approx_frequent_itemsets(
     shop = Shop(spark, data_dir)
     needed = math.ceil(math.log(2 / SAMPLING_RISK) / (2 * tolerance**2))
     purchases = shop.boxes.agg(F.approx_count_distinct("purchase")).first()[0]
-    draw = F.pmod(F.xxhash64("purchase"), F.lit(_HASH_RANGE)) / _HASH_RANGE
+    # A uniform number in [0, 1] that all boxes of a purchase share.
+    draw = F.xxhash64("purchase") / 2.0**64 + 0.5
     # Not every purchase passes the size limit, so draw some to spare, and more if that falls short.
     rate = 1.5 * needed / max(1, purchases)
     while True:
-        baskets = large_baskets(labelled_lines(shop, shop.boxes.where(draw < rate)), thresholds.size_limit)
+        boxes = shop.boxes if rate >= 1 else shop.boxes.where(draw < rate)
+        baskets = large_baskets(labelled_lines(shop, boxes), thresholds.size_limit)
         if rate >= 1 or (drawn := baskets.count()) >= needed:
             break
         rate *= 1.5 * needed / max(1, drawn)
@@ -95,7 +99,9 @@ def approx_frequent_itemsets(
 
 
 @job
-def approx_frequent_words(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:
+def approx_frequent_words(
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.001
+) -> DataFrame:
     """Find the words that make up at least ``min_share`` of the topic, among countless rare ones.
 
     A fixed-size summary first names candidates, sure to include every such word. Only those are

@@ -1,4 +1,4 @@
-"""Judging rules: which thresholds to use, how well they predict, and when to retrain."""
+"""Evaluating rules: which thresholds to use, how well they predict, and when to retrain."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -16,8 +16,15 @@ from trug.operators.containment import count_itemsets
 from trug.operators.groups import union_all
 from trug.operators.itemsets import frequent_itemsets
 from trug.operators.profiles import Profiles, product_sets
-from trug.operators.rules import RuleIndex, derive_rules, holdout_counts, mine_rules, with_hit_rates
-from trug.plans.inputs import judged_lines, labelled_lines, large_baskets, rules_from_lines
+from trug.operators.rules import (
+    RuleIndex,
+    derive_rules,
+    essential,
+    holdout_counts,
+    mine_rules,
+    with_hit_rates,
+)
+from trug.plans.inputs import OrderHistory, labelled_lines, large_baskets, rules_from_lines
 from trug.registry import job
 from trug.settings import (
     BREADTH_LIMIT,
@@ -63,7 +70,7 @@ def rule_threshold_sweep(
     rules = derive_rules(itemsets, min(confidence_pcts) / 100, by)
     rules = materialize(rules.withColumn("met", _mask(frequent).bitwiseAND(_mask(confident))))
     served = (
-        RuleIndex(rules, by, carry=["met"])
+        RuleIndex(essential(rules, by, flags="met"), by, carry=["met"])
         .firing(baskets)
         .where(~F.col("held"))
         .groupBy("size_limit", "purchase")
@@ -141,9 +148,10 @@ def rule_holdout_hit_rate(
 ) -> DataFrame:
     """Test rules from earlier purchases on later ones: per label, its hits and false alarms."""
     shop = Shop(spark, data_dir)
-    dated = shop.boxes.withColumn("is_test", F.col("charge_date") > test_after).dropna(subset="is_test")
-    baskets = large_baskets(labelled_lines(shop, dated), thresholds.size_limit, ["is_test"])
-    rules = mine_rules(baskets.where(~F.col("is_test")), thresholds)
+    dated = shop.boxes.dropna(subset="charge_date")
+    boxes = dated.withColumn("is_test", F.col("charge_date") > test_after)
+    baskets = large_baskets(labelled_lines(shop, boxes), thresholds.size_limit, ["is_test"])
+    rules = essential(mine_rules(baskets.where(~F.col("is_test")), thresholds))
     return with_hit_rates(holdout_counts(baskets.where("is_test"), RuleIndex(rules)))
 
 
@@ -166,9 +174,10 @@ def segmented_model_backtest(
     segment or ``all``; ``f1_gain`` is positive where the strategy beats the shop-wide rules.
     """
     by = ["segment"]
-    judged = judged_lines(Shop(spark, data_dir))
-    earlier = judged.where(F.col("charge_date") <= test_after)
-    training, testing = lines.accepted(earlier), lines.charged_after(lines.accepted(judged), test_after)
+    history = OrderHistory(Shop(spark, data_dir), ["customer", "charge_date", "product_group"])
+    is_earlier = F.col("charge_date") <= test_after
+    earlier = history.purchased.where(is_earlier)
+    training, testing = history.labelled.where(is_earlier), history.labelled.where(~is_earlier)
 
     def fit_segments() -> DataFrame:
         profiles = Profiles.of(product_sets(earlier, cutoff), BREADTH_LIMIT).rows
@@ -176,17 +185,17 @@ def segmented_model_backtest(
         return materialize(chosen.assign(profiles).select("customer", "segment"))
 
     segments, shop_wide = concurrently(
-        spark, fit_segments, lambda: RuleIndex(rules_from_lines(training, thresholds))
+        spark, fit_segments, lambda: RuleIndex(essential(rules_from_lines(training, thresholds)))
     )
     segment_rules, tests = concurrently(
         spark,
-        lambda: materialize(rules_from_lines(lines.per_membership(training, segments), thresholds, by)),
-        lambda: large_baskets(lines.per_membership(testing, segments), thresholds.size_limit, by),
+        lambda: materialize(rules_from_lines(training.join(segments, "customer"), thresholds, by)),
+        lambda: large_baskets(testing.join(segments, "customer"), thresholds.size_limit, by),
     )
     strategies = {
         "shop_wide": shop_wide,
-        "own_segment": RuleIndex(segment_rules, by),
-        "all_segments": RuleIndex(segment_rules),
+        "own_segment": RuleIndex(essential(segment_rules, by), by),
+        "all_segments": RuleIndex(essential(segment_rules)),
     }
     counts = ["held", "predicted", "hits"]
     per_label = union_all(
@@ -204,8 +213,9 @@ def segmented_model_backtest(
         .transform(with_hit_rates)
         .withColumn("f1", F.try_divide(2 * F.col("hits"), F.col("held") + F.col("predicted")))
     )
-    baseline = scores.where(F.col("strategy") == "shop_wide").select("scope", F.col("f1").alias("base"))
-    return scores.join(baseline, "scope").withColumn("f1_gain", F.col("f1") - F.col("base")).drop("base")
+    baseline = scores.where(F.col("strategy") == "shop_wide")
+    compared = scores.join(baseline.select("scope", F.col("f1").alias("baseline")), "scope")
+    return compared.select(*scores.columns, (F.col("f1") - F.col("baseline")).alias("f1_gain"))
 
 
 def _mask(conditions: Sequence[Column]) -> Column:

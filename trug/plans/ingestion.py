@@ -79,7 +79,9 @@ def flatten_result_pages(
 
 
 @job
-def extract_fetched_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extract_fetched_boxes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Turn the boxes side-loaded on pages into one row per box, in its newest version.
 
     ``page_count`` is the number of pages that hold the box. Writes ``boxes``.
@@ -96,7 +98,9 @@ def extract_fetched_boxes(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 @job
-def infer_record_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def infer_record_schema(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Discover the fields and types of each source model's records, and load them so typed.
 
     Writes ``fields``, which it returns, and one ``records_of_<model>`` table per model.
@@ -104,9 +108,10 @@ def infer_record_schema(spark: SparkSession, data_dir: str, out_dir: str | None
     records = materialize(pages.raw_records(Shop(spark, data_dir).pages))
     with Outputs.of_job(spark, "infer_record_schema", out_dir).commit() as commit:
         fields = commit.replace("fields", discover_fields(records))
-        models = collect_at_most(fields.select("model_name").distinct(), MAX_MODELS, "source models")
-        for (model,) in models:
-            commit.replace(f"records_of_{quote(model, safe='')}", typed_records(records, fields, model))
+        models = fields.select("model_name").distinct()
+        for (model,) in collect_at_most(models, MAX_MODELS, "source models"):
+            typed = typed_records(records, fields, model)
+            commit.replace(f"records_of_{quote(model, safe='')}", typed)
     return fields
 
 
@@ -124,11 +129,12 @@ def baskets_from_pages(
     """
     parsed = pages.line_pages(Shop(spark, data_dir).pages)
     with Outputs.of_job(spark, "baskets_from_pages", out_dir).commit() as commit:
-        judged = lines.with_outcome(pages.line_records(screened(commit, parsed)))
-        skipped = judged.where(F.col("outcome") == lines.REJECTED).select(
+        classified = lines.with_outcome(pages.line_records(screened(commit, parsed)))
+        skipped = classified.where(F.col("outcome") == lines.REJECTED).select(
             "page_id", "record_index", "item_id", "reason"
         )
-        baskets = larger_than(gather(lines.accepted(judged)), size_limit)
+        accepted = classified.where(F.col("outcome") == lines.ACCEPTED)
+        baskets = larger_than(gather(accepted), size_limit)
         written, _ = concurrently(
             spark,
             lambda: commit.replace("baskets", baskets),
@@ -158,7 +164,11 @@ def profiles_from_pages(
 
 @job
 def special_box_profiles_from_pages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, special_box: str = SPECIAL_BOX
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    special_box: str = SPECIAL_BOX,
 ) -> DataFrame:
     """Build standardized special-box profiles from the newest version of each box on the pages.
 

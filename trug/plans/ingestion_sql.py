@@ -6,7 +6,7 @@ PAGE_RECORDS = """
 parsed AS (
     SELECT *, CASE WHEN json_valid(body) THEN body ELSE 'null' END::JSON AS page FROM result_page
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN body IS NULL OR body = '' THEN 'empty'
         WHEN json_type(page) <> 'OBJECT' THEN 'malformed'
@@ -18,7 +18,7 @@ judged AS (
 page_records AS (
     SELECT page_id, model_name, fetched_at, unnest(results) AS record,
         (generate_subscripts(results, 1) - 1)::INT AS record_index
-    FROM (SELECT *, json_extract(page, '$.results[*]') AS results FROM judged WHERE status = 'ok')
+    FROM (SELECT *, json_extract(page, '$.results[*]') AS results FROM checked WHERE status = 'ok')
 )"""
 
 BOX_FIELDS = """
@@ -38,7 +38,7 @@ def side_loaded(model: str) -> str:
         SELECT page_id, fetched_at, unnest(map_entries(
             json_extract(page, '$.fetched_results.{model}')::MAP(VARCHAR, JSON)
         )) AS entry
-        FROM judged WHERE status = 'ok' AND model_name = 'cart_box_item'
+        FROM checked WHERE status = 'ok' AND model_name = 'cart_box_item'
     )"""
 
 
@@ -75,7 +75,7 @@ SELECT page_id, status,
         AS missing_boxes,
     (SELECT count(*) FROM page_lines l WHERE l.page_id = p.page_id AND missing_variety)::INT
         AS missing_varieties
-FROM judged p"""
+FROM checked p"""
 
 FLATTEN_RESULT_PAGES_SQL = f"""
 WITH {PAGE_LINES}

@@ -16,7 +16,8 @@ from trug.sources.tables import Shop
 
 def labelled_lines(shop: Shop, boxes: DataFrame | None = None) -> DataFrame:
     """The labelled purchased lines of the given boxes, by default of all."""
-    return lines.labelled_purchases(shop.lines, shop.boxes if boxes is None else boxes, shop.catalogue)
+    boxes = shop.boxes if boxes is None else boxes
+    return lines.labelled_purchases(shop.lines, boxes, shop.catalogue)
 
 
 def listed_lines(shop: Shop) -> DataFrame:
@@ -27,18 +28,34 @@ def listed_lines(shop: Shop) -> DataFrame:
     return labelled_lines(shop, lines.per_membership(shop.boxes, shop.customer_lists))
 
 
-def judged_lines(shop: Shop) -> DataFrame:
-    """All accepted and rejected lines, stored, so that a job joins lines and boxes only once.
+class OrderHistory:
+    """The purchased and the rejected lines, stored so that a job joins lines and boxes only once.
 
-    The raw keys are kept only where they are needed to report a rejection.
+    Of each line it keeps ``purchase``, ``label`` and the given further columns.
     """
-    judged = lines.classified(shop.lines, shop.boxes, shop.catalogue)
-    is_rejected = F.col("outcome") == lines.REJECTED
-    return materialize(
-        judged.where(F.col("outcome") != lines.OUT_OF_SCOPE)
-        .withColumns({name: F.when(is_rejected, F.col(name)) for name in ("cart_box", "variety")})
-        .drop("stored_at", "box_id", "variety_id", "color")
-    )
+
+    def __init__(self, shop: Shop, columns: Sequence[str] = ()):
+        classified = lines.classified(shop.lines, shop.boxes, shop.catalogue)
+        details = F.struct("item_id", "cart_box", "variety", "product_group", "reason")
+        rejection = F.when(F.col("reason").isNotNull(), details).alias("rejection")
+        in_scope = classified.where(F.col("outcome") != lines.OUT_OF_SCOPE)
+        self._rows = materialize(in_scope.select("purchase", "label", *columns, rejection))
+
+    @property
+    def purchased(self) -> DataFrame:
+        """All purchased lines, with a label or not: what profiles are made of."""
+        return lines.purchased(self._rows).drop("rejection")
+
+    @property
+    def labelled(self) -> DataFrame:
+        """The purchased lines with a label: what baskets and seeds are made of."""
+        return self.purchased.where(F.col("label").isNotNull())
+
+    @property
+    def skipped(self) -> DataFrame:
+        """One row per rejected line, with its ``reason`` and its number of ``copies``."""
+        rejected = self._rows.where(F.col("rejection.reason").isNotNull()).select("rejection.*")
+        return rejected.groupBy(rejected.columns).agg(F.count("*").alias("copies"))
 
 
 def large_baskets(

@@ -83,11 +83,15 @@ def baskets(items: str, size_limit: int | str, name: str = "baskets") -> str:
 )"""
 
 
-def mined(items: str, size_limit: int | str = 4, support_pct: int = 2, confidence_pct: int = 30) -> str:
+def mined(
+    items: str, size_limit: int | str = 4, support_pct: int = 2, confidence_pct: int = 30
+) -> str:
     """Each group's ``baskets``, ``totals``, ``itemsets`` and ``rules``, under WITH RECURSIVE."""
     return f"""{baskets(items, size_limit)},
 totals AS (SELECT grp, count(*) AS total FROM baskets GROUP BY grp),
-contents AS (SELECT grp, total, purchase, unnest(items) AS item FROM baskets JOIN totals USING (grp)),
+contents AS (
+    SELECT grp, total, purchase, unnest(items) AS item FROM baskets JOIN totals USING (grp)
+),
 occurrences AS (
     SELECT grp, total, purchase, [item] AS items FROM contents
     QUALIFY 100 * count(*) OVER (PARTITION BY grp, item) >= {support_pct} * total
@@ -130,6 +134,7 @@ profiles AS (
 
 def measured(boxes: str = "cart_box") -> str:
     """``measures`` and ``scores`` of the buyers of the special box."""
+
     def zscore(name: str) -> str:
         deviation = f"nullif(stddev_samp({name}) OVER (), 0)"
         return f"coalesce(({name} - avg({name}) OVER ()) / {deviation}, 0)"

@@ -43,8 +43,9 @@ def upsert_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         lambda: _written_copy(outputs, "boxes", stored_boxes(shop.boxes), key),
         lambda: materialize(latest_updates(shop.box_updates)),
     )
+    winners = superseding(updates, stored, key, BOX_ORDER)
     with outputs.commit() as commit:
-        commit.upsert("boxes", superseding(updates, stored, key, BOX_ORDER).select(stored.columns), key)
+        commit.upsert("boxes", winners.select(stored.columns), key)
     return outputs.read("boxes")
 
 
@@ -111,7 +112,9 @@ def refresh_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merged.drop(*pages.PAGE_ORDER)
 
 
-def _written_copy(outputs: Outputs, name: str, original: DataFrame, key: Sequence[str]) -> DataFrame:
+def _written_copy(
+    outputs: Outputs, name: str, original: DataFrame, key: Sequence[str]
+) -> DataFrame:
     if name not in outputs:
         with outputs.commit() as commit:
             commit.upsert(name, original, key)

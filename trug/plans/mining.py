@@ -37,8 +37,9 @@ def frequent_itemsets(
     """
     baskets = large_baskets(labelled_lines(Shop(spark, data_dir)), thresholds.size_limit)
     found = itemsets.frequent_itemsets(baskets, thresholds.min_support)
+    commonest_first = found.orderBy(F.desc("freq"), "items")
     outputs = Outputs.of_job(spark, "frequent_itemsets", out_dir)
-    return itemset_report(outputs.publish("itemsets", found.orderBy(F.desc("freq"), "items")), "freq")
+    return itemset_report(outputs.publish("itemsets", commonest_first), "freq")
 
 
 @job
@@ -94,18 +95,21 @@ def list_itemsets(
 ) -> DataFrame:
     """Find each customer list's frequent label sets, and their support in the whole shop."""
     shop, by = Shop(spark, data_dir), ["list_name"]
-
-    def mine_lists() -> DataFrame:
-        baskets = large_baskets(listed_lines(shop), thresholds.size_limit, by)
-        return itemsets.frequent_itemsets(baskets, thresholds.min_support, by)
-
-    found, shop_baskets = concurrently(
-        spark, mine_lists, lambda: large_baskets(labelled_lines(shop), thresholds.size_limit)
-    )
+    # The whole shop takes part as a list without a name, so the lines are joined only once.
+    listed = lines.per_membership(shop.boxes, shop.customer_lists)
+    boxes = listed.unionByName(shop.boxes, allowMissingColumns=True)
+    baskets = large_baskets(labelled_lines(shop, boxes), thresholds.size_limit, by)
+    is_shop = F.col("list_name").isNull()
+    shop_baskets = baskets.where(is_shop)
+    found = itemsets.frequent_itemsets(baskets.where(~is_shop), thresholds.min_support, by)
     support = F.try_divide("freq", "baskets")
     in_shop = attach(count_itemsets(shop_baskets, found), basket_counts(shop_baskets))
     return found.join(in_shop.select("items", support.alias("shop_support")), "items").select(
-        "list_name", joined("items").alias("itemset"), "freq", support.alias("support"), "shop_support"
+        "list_name",
+        joined("items").alias("itemset"),
+        "freq",
+        support.alias("support"),
+        "shop_support",
     )
 
 
@@ -121,8 +125,8 @@ def add_lines(outputs: Outputs, purchased: DataFrame, thresholds: Thresholds) ->
         changed = extended(materialize(changed), outputs.read("baskets"), key).drop("before")
     with outputs.commit() as commit:
         commit.upsert("baskets", changed, key)
-        baskets = larger_than(commit.read("baskets"), thresholds.size_limit)
-        commit.replace("itemsets", itemsets.frequent_itemsets(materialize(baskets), thresholds.min_support))
+        baskets = materialize(larger_than(commit.read("baskets"), thresholds.size_limit))
+        commit.replace("itemsets", itemsets.frequent_itemsets(baskets, thresholds.min_support))
 
 
 @job
@@ -160,7 +164,11 @@ def refresh_itemsets(
         lambda: _standing("after", either, baskets_after, after),
     )
     return at_first.join(at_last, "items").select(
-        joined("items").alias("itemset"), "freq_before", "freq_after", "frequent_before", "frequent_after"
+        joined("items").alias("itemset"),
+        "freq_before",
+        "freq_after",
+        "frequent_before",
+        "frequent_after",
     )
 
 

@@ -61,11 +61,15 @@ def rejected_records(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .groupBy("outcome", "reason", F.when(is_rejected, F.struct(*fields)).alias("line"))
         .agg(F.count("*").alias("lines"), F.sum("copies").alias("copies"))
     )
-    totals = tally.groupBy("outcome").agg(*[F.sum(name).alias(name) for name in ("lines", "copies")])
+    totals = tally.agg(
+        *[
+            F.zeroifnull(F.sum(F.when(F.col("outcome") == outcome, F.col("lines")))).alias(outcome)
+            for outcome in lines.OUTCOMES
+        ]
+    )
     rejected = tally.where(is_rejected).select("line.*", "reason", "copies")
     with Outputs.of_job(spark, "rejected_records", out_dir).commit() as commit:
-        for row in commit.replace("totals", totals).take(len(lines.OUTCOMES)):
-            log.info("%s: %d lines in %d rows", row.outcome, row.lines, row.copies)
+        log.info("order lines: %s", commit.replace("totals", totals).first().asDict())
         return commit.replace("quarantine", rejected, partition_by=["reason"])
 
 

@@ -74,13 +74,18 @@ def variety_profiles(
 
 @job
 def product_vocabulary(
-    spark: SparkSession, data_dir: str, *, cutoff: int = PROFILE_CUTOFF, breadth_limit: int = BREADTH_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: int = PROFILE_CUTOFF,
+    breadth_limit: int = BREADTH_LIMIT,
 ) -> DataFrame:
     """Tell what each position of a profile vector means, at both grains, and count its buyers."""
     shop = Shop(spark, data_dir)
-    bought = bought_by_customers(lines.with_box(shop.lines, lines.charged_after(shop.boxes, cutoff)))
+    boxes = lines.charged_after(shop.boxes, cutoff)
     counts = (
-        bought.groupBy("customer")
+        bought_by_customers(lines.with_box(shop.lines, boxes))
+        .groupBy("customer")
         .agg(*[F.collect_set(product(grain)).alias(grain) for grain in (GROUP, VARIETY)])
         .unpivot([], [GROUP, VARIETY], "grain", "items")
         .select("grain", F.size("items").alias("breadth"), F.explode("items").alias("product"))
@@ -93,7 +98,9 @@ def product_vocabulary(
     ordered = numbered(counts, ["grain", "product"], "position")
     starts = ordered.groupBy("grain").agg(F.min("position").alias("start"))
     slot = (F.col("position") - F.col("start")).cast("int").alias("slot")
-    return ordered.join(starts, "grain").select("grain", "product", slot, "buyers", "profiled_buyers")
+    return ordered.join(starts, "grain").select(
+        "grain", "product", slot, "buyers", "profiled_buyers"
+    )
 
 
 @job
@@ -147,7 +154,8 @@ def list_members(
     shop = Shop(spark, data_dir)
     profiled = _broad_product_sets(shop, cutoff).select("customer")
     members = lines.per_membership(profiled, shop.customer_lists)
-    ranked = numbered(group_sizes(members, "list_name"), [F.desc("members"), "list_name"], "size_rank")
+    sizes = group_sizes(members, "list_name")
+    ranked = numbered(sizes, [F.desc("members"), "list_name"], "size_rank")
     ranked = ranked.withColumn("size_rank", (F.col("size_rank") + 1).cast("int"))
     roster = ranked.join(members, "list_name").orderBy("size_rank", "customer")
     Outputs.of_job(spark, "list_members", out_dir).publish("members", roster)
@@ -155,7 +163,9 @@ def list_members(
 
 
 @job
-def list_signatures(spark: SparkSession, data_dir: str, *, cutoff: int = PROFILE_CUTOFF) -> DataFrame:
+def list_signatures(
+    spark: SparkSession, data_dir: str, *, cutoff: int = PROFILE_CUTOFF
+) -> DataFrame:
     """Show which product groups each list's members buy more often than customers at large."""
     shop = Shop(spark, data_dir)
     profiles = _broad_product_sets(shop, cutoff)
@@ -166,7 +176,9 @@ def list_signatures(spark: SparkSession, data_dir: str, *, cutoff: int = PROFILE
 
 
 @job
-def profile_projection(spark: SparkSession, data_dir: str, *, cutoff: int = PROFILE_CUTOFF) -> DataFrame:
+def profile_projection(
+    spark: SparkSession, data_dir: str, *, cutoff: int = PROFILE_CUTOFF
+) -> DataFrame:
     """Place every purchase profile on its two principal components, for a map of customers."""
     profiles = customer_profiles(Shop(spark, data_dir), cutoff)
     return with_components(profiles.rows).select("customer", "product_count", "pc1", "pc2")
@@ -185,7 +197,8 @@ def lookalike_customers(
 
     The search is approximate; more ``orderings`` bring it closer to the best possible partners.
     """
-    return nearest_customers(customer_profiles(Shop(spark, data_dir), cutoff).rows, places, orderings)
+    profiles = customer_profiles(Shop(spark, data_dir), cutoff)
+    return nearest_customers(profiles.rows, places, orderings)
 
 
 def _broad_product_sets(shop: Shop, cutoff: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from trug.operators import lines, seeds
 from trug.operators.catalogue import answer_lists, answer_rows, label_offers
 from trug.operators.profiles import Profiles, product_sets
 from trug.operators.rules import MEASURES, RuleIndex
-from trug.plans.inputs import judged_lines, rules_from_lines
+from trug.plans.inputs import OrderHistory, rules_from_lines
 from trug.plans.reports import rule_report
 from trug.plans.segmentation import write_segments
 from trug.registry import job
@@ -64,16 +65,16 @@ def suggestion_job(
     if requests.isEmpty():
         return local_table(spark, [], ANSWER_SCHEMA)
 
-    judged = judged_lines(shop)
-    starts = seeds.request_seeds(requests, _customer_seeds(judged, request), shop.catalogue)
+    history = OrderHistory(shop, ["customer", "charge_date", "item_id", "product_group"])
+    starts = seeds.request_seeds(requests, _customer_seeds(history, request), shop.catalogue)
     with Outputs.of_job(spark, "suggestion_job", out_dir).commit() as commit:
 
         def rules() -> DataFrame:
             if model_dir is not None:
                 return Outputs(spark, model_dir).read("rules")
-            return _train(commit, judged, cutoff, segment_count, thresholds)
+            return _train(commit, history, cutoff, segment_count, thresholds)
 
-        return _answer(commit, shop, judged, starts, rules)
+        return _answer(commit, shop, history, starts, rules)
 
 
 @job
@@ -91,9 +92,9 @@ def train_segment_rules(
     Writes ``segments``, ``candidates`` and ``rules`` in one commit, so that readers never see
     one run's segments with another's rules.
     """
-    judged = judged_lines(Shop(spark, data_dir))
+    history = OrderHistory(Shop(spark, data_dir), ["customer", "charge_date", "product_group"])
     with Outputs.of_job(spark, "train_segment_rules", out_dir).commit() as commit:
-        rules = _train(commit, judged, cutoff, segment_count, thresholds)
+        rules = _train(commit, history, cutoff, segment_count, thresholds)
     return rule_report(rules, ["segment"], ["baskets", *MEASURES])
 
 
@@ -112,13 +113,12 @@ def recommend_for_customer(
     """
     shop = Shop(spark, data_dir)
     request = None if customer is None else Request(customer=customer)
-    judged = judged_lines(shop)
-    starts = seeds.seeds_by_customer(_requests(shop, request), _customer_seeds(judged, request))
-    listed = lines.per_membership(lines.accepted(judged), shop.customer_lists)
+    history = OrderHistory(shop, ["customer", "charge_date", "item_id"])
+    starts = seeds.seeds_by_customer(_requests(shop, request), _customer_seeds(history, request))
+    listed = lines.per_membership(history.labelled, shop.customer_lists)
+    rules = partial(rules_from_lines, listed, thresholds, ["list_name"], max_antecedent=SEED_LINES)
     with Outputs.of_job(spark, "recommend_for_customer", out_dir).commit() as commit:
-        return _answer(
-            commit, shop, judged, starts, lambda: rules_from_lines(listed, thresholds, ["list_name"], SEED_LINES)
-        )
+        return _answer(commit, shop, history, starts, rules)
 
 
 @job
@@ -139,16 +139,14 @@ def recommend_for_varieties(
     requests = seeds.variety_requests(_requests(shop, request))
     unusable = seeds.resolved_keys(requests, shop.catalogue).where(F.col("label").isNull())
     with Outputs.of_job(spark, "recommend_for_varieties", out_dir).commit() as commit:
-        judged, _ = concurrently(
+        history, _ = concurrently(
             spark,
-            lambda: judged_lines(shop),
+            lambda: OrderHistory(shop, ["customer"]),
             lambda: commit.replace("skipped_keys", unusable.drop("label")),
         )
-        listed = lines.per_membership(lines.accepted(judged), shop.customer_lists)
-        starts = seeds.variety_seeds(requests, shop.catalogue)
-        return _answer(
-            commit, shop, judged, starts, lambda: rules_from_lines(listed, thresholds, ["list_name"])
-        )
+        listed = lines.per_membership(history.labelled, shop.customer_lists)
+        rules = partial(rules_from_lines, listed, thresholds, ["list_name"])
+        return _answer(commit, shop, history, seeds.variety_seeds(requests, shop.catalogue), rules)
 
 
 def _requests(shop: Shop, request: Request | None) -> DataFrame:
@@ -159,25 +157,29 @@ def _requests(shop: Shop, request: Request | None) -> DataFrame:
     return local_table(shop.spark, [row], "request_id BIGINT, customer BIGINT, varieties STRING")
 
 
-def _customer_seeds(judged: DataFrame, request: Request | None) -> DataFrame:
+def _customer_seeds(history: OrderHistory, request: Request | None) -> DataFrame:
     """Everyone's seeds, or for one request only those of its customer."""
     customers = None if request is None else [request.customer]
-    return seeds.customer_seeds(lines.among(lines.accepted(judged), "customer", customers))
+    return seeds.customer_seeds(lines.among(history.labelled, "customer", customers))
 
 
 def _train(
-    commit: Commit, judged: DataFrame, cutoff: int, segment_count: int, thresholds: Thresholds
+    commit: Commit, history: OrderHistory, cutoff: int, segment_count: int, thresholds: Thresholds
 ) -> DataFrame:
     """Write segments and their rules. The cutoff limits the profiles, but not the baskets."""
-    profiles = Profiles.of(product_sets(judged, cutoff), BREADTH_LIMIT)
+    profiles = Profiles.of(product_sets(history.purchased, cutoff), BREADTH_LIMIT)
     segments = write_segments(commit, profiles, segment_count).select("customer", "segment")
-    segmented = lines.accepted(judged).join(segments, "customer")
+    segmented = history.labelled.join(segments, "customer")
     rules = rules_from_lines(segmented, thresholds, ["segment"])
     return commit.replace("rules", rules, partition_by=["segment"])
 
 
 def _answer(
-    commit: Commit, shop: Shop, judged: DataFrame, starts: DataFrame, rules: Callable[[], DataFrame]
+    commit: Commit,
+    shop: Shop,
+    history: OrderHistory,
+    starts: DataFrame,
+    rules: Callable[[], DataFrame],
 ) -> DataFrame:
     """Write the answers to the seeds in ``starts``, preparing all else while rules are mined."""
     index, stored_seeds, offers, _ = concurrently(
@@ -185,7 +187,7 @@ def _answer(
         lambda: RuleIndex(rules()),
         lambda: materialize(starts),
         lambda: materialize(label_offers(shop.catalogue, shop.replacements)),
-        lambda: commit.replace("skipped_lines", lines.rejections(judged)),
+        lambda: commit.replace("skipped_lines", history.skipped),
     )
     answers = answer_lists(seeds.suggestions(stored_seeds, index), offers)
     return answer_rows(commit.replace("answers", answers))

@@ -9,7 +9,8 @@ from trug.plans.inputs_sql import (
     VARIETY_SEEDS,
 )
 
-BY_CUSTOMER = "SELECT request_id, items FROM suggestion_request JOIN customer_seeds USING (customer)"
+BY_CUSTOMER = """
+SELECT request_id, items FROM suggestion_request JOIN customer_seeds USING (customer)"""
 BY_VARIETIES = "SELECT request_id, items FROM variety_seeds"
 
 

@@ -31,4 +31,6 @@ def prediction_report(predictions: DataFrame) -> DataFrame:
 
 
 def profile_report(profiles: DataFrame) -> DataFrame:
-    return profiles.select("customer", "product_count", indicator_text("features").alias("products"))
+    return profiles.select(
+        "customer", "product_count", indicator_text("features").alias("products")
+    )

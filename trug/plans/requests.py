@@ -18,10 +18,14 @@ from trug.sources.tables import Shop
 
 
 @job
-def seed_from_customer(spark: SparkSession, data_dir: str, *, seed_lines: int = SEED_LINES) -> DataFrame:
+def seed_from_customer(
+    spark: SparkSession, data_dir: str, *, seed_lines: int = SEED_LINES
+) -> DataFrame:
     """Give every buyer their seed: the distinct labels of their latest purchased lines."""
     found = seeds.customer_seeds(labelled_lines(Shop(spark, data_dir)), seed_lines)
-    return found.select("customer", joined("items").alias("seed"), F.size("items").alias("seed_size"))
+    return found.select(
+        "customer", joined("items").alias("seed"), F.size("items").alias("seed_size")
+    )
 
 
 @job

@@ -20,8 +20,9 @@ grown AS (
     FROM grown JOIN seed_labels USING (customer) WHERE label > items[-1]
 ),
 subsets AS (
-    SELECT *, (row_number() OVER (PARTITION BY customer ORDER BY len(items) DESC, items) - 1)::VARCHAR
-        AS subset_id
+    SELECT *, (
+        row_number() OVER (PARTITION BY customer ORDER BY len(items) DESC, items) - 1
+    )::VARCHAR AS subset_id
     FROM grown
 )"""
 
@@ -31,8 +32,8 @@ list_predictions AS (
     SELECT customer, subset_id, items, s.grp AS list_name,
         list_sort(list_distinct(list(consequent))) AS labels
     FROM (SELECT *, unnest((SELECT list(grp) FROM totals)) AS grp FROM subsets) s
-    LEFT JOIN rules r
-        ON r.grp = s.grp AND list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
+    LEFT JOIN rules r ON r.grp = s.grp
+        AND list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
     GROUP BY ALL
 )"""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trug.concurrency import concurrently
 from trug.operators import baskets, lines
 from trug.operators.rules import best_additions, mine_rules, predict, prediction_order
-from trug.plans.inputs import judged_lines, labelled_lines, large_baskets, rules_from_lines
+from trug.plans.inputs import OrderHistory, labelled_lines, large_baskets, rules_from_lines
 from trug.plans.reports import prediction_report
 from trug.registry import job
 from trug.settings import BROAD_RULES, STRONG_RULES, Thresholds
@@ -29,12 +29,12 @@ def basket_suggestions(
 
     Writes ``suggestions``, smallest basket first, and ``skipped_lines``.
     """
-    judged = judged_lines(Shop(spark, data_dir))
+    history = OrderHistory(Shop(spark, data_dir))
     with Outputs.of_job(spark, "basket_suggestions", out_dir).commit() as commit:
         purchases, _ = concurrently(
             spark,
-            lambda: large_baskets(lines.accepted(judged), thresholds.size_limit),
-            lambda: commit.replace("skipped_lines", lines.rejections(judged)),
+            lambda: large_baskets(history.labelled, thresholds.size_limit),
+            lambda: commit.replace("skipped_lines", history.skipped),
         )
         predictions = predict(purchases, mine_rules(purchases, thresholds), ["purchase"])
         ranked = predictions.orderBy(*prediction_order(), "purchase")
@@ -96,10 +96,12 @@ def top_suggestions_per_customer(
     shop, by = Shop(spark, data_dir), ["list_name"]
     purchased = materialize(labelled_lines(shop).select("customer", "purchase", "label"))
     histories = baskets.gather(purchased, ["customer"])
-    rules, listed = concurrently(
+    listed = lines.per_membership(purchased, shop.customer_lists)
+    rules, members = concurrently(
         spark,
-        lambda: rules_from_lines(lines.per_membership(purchased, shop.customer_lists), thresholds, by),
+        lambda: rules_from_lines(listed, thresholds, by),
         lambda: materialize(lines.per_membership(histories, shop.customer_lists)),
     )
-    best = best_additions(listed, rules, [*by, "customer"], places, by)
-    return Outputs.of_job(spark, "top_suggestions_per_customer", out_dir).publish("suggestions", best)
+    best = best_additions(members, rules, [*by, "customer"], places, by)
+    outputs = Outputs.of_job(spark, "top_suggestions_per_customer", out_dir)
+    return outputs.publish("suggestions", best)

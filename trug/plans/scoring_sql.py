@@ -33,10 +33,12 @@ carts AS (
 ),
 candidates AS (
     SELECT box_id, consequent AS label, max(confidence) AS confidence
-    FROM carts JOIN rules ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
+    FROM carts
+    JOIN rules ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
     GROUP BY ALL
 )
-SELECT box_id, row_number() OVER (PARTITION BY box_id ORDER BY confidence DESC, label)::INT AS place,
+SELECT box_id,
+    row_number() OVER (PARTITION BY box_id ORDER BY confidence DESC, label)::INT AS place,
     label, confidence
 FROM candidates QUALIFY place <= 3"""
 

@@ -1,4 +1,4 @@
-"""Judging segments: how many to fit, how firm they are, and how customers move between them."""
+"""Checking segments: how many to fit, how firm they are, and how customers move between them."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -48,7 +48,9 @@ def segment_count_sweep(
     fitted = concurrently(spark, *[partial(fit_with_cost, k) for k in segment_counts])
     results = dict(zip(segment_counts, fitted))
     rows = [(k, cost, fit.balance_score, fit.sizes) for k, (fit, cost) in results.items()]
-    summary = local_table(spark, rows, "k INT, cost DOUBLE, balance_score DOUBLE, sizes ARRAY<BIGINT>")
+    summary = local_table(
+        spark, rows, "k INT, cost DOUBLE, balance_score DOUBLE, sizes ARRAY<BIGINT>"
+    )
     Outputs.of_job(spark, "segment_count_sweep", out_dir).publish("summary", summary)
     members = _per_fit(profiles.rows, {k: fit for k, (fit, _) in results.items()}, "k", "segment")
     return members.join(summary, "k").select("k", "customer", "segment", "cost", "balance_score")

@@ -60,4 +60,5 @@ class SegmentModel:
         """Add the ``segment`` with the nearest centre to ``items``; null if there is none."""
         if not len(self.centres):
             return sets.withColumn("segment", F.lit(None).cast("int"))
-        return with_nearest(self.vocabulary.encode(sets), self.centres).select(*sets.columns, "segment")
+        assigned = with_nearest(self.vocabulary.encode(sets), self.centres)
+        return assigned.select(*sets.columns, "segment")

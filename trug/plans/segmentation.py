@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.concurrency import concurrently
-from trug.functions.vectors import constant
+from trug.functions.expressions import constant
 from trug.operators import centres, lines
 from trug.operators.clustering import (
     Points,
@@ -106,7 +106,7 @@ def bisecting_segments(
     segment_count: int = SEGMENT_COUNT,
     seed: int = RANDOM_SEED,
 ) -> DataFrame:
-    """Cluster purchase profiles by repeated splitting; ``branch`` is the side of the first split."""
+    """Cluster profiles by repeated splitting; ``branch`` is the side of the first split."""
     profiles = customer_profiles(Shop(spark, data_dir), cutoff)
     points = Points.of(profiles.rows)
     # MLlib does not expose its tree, but stopping at two clusters repeats the first split.
@@ -151,7 +151,11 @@ def segment_centers(
 
 @job
 def clustering_comparison(
-    spark: SparkSession, data_dir: str, *, cutoff: int = PROFILE_CUTOFF, segment_count: int = SEGMENT_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: int = PROFILE_CUTOFF,
+    segment_count: int = SEGMENT_COUNT,
 ) -> DataFrame:
     """Show both candidate clusterings side by side, with their balance and the one chosen."""
     profiles = customer_profiles(Shop(spark, data_dir), cutoff).rows
@@ -160,7 +164,11 @@ def clustering_comparison(
 
 @job
 def mixture_profile_segments(
-    spark: SparkSession, data_dir: str, *, cutoff: int = PROFILE_CUTOFF, segment_count: int = SEGMENT_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: int = PROFILE_CUTOFF,
+    segment_count: int = SEGMENT_COUNT,
 ) -> DataFrame:
     """Segment profiles with a Gaussian mixture, and let it compete on balance with the others.
 
@@ -173,14 +181,19 @@ def mixture_profile_segments(
     dimensions = max(1, min(MIXTURE_DIMENSIONS, profiles.vocabulary.width))
 
     def fit_soft() -> DataFrame:
-        placed = materialize(with_components(profiles.rows.select("customer", "features"), dimensions))
-        mixture = fit_mixture(placed, component_names(dimensions), segment_count, start=F.col("pc1"))
+        vectors = profiles.rows.select("customer", "features")
+        placed = materialize(with_components(vectors, dimensions))
+        mixture = fit_mixture(
+            placed, component_names(dimensions), segment_count, start=F.col("pc1")
+        )
         return mixture.predict(placed).withColumnRenamed("prediction", "component")
 
     scored, rivals = concurrently(
         spark, fit_soft, lambda: fit_candidates(Points.of(profiles.rows), segment_count)
     )
-    soft = Segmentation.of("mixture", scored, lambda rows: rows.withColumn("prediction", F.col("component")))
+    soft = Segmentation.of(
+        "mixture", scored, lambda rows: rows.withColumn("prediction", F.col("component"))
+    )
     membership = F.when(F.col("algorithm") == soft.algorithm, F.array_max("probabilities"))
     compared = _side_by_side(scored, [*rivals, soft], carry=["probabilities"])
     return compared.withColumn("membership", membership.otherwise(1.0)).drop("probabilities")
@@ -196,7 +209,8 @@ def refine_lists(spark: SparkSession, data_dir: str, *, cutoff: int = PROFILE_CU
     profiles = customer_profiles(shop, cutoff)
     points = materialize(profiles.rows.select("customer", "slots"))
     listed = lines.memberships(shop.customer_lists)
-    means = centres.group_means(points.join(listed, "customer"), "list_name", profiles.vocabulary.width)
+    members = points.join(listed, "customer")
+    means = centres.group_means(members, "list_name", profiles.vocabulary.width)
     if not means:
         schema = "customer BIGINT, list_name STRING, distance DOUBLE, was_listed BOOLEAN"
         return local_table(spark, [], schema)

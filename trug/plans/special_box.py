@@ -16,7 +16,11 @@ from trug.sources.tables import Shop
 
 @job
 def special_box_profiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, special_box: str = SPECIAL_BOX
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    special_box: str = SPECIAL_BOX,
 ) -> DataFrame:
     """Describe each buyer of the special box by three measures, raw and standardized.
 
@@ -28,7 +32,9 @@ def special_box_profiles(
 
 
 @job
-def special_box_moments(spark: SparkSession, data_dir: str, *, special_box: str = SPECIAL_BOX) -> DataFrame:
+def special_box_moments(
+    spark: SparkSession, data_dir: str, *, special_box: str = SPECIAL_BOX
+) -> DataFrame:
     """Give the means and deviations behind the z-scores, to scale later buyers alike."""
     return moments(buyer_measures(Shop(spark, data_dir).boxes, special_box))
 

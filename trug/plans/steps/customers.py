@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from trug.concurrency import concurrently
 from trug.functions.vectors import vector_columns
-from trug.operators import lines
 from trug.operators.baskets import gather, larger_than
 from trug.operators.box_measures import SCORES, buyer_measures, buyer_profiles, is_bought_box
 from trug.operators.clustering import Points, balanced_segmentation, fit_candidates, scoreboard

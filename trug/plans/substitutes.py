@@ -16,7 +16,8 @@ def varieties_for_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the labels of each draft basket to all catalogue varieties that carry them."""
     shop = Shop(spark, data_dir)
     labels = from_drafts(shop.drafts).select("basket_id", F.explode_outer("items").alias("label"))
-    return catalogue.with_varieties(labels, shop.catalogue).select("basket_id", "variety_id", "label")
+    resolved = catalogue.with_varieties(labels, shop.catalogue)
+    return resolved.select("basket_id", "variety_id", "label")
 
 
 @job
@@ -33,9 +34,8 @@ def replacement_families(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = shop.replacements.select(F.explode(F.array("variety", "replace_with")))
     keys = shop.catalogue.select("variety_id").union(ends).dropna().distinct()
     linked = graph.components(catalogue.links(shop.replacements)).toDF("variety_id", "family")
-    families = materialize(
-        keys.join(linked, "variety_id", "left").withColumn("family", F.coalesce("family", "variety_id"))
-    )
+    family = F.coalesce("family", "variety_id")
+    families = materialize(keys.join(linked, "variety_id", "left").withColumn("family", family))
     sizes = families.groupBy("family").agg(F.count("*").alias("family_size"))
     demand = (
         lines.with_box(shop.lines, lines.purchased(shop.boxes))

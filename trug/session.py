@@ -8,19 +8,21 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Label sets are small, so many of them fit in memory before a task has to sort instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # Keep a stream's running totals on disk rather than on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job has more generated classes than the default cache of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "trug", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "trug", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session; ``settings`` add to and override the recommended ones."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()

@@ -7,6 +7,7 @@ side-load the boxes and varieties that those lines refer to, under ``fetched_res
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trug.functions.expressions import computed_once
 from trug.functions.measures import utc_time
 from trug.functions.text import label
 from trug.sources.tables import BOX_FIELDS, LINE_FIELDS, VARIETY_FIELDS
@@ -74,9 +75,8 @@ def parse_pages(pages: DataFrame, page_schema: str) -> DataFrame:
         .otherwise(OK)
     )
     is_ok = F.col("status") == OK
-    # As the output of a generator, a body is parsed once whatever filters follow.
     return (
-        pages.withColumn("_values", F.explode(F.array(values)))
+        pages.withColumn("_values", computed_once(values))
         .withColumn("status", status)
         .withColumns({"page": F.when(is_ok, page), "body": F.when(~is_ok, F.col("body"))})
         .drop("_values")

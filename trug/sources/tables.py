@@ -39,6 +39,7 @@ SCHEMAS = {
 }
 
 FORMATS = ("parquet", "orc", "json")
+CATALOG_PREFIX = "catalog:"
 
 # A stream works through a backlog in batches of about this size, each saved before the next.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -46,30 +47,38 @@ MAX_BATCH_BYTES = 64 * 1024**3
 
 @dataclass(frozen=True)
 class Shop:
-    """A folder with one file or subfolder per table, named ``<table>.<format>``."""
+    """Where the input tables are.
+
+    ``data_dir`` is a folder with one file or subfolder per table, named ``<table>.<format>``,
+    or else ``catalog:<database>`` for tables that are registered with Spark.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
         """A whole table under its declared schema."""
+        schema = _declared_schema(name)
+        if self._database:
+            return self.spark.table(f"{self._database}.{name}").to(StructType.fromDDL(schema))
         file_format = self._format(name)
-        reader = self.spark.read.format(file_format).schema(SCHEMAS[name])
-        return reader.load(f"{self.data_dir}/{name}.{file_format}")
+        return self.spark.read.load(f"{self.data_dir}/{name}.{file_format}", file_format, schema)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files it holds now and those added later."""
+        schema = _declared_schema(name)
+        if files_per_batch is None:
+            reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        else:
+            reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if self._database:
+            return reader.table(f"{self._database}.{name}").to(StructType.fromDDL(schema))
         file_format = self._format(name)
         entry = f"{name}.{file_format}"
         if Location(self.spark, f"{self.data_dir}/{entry}").is_file():
             # The file source takes a folder or a pattern, but not the plain name of a file.
             entry = f"{{{entry}}}"
-        reader = self.spark.readStream.format(file_format).schema(SCHEMAS[name])
-        if files_per_batch is None:
-            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        else:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(f"{self.data_dir}/{entry}")
+        return reader.load(f"{self.data_dir}/{entry}", file_format, schema)
 
     @property
     def lines(self) -> DataFrame:
@@ -111,15 +120,24 @@ class Shop:
     def messages(self) -> DataFrame:
         return self.table("topic_message")
 
+    @property
+    def _database(self) -> str | None:
+        place = str(self.data_dir)
+        return place.removeprefix(CATALOG_PREFIX) if place.startswith(CATALOG_PREFIX) else None
+
     def _format(self, name: str) -> str:
-        if name not in SCHEMAS:
-            raise ValueError(f"unknown table {name!r}; the tables are {', '.join(SCHEMAS)}")
         for file_format in FORMATS:
             if Location(self.spark, f"{self.data_dir}/{name}.{file_format}").exists():
                 return file_format
         raise FileNotFoundError(f"{self.data_dir} has no {name} table in any of {FORMATS}")
 
 
+def _declared_schema(name: str) -> str:
+    if name not in SCHEMAS:
+        raise ValueError(f"unknown table {name!r}; the tables are {', '.join(SCHEMAS)}")
+    return SCHEMAS[name]
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A request's or a model's worth of Python rows as a table, without Python workers."""
     fields = StructType.fromDDL(schema)

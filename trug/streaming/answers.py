@@ -46,9 +46,10 @@ def stream_request_answers(
         arrived = materialize(batch.distinct())
         fresh = unseen(arrived, stored(commit, "seen_requests", arrived.select(key)), key)
         starts = seeds.request_seeds(fresh, commit.read("seeds"), shop.catalogue)
+        answers = answer_lists(seeds.suggestions(starts, rules), offers)
         concurrently(
             spark,
-            lambda: commit.append("answers", answer_lists(seeds.suggestions(starts, rules), offers)),
+            lambda: commit.append("answers", answers),
             lambda: commit.append("seen_requests", fresh.select(key)),
         )
 

@@ -41,7 +41,8 @@ def stream_profiles(
         if "profiles" in commit.tables:
             firsts = materialize(firsts)
             known = touched(commit.read("profiles"), firsts, key)
-            firsts = _first_times(firsts.unionByName(known.select("customer", F.inline("first_times"))))
+            earlier = known.select("customer", F.inline("first_times"))
+            firsts = _first_times(firsts.unionByName(earlier))
         earliest_first = F.sort_array(F.collect_list(F.struct("stored_at", "product")))
         profiles = firsts.groupBy("customer").agg(earliest_first.alias("first_times"))
         qualified_at = F.get("first_times", breadth_limit)["stored_at"]
@@ -101,8 +102,8 @@ def stream_segment_refresh(
         moves = F.coalesce(F.col("former_moves") + 1, "moves").alias("moves")
         commit.upsert("segments", moved.select("customer", "segment", moves), key)
 
-    arrivals = shop.stream("cart_box_item", pace.files_per_batch).select("cart_box", "product_group")
-    run_stream(arrivals, outputs, apply_batch, pace)
+    arrivals = shop.stream("cart_box_item", pace.files_per_batch)
+    run_stream(arrivals.select("cart_box", "product_group"), outputs, apply_batch, pace)
     breadths = outputs.read("profiles").select("customer", F.size("items").alias("product_count"))
     return breadths.join(outputs.read("segments"), key)
 

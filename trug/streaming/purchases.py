@@ -38,15 +38,17 @@ def stream_baskets(
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         purchased = lines.labelled_purchases(batch.distinct(), shop.boxes, shop.catalogue)
         arrived = materialize(purchased.select("item_id", "purchase", "label", "stored_at"))
-        fresh = unseen(arrived, stored(commit, "seen_lines", arrived.select("item_id")), ["item_id"])
+        seen = stored(commit, "seen_lines", arrived.select("item_id"))
+        fresh = unseen(arrived, seen, ["item_id"])
         additions = fresh.groupBy("purchase").agg(
             sorted_set("label").alias("items"),
             F.count("*").alias("line_count"),
             F.max("stored_at").alias("last_stored_at"),
         )
+        items = F.array_union("items", F.coalesce("previous.items", F.array()))
         baskets = with_previous(additions, stored(commit, "baskets", additions), key).select(
             "purchase",
-            F.sort_array(F.array_union("items", F.coalesce("previous.items", F.array()))).alias("items"),
+            F.sort_array(items).alias("items"),
             (F.col("line_count") + F.zeroifnull("previous.line_count")).alias("line_count"),
             F.greatest("last_stored_at", "previous.last_stored_at").alias("last_stored_at"),
         )

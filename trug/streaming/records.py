@@ -72,7 +72,8 @@ def stream_special_box_stats(
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         before = overlay(originals, stored(commit, "updated_boxes", originals), key)
-        changes = materialize(superseding(materialize(latest_updates(batch)), before, key, BOX_ORDER))
+        updates = materialize(latest_updates(batch))
+        changes = materialize(superseding(updates, before, key, BOX_ORDER))
         winners, losers = changes.select(originals.columns), changes.select(*key, "previous.*")
         affected = winners.unionByName(losers).where(is_bought_box(special_box))
         measures = buyer_measures(overlay(before, winners, key), special_box)
@@ -85,4 +86,5 @@ def stream_special_box_stats(
         )
 
     run_stream(shop.stream("box_update", pace.files_per_batch), outputs, apply_batch, pace)
-    return outputs.read("measures").select("customer", "box_count", "current_percentage", "total_items")
+    current = outputs.read("measures")
+    return current.select("customer", "box_count", "current_percentage", "total_items")

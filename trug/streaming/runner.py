@@ -53,7 +53,8 @@ def run_stream(
         with scratch_scope(), outputs.commit(batch_id) as commit:
             apply_batch(commit, batch)
 
-    trigger = {"processingTime": f"{BATCH_SECONDS} seconds"} if pace.follow else {"availableNow": True}
+    interval = f"{BATCH_SECONDS} seconds"
+    trigger = {"processingTime": interval} if pace.follow else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{outputs.path}/_stream")

@@ -138,8 +138,9 @@ def stream_trending_words(
             lambda: commit.append("word_counts", count_words(fresh, "minute", "minute_start")),
         )
         minutes = arrived.select("minute").distinct()
-        counts = touched(within_span(commit.read("word_counts"), minutes, "minute"), minutes, ["minute"])
-        top = top_k(add_up(counts, "minute_start"), ["minute_start"], [F.desc("word_count"), "word"], places)
+        recent = within_span(commit.read("word_counts"), minutes, "minute")
+        counts = add_up(touched(recent, minutes, ["minute"]), "minute_start")
+        top = top_k(counts, ["minute_start"], [F.desc("word_count"), "word"], places)
         ranking = ["minute_start", "place"]
         commit.upsert("top_words", top.select(*ranking, "word", "word_count"), ranking)
 
