@@ -57,6 +57,15 @@ def test_a_writer_that_was_overtaken_fails(spark, out_dir):
     assert rows(Outputs(spark, out_dir).read("table")) == [(1, 1)]
 
 
+def test_rows_must_fit_the_table_they_extend(spark, out_dir):
+    with Outputs(spark, out_dir).commit() as commit:
+        commit.upsert("table", entries(spark, [(1, 1)]), ["key"])
+        with pytest.raises(ValueError, match="columns and keys"):
+            commit.append("table", entries(spark, [(1, 2)]))
+        with pytest.raises(ValueError, match="columns and keys"):
+            commit.upsert("table", entries(spark, [(1, 2)]).drop("value"), ["key"])
+
+
 def test_upserts_and_appends_survive_the_merging_of_folders(spark, out_dir, monkeypatch):
     monkeypatch.setattr(outputs, "MAX_FOLDERS", 3)
     rng, current, history = random.Random(1), {}, []

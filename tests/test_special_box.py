@@ -16,7 +16,7 @@ from trug.sources.tables import local_table
 SCORES = ["acurrent_percentage", "acount", "atotal_items"]
 
 
-@pytest.fixture(scope="module", params=["small_shop", "sample_shop"])
+@pytest.fixture(scope="module", params=["small_shop", "sample_shop", "odd_shop"])
 def shop(request) -> str:
     return request.getfixturevalue(request.param)
 

@@ -146,13 +146,14 @@ def test_moved_and_cancelled_boxes_leave_no_trace(spark, tmp_path, out_dir):
     assert rows(result) == [(10, 1, None, 0.1), (30, 1, None, 7.0)]
 
 
+@pytest.mark.parametrize("source", ["sample_shop", "odd_shop"])
 def test_streamed_segments_are_fitted_once_and_stay_current(
-    spark, sample_shop, tmp_path, out_dir, monkeypatch
+    spark, request, tmp_path, out_dir, monkeypatch, source
 ):
-    database = connect(sample_shop)
+    database = connect(request.getfixturevalue(source))
     lines = database.sql("FROM cart_box_item ORDER BY stored_at, item_id").fetchall()
     # One common group is held back, so that the vocabulary has to grow later.
-    early = [line for line in lines[: len(lines) // 2] if line[3] != "lily"]
+    early = [line for line in lines[: len(lines) // 2] if line[3] != "spray rose"]
     tables = {"cart_box": database.sql("FROM cart_box").fetchall(), "cart_box_item": early}
     shop = write_shop(tmp_path / "shop", tables)
     before = by_customer(customers.stream_segment_refresh(spark, shop, out_dir))
@@ -162,7 +163,7 @@ def test_streamed_segments_are_fitted_once_and_stay_current(
         add_file(shop, "cart_box_item", lines[start::2])
     after = by_customer(customers.stream_segment_refresh(spark, shop, out_dir, pace=FILE_BY_FILE))
 
-    profiles, model = profile_matrix(sample_shop), Outputs(spark, out_dir)
+    profiles, model = profile_matrix(shop), Outputs(spark, out_dir)
     names = [row.product for row in model.read("vocabulary").orderBy("slot").collect()]
     centres = pd.DataFrame.from_dict(dict(rows(model.read("centres"))), "index", columns=names)
     assert_clustered(profiles, after.segment, 0.9)

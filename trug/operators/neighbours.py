@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trug.operators.ranking import numbered, top_k
 from trug.sources.scratch import materialize
 
-ORDERINGS = 12
+ORDERINGS = 8
 REACH = 6
 
 # Sorted profiles are compared in blocks of this many, which overlap by the reach.

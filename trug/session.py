@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs the next operator a shuffle of its own.
+    # Split a hot join key, even where that costs the next operator a shuffle of its own.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a stream's running totals on disk rather than on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -17,7 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from trug.operators.versions import newest, overlay
 from trug.sources.files import Location
@@ -167,7 +167,9 @@ class Commit:
 
     def _extend(self, name: str, addition: Table) -> None:
         current = self.tables.get(name, replace(addition, folders=[]))
-        table = Table(current.schema, current.folders + addition.folders, addition.keys)
+        if (current.schema, current.keys) != (addition.schema, addition.keys):
+            raise ValueError(f"the rows do not have the columns and keys of the table {name!r}")
+        table = replace(current, folders=current.folders + addition.folders)
         self.tables[name] = self._merged(name, table) if len(table.folders) > MAX_FOLDERS else table
 
     def _merged(self, name: str, table: Table) -> Table:
@@ -187,4 +189,6 @@ class Commit:
 
 
 def _schema(rows: DataFrame) -> dict:
-    return rows.schema.toNullable().jsonValue()
+    """Names and types, without the nullability and metadata that vary from plan to plan."""
+    fields = [StructField(one.name, one.dataType) for one in rows.schema]
+    return StructType(fields).toNullable().jsonValue()
