@@ -84,6 +84,8 @@ def test_upserts_and_appends_survive_the_merging_of_folders(spark, out_dir, monk
     assert written.commit_count == len(loads)
     assert sorted(rows(written.read("current"))) == [p for p in current.items() if p[1] is not None]
     assert sorted(rows(written.read("history")), key=repr) == sorted(history, key=repr)
+    looked_up = written.read("current", keys_of=entries(spark, [(key, 0) for key in range(12)]))
+    assert rows(looked_up) == rows(written.read("current").where("key < 12"))
     assert all(len(table.folders) <= 3 for table in written.tables.values())
     assert written.tables["current"].folders[0].startswith("current/00000001-")
 

@@ -33,20 +33,17 @@ def within_span(stored: DataFrame, incoming: DataFrame, column: str) -> DataFram
 
     If the column grows with time, Parquet's statistics let the scan skip most of the history.
     """
-    low, high = (incoming.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    low, high = incoming.agg(F.min(column), F.max(column)).first()
     return stored.where(F.col(column).between(low, high))
 
 
-def unseen(incoming: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows with keys not seen before. The first key should grow with time."""
-    repeats = touched(within_span(seen, incoming, keys[0]), incoming, keys)
-    return incoming.join(repeats.select(*keys), list(keys), "left_anti")
-
-
 def with_previous(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``previous``: the stored row with the same key as a struct, or null."""
+    """Add ``previous``: the stored row with the same key as a struct, or null.
+
+    A large ``stored`` table is shuffled, so cut it down to the touched rows first.
+    """
     fields = [name for name in stored.columns if name not in keys]
-    previous = touched(stored, incoming, keys).select(*keys, F.struct(*fields).alias("previous"))
+    previous = stored.select(*keys, F.struct(*fields).alias("previous"))
     return incoming.join(previous, list(keys), "left")
 
 

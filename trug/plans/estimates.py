@@ -27,6 +27,9 @@ QUANTILE_ACCURACY = 2000
 # The accepted chance that a sample misses a given set's support by more than the tolerance.
 SAMPLING_RISK = 1e-9
 
+# Words are first counted in 2^15 buckets.
+BUCKET_BITS = 15
+
 
 @job
 def approx_label_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,17 +107,19 @@ def approx_frequent_words(
 ) -> DataFrame:
     """Find the words that make up at least ``min_share`` of the topic, among countless rare ones.
 
-    A fixed-size summary first names candidates, sure to include every such word. Only those are
-    then counted, so rare words are never shuffled or kept in memory.
+    A first pass counts words only by a fixed number of hash buckets. A frequent word makes its
+    bucket frequent, so the second pass counts just the words of those few buckets, and nearly
+    all rare words are never shuffled or kept in memory. The counts that remain are exact.
     """
-    pieces = Shop(spark, data_dir).messages.select(F.explode(words("msg_value")).alias("word"))
-    summary = pieces.freqItems(["word"], min_share / 2)
-    candidates = materialize(summary.select(F.explode("word_freqItems").alias("candidate")))
-    # All other words fall into one null group, which completes the total.
-    counts = materialize(
-        pieces.join(candidates, F.col("word") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("word"))
-        .agg(F.count("*").alias("word_count"))
+    pieces = (
+        Shop(spark, data_dir)
+        .messages.select(F.explode(words("msg_value")).alias("word"))
+        .withColumn("bucket", F.shiftrightunsigned(F.hash("word"), 32 - BUCKET_BITS))
     )
-    with_total = attach(counts.dropna(), counts.agg(F.sum("word_count").alias("total_words")))
-    return with_total.where(share_at_least("word_count", "total_words", min_share))
+    word_count = F.count("*").alias("word_count")
+    is_frequent = share_at_least("word_count", "total_words", min_share)
+    buckets = materialize(pieces.groupBy("bucket").agg(word_count))
+    total = buckets.agg(F.sum("word_count").alias("total_words"))
+    crowded = attach(buckets, total).where(is_frequent).select("bucket", "total_words")
+    counts = pieces.join(crowded, "bucket").groupBy("word", "total_words").agg(word_count)
+    return counts.where(is_frequent).select("word", "word_count", "total_words")

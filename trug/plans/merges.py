@@ -43,7 +43,7 @@ def upsert_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         lambda: _written_copy(outputs, "boxes", stored_boxes(shop.boxes), key),
         lambda: materialize(latest_updates(shop.box_updates)),
     )
-    winners = superseding(updates, stored, key, BOX_ORDER)
+    winners = superseding(updates, outputs.read("boxes", keys_of=updates), key, BOX_ORDER)
     with outputs.commit() as commit:
         commit.upsert("boxes", winners.select(stored.columns), key)
     return outputs.read("boxes")
@@ -73,7 +73,8 @@ def merge_page_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
         )
         fetched = materialize(newest(records, key, pages.RECORD_ORDER))
         origin = F.when(F.col("previous").isNull(), "inserted").otherwise("replaced")
-        winners = superseding(fetched, stored, key, ["stored_at", "original", "page_id"])
+        rivals = outputs.read("lines", keys_of=fetched)
+        winners = superseding(fetched, rivals, key, ["stored_at", "original", "page_id"])
         changes = materialize(winners.select(*stored.columns, origin.alias("origin")))
         commit.upsert("lines", changes.drop("origin"), key)
     merged = overlay(stored.withColumn("origin", F.lit("stored")), changes, key)

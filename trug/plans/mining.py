@@ -122,7 +122,8 @@ def add_lines(outputs: Outputs, purchased: DataFrame, thresholds: Thresholds) ->
     key = ["purchase"]
     changed = gather(purchased)
     if "baskets" in outputs:
-        changed = extended(materialize(changed), outputs.read("baskets"), key).drop("before")
+        additions = materialize(changed)
+        changed = extended(additions, outputs.read("baskets", additions), key).drop("before")
     with outputs.commit() as commit:
         commit.upsert("baskets", changed, key)
         baskets = materialize(larger_than(commit.read("baskets"), thresholds.size_limit))

@@ -12,7 +12,7 @@ from trug.operators import lines, seeds
 from trug.operators.catalogue import answer_lists, answer_rows, label_offers
 from trug.operators.profiles import Profiles, product_sets
 from trug.operators.rules import MEASURES, RuleIndex
-from trug.plans.inputs import OrderHistory, rules_from_lines
+from trug.plans.inputs import OrderHistory, labelled_lines, rules_from_lines
 from trug.plans.reports import rule_report
 from trug.plans.segmentation import write_segments
 from trug.registry import job
@@ -57,24 +57,26 @@ def suggestion_job(
     no work. Every segment's rules serve every request. With ``model_dir``, the rules that an
     earlier run wrote there are used instead of training again.
 
-    Writes ``answers`` and ``skipped_lines``, and when it trains also ``segments``,
-    ``candidates`` and ``rules``.
+    Writes ``answers``, and when it trains also ``segments``, ``candidates``, ``rules`` and
+    ``skipped_lines``.
     """
     shop = Shop(spark, data_dir)
     requests = _requests(shop, request).dropna("all", subset=["customer", "varieties"])
     if requests.isEmpty():
         return local_table(spark, [], ANSWER_SCHEMA)
 
-    history = OrderHistory(shop, ["customer", "charge_date", "item_id", "product_group"])
-    starts = seeds.request_seeds(requests, _customer_seeds(history, request), shop.catalogue)
     with Outputs.of_job(spark, "suggestion_job", out_dir).commit() as commit:
-
-        def rules() -> DataFrame:
-            if model_dir is not None:
-                return Outputs(spark, model_dir).read("rules")
-            return _train(commit, history, cutoff, segment_count, thresholds)
-
-        return _answer(commit, shop, history, starts, rules)
+        if model_dir is None:
+            history = OrderHistory(shop, ["customer", "charge_date", "item_id", "product_group"])
+            purchased, reports = history.labelled, {"skipped_lines": history.skipped}
+            rules = partial(_train, commit, history, cutoff, segment_count, thresholds)
+        else:
+            # Once written, a few customers' boxes are known to be small enough to broadcast.
+            boxes = materialize(lines.among(shop.boxes, "customer", requests))
+            purchased, reports = labelled_lines(shop, boxes), {}
+            rules = partial(Outputs(spark, model_dir).read, "rules")
+        starts = seeds.request_seeds(requests, _customer_seeds(purchased, request), shop.catalogue)
+        return _answer(commit, shop, starts, rules, **reports)
 
 
 @job
@@ -114,11 +116,12 @@ def recommend_for_customer(
     shop = Shop(spark, data_dir)
     request = None if customer is None else Request(customer=customer)
     history = OrderHistory(shop, ["customer", "charge_date", "item_id"])
-    starts = seeds.seeds_by_customer(_requests(shop, request), _customer_seeds(history, request))
+    known = _customer_seeds(history.labelled, request)
+    starts = seeds.seeds_by_customer(_requests(shop, request), known)
     listed = lines.per_membership(history.labelled, shop.customer_lists)
     rules = partial(rules_from_lines, listed, thresholds, ["list_name"], max_antecedent=SEED_LINES)
     with Outputs.of_job(spark, "recommend_for_customer", out_dir).commit() as commit:
-        return _answer(commit, shop, history, starts, rules)
+        return _answer(commit, shop, starts, rules, skipped_lines=history.skipped)
 
 
 @job
@@ -137,16 +140,14 @@ def recommend_for_varieties(
     shop = Shop(spark, data_dir)
     request = None if varieties is None else Request(varieties=varieties)
     requests = seeds.variety_requests(_requests(shop, request))
+    history = OrderHistory(shop, ["customer"])
+    listed = lines.per_membership(history.labelled, shop.customer_lists)
+    rules = partial(rules_from_lines, listed, thresholds, ["list_name"])
     unusable = seeds.resolved_keys(requests, shop.catalogue).where(F.col("label").isNull())
+    reports = {"skipped_lines": history.skipped, "skipped_keys": unusable.drop("label")}
+    starts = seeds.variety_seeds(requests, shop.catalogue)
     with Outputs.of_job(spark, "recommend_for_varieties", out_dir).commit() as commit:
-        history, _ = concurrently(
-            spark,
-            lambda: OrderHistory(shop, ["customer"]),
-            lambda: commit.replace("skipped_keys", unusable.drop("label")),
-        )
-        listed = lines.per_membership(history.labelled, shop.customer_lists)
-        rules = partial(rules_from_lines, listed, thresholds, ["list_name"])
-        return _answer(commit, shop, history, seeds.variety_seeds(requests, shop.catalogue), rules)
+        return _answer(commit, shop, starts, rules, **reports)
 
 
 def _requests(shop: Shop, request: Request | None) -> DataFrame:
@@ -157,10 +158,10 @@ def _requests(shop: Shop, request: Request | None) -> DataFrame:
     return local_table(shop.spark, [row], "request_id BIGINT, customer BIGINT, varieties STRING")
 
 
-def _customer_seeds(history: OrderHistory, request: Request | None) -> DataFrame:
+def _customer_seeds(purchased: DataFrame, request: Request | None) -> DataFrame:
     """Everyone's seeds, or for one request only those of its customer."""
     customers = None if request is None else [request.customer]
-    return seeds.customer_seeds(lines.among(history.labelled, "customer", customers))
+    return seeds.customer_seeds(lines.among(purchased, "customer", customers))
 
 
 def _train(
@@ -177,17 +178,20 @@ def _train(
 def _answer(
     commit: Commit,
     shop: Shop,
-    history: OrderHistory,
     starts: DataFrame,
     rules: Callable[[], DataFrame],
+    **reports: DataFrame,
 ) -> DataFrame:
-    """Write the answers to the seeds in ``starts``, preparing all else while rules are mined."""
-    index, stored_seeds, offers, _ = concurrently(
+    """Write the ``answers`` to the seeds in ``starts``, and each report under its name.
+
+    Everything else is prepared while the rules are being mined.
+    """
+    index, stored_seeds, offers, *_ = concurrently(
         shop.spark,
         lambda: RuleIndex(rules()),
         lambda: materialize(starts),
         lambda: materialize(label_offers(shop.catalogue, shop.replacements)),
-        lambda: commit.replace("skipped_lines", history.skipped),
+        *[partial(commit.replace, name, rows) for name, rows in reports.items()],
     )
     answers = answer_lists(seeds.suggestions(stored_seeds, index), offers)
     return answer_rows(commit.replace("answers", answers))

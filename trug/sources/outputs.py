@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from trug.operators.versions import newest, overlay
+from trug.operators.versions import newest, overlay, touched
 from trug.sources.files import Location
 from trug.sources.scratch import shared_folder
 
@@ -37,6 +37,28 @@ class Table:
     folders: list[str]
     keys: list[str] = field(default_factory=list)
 
+    def rows(self, outputs: Outputs, keys_of: DataFrame | None = None) -> DataFrame:
+        entries = self.entries(outputs, keys_of)
+        present = entries.where(~F.col("_removed")) if self.keys else entries
+        return present.to(StructType.fromJson(self.schema))
+
+    def entries(self, outputs: Outputs, keys_of: DataFrame | None = None) -> DataFrame:
+        """What the folders hold; with keys, the last entry for each, even if it is a removal."""
+        schema = StructType.fromJson(self.schema)
+        oldest, *later = [f"{outputs.path}/{folder}" for folder in self.folders]
+        if not self.keys:
+            return outputs.spark.read.schema(schema).parquet(oldest, *later)
+        schema = schema.add("_commit", "long").add("_removed", "boolean")
+
+        def load(*folders: str) -> DataFrame:
+            rows = outputs.spark.read.schema(schema).parquet(*folders)
+            return rows if keys_of is None else touched(rows, keys_of, self.keys)
+
+        if not later:
+            return load(oldest)
+        changes = newest(load(*later), self.keys, ["_commit"]) if len(later) > 1 else load(*later)
+        return overlay(load(oldest), changes, self.keys)
+
 
 class Outputs:
     """The tables in a job's output folder, as of its latest commit."""
@@ -62,32 +84,15 @@ class Outputs:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table. Later commits do not change the DataFrame."""
+    def read(self, name: str, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table. Later commits do not change the DataFrame.
+
+        ``keys_of`` limits a keyed table to the keys of the given rows, which is far cheaper than
+        joining them to the whole table afterwards.
+        """
         if name not in self.tables:
             raise KeyError(f"{self.path} has no table {name!r}")
-        return self.rows(self.tables[name])
-
-    def rows(self, table: Table) -> DataFrame:
-        """The rows that a table holds."""
-        rows = self.scan(table)
-        if table.keys:
-            rows = rows.where(~F.col("_removed").eqNullSafe(True))
-        return rows.to(StructType.fromJson(table.schema))
-
-    def scan(self, table: Table) -> DataFrame:
-        """The rows in a table's folders; for a keyed one the last of each key, even if removed."""
-        schema = StructType.fromJson(table.schema)
-        oldest, *later = [f"{self.path}/{folder}" for folder in table.folders]
-        if not table.keys:
-            return self.spark.read.schema(schema).parquet(oldest, *later)
-        reader = self.spark.read.schema(schema.add("_commit", "long").add("_removed", "boolean"))
-        if not later:
-            return reader.parquet(oldest)
-        changes = reader.parquet(*later)
-        if len(later) > 1:
-            changes = newest(changes, table.keys, ["_commit"])
-        return overlay(reader.parquet(oldest), changes, table.keys)
+        return self.tables[name].rows(self, keys_of)
 
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
@@ -133,9 +138,12 @@ class Commit:
         self.number = outputs.commit_count + 1
         self.tables = dict(outputs.tables)
 
-    def read(self, name: str) -> DataFrame:
+    def __contains__(self, name: str) -> bool:
+        return name in self.tables
+
+    def read(self, name: str, keys_of: DataFrame | None = None) -> DataFrame:
         """A table as it will be once this commit is published."""
-        return self.outputs.rows(self.tables[name])
+        return self.tables[name].rows(self.outputs, keys_of)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the whole table, and return it. Sorted rows stay so across its files."""
@@ -155,7 +163,7 @@ class Commit:
         """
         marks = {
             "_commit": F.lit(self.number).cast("long"),
-            "_removed": F.lit(False) if remove_if is None else remove_if,
+            "_removed": F.lit(False) if remove_if is None else remove_if.eqNullSafe(True),
         }
         folder = self._write(name, rows.withColumns(marks))
         self._extend(name, Table(_schema(rows), [folder], list(keys)))
@@ -183,7 +191,7 @@ class Commit:
         start = len(sizes) // 2
         while start and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
-        rows = self.outputs.scan(replace(table, folders=table.folders[start:]))
+        rows = replace(table, folders=table.folders[start:]).entries(self.outputs)
         merged = self._write(name, rows.hint("rebalance"))
         return replace(table, folders=[*table.folders[:start], merged])
 

@@ -31,14 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(
-    rows: DataFrame, *, schema: StructType | None = None, session: SparkSession | None = None
-) -> DataFrame:
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table that lasts until the application ends.
 
-    The table is read back under ``schema`` and in ``session``, by default those of the rows.
+    The table is read back under ``schema``, by default that of the rows.
     """
-    spark = session or rows.sparkSession
+    spark = rows.sparkSession
     folder = NewFolder(spark, f"{shared_folder(spark)}/trug-scratch")
     rows.write.parquet(folder.path)
     folder.remove_on_exit()

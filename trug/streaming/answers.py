@@ -6,14 +6,14 @@ from trug.concurrency import concurrently
 from trug.operators import seeds
 from trug.operators.catalogue import answer_lists, answer_rows, label_offers
 from trug.operators.rules import RuleIndex
-from trug.operators.versions import unseen
 from trug.plans.inputs import labelled_lines, rules_from_lines
 from trug.registry import job
 from trug.settings import BROAD_RULES, Thresholds
 from trug.sources.outputs import Commit, Outputs
 from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
-from trug.streaming.runner import CATCH_UP, Pace, run_stream, stored
+from trug.streaming.history import first_seen
+from trug.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 @job
@@ -32,7 +32,7 @@ def stream_request_answers(
     ``seeds``. Each batch then appends to ``answers``, and to ``seen_requests`` so that
     redeliveries are recognized.
     """
-    shop, key = Shop(spark, data_dir), ["request_id"]
+    shop = Shop(spark, data_dir)
     outputs = Outputs.of_job(spark, "stream_request_answers", out_dir)
     if retrain or "rules" not in outputs:
         _train(outputs, shop, thresholds)
@@ -43,15 +43,9 @@ def stream_request_answers(
     )
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct())
-        fresh = unseen(arrived, stored(commit, "seen_requests", arrived.select(key)), key)
+        fresh = first_seen(commit, "seen_requests", batch.distinct(), ["request_id"])
         starts = seeds.request_seeds(fresh, commit.read("seeds"), shop.catalogue)
-        answers = answer_lists(seeds.suggestions(starts, rules), offers)
-        concurrently(
-            spark,
-            lambda: commit.append("answers", answers),
-            lambda: commit.append("seen_requests", fresh.select(key)),
-        )
+        commit.append("answers", answer_lists(seeds.suggestions(starts, rules), offers))
 
     arrivals = shop.stream("suggestion_request", pace.files_per_batch).drop("requested_at")
     run_stream(arrivals, outputs, apply_batch, pace)

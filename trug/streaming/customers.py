@@ -7,14 +7,15 @@ from trug.functions.text import joined
 from trug.operators import lines
 from trug.operators.baskets import extended, larger_than
 from trug.operators.profiles import bought_by_customers, product_sets
-from trug.operators.versions import touched
+from trug.operators.versions import with_previous
 from trug.plans.segment_model import SegmentModel
 from trug.registry import job
 from trug.settings import BREADTH_LIMIT, PROFILE_CUTOFF, RANDOM_SEED, SEGMENT_COUNT
 from trug.sources.outputs import Commit, Outputs
 from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
-from trug.streaming.runner import CATCH_UP, Pace, run_stream, stored
+from trug.streaming.history import purchased_lines, stored
+from trug.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 @job
@@ -36,11 +37,13 @@ def stream_profiles(
     outputs = Outputs.of_job(spark, "stream_profiles", out_dir)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        bought = bought_by_customers(lines.with_box(batch, lines.charged_after(shop.boxes, cutoff)))
+        bought = bought_by_customers(
+            purchased_lines(batch, lines.charged_after(shop.boxes, cutoff))
+        )
         firsts = _first_times(bought)
-        if "profiles" in commit.tables:
+        if "profiles" in commit:
             firsts = materialize(firsts)
-            known = touched(commit.read("profiles"), firsts, key)
+            known = commit.read("profiles", keys_of=firsts)
             earlier = known.select("customer", F.inline("first_times"))
             firsts = _first_times(firsts.unionByName(earlier))
         earliest_first = F.sort_array(F.collect_list(F.struct("stored_at", "product")))
@@ -84,7 +87,7 @@ def stream_segment_refresh(
     outputs = Outputs.of_job(spark, "stream_segment_refresh", out_dir)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        additions = materialize(product_sets(lines.with_box(batch, shop.boxes), cutoff))
+        additions = materialize(product_sets(purchased_lines(batch, shop.boxes), cutoff))
         grown = extended(additions, stored(commit, "profiles", additions), key)
         commit.upsert("profiles", grown.drop("before"), key)
         broad = materialize(larger_than(commit.read("profiles"), BREADTH_LIMIT))
@@ -96,11 +99,15 @@ def stream_segment_refresh(
             model = model.followed(broad, steps_per_batch)
         model.write(commit)
 
-        current = model.assign(broad).select("customer", "segment", F.lit(0).alias("moves"))
-        former = stored(commit, "segments", current).toDF("customer", "former", "former_moves")
-        moved = current.join(former, key, "left").where(~F.equal_null("segment", "former"))
-        moves = F.coalesce(F.col("former_moves") + 1, "moves").alias("moves")
-        commit.upsert("segments", moved.select("customer", "segment", moves), key)
+        placed = model.assign(broad).select("customer", "segment", F.lit(0).alias("moves"))
+        if "segments" in commit:
+            moves = F.coalesce(F.col("previous.moves") + 1, "moves").alias("moves")
+            placed = (
+                with_previous(placed, commit.read("segments"), key)
+                .where(~F.equal_null("segment", "previous.segment"))
+                .select("customer", "segment", moves)
+            )
+        commit.upsert("segments", placed, key)
 
     arrivals = shop.stream("cart_box_item", pace.files_per_batch)
     run_stream(arrivals.select("cart_box", "product_group"), outputs, apply_batch, pace)

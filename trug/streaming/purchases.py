@@ -11,14 +11,15 @@ from trug.operators import lines
 from trug.operators.baskets import extended, gather, larger_than
 from trug.operators.groups import attach
 from trug.operators.rules import derive_rules
-from trug.operators.versions import unseen, with_previous
+from trug.operators.versions import with_previous
 from trug.plans.reports import rule_report
 from trug.registry import job
 from trug.settings import BROAD_RULES, Thresholds
 from trug.sources.outputs import Commit, Outputs
 from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
-from trug.streaming.runner import CATCH_UP, Pace, run_stream, stored
+from trug.streaming.history import first_seen, purchased_lines, stored
+from trug.streaming.runner import CATCH_UP, Pace, run_stream
 
 # Pairs are counted among the labels that have at least this part of the required support.
 TRACKING_MARGIN = 0.5
@@ -36,27 +37,24 @@ def stream_baskets(
     outputs = Outputs.of_job(spark, "stream_baskets", out_dir)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        purchased = lines.labelled_purchases(batch.distinct(), shop.boxes, shop.catalogue)
-        arrived = materialize(purchased.select("item_id", "purchase", "label", "stored_at"))
-        seen = stored(commit, "seen_lines", arrived.select("item_id"))
-        fresh = unseen(arrived, seen, ["item_id"])
-        additions = fresh.groupBy("purchase").agg(
+        labelled = lines.labelled(purchased_lines(batch, shop.boxes), shop.catalogue)
+        arrived = labelled.select("item_id", "purchase", "label", "stored_at").distinct()
+        fresh = first_seen(commit, "seen_lines", arrived, ["item_id"])
+        baskets = fresh.groupBy("purchase").agg(
             sorted_set("label").alias("items"),
             F.count("*").alias("line_count"),
             F.max("stored_at").alias("last_stored_at"),
         )
-        items = F.array_union("items", F.coalesce("previous.items", F.array()))
-        baskets = with_previous(additions, stored(commit, "baskets", additions), key).select(
-            "purchase",
-            F.sort_array(items).alias("items"),
-            (F.col("line_count") + F.zeroifnull("previous.line_count")).alias("line_count"),
-            F.greatest("last_stored_at", "previous.last_stored_at").alias("last_stored_at"),
-        )
-        concurrently(
-            spark,
-            lambda: commit.upsert("baskets", baskets, key),
-            lambda: commit.append("seen_lines", fresh.select("item_id")),
-        )
+        if "baskets" in commit:
+            additions = materialize(baskets)
+            items = F.array_union("items", F.coalesce("previous.items", F.array()))
+            baskets = with_previous(additions, commit.read("baskets", additions), key).select(
+                "purchase",
+                F.sort_array(items).alias("items"),
+                (F.col("line_count") + F.zeroifnull("previous.line_count")).alias("line_count"),
+                F.greatest("last_stored_at", "previous.last_stored_at").alias("last_stored_at"),
+            )
+        commit.upsert("baskets", baskets, key)
 
     run_stream(shop.stream("cart_box_item", pace.files_per_batch), outputs, apply_batch, pace)
     return outputs.read("baskets").select(
@@ -87,7 +85,8 @@ def stream_pair_rules(
     outputs = Outputs.of_job(spark, "stream_pair_rules", out_dir)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        additions = materialize(gather(lines.labelled_purchases(batch, shop.boxes, shop.catalogue)))
+        labelled = lines.labelled(purchased_lines(batch, shop.boxes), shop.catalogue)
+        additions = materialize(gather(labelled))
         grown = materialize(extended(additions, stored(commit, "baskets", additions), key))
         signed = F.stack(F.lit(2), "items", F.lit(1), "before", F.lit(-1)).alias("items", "freq")
         changes = larger_than(grown.select(signed), thresholds.size_limit)
@@ -123,7 +122,7 @@ def _count_pairs(
     again and their pairs are counted afresh from the stored baskets.
     """
     frequent = _with_support(labels.dropna(), labels, thresholds.min_support)
-    if "tracked_labels" in commit.tables and (
+    if "tracked_labels" in commit and (
         frequent.join(commit.read("tracked_labels"), "label", "left_anti").isEmpty()
     ):
         deltas = _pairs(changes, commit.read("tracked_labels"))

@@ -13,7 +13,8 @@ from trug.sources import pages
 from trug.sources.outputs import Commit, Outputs
 from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
-from trug.streaming.runner import CATCH_UP, Pace, run_stream, stored
+from trug.streaming.history import stored
+from trug.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 @job
@@ -33,9 +34,9 @@ def stream_page_lines(
         parsed = materialize(batch)
         records = pages.line_records(parsed).select(*fields, *pages.RECORD_ORDER).dropna(subset=key)
         latest = newest(records, key, pages.RECORD_ORDER, sightings=F.count("*"))
-        if "lines" in commit.tables:
+        if "lines" in commit:
             latest = materialize(latest)
-            versions = latest.unionByName(touched(commit.read("lines"), latest, key))
+            versions = latest.unionByName(commit.read("lines", keys_of=latest))
             latest = newest(versions, key, pages.RECORD_ORDER, sightings=F.sum("sightings"))
         concurrently(
             spark,
@@ -71,19 +72,19 @@ def stream_special_box_stats(
             first.upsert("measures", buyer_measures(originals, special_box), ["customer"])
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        before = overlay(originals, stored(commit, "updated_boxes", originals), key)
         updates = materialize(latest_updates(batch))
+        updated = stored(commit, "updated_boxes", updates)
+        before = overlay(touched(originals, updates, key), updated, key)
         changes = materialize(superseding(updates, before, key, BOX_ORDER))
         winners, losers = changes.select(originals.columns), changes.select(*key, "previous.*")
-        affected = winners.unionByName(losers).where(is_bought_box(special_box))
-        measures = buyer_measures(overlay(before, winners, key), special_box)
-        renewed = affected.select("customer").distinct().join(measures, "customer", "left")
-        gone = F.col("box_count").isNull()
-        concurrently(
-            spark,
-            lambda: commit.upsert("updated_boxes", winners, key),
-            lambda: commit.upsert("measures", renewed, ["customer"], remove_if=gone),
-        )
+        commit.upsert("updated_boxes", winners, key)
+
+        counting = winners.unionByName(losers).where(is_bought_box(special_box))
+        buyers = counting.select("customer").distinct()
+        first_versions = touched(originals.where(is_bought_box(special_box)), buyers, ["customer"])
+        current = overlay(first_versions, commit.read("updated_boxes"), key)
+        renewed = buyers.join(buyer_measures(current, special_box), "customer", "left")
+        commit.upsert("measures", renewed, ["customer"], remove_if=F.col("box_count").isNull())
 
     run_stream(shop.stream("box_update", pace.files_per_batch), outputs, apply_batch, pace)
     current = outputs.read("measures")

@@ -69,8 +69,3 @@ def run_stream(
     if outputs.batch_id is None:
         # Nothing has arrived yet, but readers should find the tables.
         commit_batch(local_table(outputs.spark, [], stream.schema.toNullable().toDDL()), -1)
-
-
-def stored(commit: Commit, name: str, like: DataFrame) -> DataFrame:
-    """A table's rows with the columns of ``like``; none before the first batch."""
-    return commit.read(name).select(like.columns) if name in commit.tables else like.limit(0)

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trug.concurrency import concurrently
 from trug.functions.measures import minute_number, period_start
 from trug.functions.text import words
 from trug.operators.ranking import top_k
-from trug.operators.versions import touched, unseen, within_span
+from trug.operators.versions import touched, within_span
 from trug.registry import job
 from trug.settings import BATCH_SECONDS
 from trug.sources.messages import Topic
 from trug.sources.outputs import Commit, Outputs
-from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
-from trug.streaming.runner import CATCH_UP, Pace, run_stream, stored
+from trug.streaming.history import first_seen
+from trug.streaming.runner import CATCH_UP, Pace, run_stream
 
 
 def message_stream(shop: Shop, topic: Topic | None, pace: Pace) -> DataFrame:
@@ -129,15 +128,9 @@ def stream_trending_words(
     )
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        key = ["minute", "digest"]
-        arrived = materialize(batch.distinct())
-        fresh = unseen(arrived, stored(commit, "seen_messages", arrived.select(key)), key)
-        concurrently(
-            spark,
-            lambda: commit.append("seen_messages", fresh.select(key)),
-            lambda: commit.append("word_counts", count_words(fresh, "minute", "minute_start")),
-        )
-        minutes = arrived.select("minute").distinct()
+        fresh = first_seen(commit, "seen_messages", batch.distinct(), ["minute", "digest"])
+        commit.append("word_counts", count_words(fresh, "minute", "minute_start"))
+        minutes = fresh.select("minute").distinct()
         recent = within_span(commit.read("word_counts"), minutes, "minute")
         counts = add_up(touched(recent, minutes, ["minute"]), "minute_start")
         top = top_k(counts, ["minute_start"], [F.desc("word_count"), "word"], places)
