@@ -1,6 +1,7 @@
 """Result tables: atomic commits, upserts, and the layout that each job promises."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -49,6 +50,14 @@ def test_a_reader_keeps_its_version_and_other_files_are_left_alone(spark, tmp_pa
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_old_commits_and_their_folders_may_be_cleared_away(spark, tmp_path):
+    for value in range(3):
+        Outputs(spark, tmp_path / "all").publish("table", entries(spark, [(1, value)]))
+    old = shutil.ignore_patterns("*00000001*", "*00000002*")
+    shutil.copytree(tmp_path / "all", tmp_path / "latest", ignore=old)
+    assert rows(Outputs(spark, tmp_path / "latest").read("table")) == [(1, 2)]
+
+
 def test_a_writer_that_was_overtaken_fails(spark, out_dir):
     first, second = Outputs(spark, out_dir), Outputs(spark, out_dir)
     first.publish("table", entries(spark, [(1, 1)]))

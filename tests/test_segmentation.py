@@ -59,6 +59,13 @@ def test_kmeans_segments(spark, shop, profiles):
     assert (result.product_count == profiles.sum(axis=1)).all()
 
 
+def test_a_seed_gives_the_same_segments_however_the_input_is_split(spark, odd_shop, configure):
+    first = rows(segmentation.clustering_comparison(spark, odd_shop))
+    configure("spark.sql.shuffle.partitions", "3")
+    configure("spark.sql.adaptive.enabled", "false")
+    assert rows(segmentation.clustering_comparison(spark, odd_shop)) == first
+
+
 def test_variety_segments(spark, shop):
     wide = profile_matrix(shop, VARIETY_PROFILES)
     result = by_customer(segmentation.variety_segments(spark, shop))
@@ -214,6 +221,14 @@ def test_there_are_as_many_segments_as_distinct_profiles_allow(spark, tmp_path,
     assert compared.where("chosen").count() == len(planted)
 
 
+@pytest.mark.parametrize("crowd", ["abcde", "abcdefg", "abcdefgh"])
+def test_bisecting_passes_over_a_side_of_equal_profiles(spark, tmp_path, crowd):
+    shop = shop_with_profiles(tmp_path, [crowd] * 5 + ["stuvwx", "uvwxyz"])
+    result = by_customer(segmentation.bisecting_segments(spark, shop))
+    assert list(result.branch) == [0] * 5 + [1, 1]
+    assert list(result.segment) == [0] * 5 + [1, 2]
+
+
 def test_a_single_profile_is_projected_to_the_origin(spark, tmp_path):
     shop = shop_with_profiles(tmp_path, ["abcd"])
     assert rows(profiling.profile_projection(spark, shop)) == [(0, 4, 0.0, 0.0)]

@@ -75,7 +75,9 @@ def test_the_mixture_recovers_planted_groups_despite_an_extreme_outlier(spark):
     assert result.probabilities.iloc[-1].tolist() == [0, 1]
 
 
-@pytest.mark.parametrize("fills", [[[50.0]], [[None], [None]], [[10.0]] * 5, [[10.0], [90.0]]])
+@pytest.mark.parametrize(
+    "fills", [[[50.0]], [[None], [None]], [[10.0]] * 5, [[10.0], [90.0]], [[1e308, 1e308]] * 2]
+)
 def test_degenerate_buyers_still_get_segments(spark, tmp_path, fills):
     shop = shop_with_fills(tmp_path, fills)
     distinct = len({tuple(own) for own in fills})

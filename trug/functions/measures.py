@@ -1,5 +1,7 @@
 """Arithmetic on dates, times and measures."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def minute_number(moment: str) -> Column:
 
 def zscore(value: str, mean: float | None, deviation: float | None) -> Column:
     """Deviations from the mean; 0 for a null value or a zero or undefined deviation."""
-    if mean is None or deviation is None or deviation <= abs(mean) * NOISE_RATIO:
+    if mean is None or deviation is None or not abs(mean) * NOISE_RATIO < deviation < math.inf:
         return F.lit(0.0)
     return F.coalesce((F.col(value) - mean) / deviation, F.lit(0.0))
 

@@ -29,24 +29,24 @@ _INIT_STEPS = (2, 10)
 
 @dataclass(frozen=True)
 class Points:
-    """Customers' ``features``, laid out in a way that depends only on the rows themselves.
-
-    MLlib samples per partition, so without a fixed layout the same seed would give other
-    segments on a cluster of another size.
-    """
+    """The ``customer`` and ``features`` of stored profiles, and how many there are."""
 
     rows: DataFrame
     count: int
 
     @classmethod
     def of(cls, profiles: DataFrame) -> Points:
-        count = profiles.count()
-        partitions = max(MIN_PARTITIONS, math.ceil(count / POINTS_PER_PARTITION))
-        rows = profiles.select("customer", "features").repartition(partitions, "customer")
-        return cls(rows.sortWithinPartitions("customer"), count)
+        return cls(profiles.select("customer", "features"), profiles.count())
+
+    @property
+    def laid_out(self) -> DataFrame:
+        """The rows in partitions and an order that depend only on the rows themselves.
 
-    def more_distinct_than(self, count: int) -> bool:
-        return len(self.rows.select("features").distinct().take(count + 1)) > count
+        MLlib samples per partition, so without a fixed layout the same seed would give other
+        segments on a cluster of another size.
+        """
+        partitions = max(MIN_PARTITIONS, math.ceil(self.count / POINTS_PER_PARTITION))
+        return self.rows.repartition(partitions, "customer").sortWithinPartitions("customer")
 
 
 @dataclass(frozen=True)
@@ -98,9 +98,9 @@ def fit_kmeans(points: Points, k: int, seed: int = RANDOM_SEED) -> Segmentation:
     # The default block solver fails when it finds fewer than k distinct starting centres.
     estimator = KMeans(k=k, seed=seed, maxIter=CLUSTER_ITERATIONS, solver="row")
     for init_steps in _INIT_STEPS:
-        model = estimator.setInitSteps(init_steps).fit(points.rows)
+        model = estimator.setInitSteps(init_steps).fit(points.laid_out)
         fit = Segmentation.of(KMEANS, points.rows, model.transform, model.clusterCenters())
-        if len(fit.sizes) == k or not points.more_distinct_than(len(fit.sizes)):
+        if _is_complete(fit, points, k):
             break
     return fit
 
@@ -109,8 +109,15 @@ def fit_bisecting(points: Points, k: int, seed: int = RANDOM_SEED) -> Segmentati
     """Top-down splitting in two, larger sides first. One seed gives nested fits for all ``k``."""
     if _is_trivial(points, k):
         return _single_segment(BISECTING, points)
-    model = BisectingKMeans(k=k, seed=seed, maxIter=CLUSTER_ITERATIONS).fit(points.rows)
-    return Segmentation.of(BISECTING, points.rows, model.transform, model.clusterCenters())
+    # Summation noise can make MLlib spend a split on a side whose vectors are all equal. Each
+    # further cluster asked of it makes up for one such split.
+    estimator = BisectingKMeans(seed=seed, maxIter=CLUSTER_ITERATIONS)
+    for asked in range(k, 2 * k):
+        model = estimator.setK(asked).fit(points.laid_out)
+        fit = Segmentation.of(BISECTING, points.rows, model.transform, model.clusterCenters())
+        if _is_complete(fit, points, k):
+            break
+    return fit
 
 
 def fit_candidates(points: Points, k: int, seed: int = RANDOM_SEED) -> list[Segmentation]:
@@ -163,6 +170,12 @@ def _is_trivial(points: Points, k: int) -> bool:
     return k == 1 or points.count == 0
 
 
+def _is_complete(fit: Segmentation, points: Points, k: int) -> bool:
+    """Whether the fit has ``k`` segments, or else one for every distinct vector."""
+    found = len(fit.sizes)
+    return found >= k or len(points.rows.select("features").distinct().take(found + 1)) == found
+
+
 def _single_segment(algorithm: str, points: Points) -> Segmentation:
     return Segmentation.of(
         algorithm, points.rows, lambda rows: rows.withColumn("prediction", F.lit(0))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.text import label
+from trug.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -37,8 +38,9 @@ def among(rows: DataFrame, column: str, values: DataFrame | Collection | None) -
     if values is None:
         return rows
     if isinstance(values, DataFrame):
-        kept = rows.join(values.select(column).distinct(), column, "left_semi")
-        return kept.select(rows.columns)
+        # Spark splits a hot key only if the other side does not come straight from an aggregate.
+        distinct = materialize(values.select(column).distinct())
+        return rows.join(distinct, column, "left_semi").select(rows.columns)
     return rows.where(F.col(column).isin(list(values)))
 
 

@@ -61,12 +61,15 @@ def variety_seeds(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def seeds_by_customer(requests: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per request that names a customer with a seed, that seed's ``items``."""
+    """Per request that names a customer with a seed, that seed's ``items``.
+
+    Pass stored seeds: only then can Spark split the requests of one very busy customer.
+    """
     return customer_requests(requests).join(seeds, "customer").select("request_id", "items")
 
 
 def request_seeds(requests: DataFrame, seeds: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every request's seed: its customer's among ``seeds``, or else that of its varieties."""
+    """Every request's seed: its customer's among the stored ``seeds``, or its varieties'."""
     by_varieties = variety_seeds(variety_requests(requests), catalogue)
     return seeds_by_customer(requests, seeds).unionByName(by_varieties)
 

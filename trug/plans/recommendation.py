@@ -69,14 +69,14 @@ def suggestion_job(
         if model_dir is None:
             history = OrderHistory(shop, ["customer", "charge_date", "item_id", "product_group"])
             purchased, reports = history.labelled, {"skipped_lines": history.skipped}
-            rules = partial(_train, commit, history, cutoff, segment_count, thresholds)
+            find_rules = partial(_train, commit, history, cutoff, segment_count, thresholds)
         else:
             # Once written, a few customers' boxes are known to be small enough to broadcast.
             boxes = materialize(lines.among(shop.boxes, "customer", requests))
             purchased, reports = labelled_lines(shop, boxes), {}
-            rules = partial(Outputs(spark, model_dir).read, "rules")
-        starts = seeds.request_seeds(requests, _customer_seeds(purchased, request), shop.catalogue)
-        return _answer(commit, shop, starts, rules, **reports)
+            find_rules = partial(Outputs(spark, model_dir).read, "rules")
+        find_seeds = partial(_request_seeds, shop, requests, purchased, request)
+        return _answer(commit, shop, find_seeds, find_rules, **reports)
 
 
 @job
@@ -116,12 +116,14 @@ def recommend_for_customer(
     shop = Shop(spark, data_dir)
     request = None if customer is None else Request(customer=customer)
     history = OrderHistory(shop, ["customer", "charge_date", "item_id"])
-    known = _customer_seeds(history.labelled, request)
-    starts = seeds.seeds_by_customer(_requests(shop, request), known)
+    requests = _requests(shop, request).dropna(subset="customer")
+    find_seeds = partial(_request_seeds, shop, requests, history.labelled, request)
     listed = lines.per_membership(history.labelled, shop.customer_lists)
-    rules = partial(rules_from_lines, listed, thresholds, ["list_name"], max_antecedent=SEED_LINES)
+    find_rules = partial(
+        rules_from_lines, listed, thresholds, ["list_name"], max_antecedent=SEED_LINES
+    )
     with Outputs.of_job(spark, "recommend_for_customer", out_dir).commit() as commit:
-        return _answer(commit, shop, starts, rules, skipped_lines=history.skipped)
+        return _answer(commit, shop, find_seeds, find_rules, skipped_lines=history.skipped)
 
 
 @job
@@ -142,12 +144,12 @@ def recommend_for_varieties(
     requests = seeds.variety_requests(_requests(shop, request))
     history = OrderHistory(shop, ["customer"])
     listed = lines.per_membership(history.labelled, shop.customer_lists)
-    rules = partial(rules_from_lines, listed, thresholds, ["list_name"])
+    find_rules = partial(rules_from_lines, listed, thresholds, ["list_name"])
     unusable = seeds.resolved_keys(requests, shop.catalogue).where(F.col("label").isNull())
     reports = {"skipped_lines": history.skipped, "skipped_keys": unusable.drop("label")}
-    starts = seeds.variety_seeds(requests, shop.catalogue)
+    find_seeds = partial(seeds.variety_seeds, requests, shop.catalogue)
     with Outputs.of_job(spark, "recommend_for_varieties", out_dir).commit() as commit:
-        return _answer(commit, shop, starts, rules, **reports)
+        return _answer(commit, shop, find_seeds, find_rules, **reports)
 
 
 def _requests(shop: Shop, request: Request | None) -> DataFrame:
@@ -158,10 +160,13 @@ def _requests(shop: Shop, request: Request | None) -> DataFrame:
     return local_table(shop.spark, [row], "request_id BIGINT, customer BIGINT, varieties STRING")
 
 
-def _customer_seeds(purchased: DataFrame, request: Request | None) -> DataFrame:
-    """Everyone's seeds, or for one request only those of its customer."""
+def _request_seeds(
+    shop: Shop, requests: DataFrame, purchased: DataFrame, request: Request | None
+) -> DataFrame:
+    """The requests' seeds. For one request, only its customer's lines are ranked."""
     customers = None if request is None else [request.customer]
-    return seeds.customer_seeds(lines.among(purchased, "customer", customers))
+    known = materialize(seeds.customer_seeds(lines.among(purchased, "customer", customers)))
+    return seeds.request_seeds(requests, known, shop.catalogue)
 
 
 def _train(
@@ -178,20 +183,20 @@ def _train(
 def _answer(
     commit: Commit,
     shop: Shop,
-    starts: DataFrame,
-    rules: Callable[[], DataFrame],
+    find_seeds: Callable[[], DataFrame],
+    find_rules: Callable[[], DataFrame],
     **reports: DataFrame,
 ) -> DataFrame:
-    """Write the ``answers`` to the seeds in ``starts``, and each report under its name.
+    """Write the ``answers`` that the rules give to the seeds, and each report under its name.
 
-    Everything else is prepared while the rules are being mined.
+    Seeds and rules come as functions, so that all else is prepared while the rules are mined.
     """
-    index, stored_seeds, offers, *_ = concurrently(
+    index, request_seeds, offers, *_ = concurrently(
         shop.spark,
-        lambda: RuleIndex(rules()),
-        lambda: materialize(starts),
+        lambda: RuleIndex(find_rules()),
+        find_seeds,
         lambda: materialize(label_offers(shop.catalogue, shop.replacements)),
         *[partial(commit.replace, name, rows) for name, rows in reports.items()],
     )
-    answers = answer_lists(seeds.suggestions(stored_seeds, index), offers)
+    answers = answer_lists(seeds.suggestions(request_seeds, index), offers)
     return answer_rows(commit.replace("answers", answers))

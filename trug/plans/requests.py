@@ -70,11 +70,13 @@ def subset_predictions(
         labelled_lines(shop).select("item_id", "customer", "purchase", "charge_date", "label")
     )
     listed = lines.per_membership(purchased, shop.customer_lists)
-    requested = seeds.seeds_by_customer(shop.requests, seeds.customer_seeds(purchased))
-    baskets, candidates = concurrently(
-        spark,
-        lambda: large_baskets(listed, thresholds.size_limit, by),
-        lambda: materialize(seeds.with_subsets(requested)),
+
+    def requested_subsets() -> DataFrame:
+        known = materialize(seeds.customer_seeds(purchased))
+        return materialize(seeds.with_subsets(seeds.seeds_by_customer(shop.requests, known)))
+
+    candidates, baskets = concurrently(
+        spark, requested_subsets, lambda: large_baskets(listed, thresholds.size_limit, by)
     )
     rules = RuleIndex(mine_rules(baskets, thresholds, by, SEED_LINES), carry=by)
     lists = baskets.agg(F.count_distinct("list_name").alias("lists"))

@@ -20,6 +20,11 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def last_match(self) -> str | None:
+        """Taking the path as a pattern, the name of its match that sorts last."""
+        matches = self._files.globStatus(self._path)
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()

@@ -65,8 +65,9 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.commit_count = self._count_commits()
+        self.path = str(path).rstrip("/")
+        last_file = Location(spark, f"{self.path}/_commits/*.json").last_match()
+        self.commit_count = int(last_file.removesuffix(".json")) if last_file else 0
         self.batch_id: int | None = None
         self.tables: dict[str, Table] = {}
         if self.commit_count:
@@ -116,19 +117,6 @@ class Outputs:
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_commits/{number:08d}.json")
 
-    def _count_commits(self) -> int:
-        """Commits are numbered without gaps, so bisection finds the last without a listing."""
-        present, absent = 0, 1
-        while self._commit_file(absent).exists():
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._commit_file(middle).exists():
-                present = middle
-            else:
-                absent = middle
-        return present
-
 
 class Commit:
     """Writes that are not yet published."""

@@ -80,7 +80,7 @@ def stream_special_box_stats(
         commit.upsert("updated_boxes", winners, key)
 
         counting = winners.unionByName(losers).where(is_bought_box(special_box))
-        buyers = counting.select("customer").distinct()
+        buyers = materialize(counting.select("customer").distinct())
         first_versions = touched(originals.where(is_bought_box(special_box)), buyers, ["customer"])
         current = overlay(first_versions, commit.read("updated_boxes"), key)
         renewed = buyers.join(buyer_measures(current, special_box), "customer", "left")
