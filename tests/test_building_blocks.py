@@ -17,6 +17,7 @@ from trug.operators import lines, seeds
 from trug.operators.baskets import gather
 from trug.operators.profiles import VARIETY, Vocabulary
 from trug.operators.ranking import numbered
+from trug.operators.relational import lookup
 from trug.plans.inputs import customer_sets
 from trug.sources.exports import FORMAT_OPTIONS, export
 from trug.sources.scratch import materialize, scratch_scope, shared_folder
@@ -58,6 +59,16 @@ def test_rows_are_numbered_across_many_ranges(spark, configure):
     assert dict(rows(result)) == {value: 999 - value for value in range(1000)}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("key_type", ["INT", "BIGINT"])
+def test_a_lookup_equals_a_plain_join(spark, how, key_type):
+    # A null is left out of a hash, so the last two keys collide.
+    keys = [(1, 1), (1, 2), (None, None), (1, None), (None, 1)]
+    many = local_table(spark, [*keys, (2, 1)], "a INT, b INT")
+    few = local_table(spark, [(*key, 7) for key in keys * 2], f"a {key_type}, b INT, c INT")
+    assert rows(lookup(many, few, ["a", "b"], how)) == rows(many.join(few, ["a", "b"], how))
+
+
 def test_a_vocabulary_too_large_to_share_gives_the_same_vectors(spark, odd_shop):
     sets = materialize(customer_sets(Shop(spark, odd_shop), 0, VARIETY))
     products = sets.select(F.explode("items").alias("product")).where("product NOT LIKE '%v2%'")

@@ -15,7 +15,10 @@ from trug.sources.tables import local_table
 
 
 def gather(lines: DataFrame, keys: Sequence[str] = ("purchase",), item: str = "label") -> DataFrame:
-    """One basket per key, of the distinct non-null values of ``item``."""
+    """One basket per key, of the distinct non-null values of ``item``.
+
+    Name the key with the most values first: Spark sorts fastest when that one settles the order.
+    """
     return lines.groupBy(*keys).agg(sorted_set(item).alias("items"))
 
 

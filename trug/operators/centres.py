@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.expressions import constant
-from trug.operators.groups import collect_at_most
+from trug.operators.relational import collect_at_most
 
 MAX_CENTRE_ENTRIES = 5_000_000
 

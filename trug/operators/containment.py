@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trug.operators.relational import lookup
 from trug.sources.scratch import materialize
 
 # A pattern's first items are looked up one by one, which is cheaper than a set difference.
@@ -23,24 +24,17 @@ class PatternIndex:
         self._by = by
         self._columns = [name for name in patterns.columns if name not in by]
         stored = materialize(_rarest_first(patterns, by))
-        self._entries = stored.withColumnsRenamed({name: f"_index_{name}" for name in by})
+        self._entries = stored.withColumn("_item", F.get("_probe", 0))
 
     def matches(self, baskets: DataFrame, keep_all: bool = False) -> DataFrame:
         """One row per basket and pattern that its ``items`` contain.
 
         With ``keep_all`` every basket appears, among rows whose pattern columns are null.
         """
-        explode = F.explode_outer if keep_all else F.explode
-        condition = [
-            F.col("_item") == F.get("_probe", 0),
-            *[F.col(name) == F.col(f"_index_{name}") for name in self._by],
-            _holds_from(1),
-        ]
-        return (
-            baskets.withColumn("_item", explode("items"))
-            .join(self._entries, condition, "left" if keep_all else "inner")
-            .select(*baskets.columns, *self._columns)
-        )
+        explode, how = (F.explode_outer, "left") if keep_all else (F.explode, "inner")
+        contents = baskets.withColumn("_item", explode("items"))
+        matched = lookup(contents, self._entries, [*self._by, "_item"], how, _holds_from(1))
+        return matched.select(*baskets.columns, *self._columns)
 
 
 def count_itemsets(

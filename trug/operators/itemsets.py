@@ -1,31 +1,33 @@
 """Exact frequent itemsets, for any number of groups of baskets at once.
 
-This is pattern growth written as aggregations. A row ``(prefix, suffix, freq)`` stands for
-``freq`` baskets that hold the items of ``prefix`` and, after them, those of ``suffix``. A step
+This is pattern growth written as joins and aggregations. Two scans of the baskets count single
+items and then pairs of frequent items. Larger sets grow from rows ``(prefix, suffix, freq)``, which
+stand for ``freq`` baskets that hold the items of ``prefix`` and those of ``suffix``. A step
 
-1. counts the suffix items of each prefix and keeps the frequent ones, rarest first;
+1. lists the items that frequently extend each prefix, rarest first;
 2. cuts each suffix down to those items, and merges rows that have become equal;
-3. moves each remaining item into the prefix in turn.
+3. moves each remaining item into the prefix in turn, and counts the items after it.
 
-A rare item has few frequent companions, so once the prefixes hold one item the rows collapse to
-a table whose size depends on the number of patterns and no longer on the number of baskets.
-When no prefix has many frequent items left, their subsets are counted directly.
+A set is only ever extended by commoner items, and there are few of those that go with it often. So
+the third scan collapses the baskets to a table whose size depends on the number of patterns and no
+longer on the number of baskets. Once no prefix has many extensions, the subsets of the suffixes are
+counted directly.
 
-The baskets are scanned three times and never shuffled. Every aggregation is a sum that tasks
-reduce beforehand, so neither a best seller nor a dominant group ends up in one task.
+The baskets are joined only to model-sized tables and so are not shuffled. Every aggregation is a
+sum that tasks reduce beforehand: neither a best seller nor a dominant group ends up in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.expressions import computed_once
 from trug.functions.measures import share_at_least
 from trug.functions.sets import masked, subset_masks
 from trug.operators.baskets import basket_counts
-from trug.operators.groups import attach, union_all
+from trug.operators.relational import attach, lookup, union_all
 from trug.sources.scratch import materialize
 
 # Suffixes drawn from at most this many items are finished by counting all their subsets.
@@ -45,36 +47,67 @@ def frequent_itemsets(
     not be null. With ``max_size``, larger sets are not looked for.
     """
     is_frequent = share_at_least("freq", "baskets", min_support)
-    rows = baskets.select(
-        *by,
-        F.slice("items", 1, 0).alias("prefix"),
-        F.col("items").alias("suffix"),
-        F.lit(1).alias("freq"),
+    contents = baskets.select(*by, "items", F.posexplode("items").alias("position", "item"))
+    counts = contents.groupBy(*by, "item").agg(F.count("*").alias("freq"))
+    singles = materialize(attach(counts, basket_counts(baskets, by), by).where(is_frequent))
+
+    found = [singles.withColumn("items", F.array("item")).drop("item")]
+    if max_size != 1:
+        found += _larger_sets(contents, singles, by, is_frequent, max_size)
+    itemsets = union_all(found).select(*by, F.sort_array("items").alias("items"), "freq", "baskets")
+    if max_size is not None:
+        itemsets = itemsets.where(F.size("items") <= max_size)
+    return materialize(itemsets)
+
+
+def _larger_sets(
+    contents: DataFrame,
+    singles: DataFrame,
+    by: Sequence[str],
+    is_frequent: Column,
+    max_size: int | None,
+) -> Iterator[DataFrame]:
+    """The frequent sets of two or more items, a step's worth at a time."""
+    group = [*by, "baskets"]
+    counts = _pair_counts(contents, singles, by)
+    rows = contents.select(
+        *by, F.array("item").alias("prefix"), F.col("items").alias("suffix"), F.lit(1).alias("freq")
     )
-    counts = attach(_item_counts(rows, by), basket_counts(baskets, by), by)
-    # From the first pruning on, each row carries the size of its group.
-    group, found = [*by, "baskets"], []
-    for size in count(1):
+    for size in count(2):
         extensions = materialize(_extensions(counts.where(is_frequent), group))
-        found.append(_extended_prefixes(extensions, group))
+        yield _extended_prefixes(extensions, group)
         width = extensions.agg(F.max(F.size("extensions"))).first()[0] or 0
         if width < 2 or size == max_size:
-            break
-        rows = _pruned(rows, extensions, by if size == 1 else [*by, "prefix"])
+            return
+        rows = _pruned(rows, extensions, by)
         if width <= DIRECT_WIDTH:
-            found.append(_subset_counts(_merged(rows, group), group).where(is_frequent))
-            break
-        if size > 1:
-            rows = materialize(_merged(rows, group))
-            if width > MAX_ITEMSET_SIZE and max_size is None:
-                _require_listable(rows.where(is_frequent), by)
+            yield _subset_counts(rows, group).where(is_frequent)
+            return
+        rows = materialize(rows)
+        if width > MAX_ITEMSET_SIZE and max_size is None:
+            _require_listable(rows.where(is_frequent), by)
         rows = _grown(rows, group)
         counts = _item_counts(rows, group)
 
-    itemsets = union_all(found).select(*by, F.sort_array("items").alias("items"), "freq", "baskets")
-    if max_size is not None:
-        itemsets = itemsets.where(F.size("items") <= max_size)
-    return materialize(itemsets)
+
+def _pair_counts(contents: DataFrame, singles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``freq`` of each pair of frequent items: a rarer ``prefix`` and a commoner ``item``."""
+    firsts = singles.withColumnsRenamed({"item": "first", "freq": "first_freq"})
+    seconds = singles.withColumnsRenamed({"item": "second", "freq": "second_freq"}).drop("baskets")
+    first_is_rarer = (F.col("first_freq") < F.col("second_freq")) | (
+        (F.col("first_freq") == F.col("second_freq")) & (F.col("first") < F.col("second"))
+    )
+    rarer = F.when(first_is_rarer, F.col("first")).otherwise(F.col("second"))
+    commoner = F.when(first_is_rarer, F.col("second")).otherwise(F.col("first"))
+    return (
+        contents.withColumnRenamed("item", "first")
+        .transform(lookup, firsts, [*by, "first"])
+        .withColumn("second", F.explode(_following("items")))
+        .transform(lookup, seconds, [*by, "second"])
+        .groupBy(*by, "baskets", rarer.alias("rarer"), commoner.alias("item"))
+        .agg(F.count("*").alias("freq"))
+        .withColumn("prefix", F.array("rarer"))
+    )
 
 
 def _item_counts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -98,37 +131,38 @@ def _extended_prefixes(extensions: DataFrame, group: Sequence[str]) -> DataFrame
     return extensions.select("*", F.inline("extensions")).select(*group, items, "freq")
 
 
-def _pruned(rows: DataFrame, extensions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Suffixes cut down to their prefix's extensions, in that order, if two or more remain."""
+def _pruned(rows: DataFrame, extensions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut suffixes down to their prefix's extensions, in that order, and merge equal rows.
+
+    A suffix of fewer than two items has nothing more to tell.
+    """
+    key = [*by, "prefix"]
     allowed = extensions.select(*key, "baskets", F.col("extensions.item").alias("allowed"))
-    candidates = rows.drop("baskets").where(F.size("suffix") > 1)
     return (
-        attach(candidates, allowed.where(F.size("allowed") > 1), key)
+        rows.drop("baskets")
+        .transform(lookup, allowed.where(F.size("allowed") > 1), key)
         .withColumn("suffix", computed_once(F.array_intersect("allowed", "suffix")))
         .where(F.size("suffix") > 1)
-        .drop("allowed")
+        .groupBy(*key, "baskets", "suffix")
+        .agg(F.sum("freq").alias("freq"))
     )
 
 
-def _merged(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*group, "prefix", "suffix").agg(F.sum("freq").alias("freq"))
-
-
 def _grown(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """One row per suffix item: the item joins the prefix, and what follows it is the suffix."""
-    following = F.size("suffix") - F.col("position") - 1
-    return (
-        rows.select("*", F.posexplode("suffix").alias("position", "item"))
-        .where(following > 0)
-        .select(
-            *group,
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            F.slice("suffix", F.col("position") + 2, following).alias("suffix"),
-            "freq",
-        )
+    return rows.select("*", F.posexplode("suffix").alias("position", "item")).select(
+        *group,
+        F.array_append("prefix", F.col("item")).alias("prefix"),
+        _following("suffix").alias("suffix"),
+        "freq",
     )
 
 
+def _following(items: str) -> Column:
+    """The elements after the row's ``position``, which counts from 0."""
+    return F.slice(items, F.col("position") + 2, F.size(items))
+
+
 def _subset_counts(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """The ``freq`` of every set that is a prefix and two or more items of a suffix."""
     return (

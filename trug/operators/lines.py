@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.text import label
+from trug.operators.relational import lookup
 from trug.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -64,8 +65,8 @@ def with_box(lines: DataFrame, boxes: DataFrame, how: str = "inner") -> DataFram
 
 def with_label(lines: DataFrame, catalogue: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``variety_id``, ``color`` and ``label``: the line's own group and that color."""
-    colors = catalogue.select("variety_id", "color")
-    colored = lines.join(colors, F.col("variety") == F.col("variety_id"), how)
+    colors = catalogue.select(F.col("variety_id").alias("variety"), "variety_id", "color")
+    colored = lookup(lines, colors, ["variety"], how)
     return colored.withColumn("label", label("product_group", "color"))
 
 

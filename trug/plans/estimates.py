@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from trug.functions.measures import charge_year, share_at_least
 from trug.functions.text import words
 from trug.operators import lines
-from trug.operators.groups import attach
 from trug.operators.itemsets import frequent_itemsets
+from trug.operators.relational import attach
 from trug.plans.inputs import labelled_lines, large_baskets
 from trug.plans.reports import itemset_report
 from trug.registry import job

@@ -13,9 +13,9 @@ from trug.operators import lines
 from trug.operators.baskets import basket_counts
 from trug.operators.clustering import balanced_segmentation
 from trug.operators.containment import count_itemsets
-from trug.operators.groups import union_all
 from trug.operators.itemsets import frequent_itemsets
 from trug.operators.profiles import Profiles, product_sets
+from trug.operators.relational import union_all
 from trug.operators.rules import (
     RuleIndex,
     derive_rules,

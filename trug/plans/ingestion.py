@@ -9,8 +9,8 @@ from trug.concurrency import concurrently
 from trug.operators import lines
 from trug.operators.baskets import gather, larger_than
 from trug.operators.box_measures import buyer_profiles
-from trug.operators.groups import collect_at_most
 from trug.operators.profiles import Profiles, product_sets
+from trug.operators.relational import collect_at_most
 from trug.operators.versions import newest
 from trug.plans.profiling import write_profiles
 from trug.plans.reports import basket_report, profile_report

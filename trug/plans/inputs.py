@@ -62,7 +62,7 @@ def large_baskets(
     purchased: DataFrame, size_limit: int, by: Sequence[str] = (), item: str = "label"
 ) -> DataFrame:
     """Per ``by`` and purchase, the baskets over the size limit, stored for mining."""
-    return materialize(larger_than(gather(purchased, [*by, "purchase"], item), size_limit))
+    return materialize(larger_than(gather(purchased, ["purchase", *by], item), size_limit))
 
 
 def rules_from_lines(

@@ -10,7 +10,7 @@ from trug.functions.text import folder_name, joined
 from trug.operators import itemsets, lines
 from trug.operators.baskets import basket_counts, extended, gather, larger_than
 from trug.operators.containment import count_itemsets
-from trug.operators.groups import attach
+from trug.operators.relational import attach
 from trug.operators.rules import mine_rules
 from trug.plans.inputs import labelled_lines, large_baskets, listed_lines, rules_from_lines
 from trug.plans.reports import itemset_report, rule_report

@@ -11,6 +11,7 @@ from trug.functions.text import first_word
 from trug.operators import lines
 from trug.operators.baskets import gather, larger_than
 from trug.operators.catalogue import variety_labels
+from trug.operators.relational import lookup
 from trug.plans.inputs import labelled_lines, listed_lines
 from trug.plans.reports import basket_report
 from trug.registry import job
@@ -81,9 +82,8 @@ def unresolvable_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     label's first word.
     """
     shop = Shop(spark, data_dir)
-    strays = lines.labelled(shop.lines, shop.catalogue).join(
-        variety_labels(shop.catalogue), "label", "left_anti"
-    )
+    labelled = lines.labelled(shop.lines, shop.catalogue)
+    strays = lookup(labelled, variety_labels(shop.catalogue), ["label"], "left_anti")
     demand = (
         lines.with_box(strays, lines.purchased(shop.boxes))
         .groupBy("label")
@@ -124,6 +124,5 @@ def list_baskets(
     spark: SparkSession, data_dir: str, *, size_limit: int = BROAD_RULES.size_limit
 ) -> DataFrame:
     """Build each customer list's large baskets, of all dates, from its members' own boxes."""
-    keys = ["list_name", "purchase"]
-    baskets = gather(listed_lines(Shop(spark, data_dir)), keys)
-    return basket_report(larger_than(baskets, size_limit), keys)
+    baskets = gather(listed_lines(Shop(spark, data_dir)), ["purchase", "list_name"])
+    return basket_report(larger_than(baskets, size_limit), ["list_name", "purchase"])

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from trug.operators import lines
 from trug.operators.baskets import larger_than
 from trug.operators.clustering import balance_of, group_sizes
-from trug.operators.groups import attach
 from trug.operators.neighbours import ORDERINGS, nearest_customers
 from trug.operators.profiles import GROUP, VARIETY, Profiles, bought_by_customers, product
 from trug.operators.projection import with_components
 from trug.operators.ranking import numbered
+from trug.operators.relational import attach
 from trug.plans.inputs import customer_profiles, customer_sets
 from trug.plans.reports import profile_report
 from trug.registry import job

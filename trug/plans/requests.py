@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trug.concurrency import concurrently
 from trug.functions.text import joined
 from trug.operators import lines, seeds
-from trug.operators.groups import attach
+from trug.operators.relational import attach
 from trug.operators.rules import RuleIndex, mine_rules, predict_per_group, prediction_order
 from trug.plans.inputs import labelled_lines, large_baskets, listed_lines, rules_from_lines
 from trug.plans.reports import basket_report, prediction_report

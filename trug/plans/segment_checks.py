@@ -119,7 +119,7 @@ def segment_migration(
     shop, years = Shop(spark, data_dir), [first_year, second_year]
     boxes = lines.among(shop.boxes.withColumn("year", charge_year()), "year", years)
     bought = bought_by_customers(lines.with_box(shop.lines, boxes))
-    sets = materialize(larger_than(gather(bought, ["year", "customer"], "product"), BREADTH_LIMIT))
+    sets = materialize(larger_than(gather(bought, ["customer", "year"], "product"), BREADTH_LIMIT))
 
     outputs = Outputs.of_job(spark, "segment_migration", out_dir)
     with outputs.commit() as commit:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from trug.operators.centres import MAX_CENTRE_ENTRIES, group_means, refined, with_nearest
 from trug.operators.clustering import Points, fit_kmeans
-from trug.operators.groups import collect_at_most
 from trug.operators.profiles import Vocabulary
+from trug.operators.relational import collect_at_most
 from trug.sources.outputs import Commit, Outputs
 from trug.sources.tables import local_table
 

@@ -19,10 +19,10 @@ from trug.operators.clustering import (
     most_balanced,
     scoreboard,
 )
-from trug.operators.groups import union_all
 from trug.operators.mixture import fit_mixture
 from trug.operators.profiles import VARIETY, Profiles
 from trug.operators.projection import component_names, with_components
+from trug.operators.relational import union_all
 from trug.plans.inputs import customer_profiles
 from trug.registry import job
 from trug.settings import CLUSTER_ITERATIONS, PROFILE_CUTOFF, RANDOM_SEED, SEGMENT_COUNT

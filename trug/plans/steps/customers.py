@@ -123,11 +123,12 @@ def segment_baskets(
     size_limit: int = BROAD_RULES.size_limit,
 ) -> DataFrame:
     """Build each fitted segment's large baskets, of all dates: what its rules are mined from."""
-    shop, keys = Shop(spark, data_dir), ["segment", "purchase"]
+    shop = Shop(spark, data_dir)
     profiles = customer_profiles(shop, cutoff).rows
     members = balanced_segmentation(profiles, segment_count).assign(profiles)
     boxes = shop.boxes.join(members.select("customer", "segment"), "customer")
-    return basket_report(larger_than(gather(labelled_lines(shop, boxes), keys), size_limit), keys)
+    baskets = gather(labelled_lines(shop, boxes), ["purchase", "segment"])
+    return basket_report(larger_than(baskets, size_limit), ["segment", "purchase"])
 
 
 @job

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trug.operators import catalogue, graph, lines, seeds
 from trug.operators.baskets import from_drafts
+from trug.operators.relational import lookup
 from trug.registry import job
 from trug.settings import RECENT_CUTOFF
 from trug.sources.scratch import materialize
@@ -39,7 +40,7 @@ def replacement_families(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = families.groupBy("family").agg(F.count("*").alias("family_size"))
     demand = (
         lines.with_box(shop.lines, lines.purchased(shop.boxes))
-        .join(families, F.col("variety") == F.col("variety_id"))
+        .transform(lookup, families.toDF("variety", "family"), ["variety"])
         .groupBy("family")
         .agg(F.count_distinct("purchase").alias("family_purchases"))
     )

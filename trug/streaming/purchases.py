@@ -9,7 +9,7 @@ from trug.functions.sets import sorted_set
 from trug.functions.text import joined
 from trug.operators import lines
 from trug.operators.baskets import extended, gather, larger_than
-from trug.operators.groups import attach
+from trug.operators.relational import attach
 from trug.operators.rules import derive_rules
 from trug.operators.versions import with_previous
 from trug.plans.reports import rule_report
