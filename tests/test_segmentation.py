@@ -19,7 +19,7 @@ from trug.functions.vectors import dense_vector
 from trug.operators.clustering import Points, Segmentation, fit_bisecting, fit_kmeans, most_balanced
 from trug.plans import profiling, segment_checks, segmentation
 from trug.plans.inputs_sql import BOXED_LINES
-from trug.plans.profiling_sql import VARIETY_PROFILES
+from trug.plans.profiling_sql import GROUP_PROFILES, VARIETY_PROFILES
 from trug.plans.steps import customers as steps
 from trug.sources.outputs import Outputs
 from trug.sources.tables import local_table
@@ -168,6 +168,19 @@ def test_both_years_go_to_the_first_years_centres(spark, shop, out_dir):
         assert result[f"segment_{year}"].dropna().to_dict() == nearest.to_dict()
 
 
+def test_a_stored_model_assigns_every_buyer_to_their_nearest_centre(spark, shop, out_dir):
+    listed = steps.cluster_centers(spark, shop, out_dir).toPandas()
+    centres = listed.pivot(index="segment", columns="product", values="center")
+    bought = f"WITH {GROUP_PROFILES} SELECT customer, list(product) FROM bought GROUP BY customer"
+    buyers = indicator_matrix(connect(shop).sql(bought).fetchall())
+    nearest = squared_distances(buyers[centres.columns], centres).idxmin(axis=1)
+
+    result = by_customer(steps.assign_clusters(spark, shop, model_dir=out_dir))
+    assert result.segment.to_dict() == nearest.to_dict()
+    assert_clustered(profile_matrix(shop), result.segment[result.product_count > 3], 0.95)
+    assert by_customer(steps.assign_clusters(spark, shop)).equals(result)
+
+
 def test_stability_counts_the_refits_that_keep_a_customer_with_their_segment(spark, odd_shop):
     first, *others = (
         by_customer(segmentation.kmeans_segments(spark, odd_shop, seed=seed)).segment
@@ -229,6 +242,12 @@ def test_bisecting_passes_over_a_side_of_equal_profiles(spark, tmp_path, crowd):
     assert list(result.segment) == [0] * 5 + [1, 2]
 
 
+def test_without_first_year_profiles_nobody_has_a_segment(spark, tmp_path):
+    shop = shop_with_profiles(tmp_path, ["abcd", "abc"])
+    result = segment_checks.segment_migration(spark, shop, first_year=2022, second_year=2023)
+    assert rows(result) == [(0, None, None)]
+
+
 def test_a_single_profile_is_projected_to_the_origin(spark, tmp_path):
     shop = shop_with_profiles(tmp_path, ["abcd"])
     assert rows(profiling.profile_projection(spark, shop)) == [(0, 4, 0.0, 0.0)]

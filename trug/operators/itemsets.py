@@ -91,7 +91,10 @@ def _larger_sets(
 
 
 def _pair_counts(contents: DataFrame, singles: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``freq`` of each pair of frequent items: a rarer ``prefix`` and a commoner ``item``."""
+    """The ``freq`` of each pair of frequent items: a rarer ``prefix`` and a commoner ``item``.
+
+    Only frequent items are paired, which bounds the pairs of even the widest basket.
+    """
     firsts = singles.withColumnsRenamed({"item": "first", "freq": "first_freq"})
     seconds = singles.withColumnsRenamed({"item": "second", "freq": "second_freq"}).drop("baskets")
     first_is_rarer = (F.col("first_freq") < F.col("second_freq")) | (

@@ -6,14 +6,33 @@ from pyspark.sql import functions as F
 from trug.concurrency import concurrently
 from trug.functions.vectors import vector_columns
 from trug.operators.baskets import gather, larger_than
-from trug.operators.box_measures import SCORES, buyer_measures, buyer_profiles, is_bought_box
+from trug.operators.box_measures import (
+    SCORES,
+    buyer_measures,
+    buyer_profiles,
+    is_bought_box,
+    moments,
+    standardized,
+)
 from trug.operators.clustering import Points, balanced_segmentation, fit_candidates, scoreboard
 from trug.operators.profiles import GROUP, VARIETY
 from trug.operators.projection import with_components
+from trug.operators.versions import newest
 from trug.plans.inputs import customer_profiles, customer_sets, labelled_lines
+from trug.plans.merges import BOX_ORDER, stored_boxes
 from trug.plans.reports import basket_report
+from trug.plans.segment_model import SegmentModel
 from trug.registry import job
-from trug.settings import BREADTH_LIMIT, BROAD_RULES, PROFILE_CUTOFF, SEGMENT_COUNT, SPECIAL_BOX
+from trug.settings import (
+    BREADTH_LIMIT,
+    BROAD_RULES,
+    PROFILE_CUTOFF,
+    RANDOM_SEED,
+    SEGMENT_COUNT,
+    SPECIAL_BOX,
+)
+from trug.sources.outputs import Outputs
+from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
 
 
@@ -77,6 +96,15 @@ def special_box_stats(
     return buyer_measures(Shop(spark, data_dir).boxes, special_box)
 
 
+@job
+def zscore(spark: SparkSession, data_dir: str, *, special_box: str = SPECIAL_BOX) -> DataFrame:
+    """Standardize buyers' measures after all box updates, on the scale from before them."""
+    shop = Shop(spark, data_dir)
+    versions = stored_boxes(shop.boxes).unionByName(shop.box_updates.drop("received_at"))
+    current = buyer_measures(newest(versions, ["box_id"], BOX_ORDER), special_box)
+    return standardized(current, moments(buyer_measures(shop.boxes, special_box))).drop("features")
+
+
 @job
 def vector_to_columns(
     spark: SparkSession, data_dir: str, *, special_box: str = SPECIAL_BOX
@@ -113,6 +141,52 @@ def cluster_sizes(
     return scores.select("algorithm", F.posexplode("sizes").alias("segment", "segment_size"))
 
 
+@job
+def cluster_centers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cutoff: int = PROFILE_CUTOFF,
+    segment_count: int = SEGMENT_COUNT,
+    seed: int = RANDOM_SEED,
+) -> DataFrame:
+    """Fit k-means on the profiles and list its centres, one row per segment and product.
+
+    Writes the model as ``centres`` and ``vocabulary``.
+    """
+    sets = materialize(customer_sets(Shop(spark, data_dir), cutoff))
+    outputs = Outputs.of_job(spark, "cluster_centers", out_dir)
+    with outputs.commit() as commit:
+        SegmentModel.fit(larger_than(sets, BREADTH_LIMIT), segment_count, seed).write(commit)
+    return (
+        outputs.read("centres")
+        .select("segment", F.posexplode("centre").alias("slot", "center"))
+        .join(outputs.read("vocabulary"), "slot")
+        .select("segment", "slot", "product", "center")
+    )
+
+
+@job
+def assign_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: int = PROFILE_CUTOFF,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Give every buyer the segment with the nearest centre, also those too narrow to profile.
+
+    Uses the model that an earlier job wrote to ``model_dir``, or else fits the default one.
+    """
+    sets = materialize(customer_sets(Shop(spark, data_dir), cutoff))
+    if model_dir is None:
+        model = SegmentModel.fit(larger_than(sets, BREADTH_LIMIT), SEGMENT_COUNT, RANDOM_SEED)
+    else:
+        model = SegmentModel.read(Outputs(spark, model_dir))
+    return model.assign(sets).select("customer", F.size("items").alias("product_count"), "segment")
+
+
 @job
 def segment_baskets(
     spark: SparkSession,

@@ -1,6 +1,7 @@
 """What the steps from lines and boxes to profiles return, as DuckDB SQL."""
 
 from trug.plans.inputs_sql import BASKET_COLUMNS, measured
+from trug.plans.merges_sql import UPSERT_BOXES_SQL
 from trug.plans.profiling_sql import GROUP_PROFILES, VARIETY_PROFILES
 
 _PRODUCT_SETS = f"""
@@ -22,6 +23,18 @@ WHERE variety = 'box-assorted' AND purchase IS NOT NULL AND customer IS NOT NULL
 
 SPECIAL_BOX_STATS_SQL = f"WITH {measured()} SELECT * FROM measures"
 
+
+def _on_earlier_scale(name: str) -> str:
+    mean, deviation = (f"(SELECT {moment}({name}) FROM earlier)" for moment in ("avg", "stddev"))
+    return f"coalesce(({name} - {mean}) / nullif({deviation}, 0), 0)"
+
+
+ZSCORE_SQL = f"""
+WITH earlier AS ({SPECIAL_BOX_STATS_SQL}), boxes AS ({UPSERT_BOXES_SQL}), {measured("boxes")}
+SELECT *, {_on_earlier_scale("current_percentage")} AS acurrent_percentage,
+    {_on_earlier_scale("box_count")} AS acount, {_on_earlier_scale("total_items")} AS atotal_items
+FROM measures"""
+
 VECTOR_TO_COLUMNS_SQL = f"""
 WITH {measured()}
 SELECT customer, acurrent_percentage AS feature_0, acount AS feature_1, atotal_items AS feature_2
