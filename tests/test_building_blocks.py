@@ -17,7 +17,7 @@ from trug.operators import lines, seeds
 from trug.operators.baskets import gather
 from trug.operators.profiles import VARIETY, Vocabulary
 from trug.operators.ranking import numbered
-from trug.operators.relational import lookup
+from trug.operators.relational import collect_at_most, lookup
 from trug.plans.inputs import customer_sets
 from trug.sources.exports import FORMAT_OPTIONS, export
 from trug.sources.scratch import materialize, scratch_scope, shared_folder
@@ -69,6 +69,12 @@ def test_a_lookup_equals_a_plain_join(spark, how, key_type):
     assert rows(lookup(many, few, ["a", "b"], how)) == rows(many.join(few, ["a", "b"], how))
 
 
+def test_a_table_over_its_bound_is_refused_rather_than_cut(spark):
+    assert len(collect_at_most(spark.range(3), 3, "centres")) == 3
+    with pytest.raises(ValueError, match="more than 2 centres"):
+        collect_at_most(spark.range(3), 2, "centres")
+
+
 def test_a_vocabulary_too_large_to_share_gives_the_same_vectors(spark, odd_shop):
     sets = materialize(customer_sets(Shop(spark, odd_shop), 0, VARIETY))
     products = sets.select(F.explode("items").alias("product")).where("product NOT LIKE '%v2%'")
@@ -159,3 +165,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
     settings["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_a_local_session_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    local = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(local) == shared_folder(local) == chosen[1]
+    assert Path(chosen[1]).is_dir()

@@ -48,6 +48,21 @@ def test_a_bad_value_is_reported_before_any_work(capsys):
     assert "min_support must be in (0, 1]" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("kmeans_segments --segment-count 0", "at least 1"),
+        ("mixture_segments --components 0", "at least one component"),
+        ("segment_stability --refits 0", "at least 1"),
+        ("write_results --file-format xml", "must be one of"),
+    ],
+)
+def test_impossible_settings_are_refused(spark, empty_shop, command, message):
+    name, *flags = command.split()
+    with pytest.raises(ValueError, match=message):
+        main([name, empty_shop, *flags])
+
+
 def test_a_job_is_run_shown_and_exported(spark, example_shop, tmp_path, out_dir, capsys):
     exported = str(tmp_path / "export")
     options = f"--size-limit 3 --out-dir {out_dir} --export {exported} --export-format json"

@@ -6,7 +6,7 @@ import pytest
 from tests.sql import connect, rows
 from tests.vectors import profile_matrix
 from trug.operators import neighbours
-from trug.plans import estimates, profiling
+from trug.plans import estimates, mining, profiling
 from trug.plans.inputs_sql import LABELLED_LINES, SHOP_ITEMS, mined
 from trug.settings import Thresholds
 from trug.sources.tables import local_table
@@ -76,6 +76,13 @@ def test_a_sampled_preview_is_within_its_tolerance(spark, sample_shop):
     assert {name for name, support in supports.items() if support >= 0.1 + tolerance} <= set(errors)
 
 
+def test_a_sample_grows_until_it_has_enough_large_baskets(spark, odd_shop):
+    few_pass = Thresholds(size_limit=11, min_support=0.6, min_confidence=0)
+    exact = mining.frequent_itemsets(spark, odd_shop, thresholds=few_pass)
+    drawn = estimates.approx_frequent_itemsets(spark, odd_shop, thresholds=few_pass, tolerance=0.3)
+    assert rows(drawn.select("itemset")) == rows(exact.select("itemset")) != []
+
+
 def test_lookalikes_are_nearly_the_best_possible(spark, shop):
     profiles = profile_matrix(shop)
     shared, sizes = (profiles @ profiles.T).to_numpy(), profiles.sum(axis=1).to_numpy()

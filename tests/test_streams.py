@@ -128,6 +128,12 @@ def test_pair_rules_are_withdrawn_and_found_for_labels_that_catch_on(spark, tmp_
     add_file(shop, "cart_box_item", lines(range(9, 30), "y"))
     assert current_rules() == {("x red", "y red", 21), ("y red", "x red", 21)}
 
+    # Baskets that grow by tracked labels are counted once, without a recount.
+    tracked = Outputs(spark, out_dir).tables["tracked_labels"]
+    add_file(shop, "cart_box_item", lines(range(9, 30), "a"))
+    assert current_rules() == {(f"{a} red", f"{b} red", 21) for a, b in ("xy", "yx", "xa", "ya")}
+    assert Outputs(spark, out_dir).tables["tracked_labels"] == tracked
+
 
 def test_moved_and_cancelled_boxes_leave_no_trace(spark, tmp_path, out_dir):
     def box(purchase, customer, size) -> tuple:

@@ -15,6 +15,23 @@ from trug.sources.exports import FORMAT_OPTIONS, export
 
 _PARSERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
 
+# The arguments that many jobs share. A job's description explains its other ones.
+_MEANINGS = {
+    "out_dir": "folder for the tables that the job writes",
+    "model_dir": "output folder of the job that wrote the model to use",
+    "cutoff": "count only boxes charged after this yyyymmdd date",
+    "breadth_limit": "profile customers with more products than this",
+    "size_limit": "keep baskets with more labels than this",
+    "min_support": "least share of baskets that hold a frequent set",
+    "min_confidence": "least confidence of a rule",
+    "segment_count": "number of segments to fit",
+    "seed": "seed of the clustering's random start",
+    "special_box": "variety of the box whose buyers are measured",
+    "places": "length of each ranking",
+    "follow": "keep running after catching up",
+    "files_per_batch": "most files to read in one micro-batch",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or export its result."""
@@ -95,6 +112,6 @@ def _add_flag(command: argparse.ArgumentParser, name: str, kind: type, default:
         details = {"type": _PARSERS[typing.get_args(kind)[0]], "nargs": "+"}
     else:
         return
-    hint = f"default: {default}" if default else None
+    hint = _MEANINGS.get(name, "") + (f" (default: {default})" if default else "")
     flag = f"--{name.replace('_', '-')}"
     command.add_argument(flag, default=argparse.SUPPRESS, help=hint, **details)

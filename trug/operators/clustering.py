@@ -106,7 +106,7 @@ def fit_kmeans(points: Points, k: int, seed: int = RANDOM_SEED) -> Segmentation:
 
 
 def fit_bisecting(points: Points, k: int, seed: int = RANDOM_SEED) -> Segmentation:
-    """Top-down splitting in two, larger sides first. One seed gives nested fits for all ``k``."""
+    """Top-down splitting in two, larger sides first. The first split does not depend on ``k``."""
     if _is_trivial(points, k):
         return _single_segment(BISECTING, points)
     # Summation noise can make MLlib spend a split on a side whose vectors are all equal. Each

@@ -10,9 +10,7 @@ from trug.sources.scratch import materialize
 from trug.sources.tables import local_table
 
 
-def top_k(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
-) -> DataFrame:
+def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
     Spark applies the limit in every task before the shuffle, so a group of any size arrives

@@ -10,14 +10,22 @@ from trug.functions.measures import utc_time
 
 @dataclass(frozen=True)
 class Topic:
-    """A topic and its comma-separated brokers. Reading it needs Spark's Kafka connector."""
+    """A topic and its comma-separated brokers. Reading it needs Spark's Kafka connector.
+
+    A new stream begins with the next message, or with ``from_start`` at the oldest one kept.
+    A restarted stream goes on where it stopped.
+    """
 
     brokers: str
     topic_name: str
+    from_start: bool = False
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages from now on; a restarted stream goes on where it stopped."""
-        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.topic_name}
+        options = {
+            "kafka.bootstrap.servers": self.brokers,
+            "subscribe": self.topic_name,
+            "startingOffsets": "earliest" if self.from_start else "latest",
+        }
         return decoded(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -37,10 +37,8 @@ def stream_profiles(
     outputs = Outputs.of_job(spark, "stream_profiles", out_dir)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        bought = bought_by_customers(
-            purchased_lines(batch, lines.charged_after(shop.boxes, cutoff))
-        )
-        firsts = _first_times(bought)
+        recent = lines.charged_after(shop.boxes, cutoff)
+        firsts = _first_times(bought_by_customers(purchased_lines(batch, recent)))
         if "profiles" in commit:
             firsts = materialize(firsts)
             known = commit.read("profiles", keys_of=firsts)

@@ -107,8 +107,9 @@ def stream_pair_rules(
 
 def _count_labels(commit: Commit, changes: DataFrame) -> DataFrame:
     """Update the baskets per label. The null label stands for all baskets."""
-    deltas = changes.select(F.explode(F.array_append("items", None)).alias("label"), "freq")
-    entries = deltas.unionByName(stored(commit, "label_counts", deltas))
+    entries = changes.select(F.explode(F.array_append("items", None)).alias("label"), "freq")
+    if "label_counts" in commit:
+        entries = entries.unionByName(commit.read("label_counts"))
     return commit.replace("label_counts", entries.groupBy("label").agg(F.sum("freq").alias("freq")))
 
 

@@ -87,5 +87,5 @@ def stream_special_box_stats(
         commit.upsert("measures", renewed, ["customer"], remove_if=F.col("box_count").isNull())
 
     run_stream(shop.stream("box_update", pace.files_per_batch), outputs, apply_batch, pace)
-    current = outputs.read("measures")
-    return current.select("customer", "box_count", "current_percentage", "total_items")
+    measures = outputs.read("measures")
+    return measures.select("customer", "box_count", "current_percentage", "total_items")
