@@ -32,12 +32,12 @@ from trug.streaming.runner import Pace
     ],
 )
 def test_flags_become_the_jobs_arguments(command, arguments):
-    flags = build_parser().parse_args(command.split())
+    flags = build_parser(all_jobs()).parse_args(command.split())
     assert job_arguments(all_jobs()[flags.job], vars(flags)) == arguments
 
 
 def test_help_lists_every_job_with_its_purpose():
-    text = " ".join(build_parser().format_help().split())
+    text = " ".join(build_parser(all_jobs()).format_help().split())
     for name, job in all_jobs().items():
         assert f"{name} {job.__doc__.split()[0]}" in text
 

@@ -45,15 +45,15 @@ def test_a_repeated_merge_reports_no_change(spark, odd_shop, out_dir, job, uncha
 def test_a_stopped_merge_leaves_the_table_readable(
     spark, odd_shop, odd_tables, out_dir, monkeypatch
 ):
-    create_text = Location.create_text
+    create = Location.create
 
     def stop_before_the_second_commit(location, text):
         if location.path.endswith("2.json"):
             raise InterruptedError
-        create_text(location, text)
+        create(location, text)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "create_text", stop_before_the_second_commit)
+        patch.setattr(Location, "create", stop_before_the_second_commit)
         merges.upsert_boxes(spark, odd_shop, out_dir)
     assert set(stored(spark, out_dir, "boxes")) == {(*box, None) for box in odd_tables["cart_box"]}
     resumed = merges.upsert_boxes(spark, odd_shop, out_dir)

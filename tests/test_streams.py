@@ -37,16 +37,16 @@ SOURCES = {
 
 def stop_at_batch(patch, batch_id: int, after_commit: bool) -> None:
     """Make a stream fail just before or just after it publishes a batch."""
-    create_text = Location.create_text
+    create = Location.create
 
     def failing(location, text):
         is_target = f'"batch_id": {batch_id},' in text
         if after_commit or not is_target:
-            create_text(location, text)
+            create(location, text)
         if is_target:
             raise InterruptedError
 
-    patch.setattr(Location, "create_text", failing)
+    patch.setattr(Location, "create", failing)
 
 
 @pytest.mark.parametrize("name", SOURCES)

@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from types import NoneType
 
@@ -33,11 +33,12 @@ _MEANINGS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or export its result."""
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the named one of the jobs, by default the shop's, and show or export its result."""
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
     flags = parser.parse_args(argv)
-    job = all_jobs()[flags.job]
+    job = jobs[flags.job]
     try:
         arguments = job_arguments(job, vars(flags))
     except (TypeError, ValueError) as problem:
@@ -52,10 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(flags.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trug", description="Run one of the shop's Spark jobs.")
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="trug", description="Run one of these Spark jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,

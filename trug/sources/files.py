@@ -29,6 +29,11 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def make_folder(self) -> str:
+        """Create the folder if it is missing, and return its path with scheme and authority."""
+        self._files.mkdirs(self._path)
+        return self._files.makeQualified(self._path).toString()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -36,12 +41,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Make a new file that readers see either whole or not at all."""
         draft = Location(self._spark, f"{self.path}.{uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft._path, self._path):
@@ -52,9 +57,11 @@ class NewFolder(Location):
     """A uniquely named folder made by this run: the only kind of path the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/{uuid4().hex}")
+        self.name = uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove_on_exit(self) -> None:
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -106,7 +106,7 @@ class Outputs:
         batch_id = self.batch_id if batch_id is None else batch_id
         tables = {name: asdict(table) for name, table in commit.tables.items()}
         content = json.dumps({"batch_id": batch_id, "tables": tables})
-        self._commit_file(commit.number).create_text(content)
+        self._commit_file(commit.number).create(content.encode())
         self.commit_count, self.batch_id, self.tables = commit.number, batch_id, commit.tables
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

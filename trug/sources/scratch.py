@@ -31,15 +31,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> NewFolder:
+    """A new, empty folder that all executors share, which lasts until the application ends."""
+    folder = NewFolder(spark, f"{shared_folder(spark)}/trug-scratch")
+    folder.remove_on_exit()
+    return folder
+
+
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table that lasts until the application ends.
 
     The table is read back under ``schema``, by default that of the rows.
     """
     spark = rows.sparkSession
-    folder = NewFolder(spark, f"{shared_folder(spark)}/trug-scratch")
-    rows.write.parquet(folder.path)
-    folder.remove_on_exit()
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder.path, mode="append")
     scope = _scoped_folders.get()
     if scope is not None:
         scope.append(folder)
