@@ -14,9 +14,12 @@ import numpy as np
 
 from trug.llm.logistic import sigmoid
 
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-6
 
+# The fit starts as if each vote were wrong with this probability, whatever the others say.
+_FIRST_ERROR_RATE = 0.6
+
 # A voter's rate given its parent's vote is drawn towards its overall rate by so many documents.
 _SHRINKAGE = 2.0
 
@@ -73,7 +76,7 @@ class LabelModel:
         weights = counts.astype(float)
         if known.any():
             weights[~known] *= min(1, weights[known].sum() / max(1, weights[~known].sum()))
-        beliefs = np.where(known, labels, votes.any(axis=1))
+        beliefs = np.where(known, labels, 1 - _FIRST_ERROR_RATE ** votes.sum(axis=1))
         model = cls._given(votes, weights * known if known.any() else weights, beliefs)
         for _ in range(_MAX_ITERATIONS):
             earlier, beliefs = beliefs, np.where(known, labels, model.posterior(votes))

@@ -23,7 +23,7 @@ STEM_LENGTHS = (4, 5, 7)
 # A hit counts as 1 in a text of up to so many words, and in longer ones by the root of the ratio.
 FULL_WEIGHT_WORDS = 150
 
-# A candidate term's share of positive texts is at least this, less two standard errors.
+# At least this share of a candidate term's load, less two standard errors, is in positive texts.
 MIN_PRECISION_BOUND = 0.3
 MAX_CANDIDATES = 5000
 _STANDARD_ERRORS = 2
@@ -65,25 +65,30 @@ def term_positions(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.n
 
 
 def candidate_terms(examples: DataFrame) -> list[str]:
-    """The terms most surely tied to a ``label`` between 0 and 1, by their Wilson bound."""
+    """The terms most surely tied to a ``label`` between 0 and 1, by their Wilson bound.
+
+    A word that is repeated in a row counts once, or any stuttered word would look like a signal.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             words, labels = Words.normalized(batch["text"]), batch["label"].to_numpy()
             for form in _forms(words.vocabulary):
                 terms = form.dictionary_encode(null_encoding="encode")
-                rows, codes, _ = tally_pairs(words.rows, terms.indices.to_numpy()[words.codes])
+                codes = terms.indices.to_numpy()[words.codes[~words.echoes]]
+                rows, codes, hits = tally_pairs(words.rows[~words.echoes], codes)
+                loads = np.minimum(hits * hit_weights(words)[rows], _WANTED_LOAD)
                 yield {
                     "term": terms.dictionary,
-                    "texts": np.bincount(codes),
-                    "positives": np.bincount(codes, labels[rows]),
+                    "load": np.bincount(codes, loads),
+                    "positive": np.bincount(codes, loads * labels[rows]),
                 }
 
-    schema = "term STRING, texts LONG, positives DOUBLE"
+    schema = "term STRING, load DOUBLE, positive DOUBLE"
     counts = map_texts(examples.select("text", "label"), count, schema).dropna()
-    texts, positives, z = F.sum("texts"), F.sum("positives"), _STANDARD_ERRORS
-    spread = z * F.sqrt(positives * (texts - positives) / texts + z * z / 4)
-    bound = F.round((positives + z * z / 2 - spread) / (texts + z * z), 9)
+    load, positive, z = F.sum("load"), F.sum("positive"), _STANDARD_ERRORS
+    spread = z * F.sqrt(positive * (load - positive) / load + z * z / 4)
+    bound = F.round((positive + z * z / 2 - spread) / (load + z * z), 9)
     bounds = counts.groupBy("term").agg(bound.alias("bound"))
     best = bounds.where(F.col("bound") >= MIN_PRECISION_BOUND).orderBy(F.desc("bound"), "term")
     return [row.term for row in best.limit(MAX_CANDIDATES).collect()]

@@ -20,8 +20,9 @@ def fit_logistic(
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias that predict ``targets`` between 0 and 1, by AdaGrad.
 
-    The features are the given entries of a sparse matrix. ``penalty`` is charged for each unit of
-    weight, which sets the weights of features that explain nothing new to zero.
+    The features are the given entries of a sparse matrix. A weight ``w`` costs ``penalty``
+    times ``w + w² / 2``. That sets useless weights to zero and spreads the rest over all features
+    that tell the same.
     """
     share = (targets.sum() + 0.5) / (len(targets) + 1)
     parameters = np.append(np.zeros(width), np.log(share / (1 - share)))
@@ -29,8 +30,8 @@ def fit_logistic(
     for _ in range(_STEPS):
         margins = np.bincount(rows, values * parameters[columns], len(targets)) + parameters[-1]
         errors = sigmoid(margins) - targets
-        slopes = np.bincount(columns, values * errors[rows], width) + penalty
-        gradient = np.append(slopes, errors.sum())
+        slopes = np.bincount(columns, values * errors[rows], width)
+        gradient = np.append(slopes + penalty * (1 + parameters[:-1]), errors.sum())
         squared_gradients += gradient**2
         parameters -= _LEARNING_RATE * gradient / np.sqrt(squared_gradients)
         parameters[:-1] = np.maximum(parameters[:-1], 0)

@@ -31,7 +31,7 @@ from trug.sources.scratch import materialize
 # Each mined lexicon is blind to another part of the labels, so that their mistakes differ.
 MINED_LEXICONS = 4
 
-_WEIGHT_PENALTY = 0.1
+_WEIGHT_PENALTY = 0.2
 
 
 @dataclass(frozen=True)
