@@ -61,16 +61,16 @@ def candidate_groups(docs: DataFrame, frequent: Broadcast, similarity: Similarit
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             sets = shingle_sets(batch["text"], similarity.shingle_words)
-            yield from _postings(batch["doc_id"].to_numpy(), sets, frequent.value, similarity)
+            yield from postings(batch["doc_id"].to_numpy(), sets, frequent.value, similarity)
 
-    postings = map_texts(docs, sign, "signature LONG, doc_id LONG, group LONG")
+    signed = map_texts(docs, sign, "signature LONG, doc_id LONG, group LONG")
     alike = Window.partitionBy("signature")
     first, last = F.min("doc_id").over(alike), F.max("doc_id").over(alike)
     group = F.coalesce("group", F.when(first != last, first))
-    return postings.select(group.alias("group"), "doc_id").dropna().distinct()
+    return signed.select(group.alias("group"), "doc_id").dropna().distinct()
 
 
-def _postings(
+def postings(
     doc_ids: np.ndarray, sets: list[np.ndarray], frequent: FrequentShingles, similarity: Similarity
 ) -> Iterator[Columns]:
     """A pair meets in the size class of its larger set, so a set signs for each it can reach."""
