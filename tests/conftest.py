@@ -1,5 +1,6 @@
 """The Spark session and the data folders that all tests share."""
 
+import json
 import os
 from pathlib import Path
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample shops sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -75,6 +78,37 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def rows_read(spark, tmp_path_factory):
+    """Count the rows that an action reads from files, from an event log of just that action."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def count(action) -> int:
+        folder = tmp_path_factory.mktemp("events")
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "action",
+            java.scala.Option.empty(),
+            java.java.net.URI(folder.as_uri()),
+            settings.set("spark.eventLog.rolling.enabled", "false"),
+            context.hadoopConfiguration(),
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "action").read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    return count
+
+
 @pytest.fixture
 def configure(spark):
     """Change a Spark setting until the end of the test."""

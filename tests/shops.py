@@ -49,6 +49,19 @@ def add_file(folder: Path | str, name: str, rows: list[tuple]) -> None:
     os.utime(path, (path.stat().st_mtime + number,) * 2)
 
 
+def lettered(boxes: list[tuple]) -> Tables:
+    """Tables for ``(purchase, customer, charge_date, keys)`` boxes, numbered from 1.
+
+    Each key is a line, a variety and a group of its own, and has the label ``<key> x``.
+    """
+    lines = [(box, key) for box, (*_, keys) in enumerate(boxes, 1) for key in keys]
+    return {
+        "variety": [(key, key, "x") for key in sorted({key for _, key in lines})],
+        "cart_box": [(n, *box[:3], None, None, None, START) for n, box in enumerate(boxes, 1)],
+        "cart_box_item": [(n, box, key, key, START) for n, (box, key) in enumerate(lines, 1)],
+    }
+
+
 def worked_example() -> Tables:
     """Six purchases that are small enough to follow by hand."""
     catalogue = [

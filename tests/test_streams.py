@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.shops import START, add_file, at, write_shop
+from tests.shops import START, add_file, at, lettered, write_shop
 from tests.sql import assert_matches, connect, rows, statements
 from tests.vectors import assert_clustered, by_customer, profile_matrix, squared_distances
 from trug.registry import all_jobs
@@ -20,7 +20,7 @@ from trug.sources.tables import local_table
 from trug.streaming import customers, purchases, records, words
 from trug.streaming.runner import Pace
 
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = Pace(files_per_batch=1, keep_commits=1)
 
 SOURCES = {
     "stream_word_counts": "topic_message",
@@ -40,7 +40,7 @@ def stop_at_batch(patch, batch_id: int, after_commit: bool) -> None:
     create = Location.create
 
     def failing(location, text):
-        is_target = f'"batch_id": {batch_id},' in text
+        is_target = f'"batch_id": {batch_id},' in text.decode()
         if after_commit or not is_target:
             create(location, text)
         if is_target:
@@ -178,6 +178,39 @@ def test_streamed_segments_are_fitted_once_and_stay_current(
     assert moved.any() and (after.moves[before.index][moved] > 0).all()
 
 
+def test_two_seconds_that_span_reads_are_stored_once(spark, tmp_path, out_dir):
+    for number, text in enumerate(["a b", "a", "a"]):
+        add_file(tmp_path, "topic_message", [(number, None, text, None, at(seconds=number))])
+    words.stream_word_counts(spark, str(tmp_path), out_dir, pace=FILE_BY_FILE)
+    counts = sorted(rows(Outputs(spark, out_dir).read("word_counts")))
+    assert counts == [(START, "a", 2), (START, "b", 1), (at(seconds=2), "a", 1)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_special_box_stats", "stream_segment_refresh", "stream_baskets"]
+)
+def test_a_small_batch_reads_only_a_small_part_of_the_history(
+    spark, tmp_path, out_dir, monkeypatch, rows_read, name
+):
+    monkeypatch.setattr("trug.sources.outputs.PAGE_ROWS", 100)
+    history, job = 20_000, all_jobs()[name]
+    tastes = ["abcd", "efgh", "ijkl"]
+    tables = lettered([(n, n, 20240101, tastes[n % 3]) for n in range(1, history + 1)])
+    shop = str(tmp_path / "shop")
+    for table in ("variety", "cart_box_item", "box_update"):
+        add_file(shop, table, tables.get(table, []))
+    boxes = [(*box[:4], "box-assorted", 1.0, 1.0, START) for box in tables["cart_box"]]
+    for start in range(0, history, 500):
+        add_file(shop, "cart_box", boxes[start : start + 500])
+    before = job(spark, shop, out_dir)
+
+    ends = (boxes[0], boxes[-1])
+    add_file(shop, "cart_box_item", [(-box[0], box[0], "a", "new", START) for box in ends])
+    add_file(shop, "box_update", [(box[0], *box[:5], 9.0, 9.0, START, START) for box in ends])
+    assert rows_read(lambda: job(spark, shop, out_dir)) < history / 4
+    assert job(spark, shop, out_dir).exceptAll(before).count() == 2
+
+
 def test_kafka_records_become_messages(spark):
     record = (None, "crème a".encode(), datetime(2025, 1, 15, 9, 0, 1, 7, tzinfo=timezone.utc))
     messages = decoded(

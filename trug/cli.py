@@ -30,6 +30,7 @@ _MEANINGS = {
     "places": "length of each ranking",
     "follow": "keep running after catching up",
     "files_per_batch": "most files to read in one micro-batch",
+    "keep_commits": "remove what this run wrote once its last so many commits do not need it",
 }
 
 

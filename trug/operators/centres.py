@@ -37,12 +37,20 @@ def group_means(members: DataFrame, group: str, width: int) -> dict[object, np.n
 
 def with_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add ``segment``, the row number of the nearest centre, and the squared ``distance``."""
+    return with_margin(profiles, centres).drop("margin")
+
+
+def with_margin(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """As ``with_nearest``, with the ``margin`` by which every other centre is surely farther."""
     least = F.array_min("_distances")
     ties = F.transform("_distances", lambda distance: distance <= least + TIE_TOLERANCE)
+    second = F.coalesce(F.get(F.sort_array("_distances"), 1), F.lit(np.inf))
+    lead = F.sqrt(second) - F.sqrt(least) - TIE_TOLERANCE**0.5
     return (
         profiles.withColumn("_distances", F.transform(_literal(centres), _squared_distance))
         .withColumn("segment", (F.array_position(ties, True) - 1).cast("int"))
         .withColumn("distance", F.get("_distances", "segment"))
+        .withColumn("margin", F.greatest(lead, F.lit(0.0)))
         .drop("_distances")
     )
 

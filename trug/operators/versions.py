@@ -1,9 +1,16 @@
 """Choosing among the versions of a keyed record."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampNTZType
+
+# Up to so many keys are covered by up to so many ranges. More keys are covered by their span.
+_MAX_LISTED_KEYS = 5000
+_MAX_RANGES = 32
 
 
 def newest(
@@ -28,13 +35,27 @@ def touched(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Data
     return stored.join(incoming.select(*keys), list(keys), "left_semi")
 
 
-def within_span(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
-    """The stored rows between the lowest and highest incoming value of a numeric column.
+def key_ranges(incoming: DataFrame, column: str) -> Column:
+    """A condition that holds for each incoming value of a column, and for few others.
 
-    If the column grows with time, Parquet's statistics let the scan skip most of the history.
+    Pushed into the scan of a table that is laid out by the column, it lets Parquet's statistics
+    skip every file and page between the ranges. It always holds unless the column has integers
+    or zoneless timestamps.
     """
-    low, high = incoming.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(low, high))
+    data_type = incoming.schema[column].dataType
+    if not isinstance(data_type, IntegralType | TimestampNTZType):
+        return F.lit(True)
+    values = incoming.select(column).dropna()
+    keys = sorted(row[0] for row in values.distinct().take(_MAX_LISTED_KEYS + 1))
+    if len(keys) > _MAX_LISTED_KEYS:
+        ends = values.agg(F.min(column), F.max(column)).first()
+    else:
+        widest_gaps = nlargest(_MAX_RANGES - 1, pairwise(keys), key=lambda gap: gap[1] - gap[0])
+        ends = [*keys[:1], *chain.from_iterable(sorted(widest_gaps)), *keys[-1:]]
+    ends = [f"CAST('{end}' AS {data_type.simpleString()})" for end in ends]
+    ranges = zip(ends[::2], ends[1::2])
+    within = [f"(`{column}` >= {low} AND `{column}` <= {high})" for low, high in ranges]
+    return F.expr(" OR ".join(within) or "false")
 
 
 def with_previous(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trug.operators.centres import MAX_CENTRE_ENTRIES, group_means, refined, with_nearest
+from trug.operators.centres import MAX_CENTRE_ENTRIES, group_means, with_nearest
 from trug.operators.clustering import Points, fit_kmeans
 from trug.operators.profiles import Vocabulary
 from trug.operators.relational import collect_at_most
@@ -41,15 +41,15 @@ class SegmentModel:
         rows = sorted(collect_at_most(outputs.read("centres"), most, "stored centres"))
         return cls(vocabulary, np.array([row.centre for row in rows]))
 
-    def followed(self, sets: DataFrame, iterations: int) -> SegmentModel:
-        """The model after some k-means steps on stored ``items``, which may name new products."""
+    def widened(self, sets: DataFrame) -> SegmentModel:
+        """The same centres, over a vocabulary that has the products of stored ``items`` too."""
         products = sets.select(F.explode("items").alias("product"))
         vocabulary = Vocabulary.of(products.union(self.vocabulary.table.select("product")))
         slots = self.vocabulary.table.join(vocabulary.table, "product").drop("product")
         centres = np.zeros((len(self.centres), vocabulary.width))
         for old, new in collect_at_most(slots, self.vocabulary.width, "known products"):
             centres[:, new] = self.centres[:, old]
-        return SegmentModel(vocabulary, refined(vocabulary.encode(sets), centres, iterations))
+        return SegmentModel(vocabulary, centres)
 
     def write(self, commit: Commit) -> None:
         spark, rows = self.vocabulary.table.sparkSession, enumerate(self.centres.tolist())

@@ -53,15 +53,16 @@ class Location:
             raise FileExistsError(f"{self.path} was written by another run")
 
 
-class NewFolder(Location):
-    """A uniquely named folder made by this run: the only kind of path the library removes."""
+class NewPath(Location):
+    """A path that was unused until this run took it: the only kind that the library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.name = uuid4().hex
-        super().__init__(spark, f"{parent}/{self.name}")
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        super().__init__(spark, f"{parent}/{name}")
+        self.name = name
+        if self.exists():
+            raise FileExistsError(f"{self.path} was written by another run")
 
     def remove_on_exit(self) -> None:
-        self.make_folder()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from trug.operators.versions import newest, overlay, touched
-from trug.sources.files import Location
+from trug.operators.versions import key_ranges, newest, overlay, touched
+from trug.sources.files import Location, NewPath
 from trug.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 # A table that is spread over more folders than this has its newest ones merged.
 MAX_FOLDERS = 16
 
+# A lookup in a sorted table reads whole Parquet pages of so many rows.
+PAGE_ROWS = 2000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,10 +52,12 @@ class Table:
         if not self.keys:
             return outputs.spark.read.schema(schema).parquet(oldest, *later)
         schema = schema.add("_commit", "long").add("_removed", "boolean")
+        wanted = [] if keys_of is None else [key for key in self.keys if key in keys_of.columns]
+        is_near = key_ranges(keys_of, self.keys[0]) if wanted else None
 
         def load(*folders: str) -> DataFrame:
             rows = outputs.spark.read.schema(schema).parquet(*folders)
-            return rows if keys_of is None else touched(rows, keys_of, self.keys)
+            return touched(rows.where(is_near), keys_of, wanted) if wanted else rows
 
         if not later:
             return load(oldest)
@@ -70,8 +75,10 @@ class Outputs:
         self.commit_count = int(last_file.removesuffix(".json")) if last_file else 0
         self.batch_id: int | None = None
         self.tables: dict[str, Table] = {}
+        # What was written through this object, with the last commit that needs it.
+        self._last_needed: dict[NewPath, int] = {}
         if self.commit_count:
-            latest = json.loads(self._commit_file(self.commit_count).read_text())
+            latest = json.loads(Location(spark, f"{self.path}/_commits/{last_file}").read_text())
             self.batch_id = latest["batch_id"]
             self.tables = {name: Table(**table) for name, table in latest["tables"].items()}
 
@@ -88,13 +95,20 @@ class Outputs:
     def read(self, name: str, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows of a table. Later commits do not change the DataFrame.
 
-        ``keys_of`` limits a keyed table to the keys of the given rows, which is far cheaper than
-        joining them to the whole table afterwards.
+        ``keys_of`` limits a keyed table to the keys, or leading keys, of the given rows. Only the
+        parts of the table that can hold them are read.
         """
         if name not in self.tables:
             raise KeyError(f"{self.path} has no table {name!r}")
         return self.tables[name].rows(self, keys_of)
 
+    def folder(self, name: str) -> str:
+        """Where a table that is replaced as a whole now lies, as plain Parquet for any reader."""
+        table = self.tables[name]
+        if table.keys or len(table.folders) > 1:
+            raise ValueError(f"the table {name!r} is built up from changes; use read()")
+        return f"{self.path}/{table.folders[0]}"
+
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
         """Publish everything written in the block at once, or nothing if the block fails.
@@ -106,17 +120,30 @@ class Outputs:
         batch_id = self.batch_id if batch_id is None else batch_id
         tables = {name: asdict(table) for name, table in commit.tables.items()}
         content = json.dumps({"batch_id": batch_id, "tables": tables})
-        self._commit_file(commit.number).create(content.encode())
+        commit_file = NewPath(self.spark, self.path, f"_commits/{commit.number:08d}.json")
+        commit_file.create(content.encode())
         self.commit_count, self.batch_id, self.tables = commit.number, batch_id, commit.tables
+        in_use = {folder for table in self.tables.values() for folder in table.folders}
+        needed = [path for path in self._last_needed if path.name in in_use]
+        self._last_needed |= dict.fromkeys([commit_file, *needed, *commit.written], commit.number)
+
+    def discard_superseded(self, keep_commits: int) -> None:
+        """Remove what was written through this object and the last so many commits do not need.
+
+        Anything that earlier runs left in the folder stays.
+        """
+        if keep_commits < 1:
+            raise ValueError("at least 1 commit must be kept")
+        for path, number in list(self._last_needed.items()):
+            if number <= self.commit_count - keep_commits:
+                path.remove()
+                del self._last_needed[path]
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table in a commit of its own and return it as written."""
         with self.commit() as commit:
             return commit.replace(name, rows, partition_by)
 
-    def _commit_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_commits/{number:08d}.json")
-
 
 class Commit:
     """Writes that are not yet published."""
@@ -125,6 +152,7 @@ class Commit:
         self.outputs = outputs
         self.number = outputs.commit_count + 1
         self.tables = dict(outputs.tables)
+        self.written: list[NewPath] = []
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -138,9 +166,9 @@ class Commit:
         self.tables[name] = Table(_schema(rows), [self._write(name, rows, partition_by)])
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add the rows to the table."""
-        self._extend(name, Table(_schema(rows), [self._write(name, rows)]))
+    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add the rows to the table, whose files are each kept sorted by ``order``."""
+        self._extend(name, Table(_schema(rows), [self._write(name, rows, order=order)]), order)
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], remove_if: Column | None = None
@@ -153,22 +181,33 @@ class Commit:
             "_commit": F.lit(self.number).cast("long"),
             "_removed": F.lit(False) if remove_if is None else remove_if.eqNullSafe(True),
         }
-        folder = self._write(name, rows.withColumns(marks))
-        self._extend(name, Table(_schema(rows), [folder], list(keys)))
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{name}/{self.number:08d}-{uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.outputs.path}/{folder}")
-        return folder
-
-    def _extend(self, name: str, addition: Table) -> None:
+        folder = self._write(name, rows.withColumns(marks), order=keys)
+        self._extend(name, Table(_schema(rows), [folder], list(keys)), keys)
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        order: Sequence[str] = (),
+    ) -> str:
+        unique = f"{name}/{self.number:08d}-{uuid4().hex[:8]}"
+        folder = NewPath(self.outputs.spark, self.outputs.path, unique)
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write
+        writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.partitionBy(*partition_by).parquet(folder.path)
+        self.written.append(folder)
+        return folder.name
+
+    def _extend(self, name: str, addition: Table, order: Sequence[str]) -> None:
         current = self.tables.get(name, replace(addition, folders=[]))
         if (current.schema, current.keys) != (addition.schema, addition.keys):
             raise ValueError(f"the rows do not have the columns and keys of the table {name!r}")
         table = replace(current, folders=current.folders + addition.folders)
-        self.tables[name] = self._merged(name, table) if len(table.folders) > MAX_FOLDERS else table
+        is_scattered = len(table.folders) > MAX_FOLDERS
+        self.tables[name] = self._merged(name, table, order) if is_scattered else table
 
-    def _merged(self, name: str, table: Table) -> Table:
+    def _merged(self, name: str, table: Table, order: Sequence[str]) -> Table:
         """Rewrite the newer half of the folders as one, along with older ones they outweigh.
 
         A large old folder is left alone until as much data has gathered after it, so a row
@@ -180,7 +219,7 @@ class Commit:
         while start and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
         rows = replace(table, folders=table.folders[start:]).entries(self.outputs)
-        merged = self._write(name, rows.hint("rebalance"))
+        merged = self._write(name, rows.hint("rebalance"), order=order)
         return replace(table, folders=[*table.folders[:start], merged])
 
 

@@ -7,16 +7,17 @@ broadcast hints.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trug.sources.files import NewFolder
+from trug.sources.files import NewPath
 
-_scoped_folders: ContextVar[list[NewFolder] | None] = ContextVar("scoped_folders", default=None)
+_scoped_folders: ContextVar[list[NewPath] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,21 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> NewFolder:
+def scratch_folder(spark: SparkSession) -> NewPath:
     """A new, empty folder that all executors share, which lasts until the application ends."""
-    folder = NewFolder(spark, f"{shared_folder(spark)}/trug-scratch")
+    folder = NewPath(spark, f"{shared_folder(spark)}/trug-scratch", uuid4().hex)
+    folder.make_folder()
     folder.remove_on_exit()
     return folder
 
 
-def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, schema: StructType | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute the rows once, into a scratch table that lasts until the application ends.
 
     The table is read back under ``schema``, by default that of the rows.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder.path, mode="append")
+    rows.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
     scope = _scoped_folders.get()
     if scope is not None:
         scope.append(folder)
@@ -56,9 +60,9 @@ def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends.
 
-    For applications that run for long, such as streams, where each batch makes new ones.
+    Streams wrap each batch in it, and it decorates jobs that return only what they published.
     """
-    made: list[NewFolder] = []
+    made: list[NewPath] = []
     token = _scoped_folders.set(made)
     try:
         yield

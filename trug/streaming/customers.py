@@ -7,7 +7,6 @@ from trug.functions.text import joined
 from trug.operators import lines
 from trug.operators.baskets import extended, larger_than
 from trug.operators.profiles import bought_by_customers, product_sets
-from trug.operators.versions import with_previous
 from trug.plans.segment_model import SegmentModel
 from trug.registry import job
 from trug.settings import BREADTH_LIMIT, PROFILE_CUTOFF, RANDOM_SEED, SEGMENT_COUNT
@@ -16,6 +15,7 @@ from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
 from trug.streaming.history import purchased_lines, stored
 from trug.streaming.runner import CATCH_UP, Pace, run_stream
+from trug.streaming.segments import Refresh
 
 
 @job
@@ -79,7 +79,9 @@ def stream_segment_refresh(
     k-means is fitted only until there are enough distinct profiles for all segments. From then
     on each batch moves the stored centres by a few k-means steps, so a segment keeps its number.
     Every customer is always in the segment with the nearest centre, and ``moves`` counts how
-    often that changed. Writes ``profiles``, ``segments``, ``centres`` and ``vocabulary``.
+    often that changed. A batch reads only its own customers and those near a boundary that moves.
+    Writes ``profiles``, ``segments``, ``centres`` and ``vocabulary``, and for its own use
+    ``segment_sums``, ``drift`` and ``rechecks``.
     """
     shop, key = Shop(spark, data_dir), ["customer"]
     outputs = Outputs.of_job(spark, "stream_segment_refresh", out_dir)
@@ -87,25 +89,19 @@ def stream_segment_refresh(
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         additions = materialize(product_sets(purchased_lines(batch, shop.boxes), cutoff))
         grown = extended(additions, stored(commit, "profiles", additions), key)
-        commit.upsert("profiles", grown.drop("before"), key)
-        broad = materialize(larger_than(commit.read("profiles"), BREADTH_LIMIT))
+        grown = materialize(grown.drop("before"))
+        commit.upsert("profiles", grown, key)
 
         model = SegmentModel.read(outputs) if "centres" in outputs else None
         if model is None or len(model.centres) < segment_count:
+            broad = materialize(larger_than(commit.read("profiles"), BREADTH_LIMIT))
             model = SegmentModel.fit(broad, segment_count, RANDOM_SEED)
+            refresh = Refresh.refitted(outputs, model, broad)
         else:
-            model = model.followed(broad, steps_per_batch)
-        model.write(commit)
-
-        placed = model.assign(broad).select("customer", "segment", F.lit(0).alias("moves"))
-        if "segments" in commit:
-            moves = F.coalesce(F.col("previous.moves") + 1, "moves").alias("moves")
-            placed = (
-                with_previous(placed, commit.read("segments"), key)
-                .where(~F.equal_null("segment", "previous.segment"))
-                .select("customer", "segment", moves)
-            )
-        commit.upsert("segments", placed, key)
+            refresh = Refresh.resumed(outputs, model, larger_than(grown, BREADTH_LIMIT))
+            for _ in range(steps_per_batch):
+                refresh = refresh.stepped()
+        refresh.write(commit)
 
     arrivals = shop.stream("cart_box_item", pace.files_per_batch)
     run_stream(arrivals.select("cart_box", "product_group"), outputs, apply_batch, pace)

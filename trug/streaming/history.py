@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.operators import lines
-from trug.operators.versions import touched, within_span
+from trug.operators.versions import key_ranges, touched
 from trug.sources.outputs import Commit
 from trug.sources.scratch import materialize
 
 
 def purchased_lines(batch: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The batch's purchased lines with their boxes. Only the span of those boxes is read."""
+    """The batch's purchased lines with their boxes. Only the ranges of those boxes are read."""
     wanted = batch.select(F.col("cart_box").alias("box_id"))
-    return lines.with_box(batch, within_span(lines.purchased(boxes), wanted, "box_id"))
+    return lines.with_box(batch, lines.purchased(boxes).where(key_ranges(wanted, "box_id")))
 
 
 def stored(commit: Commit, name: str, incoming: DataFrame) -> DataFrame:
@@ -25,11 +25,11 @@ def stored(commit: Commit, name: str, incoming: DataFrame) -> DataFrame:
 def first_seen(commit: Commit, name: str, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of rows with distinct keys, those that no earlier batch had. The table remembers them.
 
-    The first key should be a number that grows with time, so that older keys need not be read.
+    The first key should be an integer, so that distant keys need not be read.
     """
     fresh = materialize(arrived)
     if name in commit:
-        repeats = touched(within_span(commit.read(name), fresh, keys[0]), fresh, keys)
+        repeats = touched(commit.read(name).where(key_ranges(fresh, keys[0])), fresh, keys)
         fresh = materialize(fresh.join(repeats, list(keys), "left_anti"))
-    commit.append(name, fresh.select(*keys))
+    commit.append(name, fresh.select(*keys), order=keys[:1])
     return fresh

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trug.concurrency import concurrently
 from trug.operators.box_measures import buyer_measures, is_bought_box
-from trug.operators.versions import newest, overlay, superseding, touched
+from trug.operators.versions import newest, overlay, superseding
 from trug.plans.merges import BOX_ORDER, latest_updates, stored_boxes
 from trug.registry import job
 from trug.settings import SPECIAL_BOX
@@ -13,7 +13,6 @@ from trug.sources import pages
 from trug.sources.outputs import Commit, Outputs
 from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
-from trug.streaming.history import stored
 from trug.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -62,28 +61,34 @@ def stream_special_box_stats(
 
     The customers that a batch takes a box from or gives one to are measured again from their
     current boxes. Subtracting an outsized value from a running sum would leave a trace of it
-    instead. ``updated_boxes`` holds the updates that have beaten the box table.
+    instead. So that a batch reads only what it touches, the first start writes ``boxes`` by id and
+    the ``counting_boxes`` by customer, and each batch keeps both current.
     """
-    shop, key = Shop(spark, data_dir), ["box_id"]
+    shop, key, by_buyer = Shop(spark, data_dir), ["box_id"], ["customer", "box_id"]
     outputs = Outputs.of_job(spark, "stream_special_box_stats", out_dir)
-    originals = stored_boxes(shop.boxes)
+    originals, counts = stored_boxes(shop.boxes), is_bought_box(special_box)
     if "measures" not in outputs:
         with outputs.commit() as first:
-            first.upsert("measures", buyer_measures(originals, special_box), ["customer"])
+            concurrently(
+                spark,
+                lambda: first.upsert("boxes", originals, key),
+                lambda: first.upsert("counting_boxes", originals.where(counts), by_buyer),
+                lambda: first.upsert("measures", buyer_measures(originals, special_box), ["customer"]),
+            )
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         updates = materialize(latest_updates(batch))
-        updated = stored(commit, "updated_boxes", updates)
-        before = overlay(touched(originals, updates, key), updated, key)
-        changes = materialize(superseding(updates, before, key, BOX_ORDER))
+        changes = materialize(superseding(updates, commit.read("boxes", updates), key, BOX_ORDER))
         winners, losers = changes.select(originals.columns), changes.select(*key, "previous.*")
-        commit.upsert("updated_boxes", winners, key)
+        commit.upsert("boxes", winners, key)
 
-        counting = winners.unionByName(losers).where(is_bought_box(special_box))
-        buyers = materialize(counting.select("customer").distinct())
-        first_versions = touched(originals.where(is_bought_box(special_box)), buyers, ["customer"])
-        current = overlay(first_versions, commit.read("updated_boxes"), key)
-        renewed = buyers.join(buyer_measures(current, special_box), "customer", "left")
+        cancelled = losers.where(counts).withColumn("purchase", F.lit(None).cast("bigint"))
+        moved = overlay(cancelled, winners.where(counts), by_buyer).select(originals.columns)
+        moved = materialize(moved)
+        commit.upsert("counting_boxes", moved, by_buyer, remove_if=~counts)
+        buyers = moved.select("customer").distinct()
+        current = buyer_measures(commit.read("counting_boxes", buyers), special_box)
+        renewed = buyers.join(current, "customer", "left")
         commit.upsert("measures", renewed, ["customer"], remove_if=F.col("box_count").isNull())
 
     run_stream(shop.stream("box_update", pace.files_per_batch), outputs, apply_batch, pace)

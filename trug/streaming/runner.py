@@ -22,11 +22,13 @@ class Pace:
     """How a stream reads.
 
     By default it catches up with what has arrived and stops; with ``follow`` it keeps running.
-    ``files_per_batch`` bounds a micro-batch by files instead of by bytes.
+    ``files_per_batch`` bounds a micro-batch by files instead of by bytes. With ``keep_commits``,
+    a running stream removes what it wrote as soon as its last so many commits do not need it.
     """
 
     follow: bool = False
     files_per_batch: int | None = None
+    keep_commits: int | None = None
 
 
 CATCH_UP = Pace()
@@ -52,6 +54,8 @@ def run_stream(
             return
         with scratch_scope(), outputs.commit(batch_id) as commit:
             apply_batch(commit, batch)
+        if pace.keep_commits is not None:
+            outputs.discard_superseded(pace.keep_commits)
 
     interval = f"{BATCH_SECONDS} seconds"
     trigger = {"processingTime": interval} if pace.follow else {"availableNow": True}

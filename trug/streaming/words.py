@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from trug.functions.measures import minute_number, period_start
 from trug.functions.text import words
 from trug.operators.ranking import top_k
-from trug.operators.versions import touched, within_span
+from trug.operators.versions import key_ranges, touched
 from trug.registry import job
 from trug.settings import BATCH_SECONDS
 from trug.sources.messages import Topic
 from trug.sources.outputs import Commit, Outputs
+from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
 from trug.streaming.history import first_seen
 from trug.streaming.runner import CATCH_UP, Pace, run_stream
@@ -48,8 +49,8 @@ def stream_word_counts(
 ) -> DataFrame:
     """Count the words of the messages afresh for every two seconds of arrival time.
 
-    Each read appends its counts to ``word_counts``, so the job needs no state. Two seconds that
-    span several reads have rows from each, which the result adds up.
+    Each read upserts its counts into ``word_counts``, on top of what earlier reads counted for
+    the same two seconds. So the table always has one row per ``batch_start`` and word.
     """
     outputs = Outputs.of_job(spark, "stream_word_counts", out_dir)
     messages = message_stream(Shop(spark, data_dir), topic, pace).select(
@@ -57,10 +58,15 @@ def stream_word_counts(
     )
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        commit.append("word_counts", count_words(batch, "batch_start"))
+        counts = count_words(batch, "batch_start")
+        if "word_counts" in commit:
+            counts = materialize(counts)
+            earlier = commit.read("word_counts", keys_of=counts)
+            counts = add_up(counts.unionByName(earlier), "batch_start")
+        commit.upsert("word_counts", counts, ["batch_start", "word"])
 
     run_stream(messages, outputs, apply_batch, pace)
-    return add_up(outputs.read("word_counts"), "batch_start")
+    return outputs.read("word_counts")
 
 
 @job
@@ -129,9 +135,9 @@ def stream_trending_words(
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         fresh = first_seen(commit, "seen_messages", batch.distinct(), ["minute", "digest"])
-        commit.append("word_counts", count_words(fresh, "minute", "minute_start"))
+        commit.append("word_counts", count_words(fresh, "minute", "minute_start"), order=["minute"])
         minutes = fresh.select("minute").distinct()
-        recent = within_span(commit.read("word_counts"), minutes, "minute")
+        recent = commit.read("word_counts").where(key_ranges(minutes, "minute"))
         counts = add_up(touched(recent, minutes, ["minute"]), "minute_start")
         top = top_k(counts, ["minute_start"], [F.desc("word_count"), "word"], places)
         ranking = ["minute_start", "place"]
