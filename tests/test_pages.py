@@ -11,8 +11,10 @@ from tests.sql import assert_same_rows, connect, rows
 from trug.plans import ingestion, merges
 from trug.plans.ingestion_sql import PAGE_LINES
 from trug.plans.steps.orders import scan_json_inferred
-from trug.sources import discovery
+from trug.sources import pages
+from trug.sources.discovery import RawRecords
 from trug.sources.outputs import Outputs
+from trug.sources.tables import Shop
 from trug.streaming.records import stream_page_lines
 
 STATUSES = {
@@ -118,26 +120,79 @@ def test_records_are_loaded_under_the_discovered_schema(spark, tmp_path, out_dir
     shop = shop_with_bodies(tmp_path / "shop", [VARIED_RECORDS], "../odd model")
     assert rows(ingestion.infer_record_schema(spark, shop, out_dir).drop("model_name")) == [
         ("N", "array", 1, 3),
-        ("big", "bigint", 1, 3),
+        ("big", "decimal", 1, 3),
         ("meta.info", "struct", 1, 3),
         ("n", "bigint", 2, 3),
         ("on", "boolean", 1, 3),
         ("text", "string", 2, 3),
         ("x", "double", 2, 3),
     ]
-    loaded = Outputs(spark, out_dir).read("records_of_..%2Fodd%20model").drop("page_id", "big")
-    assert loaded.columns == ["record_index", "N", "meta.info", "n_", "on", "text", "x"]
+    loaded = Outputs(spark, out_dir).read("records_of_..%2Fodd%20model").drop("page_id")
+    assert loaded.columns == ["record_index", "N", "big", "meta.info", "n_", "on", "text", "x"]
     assert rows(loaded) == [
-        (0, ["1", '{"a":2}'], None, 1, True, "7", 1.0),
-        (1, None, {"a": "1"}, -2, None, "8", 1.0),
-        (2, None, None, None, None, None, None),
+        (0, ["1", '{"a":2}'], 123456789012345678901, None, 1, True, "7", 1.0),
+        (1, None, None, (1,), -2, None, "8", 1.0),
+        (2, None, None, None, None, None, None, None),
     ]
 
 
-def test_records_with_countless_fields_are_loaded_as_maps(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(discovery, "MAX_COLUMNS", 1)
-    shop = shop_with_bodies(tmp_path, ['{"results": [{"a": 1, "b": "x"}]}'], "cart_box")
-    assert rows(scan_json_inferred(spark, shop)) == [(0, 0, '{"a":"1","b":"x"}')]
+def test_numbers_are_typed_by_how_they_are_written(spark, tmp_path, out_dir):
+    columns = {
+        "a": ("bigint", [2**63 - 1, -(2**63)]),
+        "b": ("decimal", [2**64 - 1, 1]),
+        "c": ("decimal", [10**38 - 1, 1 - 10**38]),
+        "d": ("double", [2**130, 1]),
+        "e": ("double", [1e19, 2.0]),
+    }
+    results = [{name: values[n] for name, (_, values) in columns.items()} for n in (0, 1)]
+    shop = shop_with_bodies(tmp_path / "shop", [json.dumps({"results": results})], "m")
+    fields = ingestion.infer_record_schema(spark, shop, out_dir).orderBy("field_name").collect()
+    assert [row.field_type for row in fields] == [kind for kind, _ in columns.values()]
+    loaded = Outputs(spark, out_dir).read("records_of_m").orderBy("record_index").select(*columns)
+    assert [row.asDict() for row in loaded.collect()] == results
+
+
+def test_a_model_with_thousands_of_fields_has_a_typed_column_for_each(spark, tmp_path, out_dir):
+    record = {f"field{number}": number for number in range(2002)}
+    shop = shop_with_bodies(tmp_path / "shop", [json.dumps({"results": [record]})], "m")
+    assert ingestion.infer_record_schema(spark, shop, out_dir).count() == 2002
+    loaded = Outputs(spark, out_dir).read("records_of_m").first()
+    assert loaded.asDict() == {"page_id": 0, "record_index": 0, **record}
+
+
+NESTED_RECORDS = r"""{"results": [
+    {"tags": [1, null, 2.5], "a/b~": {"": [[true], []], "k": {"K": 1, "k": "\u00e9\n"}}, "no": {}},
+    {"tags": [], "mixed": {"x": [1, null]}, "rows": [{"n": 18446744073709551616}, null, {"n": 1}]},
+    {"mixed": "text", "no": {"never": null}, "none": [null], "page_id": 9}
+]}"""
+
+
+def test_nested_values_are_typed_to_any_depth(spark, tmp_path, out_dir):
+    shop = shop_with_bodies(tmp_path / "shop", [NESTED_RECORDS, "<html>"], "m")
+    values = ingestion.load_nested_records(spark, shop, out_dir).drop("model_name", "page_id")
+    assert rows(values) == [
+        (0, "/a~1b~0//0/0", "boolean", None, None, True, None),
+        (0, "/a~1b~0/k/K", "bigint", 1, None, None, None),
+        (0, "/a~1b~0/k/k", "string", None, None, None, "é\n"),
+        (0, "/tags/0", "double", None, 1.0, None, None),
+        (0, "/tags/2", "double", None, 2.5, None, None),
+        (1, "/mixed", "string", None, None, None, '{"x":[1,null]}'),
+        (1, "/rows/0/n", "decimal", None, None, None, "18446744073709551616"),
+        (1, "/rows/2/n", "decimal", None, None, None, "1"),
+        (2, "/mixed", "string", None, None, None, "text"),
+        (2, "/page_id", "bigint", 9, None, None, None),
+    ]
+    written = Outputs(spark, out_dir)
+    types = dict(written.read("records_of_m").dtypes)
+    assert (types["tags"], types["rows"]) == ("array<double>", "array<struct<n:decimal(38,0)>>")
+    assert rows(written.read("quarantine").select("page_id", "status")) == [(1, "malformed")]
+
+
+def test_a_models_load_reads_only_its_own_records(spark, small_shop, rows_read):
+    records = RawRecords(pages.raw_records(Shop(spark, small_shop).pages))
+    counts = dict(rows(records.models))
+    typed = records.typed("cart_box", records.shape("cart_box"))
+    assert rows_read(typed.collect) == counts["cart_box"] < sum(counts.values())
 
 
 def test_inferred_box_records_equal_the_parsed_json(spark, sample_shop):

@@ -10,14 +10,14 @@ from trug.operators import lines
 from trug.operators.baskets import gather, larger_than
 from trug.operators.box_measures import buyer_profiles
 from trug.operators.profiles import Profiles, product_sets
-from trug.operators.relational import collect_at_most
+from trug.operators.relational import collect_at_most, union_all
 from trug.operators.versions import newest
 from trug.plans.profiling import write_profiles
 from trug.plans.reports import basket_report, profile_report
 from trug.registry import job
 from trug.settings import BREADTH_LIMIT, PROFILE_CUTOFF, SPECIAL_BOX, STRONG_RULES
 from trug.sources import pages
-from trug.sources.discovery import discover_fields, typed_records
+from trug.sources.discovery import RawRecords, Shape, loaded_values
 from trug.sources.outputs import Commit, Outputs
 from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
@@ -105,14 +105,40 @@ def infer_record_schema(
 
     Writes ``fields``, which it returns, and one ``records_of_<model>`` table per model.
     """
-    records = materialize(pages.raw_records(Shop(spark, data_dir).pages))
+    records = RawRecords(pages.raw_records(Shop(spark, data_dir).pages))
     with Outputs.of_job(spark, "infer_record_schema", out_dir).commit() as commit:
-        fields = commit.replace("fields", discover_fields(records))
-        models = fields.select("model_name").distinct()
-        for (model,) in collect_at_most(models, MAX_MODELS, "source models"):
-            typed = typed_records(records, fields, model)
-            commit.replace(f"records_of_{quote(model, safe='')}", typed)
-    return fields
+        _write_models(commit, records)
+        return commit.replace("fields", records.fields)
+
+
+@job
+def load_nested_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load each model's records with arrays and objects typed to any depth, and list every value.
+
+    Writes ``quarantine`` and one ``records_of_<model>`` table per model. The result has a row for
+    each innermost value of those tables, under its JSON Pointer within its record.
+    """
+    parsed = pages.parse_pages(Shop(spark, data_dir).pages, pages.RAW_PAGE)
+    with Outputs.of_job(spark, "load_nested_records", out_dir).commit() as commit:
+        records = RawRecords(pages.records(screened(commit, parsed), "model_name"))
+        tables = _write_models(commit, records)
+    no_fields = Shape("struct")
+    return union_all(
+        loaded_values(table, shape).select(F.lit(model).alias("model_name"), "*")
+        for model, shape, table in tables or [("", no_fields, records.typed("", no_fields))]
+    )
+
+
+def _write_models(commit: Commit, records: RawRecords) -> list[tuple[str, Shape, DataFrame]]:
+    """Write a typed table per model. Returns each model's name, shape and table."""
+    tables = []
+    for model, _ in collect_at_most(records.models, MAX_MODELS, "source models"):
+        shape = records.shape(model)
+        table = commit.replace(f"records_of_{quote(model, safe='')}", records.typed(model, shape))
+        tables.append((model, shape, table))
+    return tables
 
 
 @job

@@ -96,13 +96,18 @@ entries AS (
 ),
 kinds AS (
     SELECT model_name, entry.key AS field_name,
-        replace(json_type(entry.value), 'UBIGINT', 'BIGINT') AS kind
+        CASE
+            WHEN NOT regexp_full_match(entry.value, '-?[0-9]{{1,38}}') THEN json_type(entry.value)
+            WHEN try_cast(entry.value::VARCHAR AS BIGINT) IS NOT NULL THEN 'BIGINT'
+            WHEN entry.value IS NOT NULL THEN 'DECIMAL'
+        END AS kind
     FROM entries
 )
 SELECT model_name, field_name,
     CASE
         WHEN bool_and(kind = 'BIGINT') THEN 'bigint'
-        WHEN bool_and(kind IN ('BIGINT', 'DOUBLE')) THEN 'double'
+        WHEN bool_and(kind IN ('BIGINT', 'DECIMAL')) THEN 'decimal'
+        WHEN bool_and(kind IN ('BIGINT', 'DECIMAL', 'DOUBLE')) THEN 'double'
         WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
         WHEN bool_and(kind = 'OBJECT') THEN 'struct'
         WHEN bool_and(kind = 'ARRAY') THEN 'array'

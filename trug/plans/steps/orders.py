@@ -14,7 +14,7 @@ from trug.plans.reports import basket_report
 from trug.registry import job
 from trug.settings import BROAD_RULES, PROFILE_CUTOFF, SPECIAL_BOX
 from trug.sources import pages
-from trug.sources.discovery import discover_fields, read_json_records, typed_records
+from trug.sources.discovery import RawRecords, read_json_records
 from trug.sources.exports import export
 from trug.sources.outputs import Outputs
 from trug.sources.scratch import materialize
@@ -42,8 +42,9 @@ def scan_json_inferred(
     Nested values are shown as JSON text.
     """
     if records_dir is None:
-        records = materialize(pages.raw_records(Shop(spark, data_dir).pages))
-        typed = typed_records(records, discover_fields(records), model_name)
+        of_model = Shop(spark, data_dir).pages.where(F.col("model_name") == model_name)
+        records = RawRecords(pages.raw_records(of_model))
+        typed = records.typed(model_name, records.shape(model_name))
     else:
         typed = read_json_records(spark, records_dir)
     numbered = typed.toDF(*[f"c{position}" for position in range(len(typed.columns))])

@@ -1,6 +1,9 @@
 """JSON records whose fields are not known beforehand."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +11,24 @@ from pyspark.sql import types as T
 
 from trug.sources.scratch import materialize
 
-# How each discovered type is loaded. What objects and arrays contain stays JSON text.
-COLUMN_TYPES = {
+ORIGIN = ("page_id", "record_index")
+
+# How each type that holds no other values is loaded. Mixed values are strings, of JSON if need be.
+LEAF_TYPES = {
     "bigint": T.LongType(),
+    "decimal": T.DecimalType(38, 0),
     "double": T.DoubleType(),
     "boolean": T.BooleanType(),
-    "struct": T.MapType(T.StringType(), T.StringType()),
-    "array": T.ArrayType(T.StringType()),
     "string": T.StringType(),
 }
 
-# Records with more distinct fields than this use them as data, and are loaded as one map.
-MAX_COLUMNS = 2000
+# The columns that show a loaded value, with their types and the value types that each shows.
+_VALUE_COLUMNS = {
+    "bigint_value": ("bigint", {"bigint"}),
+    "double_value": ("double", {"double"}),
+    "boolean_value": ("boolean", {"boolean"}),
+    "text_value": ("string", {"string", "decimal"}),
+}
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
@@ -27,56 +36,160 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, multiLine=True)
 
 
-def discover_fields(records: DataFrame) -> DataFrame:
-    """The fields of the JSON texts in ``record``, per ``model_name``.
-
-    Gives each ``field_name`` that is ever non-null its ``field_type``, the number of records
-    that have it ``filled``, and the model's number of ``records``.
+@dataclass
+class Shape:
+    """The type of all values at one place, and of their ``parts``: fields, or under None, elements."""
+
+    value_type: str
+    parts: dict[str | None, Shape] = field(default_factory=dict)
+
+    def data_type(self, storable: bool) -> T.DataType:
+        """The Spark type, with the exact field names or with names that a table can have."""
+        types = [part.data_type(storable) for part in self.parts.values()]
+        if self.value_type in LEAF_TYPES:
+            return LEAF_TYPES[self.value_type]
+        if self.value_type == "array":
+            return T.ArrayType(types[0] if types else T.StringType())
+        if not types:
+            # Parquet has no struct without fields.
+            return T.MapType(T.StringType(), T.StringType())
+        names = _distinct_names(self.parts) if storable else self.parts
+        return T.StructType([T.StructField(*named) for named in zip(names, types)])
+
+    def leaves(self, value: Column, path: Column) -> Column:
+        """An array of the innermost values below a loaded one, each with its JSON Pointer."""
+        if self.value_type in LEAF_TYPES or not self.parts:
+            shown = [
+                (value if self.value_type in types else F.lit(None)).cast(column_type).alias(name)
+                for name, (column_type, types) in _VALUE_COLUMNS.items()
+            ]
+            value_type = F.lit(self.value_type).alias("value_type")
+            return F.array(F.struct(path.alias("path"), value_type, *shown))
+        if self.value_type == "struct":
+            return self.field_leaves([value[name] for name in _distinct_names(self.parts)], path)
+
+        def of_element(element: Column, index: Column) -> Column:
+            return self.parts[None].leaves(element, F.format_string("%s/%d", path, index))
+
+        return F.coalesce(F.flatten(F.transform(value, of_element)), F.array())
+
+    def field_leaves(self, values: Iterable[Column], path: Column) -> Column:
+        """As ``leaves``, for a struct that is given as the values of its fields."""
+        steps = ["/" + name.replace("~", "~0").replace("/", "~1") for name in self.parts]
+        fields = zip(self.parts.values(), values, steps, strict=True)
+        found = [part.leaves(value, F.concat(path, F.lit(step))) for part, value, step in fields]
+        return F.concat(*found) if found else self.leaves(F.lit(None), path)
+
+
+class RawRecords:
+    """The JSON texts in ``record``, stored so that each ``model_name`` can be read on its own."""
+
+    def __init__(self, records: DataFrame):
+        by_model = records.withColumn("model", F.xxhash64("model_name"))
+        self._records = materialize(by_model, partition_by=["model"])
+        self._types = materialize(_discover_types(self._records))
+
+    @property
+    def models(self) -> DataFrame:
+        """Each ``model_name`` with its number of ``records``."""
+        roots = self._types.where(F.size("place") == 0)
+        return roots.select("model_name", F.col("filled").alias("records"))
+
+    @property
+    def fields(self) -> DataFrame:
+        """Each top-level field that is ever non-null: its type, and the records that fill it."""
+        name, kind = F.get("place", 0).alias("field_name"), F.col("value_type").alias("field_type")
+        top = self._types.where(F.size("place") == 1).select("model_name", name, kind, "filled")
+        return top.join(self.models, "model_name")
+
+    def shape(self, model_name: str) -> Shape:
+        """The type of a model's records, to any depth."""
+        places = self._types.where(F.col("model_name") == model_name).orderBy("place")
+        shapes = {(): Shape("struct")}
+        for place, value_type in places.select("place", "value_type").collect()[1:]:
+            parent = shapes.get(tuple(place[:-1]))
+            if parent and parent.value_type not in LEAF_TYPES:
+                shapes[tuple(place)] = parent.parts[place[-1]] = Shape(value_type)
+        return shapes[()]
+
+    def typed(self, model_name: str, shape: Shape) -> DataFrame:
+        """A model's records with their ``ORIGIN``, and a typed column for each field."""
+        of_model = F.col("model") == F.xxhash64(F.lit(model_name))
+        texts = self._records.where(of_model & (F.col("model_name") == model_name))
+        if not shape.parts:
+            return texts.select(*ORIGIN)
+        parsed = F.from_json("record", shape.data_type(storable=False))
+        typed = texts.select(*ORIGIN, F.inline(F.array(parsed.cast(shape.data_type(storable=True)))))
+        return typed.toDF(*_distinct_names([*ORIGIN, *shape.parts]))
+
+
+def loaded_values(typed: DataFrame, shape: Shape) -> DataFrame:
+    """One row per innermost non-null value of typed records, with its ``path`` and type."""
+    numbered = typed.toDF(*ORIGIN, *[f"field{number}" for number in range(len(shape.parts))])
+    leaves = shape.field_leaves(map(F.col, numbered.columns[len(ORIGIN) :]), F.lit(""))
+    return numbered.select(*ORIGIN, F.inline(leaves)).dropna("all", subset=list(_VALUE_COLUMNS))
+
+
+def _discover_types(records: DataFrame) -> DataFrame:
+    """Per model and ``place``, the ``value_type`` and the number of values, ``filled``.
+
+    A place is a list of field names, with null for any position in an array. Each pass opens the
+    objects and arrays that the one before it found.
     """
-    fields = F.try_variant_get(F.try_parse_json("record"), "$", "MAP<STRING, VARIANT>")
-    # Every record yields at least one row here, and only its first has no or a zero position.
-    counts = materialize(
-        records.select(
-            "model_name", F.posexplode_outer(fields).alias("position", "field_name", "value")
-        )
-        .groupBy("model_name", "field_name", _kind(F.schema_of_variant("value")).alias("kind"))
-        .agg(
-            F.count("*").alias("values"),
-            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("records"),
-        )
+    level = records.select(
+        "model_name",
+        F.array().cast("ARRAY<STRING>").alias("place"),
+        F.lit("struct").alias("kind"),
+        F.col("record").alias("text"),
+        F.lit(1).cast("long").alias("filled"),
     )
-    totals = counts.groupBy("model_name").agg(F.sum("records").alias("records"))
-    field_type = (
+    found = level
+    while not level.isEmpty():
+        parts = materialize(_opened(level))
+        found, level = found.unionByName(parts), parts.where(F.col("text").isNotNull())
+
+    value_type = (
         F.when(F.min("kind") == F.max("kind"), F.min("kind"))
-        .when(F.every(F.col("kind").isin("bigint", "double")), "double")
+        .when(F.every(F.col("kind").isin("bigint", "decimal")), "decimal")
+        .when(F.every(F.col("kind").isin("bigint", "decimal", "double")), "double")
         .otherwise("string")
     )
+    places = found.dropna(subset="kind").groupBy("model_name", "place")
+    return places.agg(value_type.alias("value_type"), F.sum("filled").alias("filled"))
+
+
+def _opened(containers: DataFrame) -> DataFrame:
+    """The counted parts of objects and arrays. Only those that are such again keep their text."""
+    texts = F.from_json("text", "MAP<STRING, STRING>")
+    values = F.map_values(F.from_json("text", "MAP<STRING, VARIANT>"))
+    fields = F.arrays_zip(F.map_keys(texts), F.map_values(texts), values)
+    elements = F.arrays_zip(
+        F.array().cast("ARRAY<STRING>"),
+        F.from_json("text", "ARRAY<STRING>"),
+        F.from_json("text", "ARRAY<VARIANT>"),
+    )
+    parts = F.inline(F.when(F.col("kind") == "struct", fields).otherwise(elements))
     return (
-        counts.where(F.col("kind").isNotNull())
-        .groupBy("model_name", "field_name")
-        .agg(field_type.alias("field_type"), F.sum("values").alias("filled"))
-        .join(totals, "model_name")
+        containers.select("model_name", "place", "filled", parts.alias("name", "text", "value"))
+        .withColumn("variant_type", F.schema_of_variant("value"))
+        .withColumn("kind", _kind(F.col("variant_type")))
+        .groupBy(
+            "model_name",
+            F.array_append("place", F.col("name")).alias("place"),
+            "kind",
+            F.when(F.col("kind").isin("struct", "array"), F.col("text")).alias("text"),
+        )
+        .agg(F.sum("filled").alias("filled"))
     )
 
 
-def typed_records(records: DataFrame, fields: DataFrame, model_name: str) -> DataFrame:
-    """One model's records, with a typed column for each of its discovered fields."""
-    of_model = F.col("model_name") == model_name
-    found = sorted(fields.where(of_model).select("field_name", "field_type").take(MAX_COLUMNS + 1))
-    origin = ["page_id", "record_index"]
-    texts = records.where(of_model)
-    if not 0 < len(found) <= MAX_COLUMNS:
-        return texts.select(*origin, F.from_json("record", COLUMN_TYPES["struct"]).alias("fields"))
-    schema = T.StructType([T.StructField(name, COLUMN_TYPES[kind]) for name, kind in found])
-    typed = texts.select(*origin, F.inline(F.array(F.from_json("record", schema))))
-    return typed.toDF(*_distinct_names([*origin, *schema.names]))
-
-
 def _kind(variant_type: Column) -> Column:
-    """A value's kind from its variant type. Only integers have over 18 digits and no fraction."""
+    """A value's kind from its variant type and, for a number, from how its ``text`` is written."""
+    is_number = variant_type.rlike("^(DECIMAL|DOUBLE)")
     return (
-        F.when(variant_type.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"), "bigint")
-        .when(variant_type.rlike("^(DECIMAL|DOUBLE)"), "double")
+        F.when(variant_type == "BIGINT", "bigint")
+        .when(is_number & F.col("text").rlike(r"^-?\d{1,38}$"), "decimal")
+        .when(is_number, "double")
         .when(variant_type == "BOOLEAN", "boolean")
         .when(variant_type.startswith("OBJECT"), "struct")
         .when(variant_type.startswith("ARRAY"), "array")
@@ -85,7 +198,7 @@ def _kind(variant_type: Column) -> Column:
 
 
 def _distinct_names(names: Iterable[str]) -> list[str]:
-    """Add underscores to names that differ only by case, which columns may not."""
+    """Add underscores to names that are empty or differ only by case, which columns may not."""
     taken: dict[str, str] = {}
     for name in names:
         while not name or name.lower() in taken:
