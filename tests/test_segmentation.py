@@ -17,6 +17,7 @@ from tests.vectors import (
 )
 from trug.functions.vectors import dense_vector
 from trug.operators.clustering import Points, Segmentation, fit_bisecting, fit_kmeans, most_balanced
+from trug.operators.mixture import SparseIndicators, fit_mixture
 from trug.plans import profiling, segment_checks, segmentation
 from trug.plans.inputs_sql import BOXED_LINES
 from trug.plans.profiling_sql import GROUP_PROFILES, VARIETY_PROFILES
@@ -206,6 +207,30 @@ def test_the_profile_mixture_competes_on_balance(spark, shop, profiles):
     assert result.membership.between(1 / 3, 1).all()
 
 
+def test_the_sparse_mixture_equals_a_dense_fit_of_the_whole_vectors(spark):
+    rng = np.random.default_rng(1)
+    planted = np.arange(300) % 2
+    vectors = (rng.random((300, 12)) < rng.random((2, 12))[planted]) | (np.arange(12) == 5)
+    start = np.where(np.arange(300) < 90, 1 - planted, planted)
+    profiles = [(n, int(start[n]), np.flatnonzero(row).tolist()) for n, row in enumerate(vectors)]
+    space = SparseIndicators(12)
+    table = space.prepared(local_table(spark, profiles, "customer INT, band INT, slots ARRAY<INT>"))
+    fitted = by_customer(fit_mixture(table, space, 2, table.band, iterations=3).predict(table))
+
+    weights = np.eye(2)[start].T
+    for _ in range(4):
+        densities = []
+        for weight in weights:
+            centred = vectors - np.average(vectors, axis=0, weights=weight)
+            variances, axes = np.linalg.eigh(np.cov(vectors.T, aweights=weight, bias=True))
+            variances = np.maximum(variances, space.min_variance)
+            exponent = ((centred @ axes) ** 2 / variances + np.log(variances)).sum(axis=1)
+            densities.append(weight.mean() * np.exp(-exponent / 2))
+        weights = densities / np.sum(densities, axis=0)
+    assert np.allclose(np.stack(fitted.probabilities), weights.T, atol=1e-6)
+    assert (fitted.prediction == planted).mean() > (start == planted).mean()
+
+
 def test_all_three_algorithms_recover_planted_tastes(spark, tmp_path):
     tastes = ["abcdefgh", "ijklmnopq", "rstuvwxyz0"]
     planted = [taste.replace(skipped, "") for taste in tastes for skipped in taste[:8]]

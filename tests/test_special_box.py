@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.shops import START, write_shop
 from tests.sql import connect
 from tests.vectors import assert_clustered, assert_principal_components, by_customer
-from trug.operators.mixture import fit_mixture
+from trug.operators.mixture import DenseColumns, fit_mixture
 from trug.plans import special_box
 from trug.plans.special_box_sql import SPECIAL_BOX_PROFILES_SQL
 from trug.sources.tables import local_table
@@ -70,7 +70,8 @@ def test_the_mixture_recovers_planted_groups_despite_an_extreme_outlier(spark):
     table = local_table(
         spark, [(n, *point) for n, point in enumerate(points)], "customer INT, x DOUBLE, y DOUBLE"
     )
-    result = by_customer(fit_mixture(table, ["x", "y"], 2, start=F.col("x")).predict(table))
+    mixture = fit_mixture(table, DenseColumns(["x", "y"]), 2, start=F.col("x"))
+    result = by_customer(mixture.predict(table))
     assert list(result.prediction) == [0] * 300 + [1] * 101
     assert result.probabilities.iloc[-1].tolist() == [0, 1]
 

@@ -1,4 +1,4 @@
-"""A Gaussian mixture with full covariances over a few numeric columns.
+"""A Gaussian mixture with full covariances over numeric columns or sparse 0/1 profiles.
 
 MLlib's mixture works with plain densities. These vanish for an outlier such as a reseller, who
 then counts equally in every component and widens them all. Here densities stay logarithms, and a
@@ -6,7 +6,7 @@ floor on the variances lets a component hold nothing but equal vectors.
 
 A Gaussian's log density is linear in the products of ``(1, x)`` with itself, and its parameters
 follow from the weighted sums of those same products. So each iteration is one aggregation that
-returns one row per component.
+returns a model's worth of sums. Of a profile's products, only the pairs of its ones are visited.
 """
 
 from __future__ import annotations
@@ -20,33 +20,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.expressions import computed_once, constant
+from trug.operators.centres import MAX_CENTRE_ENTRIES
 from trug.settings import MIXTURE_ITERATIONS
 
 # The fit ends when the mean log likelihood gains less than this in an iteration.
 TOLERANCE = 1e-4
 
-MIN_VARIANCE = 1e-9
-
 # The log density of a component that no row belongs to.
 _NEVER = -1e300
 
 
+@dataclass(frozen=True)
+class DenseColumns:
+    """Vectors with a numeric column for each dimension."""
+
+    names: Sequence[str]
+    min_variance: float = 1e-9
+
+    @property
+    def dimensions(self) -> int:
+        return len(self.names)
+
+    def with_polynomial(self, rows: DataFrame, name: str, factors: Column) -> DataFrame:
+        """Add the sum of a row's products, each times its entry of a constant array."""
+        terms = [f"get(_factors, {place}) * {one}" for place, one in enumerate(self._products)]
+        # Kept out of the generated code, so that all iterations share one compiled class.
+        rows = rows.withColumn("_factors", computed_once(factors))
+        return rows.withColumn(name, F.expr(" + ".join(terms)))
+
+    def weighted_sums(self, weighted: DataFrame) -> DataFrame:
+        """Per ``_component`` and ``place`` of a product: its ``total`` by ``_weight``."""
+        sums = _array([f"sum(_weight * {product})" for product in self._products])
+        totals = weighted.groupBy("_component").agg(sums.alias("sums"), _likelihood())
+        return totals.select("*", F.posexplode("sums").alias("place", "total")).drop("sums")
+
+    @property
+    def _products(self) -> list[str]:
+        """As SQL, the upper triangle of the outer product of ``(1, x)`` with itself, by rows."""
+        factors = ["1D", *[f"`{name}`" for name in self.names]]
+        return [f"({a} * {b})" for a, b in combinations_with_replacement(factors, 2)]
+
+
+@dataclass(frozen=True)
+class SparseIndicators:
+    """0/1 vectors given by their ascending ``slots``, with the interface of ``DenseColumns``.
+
+    The floor keeps a product that all or none of a segment buy from outweighing all others.
+    """
+
+    dimensions: int
+    min_variance: float = 0.02
+
+    def with_polynomial(self, rows: DataFrame, name: str, factors: Column) -> DataFrame:
+        value = F.aggregate("_places", F.lit(0.0), lambda total, at: total + F.get(factors, at))
+        return rows.withColumn(name, value)
+
+    def weighted_sums(self, weighted: DataFrame) -> DataFrame:
+        ones = weighted.withColumn("place", F.explode("_places"))
+        return ones.groupBy("_component", "place").agg(F.sum("_weight").alias("total"), _likelihood())
+
+    def prepared(self, profiles: DataFrame) -> DataFrame:
+        """Add the places of each row's products that are 1. Store the result to fit or predict."""
+        ones = F.array_prepend(F.transform("slots", lambda slot: slot + 1), 0)
+
+        def in_row(row: Column, position: Column) -> Column:
+            start = row * (self.dimensions + 1) - F.shiftright(row * (row + 1), 1)
+            return F.transform(F.slice(ones, position + 1, F.size(ones)), lambda at: start + at)
+
+        return profiles.withColumn("_places", F.flatten(F.transform(ones, in_row)))
+
+
+Space = DenseColumns | SparseIndicators
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """Per component, the coefficients of its weighted log density over the columns' products."""
+    """Per component, the coefficients of its weighted log density over the space's products."""
 
-    columns: Sequence[str]
+    space: Space
     coefficients: list[list[float]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, ``log_likelihood`` and the likeliest component, ``prediction``."""
         scored, components = rows, range(len(self.coefficients))
-        products = enumerate(_products(self.columns))
-        score = F.expr(" + ".join(f"get(_factors, {place}) * {term}" for place, term in products))
         for n in components:
-            # Kept out of the generated code, so that all iterations share one compiled class.
-            factors = computed_once(constant(self.coefficients[n], "ARRAY<DOUBLE>"))
-            scored = scored.withColumn("_factors", factors).withColumn(f"_score{n}", score)
+            factors = constant(self.coefficients[n], "ARRAY<DOUBLE>")
+            scored = self.space.with_polynomial(scored, f"_score{n}", factors)
         scores = F.array(*[f"_score{n}" for n in components])
         total = " + ".join(f"_odds[{n}]" for n in components)
         return (
@@ -63,7 +122,7 @@ class Mixture:
 
 def fit_mixture(
     rows: DataFrame,
-    columns: Sequence[str],
+    space: Space,
     components: int,
     start: Column,
     iterations: int = MIXTURE_ITERATIONS,
@@ -75,22 +134,25 @@ def fit_mixture(
     """
     if components < 1:
         raise ValueError(f"a mixture needs at least one component, got {components}")
-    points = rows.select(*columns)
-    if points.isEmpty():
-        return Mixture(columns, [[_NEVER] * len(_products(columns))] * components)
-    mixture, previous = _maximized(_banded(points, start, components), columns)
+    if components * _product_count(space) > MAX_CENTRE_ENTRIES:
+        raise ValueError(f"more than {MAX_CENTRE_ENTRIES} covariance entries")
+    if rows.isEmpty():
+        return Mixture(space, [[_NEVER] * _product_count(space)] * components)
+    mixture, previous = _maximized(_banded(rows, start, components), space, components)
     for _ in range(iterations):
-        mixture, likelihood = _maximized(mixture.predict(points), columns)
+        mixture, likelihood = _maximized(mixture.predict(rows), space, components)
         if likelihood - previous < TOLERANCE:
             break
         previous = likelihood
     return mixture
 
 
-def _products(columns: Sequence[str]) -> list[str]:
-    """As SQL, the upper triangle of the outer product of ``(1, x)`` with itself, row by row."""
-    factors = ["1D", *[f"`{name}`" for name in columns]]
-    return [f"({a} * {b})" for a, b in combinations_with_replacement(factors, 2)]
+def _product_count(space: Space) -> int:
+    return (space.dimensions + 1) * (space.dimensions + 2) // 2
+
+
+def _likelihood() -> Column:
+    return F.avg("log_likelihood").alias("likelihood")
 
 
 def _array(expressions: Sequence[str]) -> Column:
@@ -107,22 +169,20 @@ def _banded(points: DataFrame, start: Column, components: int) -> DataFrame:
     return points.withColumns({"probabilities": F.array(*certain), "log_likelihood": unknown})
 
 
-def _maximized(weighted: DataFrame, columns: Sequence[str]) -> tuple[Mixture, float]:
+def _maximized(scored: DataFrame, space: Space, components: int) -> tuple[Mixture, float]:
     """The mixture that best fits the rows' probabilities, and their mean log likelihood."""
-    weighted_sums = _array([f"sum(_weight * {product})" for product in _products(columns)])
-    summaries = sorted(
-        weighted.select("*", F.posexplode_outer("probabilities").alias("_component", "_weight"))
-        .groupBy("_component")
-        .agg(weighted_sums, F.count("*"), F.avg("log_likelihood"))
-        .collect()
-    )
-    coefficients = [_log_density(sums, len(columns), count) for _, sums, count, _ in summaries]
-    return Mixture(columns, coefficients), summaries[0][-1]
-
-
-def _log_density(weighted_sums: Sequence[float], dimensions: int, row_count: int) -> list[float]:
+    weighted = scored.select("*", F.posexplode_outer("probabilities").alias("_component", "_weight"))
+    entries = space.weighted_sums(weighted).toArrow().to_pandas()
+    sums = np.zeros((components, _product_count(space)))
+    sums[entries["_component"], entries["place"]] = entries["total"]
+    coefficients = [_log_density(own, space, sums[:, 0].sum()) for own in sums]
+    # Every row has the first product, 1 times 1.
+    return Mixture(space, coefficients), entries["likelihood"][entries["place"].idxmin()]
+
+
+def _log_density(weighted_sums: np.ndarray, space: Space, row_count: float) -> list[float]:
     """A component's coefficients, from its weighted sums of the products."""
-    weight = weighted_sums[0]
+    weight, dimensions = weighted_sums[0], space.dimensions
     if not weight:
         return [_NEVER] + [0.0] * (len(weighted_sums) - 1)
     upper = np.triu_indices(dimensions + 1)
@@ -130,7 +190,7 @@ def _log_density(weighted_sums: Sequence[float], dimensions: int, row_count: int
     moments[upper] = moments.T[upper] = np.divide(weighted_sums, weight)
     mean = moments[0, 1:]
     variances, axes = np.linalg.eigh(moments[1:, 1:] - np.outer(mean, mean))
-    variances = np.maximum(variances, MIN_VARIANCE)
+    variances = np.maximum(variances, space.min_variance)
     precision = (axes / variances) @ axes.T
 
     terms = np.zeros_like(moments)

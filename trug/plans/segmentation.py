@@ -19,9 +19,9 @@ from trug.operators.clustering import (
     most_balanced,
     scoreboard,
 )
-from trug.operators.mixture import fit_mixture
+from trug.operators.mixture import SparseIndicators, fit_mixture
 from trug.operators.profiles import VARIETY, Profiles
-from trug.operators.projection import component_names, with_components
+from trug.operators.projection import with_components
 from trug.operators.relational import union_all
 from trug.plans.inputs import customer_profiles
 from trug.registry import job
@@ -32,9 +32,6 @@ from trug.sources.tables import Shop, local_table
 
 log = logging.getLogger(__name__)
 
-# The profile mixture is fitted on this many principal components.
-MIXTURE_DIMENSIONS = 4
-
 
 def write_segments(commit: Commit, profiles: Profiles, segment_count: int) -> DataFrame:
     """Fit both clusterings, and write their scores and the more even one's ``segments``."""
@@ -172,20 +169,17 @@ def mixture_profile_segments(
 ) -> DataFrame:
     """Segment profiles with a Gaussian mixture, and let it compete on balance with the others.
 
-    A group that all or none of a segment buy has no variance, which a Gaussian cannot describe,
-    so the mixture is fitted on the profiles' leading principal components. One row per
-    algorithm and customer; ``membership`` is the mixture's probability for the segment, and 1
-    for the other two algorithms.
+    The mixture has full covariances over the whole profiles, and starts from bands of their first
+    principal component. One row per algorithm and customer; ``membership`` is the mixture's
+    probability for the segment, and 1 for the other two algorithms.
     """
     profiles = customer_profiles(Shop(spark, data_dir), cutoff)
-    dimensions = max(1, min(MIXTURE_DIMENSIONS, profiles.vocabulary.width))
+    space = SparseIndicators(profiles.vocabulary.width)
 
     def fit_soft() -> DataFrame:
-        vectors = profiles.rows.select("customer", "features")
-        placed = materialize(with_components(vectors, dimensions))
-        mixture = fit_mixture(
-            placed, component_names(dimensions), segment_count, start=F.col("pc1")
-        )
+        vectors = profiles.rows.select("customer", "features", "slots")
+        placed = materialize(space.prepared(with_components(vectors, 1)))
+        mixture = fit_mixture(placed, space, segment_count, start=F.col("pc1"))
         return mixture.predict(placed).withColumnRenamed("prediction", "component")
 
     scored, rivals = concurrently(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trug.concurrency import concurrently
 from trug.operators.box_measures import SCORES, buyer_measures, buyer_profiles, moments
 from trug.operators.clustering import Points, fit_kmeans
-from trug.operators.mixture import fit_mixture
+from trug.operators.mixture import DenseColumns, fit_mixture
 from trug.operators.projection import with_components
 from trug.registry import job
 from trug.settings import MIXTURE_COMPONENTS, RANDOM_SEED, SEGMENT_COUNT, SPECIAL_BOX
@@ -76,7 +76,7 @@ def mixture_segments(
     scores = list(SCORES.values())
     # The fit starts from typical buyers against unusual ones.
     unusualness = sum(F.col(score) ** 2 for score in scores)
-    mixture = fit_mixture(profiles, scores, components, start=unusualness)
+    mixture = fit_mixture(profiles, DenseColumns(scores), components, start=unusualness)
     return mixture.predict(profiles).select(
         "customer",
         "box_count",
