@@ -60,29 +60,12 @@ def test_frequent_words_are_found_and_counted(spark, shop):
     assert set(rows(estimates.approx_frequent_words(spark, shop))) == set(exact.fetchall())
 
 
-def test_a_small_shop_is_previewed_exactly(spark, shop):
+def test_the_preview_has_the_true_supports(spark, shop):
     previewed = estimates.approx_frequent_itemsets(spark, shop).select("itemset", "support")
     wanted = {name: support for name, support in true_supports(shop).items() if support >= 0.02}
     assert dict(rows(previewed)) == wanted
 
 
-def test_a_sampled_preview_is_within_its_tolerance(spark, sample_shop):
-    tolerance, supports = 0.08, true_supports(sample_shop)
-    previewed = estimates.approx_frequent_itemsets(
-        spark, sample_shop, thresholds=Thresholds(4, 0.1, 0), tolerance=tolerance
-    )
-    errors = {row.itemset: abs(row.support - supports[row.itemset]) for row in previewed.collect()}
-    assert 0 < max(errors.values()) <= tolerance
-    assert {name for name, support in supports.items() if support >= 0.1 + tolerance} <= set(errors)
-
-
-def test_a_sample_grows_until_it_has_enough_large_baskets(spark, odd_shop):
-    few_pass = Thresholds(size_limit=11, min_support=0.6, min_confidence=0)
-    exact = mining.frequent_itemsets(spark, odd_shop, thresholds=few_pass)
-    drawn = estimates.approx_frequent_itemsets(spark, odd_shop, thresholds=few_pass, tolerance=0.3)
-    assert rows(drawn.select("itemset")) == rows(exact.select("itemset")) != []
-
-
 def test_lookalikes_are_nearly_the_best_possible(spark, shop):
     profiles = profile_matrix(shop)
     shared, sizes = (profiles @ profiles.T).to_numpy(), profiles.sum(axis=1).to_numpy()

@@ -1,6 +1,5 @@
 """Cheap estimates with stated errors, for a first look before the exact jobs run."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +23,6 @@ SKETCH_BITS = 15
 # A percentile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 2000
 
-# The accepted chance that a sample misses a given set's support by more than the tolerance.
-SAMPLING_RISK = 1e-9
-
 # Words are first counted in 2^15 buckets.
 BUCKET_BITS = 15
 
@@ -72,31 +68,14 @@ def approx_box_quantiles(
 
 @job
 def approx_frequent_itemsets(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    thresholds: Thresholds = BROAD_RULES,
-    tolerance: float = 0.005,
+    spark: SparkSession, data_dir: str, *, thresholds: Thresholds = BROAD_RULES
 ) -> DataFrame:
-    """Preview the frequent label sets from a sample of purchases, supports within ``tolerance``.
+    """Preview the frequent label sets and their supports, without deriving or writing rules.
 
-    Hoeffding's bound gives the number of baskets needed, which does not grow with the shop. A
-    shop with no more baskets than that is mined in full. Purchases are drawn before the lines
-    are joined, so only the drawn ones are gathered into baskets.
+    Every line has to be read to form baskets, and counting them costs little more. So all
+    baskets count, and the supports have no error.
     """
-    shop = Shop(spark, data_dir)
-    needed = math.ceil(math.log(2 / SAMPLING_RISK) / (2 * tolerance**2))
-    purchases = shop.boxes.agg(F.approx_count_distinct("purchase")).first()[0]
-    # A uniform number in [0, 1] that all boxes of a purchase share.
-    draw = F.xxhash64("purchase") / 2.0**64 + 0.5
-    # Not every purchase passes the size limit, so draw some to spare, and more if that falls short.
-    rate = 1.5 * needed / max(1, purchases)
-    while True:
-        boxes = shop.boxes if rate >= 1 else shop.boxes.where(draw < rate)
-        baskets = large_baskets(labelled_lines(shop, boxes), thresholds.size_limit)
-        if rate >= 1 or (drawn := baskets.count()) >= needed:
-            break
-        rate *= 1.5 * needed / max(1, drawn)
+    baskets = large_baskets(labelled_lines(Shop(spark, data_dir)), thresholds.size_limit)
     found = frequent_itemsets(baskets, thresholds.min_support)
     return itemset_report(found.withColumn("support", F.col("freq") / F.col("baskets")), "support")
 
