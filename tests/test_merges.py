@@ -42,6 +42,12 @@ def test_a_repeated_merge_reports_no_change(spark, odd_shop, out_dir, job, uncha
     assert second == [(*row[:-1], unchanged) for row in first]
 
 
+def test_syncing_again_changes_no_basket(spark, odd_shop, out_dir):
+    first, second = (rows(merges.sync_baskets(spark, odd_shop, out_dir)) for _ in range(2))
+    assert {row[-1] for row in first} == {"added", "removed", "changed", "unchanged"}
+    assert second == [(key, after, after, "unchanged") for key, _, after, _ in first if after]
+
+
 def test_a_stopped_merge_leaves_the_table_readable(
     spark, odd_shop, odd_tables, out_dir, monkeypatch
 ):

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trug.concurrency import concurrently
+from trug.functions.text import joined
+from trug.operators.baskets import gather, larger_than
+from trug.operators.lines import labelled_purchases
 from trug.operators.versions import newest, overlay, superseding
 from trug.plans.ingestion import screened
 from trug.registry import job
+from trug.settings import BROAD_RULES
 from trug.sources import pages
 from trug.sources.outputs import Outputs
-from trug.sources.scratch import materialize
+from trug.sources.scratch import materialize, scratch_scope
 from trug.sources.tables import Shop
 
 # Of two versions of a box, the one that is higher in these columns is the newer.
@@ -113,6 +117,48 @@ def refresh_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merged.drop(*pages.PAGE_ORDER)
 
 
+@job
+def sync_baskets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    size_limit: int = BROAD_RULES.size_limit,
+) -> DataFrame:
+    """Carry box updates, refetched lines and catalogue changes through to the written ``baskets``.
+
+    Runs the three merges into the same folder, then writes only the baskets that differ and takes
+    out those that were cancelled or fell to the size limit. ``outcome`` tells what this run did
+    with a basket: ``added``, ``removed``, ``changed`` or left it ``unchanged``.
+    """
+    shop, key = Shop(spark, data_dir), ["purchase"]
+    outputs = Outputs.of_job(spark, "sync_baskets", out_dir)
+
+    def baskets_of(*tables: DataFrame) -> DataFrame:
+        return larger_than(gather(labelled_purchases(*tables)), size_limit)
+
+    original = baskets_of(shop.lines, shop.boxes, shop.catalogue)
+    before = _written_copy(outputs, "baskets", original, key).withColumnRenamed("items", "before")
+    for merge in (merge_page_lines, upsert_boxes, refresh_catalogue):
+        with scratch_scope():
+            merge(spark, data_dir, outputs.path)
+
+    merged = Outputs(spark, outputs.path)
+    after = baskets_of(*map(merged.read, ["lines", "boxes", "catalogue"]))
+    outcome = (
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("items").isNull(), "removed")
+        .when(F.col("items") == F.col("before"), "unchanged")
+        .otherwise("changed")
+    )
+    compared = materialize(before.join(after, key, "full").withColumn("outcome", outcome))
+    changes = compared.where(F.col("outcome") != "unchanged").select("purchase", "items")
+    with merged.commit() as commit:
+        commit.upsert("baskets", changes, key, remove_if=F.col("items").isNull())
+    labels = joined("before").alias("labels_before"), joined("items").alias("labels_after")
+    return compared.select("purchase", *labels, "outcome")
+
+
 def _written_copy(
     outputs: Outputs, name: str, original: DataFrame, key: Sequence[str]
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the merges return on their first run, as DuckDB SQL."""
 
 from trug.plans.ingestion_sql import NEWEST_PAGE, PAGE_LINES
+from trug.plans.inputs_sql import baskets
 
 UPSERT_BOXES_SQL = """
 SELECT * EXCLUDE (received_at)
@@ -38,3 +39,22 @@ END AS outcome
 FROM fetched f LEFT JOIN variety v ON v.variety_id = f.variety_id
 UNION ALL
 SELECT *, 'kept' FROM variety ANTI JOIN fetched USING (variety_id)"""
+
+_ITEMS = """
+SELECT 0, b.purchase, l.product_group || ' ' || v.color
+FROM ({}) l JOIN ({}) b ON b.box_id = l.cart_box JOIN ({}) v ON v.variety_id = l.variety
+WHERE b.purchase IS NOT NULL AND l.product_group IS NOT NULL AND v.color IS NOT NULL"""
+_ITEMS_BEFORE = _ITEMS.format("FROM cart_box_item", "FROM cart_box", "FROM variety")
+_ITEMS_AFTER = _ITEMS.format(MERGE_PAGE_LINES_SQL, UPSERT_BOXES_SQL, REFRESH_CATALOGUE_SQL)
+
+SYNC_BASKETS_SQL = f"""
+WITH {baskets(_ITEMS_BEFORE, 4, "earlier")}, {baskets(_ITEMS_AFTER, 4, "later")}
+SELECT purchase, array_to_string(earlier.items, '|') AS labels_before,
+    array_to_string(later.items, '|') AS labels_after,
+    CASE
+        WHEN earlier.items IS NULL THEN 'added'
+        WHEN later.items IS NULL THEN 'removed'
+        WHEN earlier.items = later.items THEN 'unchanged'
+        ELSE 'changed'
+    END AS outcome
+FROM earlier FULL JOIN later USING (purchase)"""
