@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.shops import lettered, write_shop
 from tests.sql import rows
 from trug.plans import mining, orders, profiling, requests, scoring
 from trug.sources import outputs
 from trug.sources.outputs import Outputs
+from trug.sources.scratch import shared_folder
 from trug.sources.tables import local_table
 
 
@@ -20,8 +22,7 @@ def entries(spark, pairs):
 
 
 def folder_of(spark, out_dir: str, table: str) -> Path:
-    (folder,) = Outputs(spark, out_dir).tables[table].folders
-    return Path(out_dir, folder)
+    return Path(Outputs(spark, out_dir).folder(table))
 
 
 def in_file_order(spark, out_dir: str, table: str) -> list[dict]:
@@ -103,6 +104,7 @@ def test_a_rerun_replaces_the_lines_in_their_folders_by_year(spark, odd_shop, ou
     first = rows(orders.purchased_lines(spark, odd_shop, out_dir))
     orders.purchased_lines(spark, odd_shop, out_dir)
     assert rows(Outputs(spark, out_dir).read("lines")) == first
+    assert spark.read.parquet(Outputs(spark, out_dir).folder("lines")).count() == len(first)
     years = {path.name.split("=")[1] for path in folder_of(spark, out_dir, "lines").glob("*=*")}
     assert years == {"0", "23", "2022", "2023", "2024", "__HIVE_DEFAULT_PARTITION__"}
 
@@ -112,6 +114,31 @@ def test_lists_with_awkward_names_get_a_folder_of_rules_each(spark, odd_shop, ou
     assert len(list(folder_of(spark, out_dir, "rules").glob("list=*"))) == 4
 
 
+def test_lists_whose_long_names_begin_alike_get_a_folder_each(spark, tmp_path, out_dir):
+    lists = {"customer_list": [("n" * 300 + ending, 1) for ending in "ab"]}
+    shop = write_shop(tmp_path / "shop", lettered([(1, 1, None, "abcde")]) | lists)
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "trug-scratch")
+    earlier = set(scratch.glob("*"))
+    mining.list_rules(spark, shop, out_dir)
+    assert len(list(folder_of(spark, out_dir, "rules").glob("list=*"))) == 2
+    assert set(scratch.glob("*")) == earlier
+
+
+def test_retention_bounds_a_runs_own_files_and_spares_earlier_ones(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_FOLDERS", 6)
+    earlier = Outputs(spark, out_dir).publish("last", entries(spark, [(0, 0)]))
+    written = Outputs(spark, out_dir)
+    written.publish("last", entries(spark, [(1, 1)]))
+    for batch in range(50):
+        with written.commit(batch) as commit:
+            commit.upsert("current", entries(spark, [(batch % 5, batch)]), ["key"])
+        written.discard_superseded(keep_commits=2)
+        assert len(list(Path(out_dir).glob("current/*"))) <= 8
+    assert len(list(Path(out_dir).glob("_commits/*.json"))) == 3
+    assert rows(Outputs(spark, out_dir).read("current")) == [(key, 45 + key) for key in range(5)]
+    assert rows(earlier) == [(0, 0)]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "column", "descending"),
     [

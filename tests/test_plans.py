@@ -9,7 +9,13 @@ from tests.sql import assert_matches, connect, rows, statements
 from trug.operators import lines, seeds
 from trug.operators.baskets import gather
 from trug.operators.rules import RuleIndex
-from trug.plans.inputs import customer_sets, labelled_lines, large_baskets, rules_from_lines
+from trug.plans.inputs import (
+    BoxHistory,
+    customer_sets,
+    labelled_lines,
+    large_baskets,
+    rules_from_lines,
+)
 from trug.registry import all_jobs
 from trug.settings import STRONG_RULES
 from trug.sources import pages
@@ -49,6 +55,17 @@ def test_seeds_are_cut_down_before_each_shuffle(spark, small_shop, plan_of):
     assert all("WindowGroupLimit" in step and "Partial" in step for step in shuffled)
 
 
+def test_customers_are_joined_to_boxes_and_never_to_lines(spark, small_shop, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shop = Shop(spark, small_shop)
+    listed = BoxHistory(shop).labelled(shop.customer_lists)
+    above_join, below_join = plan_of(listed).split("SortMergeJoin [customer")
+    assert "Generate" in above_join and not re.search("Generate|cart_box_item", below_join)
+    stored = [path for path in listed.inputFiles() if "trug-scratch" in path]
+    boxes = spark.read.parquet(*stored).select("cart_box")
+    assert boxes.count() == boxes.distinct().count()
+
+
 def test_rules_meet_baskets_in_an_equality_join_of_either_kind(
     spark, small_shop, plan_of, configure
 ):

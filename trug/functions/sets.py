@@ -16,11 +16,11 @@ def as_set(items: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(items, F.array()))))
 
 
-def subset_masks(items: Column | str) -> Column:
+def subset_masks(items: Column | str, most: int = MAX_SUBSET_ITEMS) -> Column:
     """One bit mask per non-empty subset. Fails on a set whose subsets are too many to list."""
     count = F.size(items)
     return (
-        F.when(count > MAX_SUBSET_ITEMS, F.raise_error(_too_many_items(count)))
+        F.when(count > most, F.raise_error(_too_many_items(count, most)))
         .when(count > 0, F.sequence(F.lit(1), F.pow(2, count).cast("int") - 1))
         .otherwise(F.array())
     )
@@ -38,6 +38,6 @@ def subsets(items: Column | str) -> Column:
     return F.sort_array(keyed)["subset"]
 
 
-def _too_many_items(count: Column) -> Column:
-    message = f"cannot list the subsets of %d items; the most is {MAX_SUBSET_ITEMS}"
+def _too_many_items(count: Column, most: int) -> Column:
+    message = f"cannot list the subsets of %d items; the most is {most}"
     return F.format_string(message, count)

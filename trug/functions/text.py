@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_FOLDER_NAME = 60
+# A folder's name shows this much of its text, for people to read.
+_READABLE_LENGTH = 60
 
 
 def label(group: Column | str, detail: Column | str) -> Column:
@@ -32,5 +33,5 @@ def words(text: Column | str) -> Column:
 
 
 def folder_name(text: Column | str) -> Column:
-    """Free text as a name any file system accepts. Keep the text itself in the rows."""
-    return F.substring(F.url_encode(text), 1, MAX_FOLDER_NAME)
+    """Free text as a distinct name that any file system accepts. Keep the text in the rows."""
+    return F.concat_ws("-", F.substring(F.url_encode(text), 1, _READABLE_LENGTH), F.md5(text))

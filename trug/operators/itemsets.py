@@ -38,13 +38,21 @@ MAX_ITEMSET_SIZE = 30
 
 
 def frequent_itemsets(
-    baskets: DataFrame, min_support: float, by: Sequence[str] = (), max_size: int | None = None
+    baskets: DataFrame,
+    min_support: float,
+    by: Sequence[str] = (),
+    max_size: int | None = None,
+    skip_redundant: bool = False,
 ) -> DataFrame:
     """Every non-empty set that at least ``min_support`` of its group's baskets hold.
 
     Returns the ``by`` columns, ``items`` (sorted), ``freq`` and the group's number of
     ``baskets``. Pass baskets that are stored, since they are read more than once; ``by`` must
     not be null. With ``max_size``, larger sets are not looked for.
+
+    A set is free if each of its non-empty proper subsets is in more baskets. ``skip_redundant``
+    promises only the sets that are a free set and one more item. Those give every consequent at
+    its best confidence, and they stay few even if a very wide basket is frequent on its own.
     """
     is_frequent = share_at_least("freq", "baskets", min_support)
     contents = baskets.select(*by, "items", F.posexplode("items").alias("position", "item"))
@@ -53,7 +61,7 @@ def frequent_itemsets(
 
     found = [singles.withColumn("items", F.array("item")).drop("item")]
     if max_size != 1:
-        found += _larger_sets(contents, singles, by, is_frequent, max_size)
+        found += _larger_sets(contents, singles, by, is_frequent, max_size, skip_redundant)
     itemsets = union_all(found).select(*by, F.sort_array("items").alias("items"), "freq", "baskets")
     if max_size is not None:
         itemsets = itemsets.where(F.size("items") <= max_size)
@@ -66,6 +74,7 @@ def _larger_sets(
     by: Sequence[str],
     is_frequent: Column,
     max_size: int | None,
+    skip_redundant: bool,
 ) -> Iterator[DataFrame]:
     """The frequent sets of two or more items, a step's worth at a time."""
     group = [*by, "baskets"]
@@ -73,8 +82,12 @@ def _larger_sets(
     rows = contents.select(
         *by, F.array("item").alias("prefix"), F.col("items").alias("suffix"), F.lit(1).alias("freq")
     )
+    free = singles.select(*by, F.array("item").alias("subset"), F.col("freq").alias("subset_freq"))
     for size in count(2):
-        extensions = materialize(_extensions(counts.where(is_frequent), group))
+        frequent = counts.where(is_frequent)
+        if skip_redundant and size > 2:
+            frequent = _with_free_subsets(frequent, free, by).select(frequent.columns).distinct()
+        extensions = materialize(_extensions(frequent, group))
         yield _extended_prefixes(extensions, group)
         width = extensions.agg(F.max(F.size("extensions"))).first()[0] or 0
         if width < 2 or size == max_size:
@@ -84,7 +97,9 @@ def _larger_sets(
             yield _subset_counts(rows, group).where(is_frequent)
             return
         rows = materialize(rows)
-        if width > MAX_ITEMSET_SIZE and max_size is None:
+        if skip_redundant:
+            free = materialize(_free_sets(extensions, free, by))
+        elif width > MAX_ITEMSET_SIZE and max_size is None:
             _require_listable(rows.where(is_frequent), by)
         rows = _grown(rows, group)
         counts = _item_counts(rows, group)
@@ -134,6 +149,29 @@ def _extended_prefixes(extensions: DataFrame, group: Sequence[str]) -> DataFrame
     return extensions.select("*", F.inline("extensions")).select(*group, items, "freq")
 
 
+def _with_free_subsets(counts: DataFrame, free: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One copy of each counted ``prefix`` and ``item`` per free set that lacks just one of them."""
+    return (
+        counts.withColumn("items", F.sort_array(F.array_append("prefix", F.col("item"))))
+        .withColumn("lacking", F.explode("items"))
+        .withColumn("subset", F.array_remove("items", F.col("lacking")))
+        .transform(lookup, free, [*by, "subset"])
+    )
+
+
+def _free_sets(extensions: DataFrame, smaller: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The free ones among the extended prefixes, given the free sets of one item fewer."""
+    counts = extensions.select(*by, "prefix", F.inline("extensions"))
+    return (
+        _with_free_subsets(counts, smaller, by)
+        .where(F.col("freq") < F.col("subset_freq"))
+        .groupBy(*by, "items", "freq")
+        .count()
+        .where(F.col("count") == F.size("items"))
+        .select(*by, F.col("items").alias("subset"), F.col("freq").alias("subset_freq"))
+    )
+
+
 def _pruned(rows: DataFrame, extensions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Cut suffixes down to their prefix's extensions, in that order, and merge equal rows.
 

@@ -6,31 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.measures import share_at_least
-from trug.functions.sets import sorted_set
+from trug.functions.sets import masked, sorted_set, subset_masks
 from trug.operators.containment import PatternIndex
-from trug.operators.itemsets import frequent_itemsets
+from trug.operators.itemsets import MAX_ITEMSET_SIZE, frequent_itemsets
 from trug.operators.ranking import top_k
 from trug.settings import Thresholds
+from trug.sources.scratch import materialize
 
 MEASURES = ("freq", "support", "confidence", "lift")
 
 
 def derive_rules(itemsets: DataFrame, min_confidence: float, by: Sequence[str] = ()) -> DataFrame:
     """Every split of a frequent set into an ``antecedent`` and one confident ``consequent``."""
-    splits = (
-        itemsets.where(F.size("items") > 1)
-        .withColumn("consequent", F.explode("items"))
-        .withColumn("antecedent", F.array_remove("items", F.col("consequent")))
-    )
-    antecedents = itemsets.select(
-        *by, F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_freq")
-    )
     consequents = itemsets.where(F.size("items") == 1).select(
         *by, F.get("items", 0).alias("consequent"), F.col("freq").alias("consequent_freq")
     )
     confidence = F.col("freq") / F.col("antecedent_freq")
     return (
-        splits.join(antecedents, [*by, "antecedent"])
+        _splits(itemsets, by)
         .where(share_at_least("freq", "antecedent_freq", min_confidence))
         .join(consequents, [*by, "consequent"])
         .select(
@@ -51,16 +44,59 @@ def mine_rules(
     thresholds: Thresholds,
     by: Sequence[str] = (),
     max_antecedent: int | None = None,
+    skip_redundant: bool = False,
 ) -> DataFrame:
     """The rules of each group of stored baskets, which have already passed the size limit.
 
     Give ``max_antecedent`` when the rules will only meet baskets of at most that many items.
+    Use ``skip_redundant`` when only each consequent and its best confidence matter.
     """
     max_size = None if max_antecedent is None else max_antecedent + 1
-    itemsets = frequent_itemsets(baskets, thresholds.min_support, by, max_size)
+    itemsets = frequent_itemsets(baskets, thresholds.min_support, by, max_size, skip_redundant)
     return derive_rules(itemsets, thresholds.min_confidence, by)
 
 
+def improving_rules(baskets: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()) -> DataFrame:
+    """The rules that are strictly more confident than any with a part of their antecedent.
+
+    ``shorter_confidence`` is the best that such a part reaches, or null for a single item.
+    """
+    itemsets = frequent_itemsets(baskets, thresholds.min_support, by, skip_redundant=True)
+    splits = materialize(_splits(itemsets, by))
+    key, counts = [*by, "antecedent", "consequent"], ["freq", "antecedent_freq"]
+    parts = splits.select(*key, *counts).toDF(*by, "part", "consequent", "part_hits", "part_freq")
+    exact = {name: F.col(name).cast("decimal(18,0)") for name in [*counts, "part_hits", "part_freq"]}
+    beats = exact["freq"] * exact["part_freq"] > exact["part_hits"] * exact["antecedent_freq"]
+    is_shorter = F.size("part") < F.size("antecedent")
+    return (
+        splits.where(share_at_least(*counts, thresholds.min_confidence))
+        .withColumn("mask", F.explode(subset_masks("antecedent", MAX_ITEMSET_SIZE)))
+        .withColumn("part", masked("antecedent", "mask"))
+        # A part is missing only if it is redundant, and then so is the whole antecedent.
+        .join(parts, [*by, "part", "consequent"], "left")
+        .groupBy(*key, "freq", (F.col("freq") / F.col("antecedent_freq")).alias("confidence"))
+        .agg(
+            F.every(~is_shorter | beats.eqNullSafe(True)).alias("improves"),
+            F.max(F.when(is_shorter, F.col("part_hits") / F.col("part_freq"))).alias("shorter"),
+        )
+        .where("improves")
+        .select(*key, "freq", "confidence", F.col("shorter").alias("shorter_confidence"))
+    )
+
+
+def _splits(itemsets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each set as an ``antecedent`` and a ``consequent`` in every way, with ``antecedent_freq``."""
+    antecedents = itemsets.select(
+        *by, F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_freq")
+    )
+    return (
+        itemsets.where(F.size("items") > 1)
+        .withColumn("consequent", F.explode("items"))
+        .withColumn("antecedent", F.array_remove("items", F.col("consequent")))
+        .join(antecedents, [*by, "antecedent"])
+    )
+
+
 def essential(rules: DataFrame, by: Sequence[str] = (), flags: str | None = None) -> DataFrame:
     """Drop each rule whose consequent already follows from its antecedent less one item.
 

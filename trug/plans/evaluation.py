@@ -24,7 +24,7 @@ from trug.operators.rules import (
     mine_rules,
     with_hit_rates,
 )
-from trug.plans.inputs import OrderHistory, labelled_lines, large_baskets, rules_from_lines
+from trug.plans.inputs import BoxHistory, labelled_lines, large_baskets, rules_from_lines
 from trug.registry import job
 from trug.settings import (
     BREADTH_LIMIT,
@@ -174,10 +174,9 @@ def segmented_model_backtest(
     segment or ``all``; ``f1_gain`` is positive where the strategy beats the shop-wide rules.
     """
     by = ["segment"]
-    history = OrderHistory(Shop(spark, data_dir), ["customer", "charge_date", "product_group"])
+    history = BoxHistory(Shop(spark, data_dir))
     is_earlier = F.col("charge_date") <= test_after
-    earlier = history.purchased.where(is_earlier)
-    training, testing = history.labelled.where(is_earlier), history.labelled.where(~is_earlier)
+    earlier, training = history.grouped().where(is_earlier), history.labelled().where(is_earlier)
 
     def fit_segments() -> DataFrame:
         profiles = Profiles.of(product_sets(earlier, cutoff), BREADTH_LIMIT).rows
@@ -187,10 +186,11 @@ def segmented_model_backtest(
     segments, shop_wide = concurrently(
         spark, fit_segments, lambda: RuleIndex(essential(rules_from_lines(training, thresholds)))
     )
+    segmented = history.labelled(segments)
     segment_rules, tests = concurrently(
         spark,
-        lambda: materialize(rules_from_lines(training.join(segments, "customer"), thresholds, by)),
-        lambda: large_baskets(testing.join(segments, "customer"), thresholds.size_limit, by),
+        lambda: materialize(rules_from_lines(segmented.where(is_earlier), thresholds, by)),
+        lambda: large_baskets(segmented.where(~is_earlier), thresholds.size_limit, by),
     )
     strategies = {
         "shop_wide": shop_wide,

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from trug.operators import lines
 from trug.operators.baskets import gather, larger_than
 from trug.operators.profiles import GROUP, Profiles, product_sets
+from trug.operators.ranking import top_k
 from trug.operators.rules import mine_rules
-from trug.settings import BREADTH_LIMIT, Thresholds
+from trug.operators.seeds import customer_seeds
+from trug.settings import BREADTH_LIMIT, SEED_LINES, Thresholds
 from trug.sources.scratch import materialize
 from trug.sources.tables import Shop
 
@@ -28,34 +30,51 @@ def listed_lines(shop: Shop) -> DataFrame:
     return labelled_lines(shop, lines.per_membership(shop.boxes, shop.customer_lists))
 
 
-class OrderHistory:
-    """The purchased and the rejected lines, stored so that a job joins lines and boxes only once.
+class BoxHistory:
+    """What each purchased box holds, stored with one row per box.
 
-    Of each line it keeps ``purchase``, ``label`` and the given further columns.
+    Lines are reduced to their box's sets before they are shuffled. Customers, lists and segments
+    are then joined to these rows, of which there are far fewer.
     """
 
-    def __init__(self, shop: Shop, columns: Sequence[str] = ()):
-        classified = lines.classified(shop.lines, shop.boxes, shop.catalogue)
-        details = F.struct("item_id", "cart_box", "variety", "product_group", "reason")
-        rejection = F.when(F.col("reason").isNotNull(), details).alias("rejection")
-        in_scope = classified.where(F.col("outcome") != lines.OUT_OF_SCOPE)
-        self._rows = materialize(in_scope.select("purchase", "label", *columns, rejection))
+    def __init__(self, shop: Shop):
+        self._lines = lines.with_label(shop.lines, shop.catalogue, "left")
+        contents = self._lines.groupBy("cart_box").agg(
+            F.collect_set("label").alias("labels"),
+            F.collect_set("product_group").alias("groups"),
+            F.min(F.when(F.col("label").isNotNull(), F.col("item_id"))).alias("first_item"),
+        )
+        boxes = lines.with_box(contents, shop.boxes, "left")
+        self._rows = materialize(boxes.where(F.col("box_id").isNull() | F.col("purchase").isNotNull()))
+
+    def labelled(self, members: DataFrame | None = None) -> DataFrame:
+        """A row per purchased box and ``label``; with ``members``, per group of its customer."""
+        boxes = lines.purchased(self._rows)
+        boxes = boxes if members is None else lines.per_membership(boxes, members)
+        return boxes.withColumn("label", F.explode("labels"))
+
+    def grouped(self) -> DataFrame:
+        """A row per purchased box and ``product_group``: what profiles are made of."""
+        return lines.purchased(self._rows).withColumn("product_group", F.explode("groups"))
+
+    def seeds(self, customers: DataFrame) -> DataFrame:
+        """The stored seeds of some customers, whose latest lines are in their latest boxes."""
+        boxes = lines.among(self._rows.dropna(subset="first_item"), "customer", customers)
+        order = [F.desc_nulls_last("charge_date"), "first_item"]
+        latest = top_k(boxes, ["customer"], order, SEED_LINES)
+        latest = materialize(latest.select("cart_box", "customer", "charge_date"))
+        return materialize(customer_seeds(self._lines.dropna(subset="label").join(latest, "cart_box")))
 
-    @property
-    def purchased(self) -> DataFrame:
-        """All purchased lines, with a label or not: what profiles are made of."""
-        return lines.purchased(self._rows).drop("rejection")
-
-    @property
-    def labelled(self) -> DataFrame:
-        """The purchased lines with a label: what baskets and seeds are made of."""
-        return self.purchased.where(F.col("label").isNotNull())
-
-    @property
     def skipped(self) -> DataFrame:
         """One row per rejected line, with its ``reason`` and its number of ``copies``."""
-        rejected = self._rows.where(F.col("rejection.reason").isNotNull()).select("rejection.*")
-        return rejected.groupBy(rejected.columns).agg(F.count("*").alias("copies"))
+        unknown = self._rows.where(F.col("box_id").isNull())
+        marks = materialize(unknown.select("cart_box", F.lit(True).alias("in_unknown_box")))
+        is_suspect = F.col("in_unknown_box") | F.col("cart_box").isNull() | F.col("label").isNull()
+        suspects = self._lines.join(marks, "cart_box", "left").where(is_suspect)
+        boxes = self._rows.select(F.col("cart_box").alias("box_key"), "box_id", "purchase")
+        rejected = lines.with_outcome(suspects.join(boxes, F.equal_null("cart_box", "box_key")))
+        fields = "item_id", "cart_box", "variety", "product_group", "reason"
+        return rejected.groupBy(*fields).agg(F.count("*").alias("copies"))
 
 
 def large_baskets(
@@ -70,10 +89,11 @@ def rules_from_lines(
     thresholds: Thresholds,
     by: Sequence[str] = (),
     max_antecedent: int | None = None,
+    skip_redundant: bool = False,
 ) -> DataFrame:
     """Each group's rules, mined from its labelled purchased lines."""
     baskets = large_baskets(purchased, thresholds.size_limit, by)
-    return mine_rules(baskets, thresholds, by, max_antecedent)
+    return mine_rules(baskets, thresholds, by, max_antecedent, skip_redundant)
 
 
 def customer_sets(shop: Shop, cutoff: int, grain: str = GROUP) -> DataFrame:

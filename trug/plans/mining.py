@@ -11,19 +11,20 @@ from trug.operators import itemsets, lines
 from trug.operators.baskets import basket_counts, extended, gather, larger_than
 from trug.operators.containment import count_itemsets
 from trug.operators.relational import attach
-from trug.operators.rules import mine_rules
+from trug.operators.rules import improving_rules, mine_rules
 from trug.plans.inputs import labelled_lines, large_baskets, listed_lines, rules_from_lines
 from trug.plans.reports import itemset_report, rule_report
 from trug.registry import job
 from trug.settings import BROAD_RULES, STRONG_RULES, Thresholds
 from trug.sources.outputs import Outputs
-from trug.sources.scratch import materialize
+from trug.sources.scratch import materialize, scratch_scope
 from trug.sources.tables import Shop
 
 FIRST_LOAD_END = datetime(2024, 7, 1)
 
 
 @job
+@scratch_scope()
 def frequent_itemsets(
     spark: SparkSession,
     data_dir: str,
@@ -43,6 +44,7 @@ def frequent_itemsets(
 
 
 @job
+@scratch_scope()
 def association_rules(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +74,7 @@ def variety_rules(
 
 
 @job
+@scratch_scope()
 def list_rules(
     spark: SparkSession,
     data_dir: str,
@@ -89,6 +92,29 @@ def list_rules(
     return rule_report(outputs.publish("rules", by_list, partition_by=["list"]), ["list_name"])
 
 
+@job
+@scratch_scope()
+def nonredundant_rules(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    thresholds: Thresholds = BROAD_RULES,
+) -> DataFrame:
+    """Publish each list's compact model: only the rules that beat all shorter ones.
+
+    They suggest the same labels at the same best confidence as the full rule set, and they stay
+    few even for a tiny list with a very wide basket. Writes ``rules``, in one folder per list,
+    which the recommendation jobs take as their ``model_dir``.
+    """
+    by = ["list_name"]
+    baskets = large_baskets(listed_lines(Shop(spark, data_dir)), thresholds.size_limit, by)
+    by_list = improving_rules(baskets, thresholds, by).withColumn("list", folder_name("list_name"))
+    outputs = Outputs.of_job(spark, "nonredundant_rules", out_dir)
+    rules = outputs.publish("rules", by_list, partition_by=["list"])
+    return rule_report(rules, by, ["freq", "confidence", "shorter_confidence"])
+
+
 @job
 def list_itemsets(
     spark: SparkSession, data_dir: str, *, thresholds: Thresholds = BROAD_RULES

@@ -3,7 +3,9 @@
 from trug.plans.inputs_sql import (
     BOXED_LINES,
     LABELLED_LINES,
+    LIST_ITEMS,
     LIST_RULES,
+    MEMBERS,
     RULE_COLUMNS,
     SHOP_ITEMS,
     SHOP_RULES,
@@ -31,6 +33,16 @@ LIST_RULES_SQL = f"""
 WITH RECURSIVE {LIST_RULES}
 SELECT grp AS list_name, {RULE_COLUMNS} FROM rules"""
 
+NONREDUNDANT_RULES_SQL = f"""
+WITH RECURSIVE {LABELLED_LINES}, {MEMBERS}, {mined(LIST_ITEMS, confidence_pct=0)}
+SELECT r.grp AS list_name, array_to_string(r.antecedent, '|') AS antecedent, r.consequent, r.freq,
+    r.confidence, max(s.confidence) FILTER (s.antecedent <> r.antecedent) AS shorter_confidence
+FROM rules r JOIN rules s
+    ON s.grp = r.grp AND s.consequent = r.consequent AND list_has_all(r.antecedent, s.antecedent)
+WHERE 100 * r.freq >= 30 * r.antecedent_freq
+GROUP BY r.grp, r.antecedent, r.consequent, r.freq, r.confidence
+HAVING coalesce(shorter_confidence < r.confidence, true)"""
+
 LIST_ITEMSETS_SQL = f"""
 WITH RECURSIVE {LIST_RULES}, {baskets(SHOP_ITEMS, 4, "shop_baskets")}
 SELECT grp AS list_name, array_to_string(items, '|') AS itemset, freq, freq / total AS support,

@@ -12,7 +12,7 @@ from trug.operators import lines, seeds
 from trug.operators.catalogue import answer_lists, answer_rows, label_offers
 from trug.operators.profiles import Profiles, product_sets
 from trug.operators.rules import MEASURES, RuleIndex
-from trug.plans.inputs import OrderHistory, labelled_lines, rules_from_lines
+from trug.plans.inputs import BoxHistory, labelled_lines, rules_from_lines
 from trug.plans.reports import rule_report
 from trug.plans.segmentation import write_segments
 from trug.registry import job
@@ -25,7 +25,7 @@ from trug.settings import (
     Thresholds,
 )
 from trug.sources.outputs import Commit, Outputs
-from trug.sources.scratch import materialize
+from trug.sources.scratch import materialize, scratch_scope
 from trug.sources.tables import Shop, local_table
 
 ANSWER_SCHEMA = "request_id BIGINT, variety_id STRING, kind STRING"
@@ -40,6 +40,7 @@ class Request:
 
 
 @job
+@scratch_scope()
 def suggestion_job(
     spark: SparkSession,
     data_dir: str,
@@ -66,20 +67,16 @@ def suggestion_job(
         return local_table(spark, [], ANSWER_SCHEMA)
 
     with Outputs.of_job(spark, "suggestion_job", out_dir).commit() as commit:
-        if model_dir is None:
-            history = OrderHistory(shop, ["customer", "charge_date", "item_id", "product_group"])
-            purchased, reports = history.labelled, {"skipped_lines": history.skipped}
-            find_rules = partial(_train, commit, history, cutoff, segment_count, thresholds)
-        else:
-            # Once written, a few customers' boxes are known to be small enough to broadcast.
-            boxes = materialize(lines.among(shop.boxes, "customer", requests))
-            purchased, reports = labelled_lines(shop, boxes), {}
-            find_rules = partial(Outputs(spark, model_dir).read, "rules")
-        find_seeds = partial(_request_seeds, shop, requests, purchased, request)
-        return _answer(commit, shop, find_seeds, find_rules, **reports)
+        if model_dir is not None:
+            return _answer_from_model(commit, shop, requests, model_dir, "rules")
+        history = BoxHistory(shop)
+        find_rules = partial(_train, commit, history, cutoff, segment_count, thresholds)
+        find_seeds = partial(_request_seeds, shop, history, requests)
+        return _answer(commit, shop, find_seeds, find_rules, skipped_lines=history.skipped)
 
 
 @job
+@scratch_scope()
 def train_segment_rules(
     spark: SparkSession,
     data_dir: str,
@@ -94,13 +91,14 @@ def train_segment_rules(
     Writes ``segments``, ``candidates`` and ``rules`` in one commit, so that readers never see
     one run's segments with another's rules.
     """
-    history = OrderHistory(Shop(spark, data_dir), ["customer", "charge_date", "product_group"])
+    history = BoxHistory(Shop(spark, data_dir))
     with Outputs.of_job(spark, "train_segment_rules", out_dir).commit() as commit:
         rules = _train(commit, history, cutoff, segment_count, thresholds)
     return rule_report(rules, ["segment"], ["baskets", *MEASURES])
 
 
 @job
+@scratch_scope()
 def recommend_for_customer(
     spark: SparkSession,
     data_dir: str,
@@ -108,25 +106,35 @@ def recommend_for_customer(
     *,
     customer: int | None = None,
     thresholds: Thresholds = BROAD_RULES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer one ``customer``, or all customer requests, from rules mined per customer list.
 
-    Writes ``answers`` and ``skipped_lines``.
+    Writes ``answers``, ``skipped_lines`` and ``short_rules``: those that a customer's seed can
+    fire. With ``model_dir`` it mines nothing and uses the ``short_rules`` or ``rules`` there.
     """
     shop = Shop(spark, data_dir)
     request = None if customer is None else Request(customer=customer)
-    history = OrderHistory(shop, ["customer", "charge_date", "item_id"])
     requests = _requests(shop, request).dropna(subset="customer")
-    find_seeds = partial(_request_seeds, shop, requests, history.labelled, request)
-    listed = lines.per_membership(history.labelled, shop.customer_lists)
-    find_rules = partial(
-        rules_from_lines, listed, thresholds, ["list_name"], max_antecedent=SEED_LINES
-    )
     with Outputs.of_job(spark, "recommend_for_customer", out_dir).commit() as commit:
+        if model_dir is not None:
+            table = "short_rules" if "short_rules" in Outputs(spark, model_dir) else "rules"
+            return _answer_from_model(commit, shop, requests, model_dir, table)
+        history = BoxHistory(shop)
+
+        def find_rules() -> DataFrame:
+            listed = history.labelled(shop.customer_lists)
+            rules = rules_from_lines(
+                listed, thresholds, ["list_name"], max_antecedent=SEED_LINES, skip_redundant=True
+            )
+            return commit.replace("short_rules", rules)
+
+        find_seeds = partial(_request_seeds, shop, history, requests)
         return _answer(commit, shop, find_seeds, find_rules, skipped_lines=history.skipped)
 
 
 @job
+@scratch_scope()
 def recommend_for_varieties(
     spark: SparkSession,
     data_dir: str,
@@ -134,21 +142,31 @@ def recommend_for_varieties(
     *,
     varieties: str | None = None,
     thresholds: Thresholds = BROAD_RULES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer one list of ``varieties``, or all such requests, from rules mined per customer list.
 
-    Writes ``answers``, ``skipped_lines`` and ``skipped_keys``.
+    Writes ``answers``, ``skipped_keys``, ``skipped_lines`` and ``rules``, which may lack those
+    that change no answer. With ``model_dir`` it reads no order lines and uses the ``rules`` there.
     """
     shop = Shop(spark, data_dir)
     request = None if varieties is None else Request(varieties=varieties)
     requests = seeds.variety_requests(_requests(shop, request))
-    history = OrderHistory(shop, ["customer"])
-    listed = lines.per_membership(history.labelled, shop.customer_lists)
-    find_rules = partial(rules_from_lines, listed, thresholds, ["list_name"])
-    unusable = seeds.resolved_keys(requests, shop.catalogue).where(F.col("label").isNull())
-    reports = {"skipped_lines": history.skipped, "skipped_keys": unusable.drop("label")}
     find_seeds = partial(seeds.variety_seeds, requests, shop.catalogue)
+    unusable = seeds.resolved_keys(requests, shop.catalogue).where(F.col("label").isNull())
+    reports = {"skipped_keys": partial(unusable.drop, "label")}
     with Outputs.of_job(spark, "recommend_for_varieties", out_dir).commit() as commit:
+        if model_dir is not None:
+            stored_rules = partial(Outputs(spark, model_dir).read, "rules")
+            return _answer(commit, shop, find_seeds, stored_rules, **reports)
+        history = BoxHistory(shop)
+
+        def find_rules() -> DataFrame:
+            listed = history.labelled(shop.customer_lists)
+            rules = rules_from_lines(listed, thresholds, ["list_name"], skip_redundant=True)
+            return commit.replace("rules", rules)
+
+        reports["skipped_lines"] = history.skipped
         return _answer(commit, shop, find_seeds, find_rules, **reports)
 
 
@@ -160,23 +178,31 @@ def _requests(shop: Shop, request: Request | None) -> DataFrame:
     return local_table(shop.spark, [row], "request_id BIGINT, customer BIGINT, varieties STRING")
 
 
-def _request_seeds(
-    shop: Shop, requests: DataFrame, purchased: DataFrame, request: Request | None
+def _request_seeds(shop: Shop, history: BoxHistory, requests: DataFrame) -> DataFrame:
+    return seeds.request_seeds(requests, history.seeds(requests), shop.catalogue)
+
+
+def _answer_from_model(
+    commit: Commit, shop: Shop, requests: DataFrame, model_dir: str, table: str
 ) -> DataFrame:
-    """The requests' seeds. For one request, only its customer's lines are ranked."""
-    customers = None if request is None else [request.customer]
-    known = materialize(seeds.customer_seeds(lines.among(purchased, "customer", customers)))
-    return seeds.request_seeds(requests, known, shop.catalogue)
+    """Answer from stored rules, joining only the lines of the customers who ask."""
+
+    def find_seeds() -> DataFrame:
+        # Once written, a few customers' boxes are known to be small enough to broadcast.
+        boxes = materialize(lines.among(shop.boxes, "customer", requests))
+        known = materialize(seeds.customer_seeds(labelled_lines(shop, boxes)))
+        return seeds.request_seeds(requests, known, shop.catalogue)
+
+    return _answer(commit, shop, find_seeds, partial(Outputs(shop.spark, model_dir).read, table))
 
 
 def _train(
-    commit: Commit, history: OrderHistory, cutoff: int, segment_count: int, thresholds: Thresholds
+    commit: Commit, history: BoxHistory, cutoff: int, segment_count: int, thresholds: Thresholds
 ) -> DataFrame:
     """Write segments and their rules. The cutoff limits the profiles, but not the baskets."""
-    profiles = Profiles.of(product_sets(history.purchased, cutoff), BREADTH_LIMIT)
+    profiles = Profiles.of(product_sets(history.grouped(), cutoff), BREADTH_LIMIT)
     segments = write_segments(commit, profiles, segment_count).select("customer", "segment")
-    segmented = history.labelled.join(segments, "customer")
-    rules = rules_from_lines(segmented, thresholds, ["segment"])
+    rules = rules_from_lines(history.labelled(segments), thresholds, ["segment"])
     return commit.replace("rules", rules, partition_by=["segment"])
 
 
@@ -185,18 +211,22 @@ def _answer(
     shop: Shop,
     find_seeds: Callable[[], DataFrame],
     find_rules: Callable[[], DataFrame],
-    **reports: DataFrame,
+    **reports: Callable[[], DataFrame],
 ) -> DataFrame:
     """Write the ``answers`` that the rules give to the seeds, and each report under its name.
 
-    Seeds and rules come as functions, so that all else is prepared while the rules are mined.
+    All come as functions, so that everything else is prepared while the rules are mined.
     """
+
+    def write_report(name: str) -> None:
+        commit.replace(name, reports[name]())
+
     index, request_seeds, offers, *_ = concurrently(
         shop.spark,
         lambda: RuleIndex(find_rules()),
         find_seeds,
         lambda: materialize(label_offers(shop.catalogue, shop.replacements)),
-        *[partial(commit.replace, name, rows) for name, rows in reports.items()],
+        *[partial(write_report, name) for name in reports],
     )
     answers = answer_lists(seeds.suggestions(request_seeds, index), offers)
     return answer_rows(commit.replace("answers", answers))

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from trug.concurrency import concurrently
 from trug.functions.text import joined
-from trug.operators import lines, seeds
+from trug.operators import seeds
 from trug.operators.relational import attach
+from trug.operators.rule_families import rule_families, rules_within
 from trug.operators.rules import RuleIndex, mine_rules, predict_per_group, prediction_order
-from trug.plans.inputs import labelled_lines, large_baskets, listed_lines, rules_from_lines
+from trug.plans.inputs import BoxHistory, labelled_lines, large_baskets, listed_lines
 from trug.plans.reports import basket_report, prediction_report
 from trug.registry import job
 from trug.settings import BROAD_RULES, SEED_LINES, Thresholds
 from trug.sources.outputs import Outputs
-from trug.sources.scratch import materialize
+from trug.sources.scratch import materialize, scratch_scope
 from trug.sources.tables import Shop
 
 
@@ -53,6 +54,7 @@ def seed_subsets(spark: SparkSession, data_dir: str, *, seed_lines: int = SEED_L
 
 
 @job
+@scratch_scope()
 def subset_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -66,19 +68,17 @@ def subset_predictions(
     gives it. Writes ``predictions``, within a request smallest subset first.
     """
     shop, by = Shop(spark, data_dir), ["list_name"]
-    purchased = materialize(
-        labelled_lines(shop).select("item_id", "customer", "purchase", "charge_date", "label")
-    )
-    listed = lines.per_membership(purchased, shop.customer_lists)
+    history = BoxHistory(shop)
+    listed = history.labelled(shop.customer_lists)
 
     def requested_subsets() -> DataFrame:
-        known = materialize(seeds.customer_seeds(purchased))
+        known = history.seeds(shop.requests)
         return materialize(seeds.with_subsets(seeds.seeds_by_customer(shop.requests, known)))
 
     candidates, baskets = concurrently(
         spark, requested_subsets, lambda: large_baskets(listed, thresholds.size_limit, by)
     )
-    rules = RuleIndex(mine_rules(baskets, thresholds, by, SEED_LINES), carry=by)
+    rules = RuleIndex(mine_rules(baskets, thresholds, by, SEED_LINES, skip_redundant=True), carry=by)
     lists = baskets.agg(F.count_distinct("list_name").alias("lists"))
     subset = F.struct(F.size("items").alias("item_size"), joined("items").alias("item_labels"))
     distinct = (
@@ -103,14 +103,14 @@ def suggested_labels(
     spark: SparkSession, data_dir: str, *, thresholds: Thresholds = BROAD_RULES
 ) -> DataFrame:
     """Explain answers to variety lists: each suggested label's rules, lists and confidence."""
-    shop = Shop(spark, data_dir)
-    rules = rules_from_lines(listed_lines(shop), thresholds, ["list_name"])
+    shop, by = Shop(spark, data_dir), ["list_name"]
+    baskets = large_baskets(listed_lines(shop), thresholds.size_limit, by)
     return (
-        RuleIndex(rules, carry=["list_name", "confidence"])
+        RuleIndex(rule_families(baskets, thresholds, by), carry=[*by, "confidence", "optional"])
         .firing(seeds.variety_seeds(seeds.variety_requests(shop.requests), shop.catalogue))
         .groupBy("request_id", F.col("consequent").alias("label"))
         .agg(
-            F.count("*").alias("rule_count"),
+            F.sum(rules_within("items")).alias("rule_count"),
             F.count_distinct("list_name").cast("int").alias("list_count"),
             F.max("confidence").alias("best_confidence"),
             F.bool_or("held").alias("in_seed"),

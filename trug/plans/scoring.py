@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from trug.concurrency import concurrently
 from trug.operators import baskets, lines
 from trug.operators.rules import best_additions, mine_rules, predict, prediction_order
-from trug.plans.inputs import OrderHistory, labelled_lines, large_baskets, rules_from_lines
+from trug.plans.inputs import BoxHistory, labelled_lines, large_baskets, rules_from_lines
 from trug.plans.reports import prediction_report
 from trug.registry import job
 from trug.settings import BROAD_RULES, STRONG_RULES, Thresholds
 from trug.sources.outputs import Outputs
-from trug.sources.scratch import materialize
+from trug.sources.scratch import materialize, scratch_scope
 from trug.sources.tables import Shop
 
 
 @job
+@scratch_scope()
 def basket_suggestions(
     spark: SparkSession,
     data_dir: str,
@@ -29,12 +30,12 @@ def basket_suggestions(
 
     Writes ``suggestions``, smallest basket first, and ``skipped_lines``.
     """
-    history = OrderHistory(Shop(spark, data_dir))
+    history = BoxHistory(Shop(spark, data_dir))
     with Outputs.of_job(spark, "basket_suggestions", out_dir).commit() as commit:
         purchases, _ = concurrently(
             spark,
-            lambda: large_baskets(history.labelled, thresholds.size_limit),
-            lambda: commit.replace("skipped_lines", history.skipped),
+            lambda: large_baskets(history.labelled(), thresholds.size_limit),
+            lambda: commit.replace("skipped_lines", history.skipped()),
         )
         predictions = predict(purchases, mine_rules(purchases, thresholds), ["purchase"])
         ranked = predictions.orderBy(*prediction_order(), "purchase")
@@ -42,6 +43,7 @@ def basket_suggestions(
 
 
 @job
+@scratch_scope()
 def apply_rules(
     spark: SparkSession,
     data_dir: str,
@@ -81,6 +83,7 @@ def open_cart_suggestions(
 
 
 @job
+@scratch_scope()
 def top_suggestions_per_customer(
     spark: SparkSession,
     data_dir: str,
@@ -94,12 +97,12 @@ def top_suggestions_per_customer(
     Writes ``suggestions``.
     """
     shop, by = Shop(spark, data_dir), ["list_name"]
-    purchased = materialize(labelled_lines(shop).select("customer", "purchase", "label"))
-    histories = baskets.gather(purchased, ["customer"])
-    listed = lines.per_membership(purchased, shop.customer_lists)
+    history = BoxHistory(shop)
+    histories = baskets.gather(history.labelled(), ["customer"])
+    listed = history.labelled(shop.customer_lists)
     rules, members = concurrently(
         spark,
-        lambda: rules_from_lines(listed, thresholds, by),
+        lambda: rules_from_lines(listed, thresholds, by, skip_redundant=True),
         lambda: materialize(lines.per_membership(histories, shop.customer_lists)),
     )
     best = best_additions(members, rules, [*by, "customer"], places, by)

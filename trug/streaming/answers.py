@@ -6,7 +6,8 @@ from trug.concurrency import concurrently
 from trug.operators import seeds
 from trug.operators.catalogue import answer_lists, answer_rows, label_offers
 from trug.operators.rules import RuleIndex
-from trug.plans.inputs import labelled_lines, rules_from_lines
+from trug.operators.versions import key_ranges
+from trug.plans.inputs import BoxHistory, rules_from_lines
 from trug.registry import job
 from trug.settings import BROAD_RULES, Thresholds
 from trug.sources.outputs import Commit, Outputs
@@ -44,7 +45,8 @@ def stream_request_answers(
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         fresh = first_seen(commit, "seen_requests", batch.distinct(), ["request_id"])
-        starts = seeds.request_seeds(fresh, commit.read("seeds"), shop.catalogue)
+        known = commit.read("seeds").where(key_ranges(fresh, "customer"))
+        starts = seeds.request_seeds(fresh, known, shop.catalogue)
         commit.append("answers", answer_lists(seeds.suggestions(starts, rules), offers))
 
     arrivals = shop.stream("suggestion_request", pace.files_per_batch).drop("requested_at")
@@ -53,12 +55,10 @@ def stream_request_answers(
 
 
 def _train(outputs: Outputs, shop: Shop, thresholds: Thresholds) -> None:
-    purchased = materialize(
-        labelled_lines(shop).select("item_id", "customer", "purchase", "charge_date", "label")
-    )
+    history = BoxHistory(shop)
     with outputs.commit() as commit:
         concurrently(
             shop.spark,
-            lambda: commit.replace("rules", rules_from_lines(purchased, thresholds)),
-            lambda: commit.replace("seeds", seeds.customer_seeds(purchased)),
+            lambda: commit.replace("rules", rules_from_lines(history.labelled(), thresholds)),
+            lambda: commit.replace("seeds", history.seeds(shop.boxes).orderBy("customer")),
         )
