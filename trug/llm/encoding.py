@@ -1,9 +1,13 @@
 """Turning texts into the token ids of a ``tokenizers`` file."""
 
+import os
+from array import array
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from trug.llm.arrays import offsets_of, ranges
@@ -12,52 +16,78 @@ from trug.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
-# A tokenizer that encodes this like its words one by one neither keeps nor spans white space.
-_SPACING_PROBE = " It's  one\tof the\r\nfew , 12 34\x0bÉté\x0c... in a\n\nrow "
+# The ids of several texts end to end, and the number of ids of each.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+# A plain word is a run of these letters, and then a run of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '.,;:!?)"#$%&*'
+
+# Encoding this word by word gives other ids if white space, case or attached marks matter.
+_PROBE = " It's  ONE\tof the\r\nFew, 12 34\x0bÉté\x0c... in a\n\nrow " + " ".join(
+    f"Word{mark} UP{mark * 3}" for mark in _MARKS
+)
 
 
 class Encoder:
     """Encodes whole texts without added special tokens, truncation or padding.
 
-    If the tokenizer drops white space, each distinct word is encoded once and remembered, which
-    gives the same ids many times faster. Only the file's content is sent to executors.
+    If the tokenizer drops white space and case and keeps marks apart from letters, each distinct
+    word is encoded once and remembered, which gives the same ids many times faster. Only the
+    file's content is sent to executors.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the number of ids of each."""
-        if not self._encodes_words_apart:
-            return _joined(self._encode_each(texts.to_pylist()))
+    def encode(self, texts: pa.Array) -> Encoded:
+        if self._works_by_word:
+            return self._encode_by_word(texts)
+        return _joined(self._encode_each, texts)
+
+    def _encode_by_word(self, texts: pa.Array) -> Encoded:
         words = Words.split(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = _joined(self._encode_words(spellings))
-        per_word = lengths[words.codes]
-        return ids[ranges(offsets_of(lengths)[words.codes], per_word)], words.totals(per_word)
+        parts = Words.split(_respelled(words.vocabulary))
+        return _expanded(words, _expanded(parts, _joined(self._remembered, parts.vocabulary)))
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    @cached_property
+    def _remembered(self) -> Memo:
+        return Memo(self._encode_each)
+
+    @cached_property
+    def _works_by_word(self) -> bool:
+        probe = pa.array([_PROBE])
+        return np.array_equal(self._encode_by_word(probe)[0], _joined(self._encode_each, probe)[0])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _encode_words(self) -> Memo:
-        return Memo(self._encode_each)
 
-    @cached_property
-    def _encodes_words_apart(self) -> bool:
-        whole, *apart = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        return whole == b"".join(apart)
+def _respelled(words: pa.Array) -> pa.Array:
+    """Plain words with A to Z in lower case and a space before their marks; others unchanged."""
+    letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(letters), marks, pa.scalar(" ", words.type))
+    is_plain = pc.equal(pc.binary_length(spaced), pc.add(pc.binary_length(words), 1))
+    return pc.if_else(is_plain, spaced, words)
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        # One text per call keeps the tokenizer from starting threads of its own inside a task.
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+def _joined(encode_each: Callable[[list[str]], list[bytes]], texts: pa.Array) -> Encoded:
+    encoded = encode_each(texts.to_numpy(zero_copy_only=False).tolist())
+    ids = np.frombuffer(b"".join(encoded), np.uint32).astype(ID_TYPE, copy=False)
+    return ids, np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
 
 
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(encoded), ID_TYPE), lengths
+def _expanded(words: Words, of_vocabulary: Encoded) -> Encoded:
+    ids, lengths = of_vocabulary
+    per_word = lengths[words.codes]
+    return ids[ranges(offsets_of(lengths)[words.codes], per_word)], words.totals(per_word)
