@@ -29,7 +29,7 @@ def corner_shop() -> dict:
     return tables | {
         "cart_box_item": tables["cart_box_item"] * 2,
         "variety": tables["variety"] + [("a2", "a", "x"), ("f", "f", "x"), ("n", "a", None)],
-        "customer_list": [("one", 1), ("one", 1), ("one", 2), ("two", 2), ("two", 3), ("two", None)],
+        "customer_list": [("one", n) for n in (1, 1, 2)] + [("two", n) for n in (2, 3, None)],
         "suggestion_request": [(*request, START) for request in requests],
         "draft_basket": [(1, ["a x", "a x", None, "B x"]), (2, []), (3, None)],
         "replacement": [*map(tuple, edges), ("f", None)],

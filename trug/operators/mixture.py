@@ -76,8 +76,8 @@ class SparseIndicators:
         return rows.withColumn(name, value)
 
     def weighted_sums(self, weighted: DataFrame) -> DataFrame:
-        ones = weighted.withColumn("place", F.explode("_places"))
-        return ones.groupBy("_component", "place").agg(F.sum("_weight").alias("total"), _likelihood())
+        ones = weighted.withColumn("place", F.explode("_places")).groupBy("_component", "place")
+        return ones.agg(F.sum("_weight").alias("total"), _likelihood())
 
     def prepared(self, profiles: DataFrame) -> DataFrame:
         """Add the places of each row's products that are 1. Store the result to fit or predict."""
@@ -171,8 +171,8 @@ def _banded(points: DataFrame, start: Column, components: int) -> DataFrame:
 
 def _maximized(scored: DataFrame, space: Space, components: int) -> tuple[Mixture, float]:
     """The mixture that best fits the rows' probabilities, and their mean log likelihood."""
-    weighted = scored.select("*", F.posexplode_outer("probabilities").alias("_component", "_weight"))
-    entries = space.weighted_sums(weighted).toArrow().to_pandas()
+    weights = F.posexplode_outer("probabilities").alias("_component", "_weight")
+    entries = space.weighted_sums(scored.select("*", weights)).toArrow().to_pandas()
     sums = np.zeros((components, _product_count(space)))
     sums[entries["_component"], entries["place"]] = entries["total"]
     coefficients = [_log_density(own, space, sums[:, 0].sum()) for own in sums]

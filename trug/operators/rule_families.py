@@ -80,7 +80,8 @@ def _narrowed(rows: DataFrame, cores: DataFrame, by: Sequence[str]) -> DataFrame
 
 
 def _grown(rows: DataFrame, family: Sequence[str]) -> DataFrame:
-    step = F.col("step")
-    moved = {"antecedent": F.array_append("antecedent", step), "items": F.array_remove("items", step)}
-    stepping = rows.withColumn("step", F.explode("steps"))
-    return stepping.withColumns(moved).select(*family, "items", "freq")
+    return (
+        rows.withColumn("step", F.explode("steps"))
+        .withColumn("antecedent", F.array_append("antecedent", F.col("step")))
+        .select(*family, F.array_remove("items", F.col("step")).alias("items"), "freq")
+    )

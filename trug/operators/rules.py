@@ -56,7 +56,9 @@ def mine_rules(
     return derive_rules(itemsets, thresholds.min_confidence, by)
 
 
-def improving_rules(baskets: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()) -> DataFrame:
+def improving_rules(
+    baskets: DataFrame, thresholds: Thresholds, by: Sequence[str] = ()
+) -> DataFrame:
     """The rules that are strictly more confident than any with a part of their antecedent.
 
     ``shorter_confidence`` is the best that such a part reaches, or null for a single item.
@@ -65,8 +67,8 @@ def improving_rules(baskets: DataFrame, thresholds: Thresholds, by: Sequence[str
     splits = materialize(_splits(itemsets, by))
     key, counts = [*by, "antecedent", "consequent"], ["freq", "antecedent_freq"]
     parts = splits.select(*key, *counts).toDF(*by, "part", "consequent", "part_hits", "part_freq")
-    exact = {name: F.col(name).cast("decimal(18,0)") for name in [*counts, "part_hits", "part_freq"]}
-    beats = exact["freq"] * exact["part_freq"] > exact["part_hits"] * exact["antecedent_freq"]
+    hits, part_hits = (F.col(name).cast("decimal(17,0)") for name in ("freq", "part_hits"))
+    beats = hits * F.col("part_freq") > part_hits * F.col("antecedent_freq")
     is_shorter = F.size("part") < F.size("antecedent")
     return (
         splits.where(share_at_least(*counts, thresholds.min_confidence))

@@ -31,7 +31,7 @@ def listed_lines(shop: Shop) -> DataFrame:
 
 
 class BoxHistory:
-    """What each purchased box holds, stored with one row per box.
+    """What each purchased or unknown box holds, stored with one row per box.
 
     Lines are reduced to their box's sets before they are shuffled. Customers, lists and segments
     are then joined to these rows, of which there are far fewer.
@@ -45,7 +45,8 @@ class BoxHistory:
             F.min(F.when(F.col("label").isNotNull(), F.col("item_id"))).alias("first_item"),
         )
         boxes = lines.with_box(contents, shop.boxes, "left")
-        self._rows = materialize(boxes.where(F.col("box_id").isNull() | F.col("purchase").isNotNull()))
+        is_open = F.col("box_id").isNotNull() & F.col("purchase").isNull()
+        self._rows = materialize(boxes.where(~is_open))
 
     def labelled(self, members: DataFrame | None = None) -> DataFrame:
         """A row per purchased box and ``label``; with ``members``, per group of its customer."""
@@ -63,7 +64,8 @@ class BoxHistory:
         order = [F.desc_nulls_last("charge_date"), "first_item"]
         latest = top_k(boxes, ["customer"], order, SEED_LINES)
         latest = materialize(latest.select("cart_box", "customer", "charge_date"))
-        return materialize(customer_seeds(self._lines.dropna(subset="label").join(latest, "cart_box")))
+        labelled = self._lines.dropna(subset="label")
+        return materialize(customer_seeds(labelled.join(latest, "cart_box")))
 
     def skipped(self) -> DataFrame:
         """One row per rejected line, with its ``reason`` and its number of ``copies``."""

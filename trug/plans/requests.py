@@ -78,7 +78,8 @@ def subset_predictions(
     candidates, baskets = concurrently(
         spark, requested_subsets, lambda: large_baskets(listed, thresholds.size_limit, by)
     )
-    rules = RuleIndex(mine_rules(baskets, thresholds, by, SEED_LINES, skip_redundant=True), carry=by)
+    mined = mine_rules(baskets, thresholds, by, SEED_LINES, skip_redundant=True)
+    rules = RuleIndex(mined, carry=by)
     lists = baskets.agg(F.count_distinct("list_name").alias("lists"))
     subset = F.struct(F.size("items").alias("item_size"), joined("items").alias("item_labels"))
     distinct = (

@@ -38,7 +38,7 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class Shape:
-    """The type of all values at one place, and of their ``parts``: fields, or under None, elements."""
+    """The type of all values at one place. ``parts`` has their fields, or under None, elements."""
 
     value_type: str
     parts: dict[str | None, Shape] = field(default_factory=dict)
@@ -118,9 +118,9 @@ class RawRecords:
         texts = self._records.where(of_model & (F.col("model_name") == model_name))
         if not shape.parts:
             return texts.select(*ORIGIN)
-        parsed = F.from_json("record", shape.data_type(storable=False))
-        typed = texts.select(*ORIGIN, F.inline(F.array(parsed.cast(shape.data_type(storable=True)))))
-        return typed.toDF(*_distinct_names([*ORIGIN, *shape.parts]))
+        exact, storable = shape.data_type(storable=False), shape.data_type(storable=True)
+        fields = F.inline(F.array(F.from_json("record", exact).cast(storable)))
+        return texts.select(*ORIGIN, fields).toDF(*_distinct_names([*ORIGIN, *shape.parts]))
 
 
 def loaded_values(typed: DataFrame, shape: Shape) -> DataFrame:

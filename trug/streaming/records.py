@@ -68,12 +68,13 @@ def stream_special_box_stats(
     outputs = Outputs.of_job(spark, "stream_special_box_stats", out_dir)
     originals, counts = stored_boxes(shop.boxes), is_bought_box(special_box)
     if "measures" not in outputs:
+        measures = buyer_measures(originals, special_box)
         with outputs.commit() as first:
             concurrently(
                 spark,
                 lambda: first.upsert("boxes", originals, key),
                 lambda: first.upsert("counting_boxes", originals.where(counts), by_buyer),
-                lambda: first.upsert("measures", buyer_measures(originals, special_box), ["customer"]),
+                lambda: first.upsert("measures", measures, ["customer"]),
             )
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
