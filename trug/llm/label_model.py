@@ -1,6 +1,6 @@
 """A generative model of how voters respond to a hidden label.
 
-Within each class the votes follow a tree: every voter depends on the one that tells most about
+Within each class the votes follow a tree: a voter may depend on the one that tells most about
 it (Chow and Liu, 1968). Voters that fire together whatever the label are thereby counted as one
 piece of evidence instead of several. Accuracies, trees and the class balance are fitted together
 by expectation-maximization, from nothing but the number of documents with each pattern of votes.
@@ -23,10 +23,13 @@ _FIRST_ERROR_RATE = 0.6
 # A voter's rate given its parent's vote is drawn towards its overall rate by so many documents.
 _SHRINKAGE = 2.0
 
+# Weaker dependencies are not modelled, or they would explain away agreement about the label.
+_MIN_CORRELATION = 0.2
+
 
 @dataclass(frozen=True)
 class VoteTree:
-    """The votes within one class. ``given_parent[v, p]`` is the rate of voter ``v`` at vote ``p``."""
+    """The votes within one class. ``given_parent`` has each voter's rate by its parent's vote."""
 
     documents: float
     rates: np.ndarray
@@ -47,9 +50,11 @@ class VoteTree:
         with_parent = together[parents, np.arange(len(parents))]
         fired = with_parent[:, :, 1] + _SHRINKAGE * rates[:, None]
         given_parent = fired / (with_parent.sum(axis=2) + _SHRINKAGE)
-        given_parent[0] = rates[0]
         deviations = np.sqrt(rates * (1 - rates))
         correlations = (joint - independent)[:, :, 1, 1] / np.outer(deviations, deviations)
+        is_free = np.abs(correlations[parents, np.arange(len(parents))]) < _MIN_CORRELATION
+        is_free[0] = True
+        given_parent[is_free] = rates[is_free, None]
         return cls(float(weights.sum()), rates, correlations, parents, given_parent)
 
     def log_joint(self, votes: np.ndarray) -> np.ndarray:

@@ -27,6 +27,7 @@ FULL_WEIGHT_WORDS = 150
 MIN_PRECISION_BOUND = 0.3
 MAX_CANDIDATES = 5000
 _STANDARD_ERRORS = 2
+_NEARLY_ALL = 0.95
 
 # A mined lexicon tries to give each positive text this load. Load on others costs so much more.
 _WANTED_LOAD = 2.0
@@ -89,9 +90,9 @@ def candidate_terms(examples: DataFrame) -> list[str]:
     load, positive, z = F.sum("load"), F.sum("positive"), _STANDARD_ERRORS
     spread = z * F.sqrt(positive * (load - positive) / load + z * z / 4)
     bound = F.round((positive + z * z / 2 - spread) / (load + z * z), 9)
-    bounds = counts.groupBy("term").agg(bound.alias("bound"))
+    bounds = counts.groupBy("term").agg(bound.alias("bound"), load.alias("load"))
     best = bounds.where(F.col("bound") >= MIN_PRECISION_BOUND).orderBy(F.desc("bound"), "term")
-    return [row.term for row in best.limit(MAX_CANDIDATES).collect()]
+    return _most_specific({row.term: row.load for row in best.limit(MAX_CANDIDATES).collect()})
 
 
 def collect_hits(examples: DataFrame, terms: Sequence[str]) -> tuple[Hits, np.ndarray]:
@@ -99,8 +100,8 @@ def collect_hits(examples: DataFrame, terms: Sequence[str]) -> tuple[Hits, np.nd
 
     def find(texts: pa.Array) -> Columns:
         hits = Hits.find(Words.normalized(texts), terms)
-        lengths = np.bincount(hits.rows, minlength=len(texts))
-        return {"terms": list_array(hits.columns, lengths), "loads": list_array(hits.loads, lengths)}
+        counts = np.bincount(hits.rows, minlength=len(texts))
+        return {"terms": list_array(hits.columns, counts), "loads": list_array(hits.loads, counts)}
 
     found = with_text_columns(examples, find, "terms ARRAY<INT>, loads ARRAY<DOUBLE>")
     table = found.select("rank", "label", "terms", "loads").toArrow().sort_by("rank")
@@ -130,6 +131,17 @@ def mine_lexicon(hits: Hits, is_positive: np.ndarray, usable: np.ndarray) -> lis
         wanted[hits.rows[own]] = (wanted[hits.rows[own]] - hits.loads[own]).clip(0)
 
 
+def _most_specific(loads: dict[str, float]) -> list[str]:
+    """Drop a stem like ``path*`` if one narrower term like ``pathetic`` has nearly all its load."""
+    needless = {
+        stem
+        for term, load in loads.items()
+        for stem in {f"{term[:length]}*" for length in STEM_LENGTHS} - {term}
+        if load >= _NEARLY_ALL * loads.get(stem, np.inf)
+    }
+    return [term for term in loads if term not in needless]
+
+
 def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """The words themselves, then their stems of each length, which are null for shorter words."""
     yield vocabulary

@@ -13,16 +13,17 @@ from trug.llm.lexicons import hit_weights, term_positions
 from trug.llm.words import Words
 
 # English words of abuse, by kind.
-LEXICONS = {
-    "insults": "clown creep dumb fool idiot idiots imbecile jerk loser moron morons stupid".split(),
-    "contempt": "disgusting filth garbage pathetic scum subhuman trash vermin vile worthless".split(),
-    "profanity": "asshole bastard bitch bullshit crap damn fuck* piss shit shitty".split(),
-    "violence": "behead exterminate kill lynch murder slaughter stab strangle".split(),
+_WORDS = {
+    "insults": "clown creep dumb fool idiot idiots imbecile jerk loser moron morons stupid",
+    "contempt": "disgusting filth garbage pathetic scum subhuman trash vermin vile worthless",
+    "profanity": "asshole bastard bitch bullshit crap damn fuck* piss shit shitty",
+    "violence": "behead exterminate kill lynch murder slaughter stab strangle",
 }
+LEXICONS = {kind: words.split() for kind, words in _WORDS.items()}
 
 # Turns of phrase, as RE2 patterns.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|an? (?:total|complete|utter))\b",
+    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|an? (?:total|complete))\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|drop dead|nobody likes you)\b",
     "threat": r"(?i)\b(?:kill|hurt|destroy|beat) (?:you|yourself)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[$*]{2})",
