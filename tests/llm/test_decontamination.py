@@ -42,7 +42,7 @@ def test_pieces_miss_no_match_within_the_budget(items, texts, percent):
     index = PieceIndex(pa.table({"item_id": range(len(items)), "text": spaced}), percent / 100)
     for text, matches in zip(texts, index.search(pa.array([" ".join(text) for text in texts]))):
         closest = {number: min(distances(item, text)) for number, item in enumerate(items) if item}
-        within = {one: far for one, far in closest.items() if far <= len(items[one]) * percent // 100}
+        within = {n: far for n, far in closest.items() if far <= len(items[n]) * percent // 100}
         assert {match[0]: match[1] for match in matches} == within
         for item, distance, _, start, end in matches:
             assert distances(items[item], text[start:end], anywhere=False)[-1] == distance

@@ -63,7 +63,8 @@ def test_the_classifier_separates_unseen_texts_of_any_length(spark):
     model = QualityClassifier.fit(documents(spark, texts), label_table(spark, enumerate(labels)))
     unseen, expected = graded_texts(2, 80)
     unseen.append(" ".join(prose(random.Random(3), 200_000)))
-    docs = documents(spark, unseen + ODD_TEXTS).withColumns({"score": F.lit(""), "result": F.lit(1)})
+    clashing = {"score": F.lit(""), "result": F.lit(1)}
+    docs = documents(spark, unseen + ODD_TEXTS).withColumns(clashing)
     scored = model.score(docs).orderBy("doc_id").drop("text").collect()
     assert [int(row.score >= 0.7) for row in scored[:81]] == [*expected, 1]
     assert all(0 <= row.score <= 1 and row.result == 1 for row in scored)

@@ -29,7 +29,7 @@ def corpus(seed, count, abuse):
 def test_accuracies_and_correlations_are_recovered_without_labels():
     rng = np.random.default_rng(1)
     truth = rng.random(200_000) < 0.2
-    if_toxic, if_clean = np.array([0.8, 0.7, 0.6, 0.9, 0.5]), np.array([0.02, 0.05, 0.01, 0.03, 0.2])
+    if_toxic, if_clean = [0.8, 0.7, 0.6, 0.9, 0.5], [0.02, 0.05, 0.01, 0.03, 0.2]
     votes = rng.random((len(truth), 5)) < np.where(truth[:, None], if_toxic, if_clean)
     votes = np.column_stack([votes, votes[:, 4], votes[:, 4]])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)

@@ -26,7 +26,8 @@ def test_the_longest_fitting_rule_decides_without_python(spark):
         ("http://telecom/de/", "telecom", "/de/", None, "allow"),
         *[("://com/fr/" + "x" * 100_000, "com", "/fr/" + "x" * 100_000, "com/fr/", "allow")] * 2,
     ]
-    pages = local_table(spark, [(case[0], 1, 2) for case in cases], "url STRING, site INT, host INT")
+    clashing = [(case[0], 1, 2) for case in cases]
+    pages = local_table(spark, clashing, "url STRING, site INT, host INT")
     judged = filter_urls(pages, F.lit(None).cast("boolean"), URL_RULES)
     found = judged.where("site = 1").select("url", "host", "path", "rule", "verdict")
     assert sorted(rows(found), key=repr) == sorted(cases, key=repr)
@@ -70,8 +71,9 @@ def test_a_host_with_little_evidence_is_judged_by_its_domain(spark, monkeypatch,
         "hacked.news.com": [True] * 300,
         "unseen.else.org": [None],
     }
-    pages = [(f"http://{host}/{n}", bad) for host in outcomes for n, bad in enumerate(outcomes[host])]
-    judged = filter_urls(local_table(spark, pages, "url STRING, bad BOOLEAN"), F.col("bad")).collect()
+    pages = [(f"http://{host}/", bad) for host in outcomes for bad in outcomes[host]]
+    table = local_table(spark, pages, "url STRING, bad BOOLEAN")
+    judged = filter_urls(table, F.col("bad")).collect()
     hosts = {row.host: row for row in judged}
     assert len(judged) == len(pages)
     blocked = {host for host, row in hosts.items() if row.verdict == "block"}

@@ -30,7 +30,9 @@ def units(compress):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.booleans(), st.integers(0, 4), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=9))
+@given(
+    st.booleans(), st.integers(0, 4), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=9)
+)
 def test_damage_to_one_record_spares_all_others(compress, victim, where, removed, inserted):
     parts = units(compress)
     at = int(where * len(parts[victim]))
@@ -63,8 +65,8 @@ def test_a_gap_has_the_damaged_bytes_and_the_failed_check(compress, damage, reas
 
 def test_other_writers_conventions_are_read():
     digest = base64.b32encode(hashlib.sha1(b"body").digest()).decode()
-    fields = FIELDS | {"note": "a\r\n b", "warc-block-digest": f"sha1:{digest}", "content-length": 4}
-    record = encode_head("WARC/1.0", fields) + b"body\r\n\r\n"
+    fields = {"note": "a\r\n b", "warc-block-digest": f"sha1:{digest}", "content-length": 4}
+    record = encode_head("WARC/1.0", FIELDS | fields) + b"body\r\n\r\n"
     entries = entries_of(gzip.compress(record * 2))
     assert [(entry.headers["note"], entry.block) for entry in entries] == [("a b", b"body")] * 2
     assert isinstance(entries_of(record.replace(b"body", b"b0dy"))[0], Gap)

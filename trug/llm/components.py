@@ -42,5 +42,5 @@ def _lowest(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node that has a root takes part in another link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    nodes = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
-    return nodes.where((F.col("has_root") == 1) & (F.col("links") > 1)).count() == 0
+    is_unsettled = (F.max("has_root") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_unsettled.alias("unsettled")).where("unsettled").count() == 0

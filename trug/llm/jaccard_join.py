@@ -43,6 +43,9 @@ _PIVOTS = 4
 _MIN_REPEATS = 3
 _REPEAT_SPAN = 1 << 21
 
+_LINKS = "node LONG, root LONG"
+_PAIRS = "doc_id LONG, other_id LONG, jaccard DOUBLE"
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -87,11 +90,11 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest linked id."""
-        links = self._join(self._within_blocks(), _spanning_links, "node LONG, root LONG")
+        links = self._join(self._within_blocks(), _spanning_links, _LINKS)
         roots = lowest_reachable(links.unionByName(self._links_within_ids()))
         unsettled = self._outside_main_components(roots)
         if not unsettled.isEmpty():
-            more = self._join(self._across_blocks(unsettled), _spanning_links, "node LONG, root LONG")
+            more = self._join(self._across_blocks(unsettled), _spanning_links, _LINKS)
             roots = lowest_reachable(roots.unionByName(more))
 
         copies = self.membership.groupBy("representative").agg(F.count("*").alias("copies"))
@@ -107,7 +110,7 @@ class JaccardJoin:
         """
         everyone = self._members.where(F.col("blocks") > 1)
         tiles = self._within_blocks().unionByName(self._across_blocks(everyone))
-        return self._join(tiles, _all_links, "doc_id LONG, other_id LONG, jaccard DOUBLE").distinct()
+        return self._join(tiles, _all_links, _PAIRS).distinct()
 
     def _within_blocks(self) -> DataFrame:
         every_block = F.sequence(F.lit(0), F.col("blocks") - 1)

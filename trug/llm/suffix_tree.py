@@ -71,8 +71,9 @@ class SuffixTree:
         """
         above, width = self.levels[-1], len(self.levels[0].keys)
         contexts, symbols = np.divmod(keys, width)
-        is_first = len(self.levels) == 1
-        suffixes = symbols if is_first else above.keys.find(above.suffixes[contexts] * width + symbols)
+        suffixes = symbols
+        if len(self.levels) > 1:
+            suffixes = above.keys.find(above.suffixes[contexts] * width + symbols)
         inherited = 10 ** above.log_probabilities[suffixes]
 
         def per_context(values: np.ndarray) -> np.ndarray:
