@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trug.llm.arrays import KeyIndex, combine, offsets_of, owners_of, ranges, run_starts
+from trug.llm.joins import salted_join
 from trug.llm.shingles import Similarity, shingle_sets
 from trug.llm.workers import Columns, map_texts
+from trug.sources.scratch import materialize
 
 # Executors learn of at most so many frequent shingles, each of at least so many documents.
 MAX_FREQUENT = 500_000
@@ -53,9 +55,10 @@ class FrequentShingles:
 def candidate_groups(docs: DataFrame, frequent: Broadcast, similarity: Similarity) -> DataFrame:
     """Distinct ``(group, doc_id)``, such that documents with similar, unequal sets share a group.
 
-    All signatures with the same first document form one group, so that near copies, which share
-    many signatures, meet in few groups. A frequent shingle names its group without a shuffle;
-    only signatures of rare shingles are gathered, and none of those is a hot key.
+    All signatures with the same first document form one group, which is then merged into the
+    lowest group of that document. So near copies, which share many signatures, meet in few
+    groups. A frequent shingle names its group without a shuffle; only signatures of rare shingles
+    are gathered, and none of those is a hot key.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -67,7 +70,11 @@ def candidate_groups(docs: DataFrame, frequent: Broadcast, similarity: Similarit
     alike = Window.partitionBy("signature")
     first, last = F.min("doc_id").over(alike), F.max("doc_id").over(alike)
     group = F.coalesce("group", F.when(first != last, first))
-    return signed.select(group.alias("group"), "doc_id").dropna().distinct()
+    members = materialize(signed.select(group.alias("group"), "doc_id").dropna().distinct())
+    lowest = members.groupBy("doc_id").agg(F.min("group")).toDF("group", "lowest")
+    groups = materialize(members.groupBy("group").count().join(lowest, "group", "left"))
+    merged = salted_join(members, groups, "group", "count", F.col("doc_id"))
+    return merged.select(F.coalesce("lowest", "group").alias("group"), "doc_id").distinct()
 
 
 def postings(
