@@ -26,7 +26,7 @@ from trug.llm.shingles import Similarity, shingle_sets
 from trug.llm.workers import Columns, map_texts
 from trug.sources.scratch import materialize
 
-# Executors learn of at most so many frequent shingles, each of at least so many documents.
+# A frequent shingle has at least 1 / MAX_FREQUENT of all repeats, which bounds their number.
 MAX_FREQUENT = 500_000
 MIN_FREQUENT_DOCUMENTS = 32
 
@@ -47,9 +47,11 @@ class FrequentShingles:
         totals = repeats.groupBy("shingle").agg(
             F.sum("documents").alias("documents"), F.min("doc_id").alias("doc_id")
         )
-        frequent = totals.where(F.col("documents") >= MIN_FREQUENT_DOCUMENTS)
-        top = frequent.orderBy(F.desc("documents"), "shingle").limit(MAX_FREQUENT).toArrow()
-        return cls(KeyIndex(top["shingle"].to_numpy()[::-1]), top["doc_id"].to_numpy()[::-1])
+        total = repeats.agg(F.sum("documents")).first()[0] or 0
+        least = max(MIN_FREQUENT_DOCUMENTS, total / MAX_FREQUENT)
+        table = totals.where(F.col("documents") >= least).toArrow()
+        table = table.sort_by([("documents", "ascending"), ("shingle", "ascending")])
+        return cls(KeyIndex(table["shingle"].to_numpy()), table["doc_id"].to_numpy())
 
 
 def candidate_groups(docs: DataFrame, frequent: Broadcast, similarity: Similarity) -> DataFrame:

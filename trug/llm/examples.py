@@ -43,13 +43,17 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound) ->
 
 
 def sample_texts(docs: DataFrame, candidates: DataFrame, bound: SampleBound) -> DataFrame:
-    """The whole ``text`` of the candidates whose unique ``doc_id`` hashes lowest, as a table.
+    """The whole ``text`` of the candidates whose ``doc_id`` hashes lowest, as a table.
 
     The sample does not depend on partitioning. ``rank`` gives it a fixed, shuffled order. Where
     several documents share an id, the text that sorts last stands for them.
     """
     ranked = candidates.where(F.col("doc_id").isNotNull()).withColumn("rank", F.xxhash64("doc_id"))
-    chosen = ranked.orderBy("rank").limit(bound.max_examples)
+    # Hashes are uniform, so a generous cutoff spares the top-k from hearing out every partition.
+    population = ranked.agg(F.approx_count_distinct("doc_id")).first()[0]
+    share = (2 * bound.max_examples + 100) / max(population, 1)
+    lowest = ranked.where(F.col("rank") / 2.0**64 + 0.5 <= share).distinct()
+    chosen = lowest.orderBy("rank").limit(bound.max_examples)
     texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = materialize(texts.groupBy(*chosen.columns).agg(F.max("text").alias("text")))
 

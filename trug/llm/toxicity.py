@@ -64,7 +64,7 @@ class ToxicityClassifier:
         def weak_labels(texts: pa.Array) -> Columns:
             return {"label": label_model.posterior(voters.votes_in(voters.ballots(texts)))}
 
-        sample = sample_texts(docs, docs.select("doc_id").distinct(), bound)
+        sample = sample_texts(docs, docs.select("doc_id"), bound)
         examples = materialize(with_text_columns(sample, weak_labels, "label DOUBLE"))
         terms = sorted({*voters.terms, *candidate_terms(examples)})
         hits, posteriors = collect_hits(examples, terms)
