@@ -107,7 +107,7 @@ class LanguageModel:
         walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
         rare_words = (
             walked.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary.hint("shuffle_hash"), "key")
+            .join(self.vocabulary, "key")
             .groupBy("row")
             .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1)).alias("weight"))
         )
