@@ -75,8 +75,10 @@ def test_rules_meet_baskets_in_an_equality_join_of_either_kind(
     )
     small = plan_of(index.firing(baskets))
     assert "BroadcastHashJoin" in small and "hashpartitioning" not in small
+    matches = rows(index.firing(baskets))
     configure("spark.sql.autoBroadcastJoinThreshold", "1")
-    assert "SortMergeJoin" in plan_of(index.firing(baskets))
+    assert re.search(r"SortMergeJoin \[xxhash64\(_item#\d+, _salt", plan_of(index.firing(baskets)))
+    assert rows(index.firing(baskets)) == matches != []
 
 
 def test_a_box_with_a_third_of_all_lines_is_split_among_tasks(spark, plan_of, configure):

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trug.operators.relational import lookup
+from trug.operators.relational import is_broadcast, lookup
 from trug.sources.scratch import materialize
 
 # A pattern's first items are looked up one by one, which is cheaper than a set difference.
 _SINGLE_LOOKUPS = 4
 
+# An index that is too large to broadcast is repeated so often, to spread a best seller's baskets.
+_SALTS = 16
+
 
 class PatternIndex:
     """Distinct rows with a non-empty item set, ``pattern``, stored for matching with baskets.
@@ -33,7 +36,12 @@ class PatternIndex:
         """
         explode, how = (F.explode_outer, "left") if keep_all else (F.explode, "inner")
         contents = baskets.withColumn("_item", explode("items"))
-        matched = lookup(contents, self._entries, [*self._by, "_item"], how, _holds_from(1))
+        entries, keys = self._entries, [*self._by, "_item"]
+        if not is_broadcast(entries):
+            contents = contents.withColumn("_salt", F.pmod(F.hash(*baskets.columns), _SALTS))
+            entries = entries.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+            keys.append("_salt")
+        matched = lookup(contents, entries, keys, how, _holds_from(1))
         return matched.select(*baskets.columns, *self._columns)
 
 

@@ -33,6 +33,12 @@ def lookup(
     return rows.join(renamed, condition, how).drop(*theirs)
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is small enough for Spark to broadcast it in a join."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def attach(rows: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``facts``, which has one row per group, to that group's rows.
 
