@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -58,7 +58,6 @@ def families(seed):
     return [" ".join(words) for words in texts]
 
 
-@settings(deadline=None)
 @given(
     st.lists(st.sets(st.integers(-4, 9), min_size=1), min_size=1, max_size=25),
     st.sampled_from([0.3, 0.5, 0.8, 1.0]),
@@ -124,9 +123,10 @@ def test_the_threshold_is_inclusive_and_odd_ids_are_defined(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     texts = ["a b c", "A b  c", "d", "d", "", "", "a b c"]
-    docs = documents(spark, texts, [2, 1, 3, 3, 4, 5, None]).select(F.lit(0).alias("row"), "*")
-    kept = [(0, 1, "A b  c"), (0, 3, "d"), (0, 4, ""), (0, 5, ""), (0, None, "a b c")]
-    assert rows(drop_near_duplicates(docs)) == kept
+    docs = documents(spark, texts, [2, 1, 3, 3, 4, 5, None])
+    docs = docs.select(*[F.lit(0).alias(name) for name in ("row", "wanted", "a.b")], "*")
+    kept = [(1, "A b  c"), (3, "d"), (4, ""), (5, ""), (None, "a b c")]
+    assert rows(drop_near_duplicates(docs)) == [(0, 0, 0, *row) for row in kept]
 
 
 def test_a_long_shuffled_chain_becomes_one_star(spark):

@@ -35,7 +35,7 @@ def counted_by_hand(text):
     }
 
 
-@settings(deadline=None, max_examples=200)
+@settings(max_examples=200)
 @given(st.lists(st.text("aaAé#|   \n\n\r", max_size=60), min_size=1, max_size=6))
 @example([text or "" for text in ODD_TEXTS])
 def test_statistics_follow_their_definitions(texts):

@@ -28,7 +28,7 @@ def by_encoding(text):
     return [len(LIBRARY.encode(text[:end])) for end in range(len(text) + 1)]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.text("aeinrst  \n=-.1é漢▁", max_size=60) | st.text(max_size=20), min_size=1))
 def test_every_prefix_has_the_librarys_count(texts):
     counts, _ = COUNTER.prefix_counts(pa.array(texts))

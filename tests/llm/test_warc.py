@@ -29,7 +29,7 @@ def units(compress):
     return [gzip.compress(record, mtime=0) for record in records] if compress else records
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(
     st.booleans(), st.integers(0, 4), st.floats(0, 1), st.integers(0, 400), st.binary(max_size=9)
 )

@@ -16,9 +16,10 @@ MIN_HOT_ROWS = 200
 
 def among_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """Semi or anti join on ``doc_id``. Texts are shuffled only if the ids are too many to share."""
-    ids = materialize(ids.select("doc_id").distinct())
-    joined = docs.join(F.broadcast(ids) if is_small(ids) else ids, "doc_id", how)
-    return joined.select(*[docs[index] for index in range(len(docs.columns))])
+    wanted = unused_name(docs, "wanted")
+    ids = materialize(ids.select(F.col("doc_id").alias(wanted)).distinct())
+    shared = F.broadcast(ids) if is_small(ids) else ids
+    return docs.join(shared, F.col("doc_id") == F.col(wanted), how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: Column) -> DataFrame:
