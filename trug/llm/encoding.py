@@ -4,6 +4,7 @@ import os
 from array import array
 from collections.abc import Callable
 from functools import cached_property
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +55,24 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words of a to z need no normalizing or splitting, and go straight to the model."""
+        merge = self._tokenizer.model.tokenize
+        others = [word for word in words if word.strip(ascii_lowercase)]
+        encoded = dict(zip(others, self._encode_each(others)))
+        return [
+            encoded[word] if word in encoded else array("I", [t.id for t in merge(word)]).tobytes()
+            for word in words
+        ]
+
     @cached_property
     def _remembered(self) -> Memo:
-        return Memo(self._encode_each)
+        return Memo(self._encode_words)
 
     @cached_property
     def _works_by_word(self) -> bool:
-        probe = pa.array([_PROBE])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *(f"{one} x{one}, {one.upper()}" for one in added)])
         return np.array_equal(self._encode_by_word(probe)[0], _joined(self._encode_each, probe)[0])
 
     @cached_property

@@ -23,6 +23,9 @@ from trug.sources.scratch import materialize
 # A shard wastes about half a window more than packing all pieces together would.
 SHARD_PIECES = 8192
 
+# Each distinct word of a slice is looked up once, so encoding gains from larger slices.
+_SLICE_BYTES = 2 << 20
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int) -> DataFrame:
     """Each document's ids and then ``end_id``, in pieces of at most ``window`` tokens.
@@ -53,7 +56,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int) -
             }
 
     schema = "doc_id LONG, start LONG, length LONG, doc_tokens LONG, ids BINARY"
-    return map_texts(docs.select("doc_id", "text"), cut, schema)
+    return map_texts(docs.select("doc_id", "text"), cut, schema, _SLICE_BYTES)
 
 
 def pack(pieces: DataFrame, window: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:

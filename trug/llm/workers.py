@@ -24,6 +24,7 @@ SLICE_BYTES = 1 << 20
 ROWS_AT_ONCE = 256
 
 Columns = Mapping[str, object]
+PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -64,19 +65,17 @@ def keep_if(
 
 
 def map_texts(
-    docs: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    docs: DataFrame, compute: PartitionFunction, schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition, which it gets in slices of ``text``."""
 
     def compute_slices(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
-        return compute(batch[part] for batch in batches for part in _slices(batch["text"]))
+        return compute(one[part] for one in batches for part in _slices(one["text"], slice_bytes))
 
     return map_batches(docs.withColumn("text", text_of()), compute_slices, schema)
 
 
-def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, compute: PartitionFunction, schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each partition. Columns that it omits are null."""
     ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -119,9 +118,9 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
-def _slices(texts: pa.Array) -> list[slice]:
+def _slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     bytes_before = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    starts = run_starts(bytes_before // SLICE_BYTES).tolist()
+    starts = run_starts(bytes_before // slice_bytes).tolist()
     return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(texts)])]
 
 
