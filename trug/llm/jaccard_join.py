@@ -92,13 +92,14 @@ class JaccardJoin:
         """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest linked id."""
         links = self._join(self._within_blocks(), _spanning_links, _LINKS)
         roots = lowest_reachable(links.unionByName(self._links_within_ids()))
-        unsettled = self._outside_main_components(roots)
-        if not unsettled.isEmpty():
-            more = self._join(self._across_blocks(unsettled), _spanning_links, _LINKS)
+        divided = self._with_outsiders(roots)
+        if not divided.where("is_probe").isEmpty():
+            more = self._join(self._across_blocks(divided), _spanning_links, _LINKS)
             roots = lowest_reachable(roots.unionByName(more))
 
-        copies = self.membership.groupBy("representative").agg(F.count("*").alias("copies"))
-        roots = materialize(copies.join(roots.toDF("representative", "root"), "representative"))
+        classes = self.membership.groupBy("representative").agg(F.count("*").alias("copies"))
+        classes = classes.join(roots.toDF("representative", "root"), "representative", "left")
+        roots = materialize(classes.where(F.col("root").isNotNull() | (F.col("copies") > 1)))
         rooted = salted_join(self.membership, roots, "representative", "copies", F.col("doc_id"))
         component = F.coalesce("root", "representative").alias("component_id")
         return rooted.select("doc_id", "n_shingles", component)
@@ -108,7 +109,7 @@ class JaccardJoin:
 
         Unlike ``components``, this grows with the square of a group of near copies.
         """
-        everyone = self._members.where(F.col("blocks") > 1)
+        everyone = self._members.where(F.col("blocks") > 1).withColumn("is_probe", F.lit(True))
         tiles = self._within_blocks().unionByName(self._across_blocks(everyone))
         return self._join(tiles, _all_links, _PAIRS).distinct()
 
@@ -118,32 +119,30 @@ class JaccardJoin:
         placed = self._members.withColumn("block", F.explode(blocks))
         return _tiles(placed.withColumn("probe_block", F.lit(-1)), stored=True, probe=True)
 
-    def _across_blocks(self, probes: DataFrame) -> DataFrame:
-        """Tiles in which each block of the given members meets each block of their group."""
-        block_count = F.ceil(F.sum("charge") / self.block_shingles).alias("probe_blocks")
-        counts = probes.groupBy("group").agg(block_count, F.max("members").alias("weight"))
-        counts = materialize(counts)
-
-        def with_counts(members: DataFrame) -> DataFrame:
-            joined = salted_join(members, counts, "group", "weight", F.col("doc_id"))
-            return joined.where(F.col("probe_blocks").isNotNull())
+    def _across_blocks(self, members: DataFrame) -> DataFrame:
+        """Tiles in which each block of the members marked ``is_probe`` meets each of the group."""
+        charge = F.sum(F.when(F.col("is_probe"), F.col("charge")))
+        probe_blocks = F.ceil(charge / self.block_shingles).alias("probe_blocks")
+        members = _with_group_totals(members.drop("members"), probe_blocks)
 
         def each_of(count: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-        stored = with_counts(self._members).withColumn("probe_block", each_of("probe_blocks"))
-        probing = with_counts(probes).withColumn("block", each_of("blocks"))
+        stored = members.withColumn("probe_block", each_of("probe_blocks"))
+        probing = members.where("is_probe").withColumn("block", each_of("blocks"))
         probing = probing.withColumn("probe_block", _block_among("probe_blocks"))
         return _tiles(stored, stored=True).unionByName(_tiles(probing, probe=True))
 
-    def _outside_main_components(self, roots: DataFrame) -> DataFrame:
-        """The members of groups of several blocks that are not in the group's largest component."""
+    def _with_outsiders(self, roots: DataFrame) -> DataFrame:
+        """The groups of several blocks, with ``is_probe`` outside each one's largest component."""
         divided = self._members.where(F.col("blocks") > 1)
         rooted = divided.join(roots.toDF("doc_id", "root"), "doc_id", "left")
-        rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
-        main = F.mode("root", deterministic=True).alias("main_root")
-        marked = _with_group_totals(materialize(rooted).drop("members"), main)
-        return materialize(marked.where(F.col("root") != F.col("main_root")))
+        rooted = materialize(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+        sizes = rooted.groupBy("group", "root").count()
+        main = F.max(F.struct("count", "root"))["root"].alias("main_root")
+        mains = materialize(sizes.groupBy("group").agg(main, F.sum("count").alias("weight")))
+        marked = salted_join(rooted, mains, "group", "weight", F.col("doc_id"))
+        return materialize(marked.withColumn("is_probe", F.col("root") != F.col("main_root")))
 
     def _links_within_ids(self) -> DataFrame:
         """Links between the classes of different texts that share an id."""

@@ -146,11 +146,11 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         text_of("url").alias("url"),
         text_of("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
-    identified = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))
+    may_be_revisited = F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes)
+    original = F.min(F.when(may_be_revisited, F.struct("page_id", "url"))).alias("original")
     originals = (
-        pages.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min(identified).alias("original"), F.count("*").alias("copies"))
+        pages.groupBy("digest")
+        .agg(original, F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     return lookup(pages, materialize(originals), "digest", "copies", F.col("page_id"))
@@ -172,14 +172,14 @@ def _encode_page(page: dict, date: str) -> bytes:
     http_head = encode_head("HTTP/1.1 200 OK", http_fields)
     if not is_revisit:
         return encode_record(headers, http_head + payload)
-    reference = {
+    referral = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, page["digest"], date),
         "WARC-Refers-To-Target-URI": _target_uri(original),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return encode_record(headers | reference, http_head)
+    return encode_record(headers | referral, http_head)
 
 
 def _record_id(page: dict, digest: str, date: str) -> str:
