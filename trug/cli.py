@@ -71,9 +71,8 @@ def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("--export-format", choices=FORMAT_OPTIONS, default="parquet")
         for option, kind, default in _options(job):
             if dataclasses.is_dataclass(kind):
-                for field in dataclasses.fields(kind):
-                    field_default = getattr(default, field.name, None)
-                    _add_flag(command, field.name, _required_type(field.type), field_default)
+                for field, hint in typing.get_type_hints(kind).items():
+                    _add_flag(command, field, _required_type(hint), getattr(default, field, None))
             else:
                 _add_flag(command, option, kind, default)
     return parser
