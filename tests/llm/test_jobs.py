@@ -10,8 +10,10 @@ import pytest
 import corpus_pipeline
 from tests.llm.texts import graded_texts, in_held_out_fold, prose
 from tests.sql import assert_matches
-from trug.cli import main
+from trug.cli import build_parser, job_arguments, main
 from trug.llm import jobs, jobs_sql
+from trug.llm.corpus import Corpus
+from trug.llm.shingles import Similarity
 
 TABLES = ("documents", "labels", "benchmark", "pages")
 
@@ -47,6 +49,12 @@ def test_both_classes_are_predicted_on_held_out_documents(spark, data_root, job,
     assert is_right.mean() > 0.99 and is_right.groupby(tested[kind]).mean().min() > 0.92
 
 
+def test_held_out_labels_are_never_offered_for_training(spark, small_shop):
+    labelled = pq.read_table(f"{small_shop}/labels.parquet")["doc_id"].to_pylist()
+    offered = [row.doc_id for row in Corpus(spark, small_shop).training_labels("toxic").collect()]
+    assert offered == [one for one in labelled if not in_held_out_fold(one, 4)] != labelled
+
+
 @pytest.mark.parametrize("job", [*jobs.JOBS.values(), corpus_pipeline.run])
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path, small_shop, job):
     assert job(spark, write_corpus(tmp_path, small_shop)).collect() == []
@@ -75,6 +83,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, small_shop):
     assert sorted(row.doc_id for row in pieces if row.start == 0) == clean
 
 
+def test_grouped_settings_become_flags():
+    command = ["near_duplicate_components", "data", "--threshold", "0.9"]
+    flags = vars(build_parser(jobs.JOBS).parse_args(command))
+    assert job_arguments(jobs.JOBS[command[0]], flags) == {"similarity": Similarity(4, 0.9)}
+
+
 def test_a_corpus_job_runs_from_the_command_line(spark, small_shop, capsys):
     main(["benchmark_contamination", small_shop, "--error-rate", "0.1"], jobs.JOBS)
     assert "contaminated" in capsys.readouterr().out

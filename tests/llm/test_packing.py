@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,6 +39,21 @@ def test_ids_are_the_librarys_also_when_remembered_words_are_evicted(name, monke
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+@pytest.fixture(scope="module")
+def encoder_and_library():
+    library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    return Encoder(library.to_str()), library
+
+
+@settings(max_examples=500)
+@given(st.lists(st.text("aJsTÉªß\u030c .,!#'<|1\n\u00a0", max_size=30) | st.text(), min_size=1))
+def test_encoding_by_word_never_changes_an_id(encoder_and_library, texts):
+    encoder, library = encoder_and_library
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    ids, counts = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 @given(st.lists(st.integers(1, 13)))
 def test_each_piece_goes_to_the_tightest_window(lengths):
     windows, room = OpenWindows(13), []
