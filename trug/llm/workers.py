@@ -23,6 +23,10 @@ from trug.sources.scratch import scratch_folder
 SLICE_BYTES = 1 << 20
 ROWS_AT_ONCE = 256
 
+# Both the JVM and Python buffer each Arrow batch. This is its size unless the session sets one.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, object]
 PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 
@@ -41,7 +45,7 @@ def with_text_columns(
 
     Only the text goes to Python and nothing is shuffled.
     """
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -77,7 +81,7 @@ def map_texts(
 
 def map_batches(rows: DataFrame, compute: PartitionFunction, schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each partition. Columns that it omits are null."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +105,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this library, unless it was submitted as an archive already."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _shipped_to or not package.is_dir():
