@@ -17,8 +17,8 @@ from trug.llm.logistic import sigmoid
 _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-6
 
-# The fit starts as if each vote were wrong with this probability, whatever the others say.
-_FIRST_ERROR_RATE = 0.6
+# A fit starts as if each vote were wrong with one of these probabilities, and the best fit wins.
+_FIRST_ERROR_RATES = (0.01, 0.6)
 
 # A voter's rate given its parent's vote is drawn towards its overall rate by so many documents.
 _SHRINKAGE = 2.0
@@ -81,14 +81,9 @@ class LabelModel:
         weights = counts.astype(float)
         if known.any():
             weights[~known] *= min(1, weights[known].sum() / max(1, weights[~known].sum()))
-        beliefs = np.where(known, labels, 1 - _FIRST_ERROR_RATE ** votes.sum(axis=1))
-        model = cls._given(votes, weights * known if known.any() else weights, beliefs)
-        for _ in range(_MAX_ITERATIONS):
-            earlier, beliefs = beliefs, np.where(known, labels, model.posterior(votes))
-            model = cls._given(votes, weights, beliefs)
-            if np.allclose(beliefs, earlier, rtol=0, atol=_TOLERANCE):
-                break
-        return model
+        starts = [1 - error_rate ** votes.sum(axis=1) for error_rate in _FIRST_ERROR_RATES]
+        fits = [cls._converged(votes, weights, labels, start) for start in starts]
+        return max(fits, key=lambda model: model._merit(votes, weights))
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -100,6 +95,27 @@ class LabelModel:
         """The probability of the positive class for each pattern of votes."""
         return sigmoid(self.positive.log_joint(votes) - self.negative.log_joint(votes))
 
+    def _merit(self, votes: np.ndarray, weights: np.ndarray) -> float:
+        """The log likelihood, less the Bayesian criterion's price of each dependency."""
+        trees = self.negative, self.positive
+        dependencies = sum(np.count_nonzero(np.diff(tree.given_parent)) for tree in trees)
+        likelihood = weights @ np.logaddexp(*[tree.log_joint(votes) for tree in trees])
+        return likelihood - dependencies * np.log(weights.sum() + 1) / 2
+
+    @classmethod
+    def _converged(
+        cls, votes: np.ndarray, weights: np.ndarray, labels: np.ndarray, start: np.ndarray
+    ) -> LabelModel:
+        known = ~np.isnan(labels)
+        beliefs = np.where(known, labels, start)
+        model = cls._given(votes, weights * known if known.any() else weights, beliefs)
+        for _ in range(_MAX_ITERATIONS):
+            earlier, beliefs = beliefs, np.where(known, labels, model.posterior(votes))
+            model = cls._given(votes, weights, beliefs)
+            if np.allclose(beliefs, earlier, rtol=0, atol=_TOLERANCE):
+                break
+        return model
+
     @classmethod
     def _given(cls, votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray) -> LabelModel:
         shares = 1 - beliefs, beliefs
