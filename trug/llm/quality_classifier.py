@@ -20,6 +20,7 @@ from trug.llm.examples import SampleBound, labelled_examples
 from trug.llm.logistic import fit_logistic, sigmoid
 from trug.llm.words import Words, window_hashes
 from trug.llm.workers import Columns, with_text_columns
+from trug.sources.scratch import scratch_scope
 
 WORD_NGRAMS = (1, 2)
 SHAPE_NGRAMS = (1, 2, 3, 4)
@@ -42,6 +43,7 @@ class QualityClassifier:
     bias: float
 
     @classmethod
+    @scratch_scope()
     def fit(
         cls,
         docs: DataFrame,

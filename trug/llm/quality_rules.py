@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from trug.llm.examples import SampleBound, labelled_examples
 from trug.llm.text_statistics import SHARES, share, with_statistics
+from trug.sources.scratch import scratch_scope
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -49,6 +50,7 @@ class DecisionList:
     rules: tuple[Rule, ...]
 
     @classmethod
+    @scratch_scope()
     def fit(
         cls,
         docs: DataFrame,

@@ -26,7 +26,7 @@ from trug.llm.logistic import fit_logistic, sigmoid
 from trug.llm.toxicity_voters import Voters
 from trug.llm.words import Words
 from trug.llm.workers import Columns, with_text_columns
-from trug.sources.scratch import materialize
+from trug.sources.scratch import materialize, scratch_scope
 
 # Each mined lexicon is blind to another part of the labels, so that their mistakes differ.
 MINED_LEXICONS = 4
@@ -45,6 +45,7 @@ class ToxicityClassifier:
     label_model: LabelModel
 
     @classmethod
+    @scratch_scope()
     def fit(
         cls,
         docs: DataFrame,
