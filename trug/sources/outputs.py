@@ -53,7 +53,7 @@ class Table:
             return outputs.spark.read.schema(schema).parquet(oldest, *later)
         schema = schema.add("_commit", "long").add("_removed", "boolean")
         wanted = [] if keys_of is None else [key for key in self.keys if key in keys_of.columns]
-        is_near = key_ranges(keys_of, self.keys[0]) if wanted else None
+        is_near = None if keys_of is None else key_ranges(keys_of, self.keys[0])
 
         def load(*folders: str) -> DataFrame:
             rows = outputs.spark.read.schema(schema).parquet(*folders)
