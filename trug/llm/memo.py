@@ -3,7 +3,7 @@
 from collections.abc import Callable, Hashable, Sequence
 
 # About 150 bytes of a worker's memory go to each entry.
-MAX_ENTRIES = 600_000
+MAX_ENTRIES = 450_000
 MAX_RESULT_BYTES = 128
 
 

@@ -49,12 +49,14 @@ def with_text_columns(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def compute_batch(texts: pa.Array) -> pa.Array:
-        batches = [_batch(compute(texts[part]), arrow_schema) for part in _slices(texts)]
-        return pa.Table.from_batches(batches, arrow_schema).to_struct_array().combine_chunks()
+    def compute_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _return_free_memory()
+        for texts in batches:
+            parts = [_batch(compute(texts[part]), arrow_schema) for part in _slices(texts)]
+            yield pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 
     # A filter on the result would otherwise be pushed down as a second call of the function.
-    once = F.arrow_udf(compute_batch, fields).asNondeterministic()
+    once = F.arrow_udf(compute_partition, fields).asNondeterministic()
     result = unused_name(docs, "result")
     computed = docs.withColumn(result, once(text_of()))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
@@ -85,7 +87,9 @@ def map_batches(rows: DataFrame, compute: PartitionFunction, schema: str) -> Dat
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, arrow_schema) for columns in compute(batches))
+        _return_free_memory()
+        yield from (_batch(columns, arrow_schema) for columns in compute(batches))
+        _return_free_memory()
 
     return rows.mapInArrow(compute_partition, schema)
 
@@ -128,6 +132,12 @@ def _ship_package(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and each allocator would keep the peak of every operator they ran."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
 def _slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     bytes_before = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     starts = run_starts(bytes_before // slice_bytes).tolist()
