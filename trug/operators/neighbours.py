@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trug.operators.ranking import numbered, top_k
+from trug.operators.skew import sketched_join
 from trug.sources.scratch import materialize
 
 ORDERINGS = 8
@@ -40,7 +41,7 @@ def nearest_customers(profiles: DataFrame, places: int, orderings: int = ORDERIN
 
     others = F.filter("ranked", lambda one: one["lookalike"] != F.col("customer"))
     return (
-        profiles.join(_ranked_customers(points, matches), "slots")
+        sketched_join(profiles, _ranked_customers(points, matches), "slots", F.col("customer"))
         .select("customer", F.posexplode(F.slice(others, 1, places)).alias("position", "other"))
         .select(
             "customer",

@@ -54,6 +54,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a model-sized table, failing rather than fetching more than ``limit`` rows."""
     collected = rows.take(limit + 1)
