@@ -1,24 +1,11 @@
 """The joins and samples that the operators share."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, label_table
 from tests.sql import rows
 from trug.llm.examples import SampleBound, labelled_examples
-from trug.llm.joins import among_ids, salted_join
-from trug.sources.tables import local_table
-
-
-def test_a_hot_key_and_null_are_spread_without_adaptive_execution(spark, configure):
-    configure("spark.sql.adaptive.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    key = F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END")
-    facts = spark.range(3000).withColumn("key", key)
-    table = local_table(spark, [(-1, 1000), (1, 1)], "key LONG, weight LONG")
-    joined = salted_join(facts, table, "key", "weight", F.col("id"))
-    assert rows(joined) == rows(facts.join(table, "key", "left"))
-    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
+from trug.llm.joins import among_ids
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])

@@ -87,7 +87,7 @@ def test_similar_sets_meet_whichever_shingles_are_frequent(threshold, frequent_f
 
 
 def test_groups_cut_into_blocks_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr("trug.llm.joins.MIN_HOT_ROWS", 10)
+    monkeypatch.setattr("trug.operators.skew.MIN_HOT_ROWS", 10)
     texts = families(1) + ODD_TEXTS * 2
     sets = [shingles(text, 3) for text in texts]
     links = all_links(sets, 0.8)

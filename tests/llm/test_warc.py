@@ -75,7 +75,7 @@ def test_other_writers_conventions_are_read():
 @pytest.mark.parametrize(("compress", "broadcast_bytes"), [(True, 1 << 20), (False, -1)])
 def test_pages_round_trip_with_revisits(spark, tmp_path, monkeypatch, compress, broadcast_bytes):
     monkeypatch.setattr("trug.llm.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr("trug.llm.joins.MIN_HOT_ROWS", 2)
+    monkeypatch.setattr("trug.operators.skew.MIN_HOT_ROWS", 2)
     large, small, huge = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\n" * 400_000
     cases = [
         (5, "http://a/", large, "revisit", "3"),

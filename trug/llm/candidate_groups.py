@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trug.llm.arrays import KeyIndex, combine, offsets_of, owners_of, ranges, run_starts
-from trug.llm.joins import salted_join
 from trug.llm.shingles import Similarity, shingle_sets
 from trug.llm.workers import Columns, map_texts
+from trug.operators.skew import salted_join
 from trug.sources.scratch import materialize
 
 # A frequent shingle has at least 1 / MAX_FREQUENT of all repeats, which bounds their number.

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from trug.llm.arrays import KeyIndex, offsets_of, owners_of, ranges, tally
 from trug.llm.words import Words, window_hashes
-from trug.llm.workers import Columns, keep_if, text_of, unused_name, with_text_columns
+from trug.llm.workers import Columns, keep_if, text_of, with_text_columns
+from trug.operators.relational import unused_name
 from trug.sources.scratch import materialize
 
 ERROR_RATE = 0.2

@@ -28,10 +28,11 @@ from xxhash import xxh3_128_digest
 from trug.llm.arrays import run_starts
 from trug.llm.candidate_groups import FrequentShingles, candidate_groups
 from trug.llm.components import lowest_reachable
-from trug.llm.joins import among_ids, salted_join
+from trug.llm.joins import among_ids
 from trug.llm.set_trie import similar_sets
 from trug.llm.shingles import Similarity, shingle_sets
 from trug.llm.workers import ROWS_AT_ONCE, Columns, map_batches, map_texts, rows_of
+from trug.operators.skew import salted_join
 from trug.sources.scratch import materialize
 
 # A block holds about so many shingles. Small sets are charged more, to bound their number too.

@@ -3,16 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trug.llm.workers import unused_name
+from trug.operators.relational import unused_name
+from trug.operators.skew import salted_join
 from trug.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_VALUE = 16
 
-# Up to this many of the heaviest keys are spread, so no other key holds over 1% of the rows.
-HOT_KEYS = 100
-MIN_HOT_ROWS = 200
-
 
 def among_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """Semi or anti join on ``doc_id``. Texts are shuffled only if the ids are too many to share."""
@@ -29,25 +26,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: Col
     return salted_join(rows, table, key, weight, spread)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, weight: str, spread: Column
-) -> DataFrame:
-    """Left join a stored table with one row per key, whose ``weight`` counts the key's rows.
-
-    Rows with one of the heaviest keys, or with none, are dealt over all partitions by the value
-    of ``spread``, and the table's row for such a key is repeated to meet them.
-    """
-    heaviest = table.where(F.col(weight) >= MIN_HOT_ROWS).orderBy(F.desc(weight)).limit(HOT_KEYS)
-    hashes = [row[0] for row in heaviest.select(F.xxhash64(key)).collect()]
-    is_hot = F.col(key).isNull() | F.xxhash64(key).isin(hashes)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = unused_name(rows, unused_name(table, "salt"))
-    dealt = rows.withColumn(salt, F.when(is_hot, F.pmod(F.hash(spread), salts)).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(repeated, [key, salt], "left").drop(salt)
-
-
 def is_small(table: DataFrame) -> bool:
     """Whether a stored table is measured to fit ``MAX_BROADCAST_BYTES`` in memory."""
     content = F.concat_ws("", *[F.col(name).cast("string") for name in table.columns])

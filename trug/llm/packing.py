@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from trug.llm.arrays import offsets_of, owners_of, ranges
 from trug.llm.encoding import ID_TYPE, Encoder
-from trug.llm.workers import Columns, map_batches, map_texts, unused_name
+from trug.llm.workers import Columns, map_batches, map_texts
+from trug.operators.relational import unused_name
 from trug.sources.scratch import materialize
 
 # A shard wastes about half a window more than packing all pieces together would.
