@@ -3,8 +3,9 @@
 All counts are exact and cover every training text. The vocabulary, which grows with the corpus,
 stays a distributed table. The ``suffix_tree`` of frequent sequences is counted a level at a time
 and broadcast: no level can have more than ``1 / min_share`` entries. A text's frequent words are
-scored in the tree, and its rare words, none of which is a hot key, by a join with the vocabulary.
-Words are identified by 64-bit hashes.
+scored in the tree, and its rare words by a join with the vocabulary. That join is salted, since a
+word that was rare in training may fill the texts to be scored. Words are identified by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from trug.llm.counting import count_keys
 from trug.llm.suffix_tree import END, SuffixTree
 from trug.llm.words import Words
 from trug.llm.workers import Columns, with_text_columns
+from trug.operators.skew import sketched_join
 from trug.sources.scratch import materialize
 
 # Counts are added up in one shard for about this much training text.
@@ -105,9 +107,9 @@ class LanguageModel:
         schema = "n_tokens LONG, base_score DOUBLE, score DOUBLE, n_rare LONG, rare ARRAY<LONG>"
         walked = with_text_columns(docs.select("doc_id", "text"), walk, schema).drop("text")
         walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
+        occurrences = walked.select("row", F.explode("rare").alias("key"))
         rare_words = (
-            walked.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary, "key")
+            sketched_join(occurrences, self.vocabulary, "key", F.col("row"))
             .groupBy("row")
             .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1)).alias("weight"))
         )
