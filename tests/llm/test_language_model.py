@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -96,6 +97,16 @@ def test_only_contexts_that_change_the_prediction_become_states(spark, trained):
     assert [row.n_tokens for row in empty] == [1, 1]
 
 
+def test_a_word_that_was_rare_in_training_may_fill_the_scored_texts(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    model = LanguageModel.fit(documents(spark, ["seldom"]), TreeShape(max_depth=0))
+    scored = model.score(documents(spark, ["seldom " * 50 + "never"] * 40))
+    scored.explain()
+    assert re.search(r"hashpartitioning\(key#\d+L, salt", capsys.readouterr().out)
+    score = pytest.approx(51 * math.log10(2 / 5) + math.log10(1 / 5))
+    assert scored.drop("doc_id").collect() == [(52, 51, score, score)] * 40
+
+
 def test_a_model_of_nothing_scores_everything_zero(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.score(documents(spark, ["a b"])).collect() == [(0, 3, 0, 0.0, 0.0)]
