@@ -107,6 +107,26 @@ def test_a_word_that_was_rare_in_training_may_fill_the_scored_texts(spark, confi
     assert scored.drop("doc_id").collect() == [(52, 51, score, score)] * 40
 
 
+def test_a_phrase_seen_four_times_is_learned_among_millions_of_tokens(spark):
+    filler = spark.range(500, numPartitions=2).select(F.repeat(F.lit("a "), 10_000).alias("text"))
+    phrase = documents(spark, ["red fox runs home"] * 4)
+    model = LanguageModel.fit(filler.union(phrase.select("text")))
+    row = model.score(phrase).first()
+    assert model.tokens > 5_000_000 and row.score > row.base_score + 20
+
+
+@pytest.mark.parametrize("room", [0, 25])
+def test_scores_are_the_same_when_the_model_outgrows_its_broadcasts(spark, monkeypatch, room):
+    monkeypatch.setattr("trug.llm.key_filter.MAX_BROADCAST_BYTES", 8)
+    training, texts = phrases(1, 150) + ODD_TEXTS * 4, phrases(2, 40) + ODD_TEXTS
+    model, plain = LanguageModel.fit(documents(spark, training), SHAPE), PlainTree(training)
+    scored = model.score(documents(spark, texts), broadcast_entries=room).orderBy("doc_id")
+    expected = [
+        sum(math.log10(plain.probability(*step)) for step in plain.steps(text)) for text in texts
+    ]
+    assert [row.score for row in scored.collect()] == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_model_of_nothing_scores_everything_zero(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.score(documents(spark, ["a b"])).collect() == [(0, 3, 0, 0.0, 0.0)]

@@ -48,6 +48,63 @@ def count_keys(
     return partial_counts.groupBy("shard").applyInArrow(add_up, "key LONG, count LONG")
 
 
+def count_pairs(
+    docs: DataFrame,
+    pairs_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+    shards: int,
+    min_count: int = 1,
+) -> DataFrame:
+    """As ``count_keys``, for pairs: ``first``, ``second``, their combined ``key`` and ``count``."""
+
+    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        waiting = []
+        for batch in batches:
+            waiting.append(pairs_of(batch["text"]))
+            if sum(len(first) for first, _ in waiting) >= _KEYS_AT_ONCE:
+                yield _pairs_by_shard(*map(np.concatenate, zip(*waiting)), shards)
+                waiting = []
+        if waiting:
+            yield _pairs_by_shard(*map(np.concatenate, zip(*waiting)), shards)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.empty(0, np.int64)] * 3
+        for batch in batches:
+            more = [flat_lists(batch[name])[0] for name in ("firsts", "seconds", "counts")]
+            sums = _pair_sums(*map(np.concatenate, zip(sums, more)))
+        kept = sums[-1] >= min_count
+        first, second, counts = (values[kept] for values in sums)
+        keys = combine(first, second)
+        yield pa.record_batch({"first": first, "second": second, "key": keys, "count": counts})
+
+    schema = "shard INT, firsts ARRAY<LONG>, seconds ARRAY<LONG>, counts ARRAY<INT>"
+    partial_counts = map_texts(docs.select("text"), count_locally, schema)
+    by_shard = partial_counts.repartitionById(shards, "shard").groupBy("shard")
+    return by_shard.applyInArrow(add_up, "first LONG, second LONG, key LONG, count LONG")
+
+
+def _pair_sums(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    keys = combine(first, second)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    distinct = order[starts]
+    return [first[distinct], second[distinct], np.add.reduceat(counts[order], starts)]
+
+
+def _pairs_by_shard(first: np.ndarray, second: np.ndarray, shards: int) -> Columns:
+    first, second, counts = _pair_sums(first, second, np.ones(len(first), np.int32))
+    numbers = (combine(first, second) % shards).astype(np.min_scalar_type(shards))
+    # Runs of equal values compress well in the shuffle.
+    order = np.argsort(first)
+    order = order[np.argsort(numbers[order], kind="stable")]
+    filled, lengths = tally(numbers)
+    return {
+        "shard": filled,
+        "firsts": list_array(first[order], lengths),
+        "seconds": list_array(second[order], lengths),
+        "counts": list_array(counts[order], lengths),
+    }
+
+
 def _by_shard(occurrences: np.ndarray, shards: int) -> Columns:
     keys, counts = tally(occurrences)
     numbers = (combine(keys, 0) % shards).astype(np.min_scalar_type(shards))

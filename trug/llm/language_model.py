@@ -1,60 +1,71 @@
 """Scoring texts by a variable-order language model that is trained on the whole corpus.
 
-All counts are exact and cover every training text. The vocabulary, which grows with the corpus,
-stays a distributed table. The ``suffix_tree`` of frequent sequences is counted a level at a time
-and broadcast: no level can have more than ``1 / min_share`` entries. A text's frequent words are
-scored in the tree, and its rare words by a join with the vocabulary. That join is salted, since a
-word that was rare in training may fill the texts to be scored. Words are identified by 64-bit
-hashes.
+All counts are exact and cover every training text. The vocabulary and the ``suffix_tree``, which
+is counted a level at a time, grow with the corpus and stay distributed tables. A text's score is a
+sum over its words and sequences. The commonest of those are looked up in a bounded broadcast, and
+all others by a join. That join is salted, since what was rare in training may fill the texts to be
+scored. Words and sequences are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trug.llm.arrays import list_array
-from trug.llm.counting import count_keys
-from trug.llm.suffix_tree import END, SuffixTree
+from trug.llm.arrays import KeyIndex, list_array, owners_of
+from trug.llm.counting import count_keys, count_pairs
+from trug.llm.key_filter import KeyFilter
+from trug.llm.suffix_tree import BEGIN, END, SuffixTree, extensions, windows
 from trug.llm.words import Words
 from trug.llm.workers import Columns, with_text_columns
 from trug.operators.skew import sketched_join
 from trug.sources.scratch import materialize
+from trug.sources.tables import local_table
+
+# Scoring broadcasts at most so many of a model's entries. Which ones never changes a score.
+BROADCAST_ENTRIES = 1 << 20
 
 # Counts are added up in one shard for about this much training text.
 _SHARD_BYTES = 8 << 20
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class TreeShape:
     """Which contexts a model may have, and how much it trusts them.
 
-    A sequence is frequent if it occurs ``min_count`` times and makes up ``min_share`` of the
-    tokens. ``smoothing`` is the number of observations that a context's suffix counts for.
+    A sequence is frequent if it occurs ``min_count`` times, in a corpus of any size. ``smoothing``
+    is the number of observations that a context's suffix counts for.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 4
     smoothing: float = 4.0
 
     def __post_init__(self):
-        if self.max_depth < 0 or min(self.min_share, self.min_count, self.smoothing) <= 0:
+        if self.max_depth < 0 or min(self.min_count, self.smoothing) <= 0:
             raise ValueError("the depth must not be negative, and the other settings positive")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model of tokens: the words of a text with A to Z in lower case, and then one end."""
+    """A model of tokens: the words of a text with A to Z in lower case, and then one end.
+
+    ``entries`` has a row for each ``key`` that bears on a score: its training ``count``, its
+    ``gain`` in the tree, and its ``base``, which is ``log10(count + 1)`` for a token and else 0.
+    """
 
-    vocabulary: DataFrame
+    entries: DataFrame
     tokens: int
     distinct_tokens: int
     tree: SuffixTree
@@ -62,28 +73,36 @@ class LanguageModel:
     @classmethod
     def fit(cls, docs: DataFrame, shape: TreeShape = TreeShape()) -> LanguageModel:
         """Learn from every row's whole ``text``. A null or empty one is just the end token."""
-        context = docs.sparkSession.sparkContext
+        spark, context = docs.sparkSession, docs.sparkSession.sparkContext
         texts, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         shards = max(context.defaultParallelism, math.ceil((size or 0) / _SHARD_BYTES))
         vocabulary = materialize(count_keys(docs, lambda part: Words.lowered(part).hashes, shards))
         distinct_words, words = vocabulary.agg(F.count("*"), F.sum("count")).first()
         tokens, distinct = (words or 0) + texts, distinct_words + bool(texts)
 
-        least = max(shape.min_count, math.ceil(shape.min_share * tokens))
-        symbols, counts = _collected(vocabulary.where(F.col("count") >= least))
-        symbols, counts = np.append(END, symbols), np.append(texts, counts)
-        tree = SuffixTree.root(symbols, counts, texts, tokens + distinct + 1)
+        marks = local_table(spark, [(int(BEGIN), texts), (int(END), texts)], "key LONG, count LONG")
+        symbols, count = vocabulary.unionByName(marks), F.col("count")
+        tree = SuffixTree.root(symbols.where(count >= shape.min_count), tokens + distinct + 1)
         # Each probability that a state adds must earn its price by the Bayesian criterion.
         evidence = math.log(tokens + 1)
-        for _ in range(shape.max_depth):
-            extensions = partial(_extensions, context.broadcast(tree))
-            keys, counts = _collected(count_keys(docs, extensions, shards, least))
-            if not len(keys):
+        for depth in range(1, shape.max_depth + 1):
+            candidates = partial(_extensions, depth, context.broadcast(tree.levels[-1].keys))
+            frequent = count_pairs(docs, candidates, shards, shape.min_count)
+            with _short_lived_shuffles(spark):
+                tree = tree.deepened(frequent, shape.smoothing, evidence)
+            if len(tree.levels) == depth:
                 break
-            tree = tree.deepened(keys, counts, shape.smoothing, evidence)
-        return cls(vocabulary, tokens, distinct, tree)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+        base = F.when(F.col("key") != int(BEGIN), F.log10(count + 1)).otherwise(0.0)
+        parts = symbols.withColumns({"base": base, "gain": F.lit(0.0)})
+        for gains in tree.gains():
+            parts = parts.unionByName(gains.withColumn("base", F.lit(0.0)))
+        entries = parts.groupBy("key").agg(
+            F.max(count).alias("count"), F.sum("base").alias("base"), F.sum("gain").alias("gain")
+        )
+        return cls(materialize(entries), tokens, distinct, tree)
+
+    def score(self, docs: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         Both scores are log10 probabilities of the whole text: the base by add-one token counts,
@@ -91,45 +110,88 @@ class LanguageModel:
         context. A null or empty text is one token. Rows with null or repeated ids are scored
         like any other, and other columns are ignored. A model of no texts scores everything 0.
         """
-        tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-
-        def walk(texts: pa.Array) -> Columns:
-            words = Words.lowered(texts)
-            base, score, rare, rare_counts = tree.value.score(words.hashes, words.lengths)
-            return {
-                "n_tokens": words.lengths + 1,
-                "base_score": base,
-                "score": score,
-                "n_rare": rare_counts,
-                "rare": list_array(rare, rare_counts),
-            }
-
-        schema = "n_tokens LONG, base_score DOUBLE, score DOUBLE, n_rare LONG, rare ARRAY<LONG>"
+        context = docs.sparkSession.sparkContext
+        is_rare = F.col("count") <= _highest_rare_count(self.entries, broadcast_entries)
+        listed = context.broadcast(KeyFilter.of(self.entries, bits_per_key=16))
+        common = context.broadcast(_collected(self.entries.where(~is_rare)))
+        walk = partial(_walk, len(self.tree.levels), listed, common)
+
+        schema = "n_tokens LONG, n_known LONG, base DOUBLE, gain DOUBLE, rare ARRAY<LONG>"
         walked = with_text_columns(docs.select("doc_id", "text"), walk, schema).drop("text")
         walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
         occurrences = walked.select("row", F.explode("rare").alias("key"))
-        rare_words = (
-            sketched_join(occurrences, self.vocabulary, "key", F.col("row"))
+        rare_sums = (
+            sketched_join(occurrences, self.entries.where(is_rare), "key", F.col("row"))
             .groupBy("row")
-            .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1)).alias("weight"))
+            .agg(
+                F.count_if(F.col("base") > 0).alias("rare_n_known"),
+                F.sum("base").alias("rare_base"),
+                F.sum("gain").alias("rare_gain"),
+            )
+        )
+        known, base, gain = (
+            F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
+            for name in ("n_known", "base", "gain")
         )
-        mass = self.tokens + self.distinct_tokens + 1
-        rare_score = F.coalesce("weight", F.lit(0.0)) - F.col("n_rare") * math.log10(mass)
-        known = F.col("n_tokens") - F.col("n_rare") + F.coalesce("seen", F.lit(0))
-        return walked.join(rare_words, "row", "left").select(
+        base_score = base - F.col("n_tokens") * math.log10(self.tokens + self.distinct_tokens + 1)
+        return walked.join(rare_sums, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (known if self.tokens else F.lit(0).cast("long")).alias("n_known"),
-            (F.col("base_score") + rare_score).alias("base_score"),
-            (F.col("score") + rare_score).alias("score"),
+            known.alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + gain).alias("score"),
         )
 
 
-def _extensions(tree: Broadcast, texts: pa.Array) -> np.ndarray:
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
+def _extensions(depth: int, frequent: Broadcast, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.lowered(texts)
-    return tree.value.extensions(words.hashes, words.lengths)
+    return extensions(words.hashes, words.lengths, depth, frequent.value)
 
 
-def _collected(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _walk(longest: int, listed: Broadcast, common: Broadcast, texts: pa.Array) -> Columns:
+    """Per text, the sums over its common entries, and the keys that may be rare ones."""
+    words = Words.lowered(texts)
+    index, bases, gains = common.value
+    keys, starts = [], []
+    for sequences, within in windows(words.hashes, words.lengths, longest):
+        starts.append(np.flatnonzero(within & listed.value.passes(sequences)))
+        keys.append(sequences[starts[-1]])
+    keys, rows = np.concatenate(keys), owners_of(words.lengths + 2)[np.concatenate(starts)]
+    found = index.find(keys)
+    is_rare = found < 0
+    found, common_rows, rare_rows = found[~is_rare], rows[~is_rare], rows[is_rare]
+    return {
+        "n_tokens": words.lengths + 1,
+        "n_known": np.bincount(common_rows[bases[found] > 0], minlength=len(texts)),
+        "base": np.bincount(common_rows, bases[found], len(texts)),
+        "gain": np.bincount(common_rows, gains[found], len(texts)),
+        "rare": list_array(
+            keys[is_rare][np.argsort(rare_rows, kind="stable")],
+            np.bincount(rare_rows, minlength=len(texts)),
+        ),
+    }
+
+
+def _highest_rare_count(entries: DataFrame, room: int) -> int:
+    """The count above which there are at most ``room`` entries, or -1 if there is room for all."""
+    for count, size in sorted(entries.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return count
+    return -1
+
+
+def _collected(entries: DataFrame) -> tuple[KeyIndex, np.ndarray, np.ndarray]:
+    keys, bases, gains = entries.select("key", "base", "gain").toArrow().columns
+    return KeyIndex(keys.to_numpy()), bases.to_numpy(), gains.to_numpy()

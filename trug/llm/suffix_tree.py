@@ -1,19 +1,30 @@
-"""A probabilistic suffix tree over words, held as one table of arrays per depth.
+"""A probabilistic suffix tree over words, held as distributed tables for each depth.
 
 After Ron, Singer and Tishby, "The power of amnesia" (1996). A context is a state of its own only
 if the words after it diverge significantly from those after its suffix. A state gives each of its
 frequent next words a probability that is smoothed towards the suffix's, and shares what is left
 among all other words in the suffix's proportions. So every distribution sums to 1.
+
+The key of a symbol is its hash. That of a longer sequence combines the keys of its context, which
+lacks the last symbol, and of its suffix, which lacks the first.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from contextvars import copy_context
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from trug.llm.arrays import KeyIndex, offsets_of
+from trug.llm.arrays import combine, offsets_of
+from trug.llm.key_filter import KeyFilter
+from trug.operators.skew import salted_join
+from trug.sources.scratch import materialize, scratch_scope
 
 # The hashes of the marks around a text. No word is white space, so none can equal them.
 BEGIN, END = np.array([xxh3_64_intdigest(mark) for mark in (b"\t", b"\n")], np.uint64).view("i8")
@@ -23,117 +34,120 @@ _LEAST_MASS = 1e-15
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent sequences of one length: a context of the level above, then a symbol."""
+    """The frequent ``sequences`` of one length, and the ``states`` among their contexts.
+
+    A sequence has a ``key``, a ``count`` and the ``probability`` of its last symbol after the rest.
+    """
 
-    keys: KeyIndex
-    counts: np.ndarray
-    suffixes: np.ndarray
-    log_probabilities: np.ndarray
-    log_backoffs: np.ndarray
-    is_state: np.ndarray
+    sequences: DataFrame
+    states: DataFrame | None = None
+
+    @cached_property
+    def keys(self) -> KeyFilter:
+        return KeyFilter.of(self.sequences, bits_per_key=8)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Level 0 has the frequent symbols, from ``BEGIN`` on; level ``d`` has contexts of ``d``.
-
-    ``suffixes`` locates each sequence without its first symbol in the level above. ``is_state``
-    and ``log_backoffs`` have an entry for each context.
-    """
+    """Level 0 has the frequent symbols; level ``d`` has contexts of ``d``."""
 
     levels: tuple[Level, ...]
 
     @classmethod
-    def root(cls, symbols: np.ndarray, counts: np.ndarray, texts: int, mass: int) -> SuffixTree:
+    def root(cls, symbols: DataFrame, mass: int) -> SuffixTree:
         """The tree without contexts, in which a symbol has probability ``(count + 1) / mass``."""
-        symbols, counts = np.append(BEGIN, symbols), np.append(texts, counts)
-        unused = np.empty(0)
-        log_probabilities = np.log10((counts + 1) / mass)
-        return cls((Level(KeyIndex(symbols), counts, unused, log_probabilities, unused, unused),))
+        return cls((Level(symbols.withColumn("probability", (F.col("count") + 1) / mass)),))
 
     @property
     def state_counts(self) -> list[int]:
         """The number of retained contexts of 1, 2, ... symbols."""
-        return [int(level.is_state.sum()) for level in self.levels[1:]]
+        return [level.states.count() for level in self.levels[1:]]
 
-    def extensions(self, hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The keys of the next level's candidates: sequences whose two ends are both frequent."""
-        found = self._locate(_marked(hashes, lengths))
-        return self._longer(found[-1], found[0])[1]
-
-    def deepened(
-        self, keys: np.ndarray, counts: np.ndarray, smoothing: float, evidence: float
-    ) -> SuffixTree:
-        """Add a level, given the frequent ones among the keys of ``extensions``.
+    def deepened(self, frequent: DataFrame, smoothing: float, evidence: float) -> SuffixTree:
+        """Add a level, given the counts of the frequent ``extensions``, unless there are none.
 
         A context is retained if its likelihood ratio statistic, twice its count times its
         Kullback-Leibler divergence from its suffix, is above ``evidence`` per next symbol.
         """
-        above, width = self.levels[-1], len(self.levels[0].keys)
-        contexts, symbols = np.divmod(keys, width)
-        suffixes = symbols
-        if len(self.levels) > 1:
-            suffixes = above.keys.find(above.suffixes[contexts] * width + symbols)
-        inherited = 10 ** above.log_probabilities[suffixes]
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values, len(above.counts))
-
-        totals = above.counts.clip(1)
-        other_counts = above.counts - per_context(counts)
-        other_inherited = (1 - per_context(inherited)).clip(_LEAST_MASS)
-        divergence = per_context(counts * np.log(counts / totals[contexts] / inherited))
-        divergence = divergence + other_counts * np.log(
-            other_counts.clip(1) / totals / other_inherited
-        )
-        next_symbols = np.bincount(contexts, minlength=len(totals))
-        is_state = (next_symbols > 0) & (2 * divergence > evidence * next_symbols)
-
-        smoothed = (counts + smoothing * inherited) / (totals[contexts] + smoothing)
-        other_smoothed = (other_counts + smoothing * other_inherited) / (totals + smoothing)
-        level = Level(
-            KeyIndex(keys),
-            counts,
-            suffixes,
-            np.log10(np.where(is_state[contexts], smoothed, inherited)),
-            np.where(is_state, np.log10(other_smoothed / other_inherited), 0),
-            is_state,
-        )
-        return replace(self, levels=(*self.levels, level))
-
-    def score(self, hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per text, its log10 probability at the root and at the longest states, and rare words.
-
-        Both sums leave out the root's probability of each word that is too rare to be in the
-        tree. Those words are returned end to end, along with their number in each text.
+        above = self.levels[-1].sequences
+        key, count, total, inherited = map(F.col, ("key", "count", "total", "inherited"))
+        frequent = frequent.withColumnsRenamed({"first": "context", "second": "suffix"})
+        suffixes = above.selectExpr("key AS suffix", "count AS total", "probability AS inherited")
+        joined = salted_join(frequent, suffixes, "suffix", "total", key)
+        # The level's own tables are stored in the caller's scope, so they outlast this one.
+        caller = copy_context()
+        with scratch_scope():
+            sequences = materialize(joined.select(key, "context", count, inherited))
+            if sequences.isEmpty():
+                return self
+            contexts = above.select(key.alias("context"), count.alias("total"))
+            states = caller.run(materialize, _states(sequences, contexts, smoothing, evidence))
+            # This is null unless the context is a state.
+            smoothed = (count + smoothing * inherited) / (total + smoothing)
+            sequences = salted_join(sequences, states, "context", "total", key).select(
+                key,
+                count,
+                F.coalesce(smoothed, inherited).alias("probability"),
+                (F.log10(smoothed / inherited) - F.col("log_backoff")).alias("gain"),
+            )
+            return SuffixTree((*self.levels, Level(caller.run(materialize, sequences), states)))
+
+    def gains(self) -> Iterator[DataFrame]:
+        """Tables of the ``gain`` in log10 probability, over the root's, wherever a ``key`` occurs.
+
+        A state adds its backoff whatever follows it. Followed by one of its frequent next symbols,
+        it also adds what turns that backoff into the symbol's own probability.
         """
-        marked, starts = _marked(hashes, lengths), offsets_of(lengths + 2)[:-1]
-        found = self._locate(marked)
-        is_rare = found[0] < 0
-        at_root = np.where(found[0] > 0, self.levels[0].log_probabilities[found[0]], 0)
-        in_context = at_root.copy()
-        for level, contexts, sequences in zip(self.levels[1:], found, found[1:]):
-            after_context = np.flatnonzero(contexts[:-1] >= 0)
-            in_context[after_context + 1] += level.log_backoffs[contexts[after_context]]
-            listed = np.flatnonzero(sequences >= 0)
-            in_context[listed] = level.log_probabilities[sequences[listed]]
-        sums = [np.add.reduceat(values, starts) for values in (at_root, in_context)]
-        return *sums, marked[is_rare], np.add.reduceat(is_rare, starts, dtype=np.int64)
-
-    def _locate(self, marked: np.ndarray) -> list[np.ndarray]:
-        """For each level, the sequence that ends at each position, or -1."""
-        found = [self.levels[0].keys.find(marked)]
         for level in self.levels[1:]:
-            ends, keys = self._longer(found[-1], found[0])
-            found.append(np.full(len(marked), -1))
-            found[-1][ends] = level.keys.find(keys)
-        return found
-
-    def _longer(self, sequences: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where two known sequences overlap within a text, and the key of their union."""
-        known = sequences >= 0
-        ends = np.flatnonzero(known[:-1] & known[1:] & (symbols[1:] > 0)) + 1
-        return ends, sequences[ends - 1] * len(self.levels[0].keys) + symbols[ends]
+            yield level.states.selectExpr("context AS key", "total AS count", "log_backoff AS gain")
+            yield level.sequences.select("key", "count", "gain").where(F.col("gain").isNotNull())
+
+
+def windows(
+    hashes: np.ndarray, lengths: np.ndarray, longest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``longest`` symbols: the key from each position on, and if it is within one text.
+
+    The positions are those of each text's words between ``BEGIN`` and ``END``.
+    """
+    keys = marked = _marked(hashes, lengths)
+    within = np.ones(len(marked), bool)
+    yield keys, within
+    for last in range(1, longest):
+        keys, within = combine(keys[:-1], keys[1:]), within[:-1] & (marked[last:] != BEGIN)
+        yield keys, within
+
+
+def extensions(
+    hashes: np.ndarray, lengths: np.ndarray, depth: int, frequent: KeyFilter
+) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts and suffixes of a level's candidates: those where both may be frequent."""
+    *_, (keys, within) = windows(hashes, lengths, depth)
+    known = within & frequent.passes(keys)
+    starts = np.flatnonzero(known[:-1] & known[1:] & (keys[1:] != BEGIN))
+    return keys[starts], keys[starts + 1]
+
+
+def _states(
+    sequences: DataFrame, contexts: DataFrame, smoothing: float, evidence: float
+) -> DataFrame:
+    count, total, inherited = map(F.col, ("count", "total", "inherited"))
+    sums = sequences.groupBy("context").agg(
+        F.count("*").alias("next_symbols"),
+        F.sum(count).alias("count"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(count * F.log(count / inherited)).alias("log_ratios"),
+    )
+    other_count = total - count
+    other_inherited = F.greatest(1 - inherited, F.lit(_LEAST_MASS))
+    other_ratio = F.greatest(other_count, F.lit(1)) / total / other_inherited
+    divergence = F.col("log_ratios") - count * F.log(total) + other_count * F.log(other_ratio)
+    other_smoothed = (other_count + smoothing * other_inherited) / (total + smoothing)
+    return (
+        sums.join(contexts, "context")
+        .where(2 * divergence > evidence * F.col("next_symbols"))
+        .select("context", total, F.log10(other_smoothed / other_inherited).alias("log_backoff"))
+    )
 
 
 def _marked(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
