@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, label_table, prose
 from trug.llm.label_model import LabelModel
+from trug.llm.lexicons import candidate_terms
 from trug.llm.toxicity import ToxicityClassifier
 from trug.llm.toxicity_voters import Voters
 
@@ -68,6 +69,13 @@ def test_labels_teach_slang_but_not_the_other_words_of_a_much_copied_text(spark)
     assert scores[101] == scores[102] == min(scores)
 
 
+def test_every_term_that_passes_the_bound_is_a_candidate_however_many_do(spark):
+    words = [f"{number:04d}gruk" for number in range(6000)]
+    docs = documents(spark, [" ".join(words)] * 30 + ["ba de fi"] * 30)
+    examples = docs.withColumn("label", (F.col("doc_id") < 30).cast("int"))
+    assert candidate_terms(examples) == words
+
+
 def test_without_labels_slang_is_learned_from_the_company_it_keeps(spark):
     texts, _ = corpus(1, 600, ["idiot", "moron", "scum", "vile", "damn", *SLANG])
     model = ToxicityClassifier.fit(documents(spark, texts), label_table(spark, []))

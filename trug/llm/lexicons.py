@@ -25,7 +25,6 @@ FULL_WEIGHT_WORDS = 150
 
 # At least this share of a candidate term's load, less two standard errors, is in positive texts.
 MIN_PRECISION_BOUND = 0.3
-MAX_CANDIDATES = 5000
 _STANDARD_ERRORS = 2
 _NEARLY_ALL = 0.95
 
@@ -66,7 +65,7 @@ def term_positions(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.n
 
 
 def candidate_terms(examples: DataFrame) -> list[str]:
-    """The terms most surely tied to a ``label`` between 0 and 1, by their Wilson bound.
+    """All terms of a bounded sample that a Wilson bound ties to a 0-to-1 ``label``, best first.
 
     A word that is repeated in a row counts once, or any stuttered word would look like a signal.
     """
@@ -91,8 +90,9 @@ def candidate_terms(examples: DataFrame) -> list[str]:
     spread = z * F.sqrt(positive * (load - positive) / load + z * z / 4)
     bound = F.round((positive + z * z / 2 - spread) / (load + z * z), 9)
     bounds = counts.groupBy("term").agg(bound.alias("bound"), load.alias("load"))
-    best = bounds.where(F.col("bound") >= MIN_PRECISION_BOUND).orderBy(F.desc("bound"), "term")
-    return _most_specific({row.term: row.load for row in best.limit(MAX_CANDIDATES).collect()})
+    passed = bounds.where(F.col("bound") >= MIN_PRECISION_BOUND).toArrow()
+    passed = passed.sort_by([("bound", "descending"), ("term", "ascending")])
+    return _most_specific(dict(zip(passed["term"].to_pylist(), passed["load"].to_pylist())))
 
 
 def collect_hits(examples: DataFrame, terms: Sequence[str]) -> tuple[Hits, np.ndarray]:
