@@ -42,9 +42,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return decontaminate(docs, Corpus(spark, sf_dir).benchmark)
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences: one row per piece."""
-    return packing_plan(docs)
+def pack(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, sequences_dir: str | None = None
+) -> DataFrame:
+    """Pack the documents into training sequences: one row per piece."""
+    return packing_plan(docs, sequences_dir=sequences_dir)
 
 
 STAGES = [
@@ -56,17 +58,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, sequences_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each reading its predecessor's Parquet table.
 
     The filters return rows unchanged, whatever other columns they have, and an empty table passes
-    through every stage. A stage's tables are removed once the next stage is stored.
+    through every stage. A stage's tables are removed once the next stage is stored. With
+    ``sequences_dir``, the padded sequences are also written to that new folder as Parquet.
     """
     docs, previous = Corpus(spark, sf_dir).documents, None
     for _, stage in STAGES:
         folder = scratch_folder(spark)
+        options = {"sequences_dir": sequences_dir} if stage is pack else {}
         with scratch_scope():
-            result = stage(spark, docs, sf_dir)
+            result = stage(spark, docs, sf_dir, **options)
             result.write.parquet(folder.path, mode="append")
         if previous:
             previous.remove()

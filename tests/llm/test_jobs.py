@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline on whole tables."""
 
 import random
+import zlib
 
 import duckdb
 import pyarrow as pa
@@ -83,6 +84,19 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, small_shop):
     assert sorted(row.doc_id for row in pieces if row.start == 0) == clean
 
 
+@pytest.mark.parametrize("job", [jobs.pack_documents, corpus_pipeline.run])
+def test_the_written_sequences_hold_every_reported_piece(spark, small_shop, out_dir, job):
+    pieces = job(spark, small_shop, sequences_dir=out_dir).collect()
+    sequences = {row.sequence_id: row for row in spark.read.parquet(out_dir).collect()}
+    assert sum(row.n_tokens for row in sequences.values()) == sum(one.length for one in pieces) > 0
+    for piece in pieces:
+        ids = sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+    for row in sequences.values():
+        padding = 0 if row.n_tokens.bit_count() == 1 else jobs.WINDOW - row.n_tokens
+        assert row.ids[4 * row.n_tokens :] == bytes(4 * padding)
+
+
 def test_grouped_settings_become_flags():
     command = ["near_duplicate_components", "data", "--threshold", "0.9"]
     flags = vars(build_parser(jobs.JOBS).parse_args(command))

@@ -15,7 +15,7 @@ from trug.llm.shingles import Similarity
 from trug.llm.toxicity import ToxicityClassifier
 from trug.llm.urls import ALLOW, BLOCK, UrlRule
 from trug.llm.workers import text_of
-from trug.sources.scratch import scratch_folder
+from trug.sources.scratch import materialize, scratch_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 WINDOW = 2048
@@ -37,19 +37,37 @@ URL_RULES = (
 
 
 def pack_documents(
-    spark: SparkSession, data_dir: str, tokenizer: str = PACKING_TOKENIZER, window: int = WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = PACKING_TOKENIZER,
+    window: int = WINDOW,
+    sequences_dir: str | None = None,
 ) -> DataFrame:
-    """Lay all documents out in training sequences with little padding: one row per piece."""
-    return packing_plan(Corpus(spark, data_dir).documents, tokenizer, window)
+    """Pack all documents into training sequences with little padding: one row per piece.
+
+    With ``sequences_dir``, the padded sequences are also written to that new folder as Parquet.
+    """
+    return packing_plan(Corpus(spark, data_dir).documents, tokenizer, window, sequences_dir)
 
 
 def packing_plan(
-    docs: DataFrame, tokenizer: str = PACKING_TOKENIZER, window: int = WINDOW
+    docs: DataFrame,
+    tokenizer: str = PACKING_TOKENIZER,
+    window: int = WINDOW,
+    sequences_dir: str | None = None,
 ) -> DataFrame:
-    """Where each piece goes. A checksum stands in for its ids, so that they are not shuffled."""
+    """Where each piece went, with a checksum of the ids that arrived there.
+
+    The sequences are assembled into ``sequences_dir`` if it is given. It must not exist yet.
+    """
     pieces = packing.cut_pieces(docs, tokenizer_file(tokenizer), window, END_ID)
+    packed = packing.pack(pieces, window)
+    if sequences_dir:
+        packed = materialize(packed)
+        packing.assemble(packed, window).write.parquet(sequences_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), window)
+    place = "sequence_id", "offset"
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def near_duplicate_components(
