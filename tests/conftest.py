@@ -79,11 +79,11 @@ def out_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def rows_read(spark, tmp_path_factory):
-    """Count the rows that an action reads from files, from an event log of just that action."""
+def task_metrics(spark, tmp_path_factory):
+    """List the metrics of each task of an action, from an event log of just that action."""
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
 
-    def count(action) -> int:
+    def measure(action) -> list[dict]:
         folder = tmp_path_factory.mktemp("events")
         settings = context.getConf().set("spark.eventLog.compress", "false")
         log = java.org.apache.spark.scheduler.EventLoggingListener(
@@ -103,8 +103,28 @@ def rows_read(spark, tmp_path_factory):
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, (folder / "action").read_bytes().splitlines())
-        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+    return measure
+
+
+@pytest.fixture
+def rows_read(task_metrics):
+    """Count the rows that an action reads from files."""
+
+    def count(action) -> int:
+        return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(action))
+
+    return count
+
+
+@pytest.fixture
+def shuffled(task_metrics):
+    """Count the ``Records`` or ``Bytes`` that an action writes to shuffles."""
+
+    def count(action, unit: str = "Records") -> int:
+        writes = [task["Shuffle Write Metrics"] for task in task_metrics(action)]
+        return sum(write[f"Shuffle {unit} Written"] for write in writes)
 
     return count
 

@@ -10,7 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, lowered_words, prose
+from trug.llm.counting import count_pairs
+from trug.llm.key_sums import key_sums
 from trug.llm.language_model import LanguageModel, TreeShape
+from trug.llm.words import Words
+from trug.sources.tables import local_table
 
 SHAPE = TreeShape(max_depth=3, min_count=4, smoothing=4.0)
 BEGIN, END = "\t", "\n"
@@ -127,6 +131,38 @@ def test_scores_are_the_same_when_the_model_outgrows_its_broadcasts(spark, monke
     assert [row.score for row in scored.collect()] == pytest.approx(expected, rel=1e-9)
 
 
+def test_sequences_beyond_the_broadcast_are_not_shuffled_a_row_each(spark, configure, shuffled):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(spark, ["red fox runs home old fox runs away " * 500] * 10)
+    model = LanguageModel.fit(docs, SHAPE)
+    assert shuffled(lambda: model.score(docs, broadcast_entries=0).collect()) < 1.1 * model.tokens
+
+
+def test_counting_pairs_in_more_shards_shuffles_hardly_more(spark, shuffled):
+    def pairs_of(texts):
+        hashes = Words.split(texts).hashes
+        return hashes[::2], hashes[1::2]
+
+    text = " ".join(f"a{number // 20} b{number}" for number in range(40_000))
+    docs = documents(spark, [text])
+    few, many = (count_pairs(docs, pairs_of, shards) for shards in (1, 16))
+    assert shuffled(many.count, "Bytes") < 1.1 * shuffled(few.count, "Bytes")
+    counted = sorted(few.collect())
+    spread = count_pairs(docs, pairs_of, 16, hot_firsts=[counted[0].first])
+    assert len(counted) == 40_000 and sorted(spread.collect()) == counted
+
+
+def test_key_sums_cover_hot_repeated_and_unknown_keys(spark):
+    values = {key: key / 4 for key in range(-300, 300)}
+    lists = {row: [7] * 50 + [row, row, -row, 1000 + row] for row in range(400)} | {400: []}
+    sums = key_sums(
+        local_table(spark, lists.items(), "row LONG, keys ARRAY<LONG>"),
+        local_table(spark, values.items(), "key LONG, value DOUBLE"),
+    )
+    expected = {row: sum(values.get(key, 0) for key in keys) for row, keys in lists.items() if keys}
+    assert sorted(sums.collect()) == sorted(expected.items())
+
+
 def test_a_model_of_nothing_scores_everything_zero(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.score(documents(spark, ["a b"])).collect() == [(0, 3, 0, 0.0, 0.0)]

@@ -3,7 +3,8 @@
 import pytest
 
 from tests.shops import write_shop
-from tests.sql import rows
+from tests.sql import assert_matches, connect, rows, statements
+from trug.operators.versions import overlay, touched
 from trug.plans import merges, mining
 from trug.settings import BROAD_RULES
 from trug.sources.files import Location
@@ -48,6 +49,39 @@ def test_syncing_again_changes_no_basket(spark, odd_shop, out_dir):
     assert second == [(key, after, after, "unchanged") for key, _, after, _ in first if after]
 
 
+def test_a_merge_too_large_to_broadcast_does_not_shuffle_unchanged_rows(
+    spark, out_dir, configure, shuffled
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    outputs, changes = Outputs(spark, out_dir), spark.range(0, 20_000, 50).selectExpr("id", "1 AS v")
+    for version in spark.range(20_000).selectExpr("id", "0 AS v"), changes:
+        with outputs.commit() as commit:
+            commit.upsert("table", version, ["id"])
+    whole, changed = outputs.read("table"), outputs.read("table", keys_of=changes)
+    assert shuffled(whole.collect) < 5000 and shuffled(changed.collect) < 5000
+    assert sorted(whole.collect()) == [(key, int(key % 50 == 0)) for key in range(20_000)]
+    assert rows(changed) == rows(changes)
+
+
+@pytest.mark.parametrize(("blocks", "key_type"), [(1, "long"), (100, "long"), (100, "int")])
+def test_sieved_joins_are_exact_for_null_and_repeated_keys_and_a_full_filter(
+    spark, configure, monkeypatch, blocks, key_type
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    monkeypatch.setattr("trug.operators.sieve.MAX_BLOCKS", blocks)
+    base = spark.range(3000).selectExpr("id", "nullif(id % 1000, 0) AS key")
+    changes = spark.range(0, 1200, 8).selectExpr("id", f"cast(nullif(id, 0) AS {key_type}) AS key")
+    kept, matched = (base.join(changes, "key", how) for how in ("left_anti", "left_semi"))
+    assert rows(touched(base, changes, ["key"])) == rows(matched)
+    assert rows(overlay(base, changes, ["key"])) == rows(kept.unionByName(changes))
+
+
+def test_baskets_are_synced_alike_when_no_table_fits_a_broadcast(spark, odd_shop, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    expected = connect(odd_shop).sql(statements()["sync_baskets"])
+    assert_matches(merges.sync_baskets(spark, odd_shop), expected)
+
+
 def test_a_stopped_merge_leaves_the_table_readable(
     spark, odd_shop, odd_tables, out_dir, monkeypatch
 ):

@@ -1,12 +1,12 @@
 """Exact corpus-wide counts of 64-bit keys, shuffled as arrays instead of a row per key."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trug.llm.arrays import combine, flat_lists, list_array, run_starts, tally
+from trug.llm.arrays import KeyIndex, combine, flat_lists, list_array, run_starts, tally
 from trug.llm.workers import Columns, map_texts
 
 # A task adds up this many keys before it sends or merges their counts.
@@ -53,18 +53,23 @@ def count_pairs(
     pairs_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
     shards: int,
     min_count: int = 1,
+    hot_firsts: Sequence[int] = (),
 ) -> DataFrame:
-    """As ``count_keys``, for pairs: ``first``, ``second``, their combined ``key`` and ``count``."""
+    """As ``count_keys``, for pairs: ``first``, ``second``, their combined ``key`` and ``count``.
+
+    Pairs are dealt by their first key, whose runs then compress as well in many shards as in few.
+    Those of ``hot_firsts``, which would overfill one shard, are spread over all of them.
+    """
 
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        waiting = []
+        waiting, hot = [], KeyIndex(np.array(hot_firsts, np.int64))
         for batch in batches:
             waiting.append(pairs_of(batch["text"]))
             if sum(len(first) for first, _ in waiting) >= _KEYS_AT_ONCE:
-                yield _pairs_by_shard(*map(np.concatenate, zip(*waiting)), shards)
+                yield _pairs_by_shard(*map(np.concatenate, zip(*waiting)), shards, hot)
                 waiting = []
         if waiting:
-            yield _pairs_by_shard(*map(np.concatenate, zip(*waiting)), shards)
+            yield _pairs_by_shard(*map(np.concatenate, zip(*waiting)), shards, hot)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [np.empty(0, np.int64)] * 3
@@ -90,9 +95,10 @@ def _pair_sums(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> lis
     return [first[distinct], second[distinct], np.add.reduceat(counts[order], starts)]
 
 
-def _pairs_by_shard(first: np.ndarray, second: np.ndarray, shards: int) -> Columns:
+def _pairs_by_shard(first: np.ndarray, second: np.ndarray, shards: int, hot: KeyIndex) -> Columns:
     first, second, counts = _pair_sums(first, second, np.ones(len(first), np.int32))
-    numbers = (combine(first, second) % shards).astype(np.min_scalar_type(shards))
+    spread = np.where(hot.find(first) < 0, 0, second)
+    numbers = (combine(first, spread) % shards).astype(np.min_scalar_type(shards))
     # Runs of equal values compress well in the shuffle.
     order = np.argsort(first)
     order = order[np.argsort(numbers[order], kind="stable")]

@@ -3,8 +3,9 @@
 All counts are exact and cover every training text. The vocabulary and the ``suffix_tree``, which
 is counted a level at a time, grow with the corpus and stay distributed tables. A text's score is a
 sum over its words and sequences. The commonest of those are looked up in a bounded broadcast, and
-all others by a join. That join is salted, since what was rare in training may fill the texts to be
-scored. Words and sequences are identified by 64-bit hashes.
+the other words by a join. The other sequences, of which a large model has up to ``max_depth`` at
+each word, travel to their entries as arrays. Both lookups spread hot keys, since what was rare in
+training may fill the texts to be scored. Words and sequences are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from trug.llm.arrays import KeyIndex, list_array, owners_of
 from trug.llm.counting import count_keys, count_pairs
 from trug.llm.key_filter import KeyFilter
+from trug.llm.key_sums import key_sums
 from trug.llm.suffix_tree import BEGIN, END, SuffixTree, extensions, windows
 from trug.llm.words import Words
 from trug.llm.workers import Columns, with_text_columns
@@ -37,6 +39,9 @@ BROADCAST_ENTRIES = 1 << 20
 # Counts are added up in one shard for about this much training text.
 _SHARD_BYTES = 8 << 20
 
+# A context is spread over all shards if it would make up more than this share of one.
+_HOT_SHARE = 1 / 8
+
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,7 +81,9 @@ class LanguageModel:
         spark, context = docs.sparkSession, docs.sparkSession.sparkContext
         texts, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         shards = max(context.defaultParallelism, math.ceil((size or 0) / _SHARD_BYTES))
-        vocabulary = materialize(count_keys(docs, lambda part: Words.lowered(part).hashes, shards))
+        word_counts = count_keys(docs, lambda part: Words.lowered(part).hashes, shards)
+        with _short_lived_shuffles(spark):
+            vocabulary = materialize(word_counts)
         distinct_words, words = vocabulary.agg(F.count("*"), F.sum("count")).first()
         tokens, distinct = (words or 0) + texts, distinct_words + bool(texts)
 
@@ -87,7 +94,9 @@ class LanguageModel:
         evidence = math.log(tokens + 1)
         for depth in range(1, shape.max_depth + 1):
             candidates = partial(_extensions, depth, context.broadcast(tree.levels[-1].keys))
-            frequent = count_pairs(docs, candidates, shards, shape.min_count)
+            hot = tree.levels[-1].sequences.where(count > _HOT_SHARE * tokens / shards)
+            hot_keys = [row.key for row in hot.select("key").collect()]
+            frequent = count_pairs(docs, candidates, shards, shape.min_count, hot_keys)
             with _short_lived_shuffles(spark):
                 tree = tree.deepened(frequent, shape.smoothing, evidence)
             if len(tree.levels) == depth:
@@ -100,7 +109,8 @@ class LanguageModel:
         entries = parts.groupBy("key").agg(
             F.max(count).alias("count"), F.sum("base").alias("base"), F.sum("gain").alias("gain")
         )
-        return cls(materialize(entries), tokens, distinct, tree)
+        with _short_lived_shuffles(spark):
+            return cls(materialize(entries), tokens, distinct, tree)
 
     def score(self, docs: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -110,18 +120,30 @@ class LanguageModel:
         context. A null or empty text is one token. Rows with null or repeated ids are scored
         like any other, and other columns are ignored. A model of no texts scores everything 0.
         """
-        context = docs.sparkSession.sparkContext
+        spark, context = docs.sparkSession, docs.sparkSession.sparkContext
         is_rare = F.col("count") <= _highest_rare_count(self.entries, broadcast_entries)
-        listed = context.broadcast(KeyFilter.of(self.entries, bits_per_key=16))
+        with _short_lived_shuffles(spark):
+            listed = context.broadcast(KeyFilter.of(self.entries, bits_per_key=16))
         common = context.broadcast(_collected(self.entries.where(~is_rare)))
         walk = partial(_walk, len(self.tree.levels), listed, common)
 
-        schema = "n_tokens LONG, n_known LONG, base DOUBLE, gain DOUBLE, rare ARRAY<LONG>"
+        schema = (
+            "n_tokens LONG, n_known LONG, base DOUBLE, gain DOUBLE, "
+            "symbols ARRAY<LONG>, sequences ARRAY<LONG>"
+        )
         walked = with_text_columns(docs.select("doc_id", "text"), walk, schema).drop("text")
         walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
-        occurrences = walked.select("row", F.explode("rare").alias("key"))
+        is_symbol = (F.col("base") > 0) | (F.col("key") == int(BEGIN))
+        symbols = walked.select("row", F.explode("symbols").alias("key"))
+        rare = self.entries.where(is_rare)
+        of_symbols = sketched_join(symbols, rare.where(is_symbol), "key", F.col("row"))
+        of_sequences = key_sums(
+            walked.selectExpr("row", "sequences AS keys"),
+            rare.where(~is_symbol).selectExpr("key", "gain AS value"),
+        )
         rare_sums = (
-            sketched_join(occurrences, self.entries.where(is_rare), "key", F.col("row"))
+            of_symbols.select("row", "base", "gain")
+            .unionByName(of_sequences.selectExpr("row", "0D AS base", "value AS gain"))
             .groupBy("row")
             .agg(
                 F.count_if(F.col("base") > 0).alias("rare_n_known"),
@@ -169,17 +191,20 @@ def _walk(longest: int, listed: Broadcast, common: Broadcast, texts: pa.Array) -
         keys.append(sequences[starts[-1]])
     keys, rows = np.concatenate(keys), owners_of(words.lengths + 2)[np.concatenate(starts)]
     found = index.find(keys)
-    is_rare = found < 0
-    found, common_rows, rare_rows = found[~is_rare], rows[~is_rare], rows[is_rare]
+    is_common, rare = found >= 0, np.flatnonzero(found < 0)
+    found, common_rows, is_symbol = found[is_common], rows[is_common], rare < len(starts[0])
+
+    def per_text(chosen: np.ndarray) -> pa.ListArray:
+        order = np.argsort(rows[chosen], kind="stable")
+        return list_array(keys[chosen][order], np.bincount(rows[chosen], minlength=len(texts)))
+
     return {
         "n_tokens": words.lengths + 1,
         "n_known": np.bincount(common_rows[bases[found] > 0], minlength=len(texts)),
         "base": np.bincount(common_rows, bases[found], len(texts)),
         "gain": np.bincount(common_rows, gains[found], len(texts)),
-        "rare": list_array(
-            keys[is_rare][np.argsort(rare_rows, kind="stable")],
-            np.bincount(rare_rows, minlength=len(texts)),
-        ),
+        "symbols": per_text(rare[is_symbol]),
+        "sequences": per_text(rare[~is_symbol]),
     }
 
 

@@ -75,9 +75,18 @@ def labelled(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     return with_label(lines, catalogue).where(F.col("label").isNotNull())
 
 
-def labelled_purchases(lines: DataFrame, boxes: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The purchased lines that have a label: what baskets and seeds are made of."""
-    return with_box(labelled(lines, catalogue), purchased(boxes))
+def labelled_purchases(
+    lines: DataFrame, boxes: DataFrame, catalogue: DataFrame, *, per_box: bool = False
+) -> DataFrame:
+    """The purchased lines that have a label: what baskets and seeds are made of.
+
+    ``per_box`` keeps only each box's distinct labels, and so shuffles a row per box, not per line.
+    """
+    lines = labelled(lines, catalogue)
+    if not per_box:
+        return with_box(lines, purchased(boxes))
+    contents = lines.groupBy("cart_box").agg(F.collect_set("label").alias("label"))
+    return with_box(contents, purchased(boxes)).withColumn("label", F.explode("label"))
 
 
 def classified(lines: DataFrame, boxes: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
 
+from trug.operators.relational import is_broadcast
+from trug.operators.sieve import sieved
+
 # Up to so many keys are covered by up to so many ranges. More keys are covered by their span.
 _MAX_LISTED_KEYS = 5000
 _MAX_RANGES = 32
@@ -31,7 +34,10 @@ def touched(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Data
     """The stored rows that have one of the incoming keys.
 
     When those are few they are broadcast, and the stored table is scanned but not shuffled.
+    Otherwise only the stored rows that pass a sieve of the keys are shuffled.
     """
+    if _are_large(stored, incoming.select(*keys)):
+        stored, _ = sieved(stored, incoming, keys)
     return stored.join(incoming.select(*keys), list(keys), "left_semi")
 
 
@@ -78,5 +84,16 @@ def superseding(
 
 
 def overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The changed rows, and the base rows whose keys they do not have."""
-    return base.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+    """The changed rows, and the base rows whose keys they do not have.
+
+    As in ``touched``, base rows are shuffled only if they may have changed.
+    """
+    changed = changes.select(*keys)
+    if not _are_large(base, changed):
+        return base.join(changed, list(keys), "left_anti").unionByName(changes)
+    suspects, others = sieved(base, changed, keys)
+    return suspects.join(changed, list(keys), "left_anti").unionByName(others).unionByName(changes)
+
+
+def _are_large(*tables: DataFrame) -> bool:
+    return not any(table.isStreaming or is_broadcast(table) for table in tables)

@@ -14,6 +14,7 @@ from trug.concurrency import concurrently
 from trug.functions.text import joined
 from trug.operators.baskets import gather, larger_than
 from trug.operators.lines import labelled_purchases
+from trug.operators.partitions import distinct_in_ranges
 from trug.operators.versions import newest, overlay, superseding
 from trug.plans.ingestion import screened
 from trug.registry import job
@@ -64,7 +65,7 @@ def merge_page_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
     shop, key = Shop(spark, data_dir), ["item_id"]
     outputs = Outputs.of_job(spark, "merge_page_lines", out_dir)
     # A line that came from no page sorts after all pages of its time, and so wins a tie.
-    original = shop.lines.distinct().withColumns(
+    original = distinct_in_ranges(shop.lines, key).withColumns(
         {"original": F.lit(True), "page_id": F.lit(None).cast("bigint")}
     )
     stored = _written_copy(outputs, "lines", original, key)
@@ -135,7 +136,7 @@ def sync_baskets(
     outputs = Outputs.of_job(spark, "sync_baskets", out_dir)
 
     def baskets_of(*tables: DataFrame) -> DataFrame:
-        return larger_than(gather(labelled_purchases(*tables)), size_limit)
+        return larger_than(gather(labelled_purchases(*tables, per_box=True)), size_limit)
 
     original = baskets_of(shop.lines, shop.boxes, shop.catalogue)
     before = _written_copy(outputs, "baskets", original, key).withColumnRenamed("items", "before")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trug.operators import catalogue, graph, lines, seeds
 from trug.operators.baskets import from_drafts
+from trug.operators.partitions import shuffles_sized_for
 from trug.operators.relational import lookup
 from trug.registry import job
 from trug.settings import RECENT_CUTOFF
@@ -44,6 +45,8 @@ def replacement_families(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("family")
         .agg(F.count_distinct("purchase").alias("family_purchases"))
     )
+    with shuffles_sized_for(shop.lines, shop.boxes):
+        demand = materialize(demand)
     return (
         families.join(sizes.join(demand, "family", "left"), "family")
         .fillna(0, ["family_purchases"])
@@ -62,12 +65,14 @@ def nearest_selling_replacement(
     shop = Shop(spark, data_dir)
     recent = lines.charged_after(lines.purchased(shop.boxes), sold_after)
     varieties = shop.catalogue.select(F.col("variety_id").alias("node"))
-    selling = materialize(
+    selling = (
         lines.with_box(shop.lines, recent)
         .groupBy(F.col("variety").alias("node"))
         .agg(F.count_distinct("item_id").alias("weight"))
         .join(varieties, "node", "left_semi")
     )
+    with shuffles_sized_for(shop.lines, shop.boxes):
+        selling = materialize(selling)
     nearest = graph.nearest_sources(catalogue.links(shop.replacements), selling)
     return (
         varieties.join(selling, "node", "left_anti")
