@@ -103,7 +103,8 @@ def task_metrics(spark, tmp_path_factory):
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, (folder / "action").read_bytes().splitlines())
-        return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        tasks = [event for event in events if "Task Metrics" in event]
+        return [task["Task Info"] | task["Task Metrics"] for task in tasks]
 
     return measure
 

@@ -6,10 +6,12 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, lowered_words, prose
+from trug.llm.arrays import combine, hash_order
 from trug.llm.counting import count_pairs
 from trug.llm.key_sums import key_sums
 from trug.llm.language_model import LanguageModel, TreeShape
@@ -163,6 +165,22 @@ def test_key_sums_cover_hot_repeated_and_unknown_keys(spark):
     assert sorted(sums.collect()) == sorted(expected.items())
 
 
+def test_no_step_of_key_sums_makes_a_row_per_key(spark, task_metrics):
+    lists = local_table(spark, [(0, [7, 8] * 50_000)], "row LONG, keys ARRAY<LONG>")
+    values, found = local_table(spark, [(7, 0.5)], "key LONG, value DOUBLE"), []
+    tasks = task_metrics(lambda: found.extend(key_sums(lists, values).collect()))
+    metrics = [metric for task in tasks for metric in task["Accumulables"]]
+    made = [int(one["Update"]) for one in metrics if one.get("Name") == "number of output rows"]
+    assert max(made) < 1000 and found == [(0, 25_000.0)]
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_hash_order_also_sorts_keys_that_differ_only_in_their_low_bits(size):
+    close = np.random.default_rng(1).integers(-500, 500, size)
+    for keys in close, combine(close, 0):
+        assert hash_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+
+
 def test_a_model_of_nothing_scores_everything_zero(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.score(documents(spark, ["a b"])).collect() == [(0, 3, 0, 0.0, 0.0)]

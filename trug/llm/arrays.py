@@ -43,6 +43,29 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
+def hash_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 64-bit keys, which is fast if they are well mixed.
+
+    Values sort faster than positions, so each position rides in the low bits of its key. That
+    leaves only the few keys that agree in all other bits to be put in order.
+    """
+    low = (1 << len(keys).bit_length()) - 1
+    order = keys & ~low
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= low
+    ordered = keys[order]
+    is_sorted = (ordered[:-1] <= ordered[1:]).all()
+    return order if is_sorted else order[np.argsort(ordered, kind="stable")]
+
+
+def grouped(numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stable order of small integers, followed by their ``tally``."""
+    order = np.argsort(numbers, kind="stable")
+    starts = run_starts(numbers[order])
+    return order, numbers[order[starts]], np.diff(starts, append=len(order))
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     ordered = np.sort(values)

@@ -3,10 +3,21 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trug.llm.arrays import KeyIndex, combine, flat_lists, list_array, run_starts, tally
+from trug.llm.arrays import (
+    KeyIndex,
+    combine,
+    flat_lists,
+    grouped,
+    hash_order,
+    list_array,
+    run_starts,
+    tally,
+    tally_pairs,
+)
 from trug.llm.workers import Columns, map_texts
 
 # A task adds up this many keys before it sends or merges their counts.
@@ -72,12 +83,12 @@ def count_pairs(
             yield _pairs_by_shard(*map(np.concatenate, zip(*waiting)), shards, hot)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.empty(0, np.int64)] * 3
+        sums, waiting = [np.empty(0, np.int64)] * 3, []
         for batch in batches:
-            more = [flat_lists(batch[name])[0] for name in ("firsts", "seconds", "counts")]
-            sums = _pair_sums(*map(np.concatenate, zip(sums, more)))
-        kept = sums[-1] >= min_count
-        first, second, counts = (values[kept] for values in sums)
+            waiting.append([flat_lists(batch[name])[0] for name in ("firsts", "seconds", "counts")])
+            if sum(len(first) for first, _, _ in waiting) >= _KEYS_AT_ONCE:
+                sums, waiting = _pair_sums([sums, *waiting]), []
+        first, second, counts = _pair_sums([sums, *waiting], min_count)
         keys = combine(first, second)
         yield pa.record_batch({"first": first, "second": second, "key": keys, "count": counts})
 
@@ -87,26 +98,29 @@ def count_pairs(
     return by_shard.applyInArrow(add_up, "first LONG, second LONG, key LONG, count LONG")
 
 
-def _pair_sums(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+def _pair_sums(parts: list[list[np.ndarray]], min_count: int = 1) -> list[np.ndarray]:
+    first, second, counts = map(np.concatenate, zip(*parts))
     keys = combine(first, second)
-    order = np.argsort(keys)
+    order = hash_order(keys)
     starts = run_starts(keys[order])
-    distinct = order[starts]
-    return [first[distinct], second[distinct], np.add.reduceat(counts[order], starts)]
+    sums = np.add.reduceat(counts[order], starts)
+    kept = np.flatnonzero(sums >= min_count)
+    distinct = order[starts[kept]]
+    return [first[distinct], second[distinct], sums[kept]]
 
 
 def _pairs_by_shard(first: np.ndarray, second: np.ndarray, shards: int, hot: KeyIndex) -> Columns:
-    first, second, counts = _pair_sums(first, second, np.ones(len(first), np.int32))
-    spread = np.where(hot.find(first) < 0, 0, second)
-    numbers = (combine(first, spread) % shards).astype(np.min_scalar_type(shards))
-    # Runs of equal values compress well in the shuffle.
-    order = np.argsort(first)
-    order = order[np.argsort(numbers[order], kind="stable")]
-    filled, lengths = tally(numbers)
+    (first, firsts), (second, seconds) = pd.factorize(first), pd.factorize(second)
+    # This leaves runs of equal first keys, which compress well in the shuffle.
+    first, second, counts = tally_pairs(first, second)
+    numbers = (combine(firsts, 0) % shards).astype(np.min_scalar_type(shards))[first]
+    spread = np.flatnonzero((hot.find(firsts) >= 0)[first])
+    numbers[spread] = combine(firsts[first[spread]], seconds[second[spread]]) % shards
+    order, filled, lengths = grouped(numbers)
     return {
         "shard": filled,
-        "firsts": list_array(first[order], lengths),
-        "seconds": list_array(second[order], lengths),
+        "firsts": list_array(firsts[first[order]], lengths),
+        "seconds": list_array(seconds[second[order]], lengths),
         "counts": list_array(counts[order], lengths),
     }
 

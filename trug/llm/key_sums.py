@@ -7,7 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trug.llm.arrays import KeyIndex, combine, flat_lists, list_array, owners_of, run_starts, tally
+from trug.llm.arrays import (
+    KeyIndex,
+    combine,
+    flat_lists,
+    grouped,
+    list_array,
+    owners_of,
+    run_starts,
+    tally,
+)
 from trug.llm.workers import Columns, map_batches
 from trug.operators.skew import HOT_KEYS
 
@@ -22,7 +31,7 @@ def key_sums(lists: DataFrame, table: DataFrame) -> DataFrame:
     They are dealt into shards by key, except that the hottest keys are dealt by row and have their
     values in every shard. The shards' sums then meet again by the batch that asked for them.
     """
-    hot = lists.select(F.explode("keys").alias("key")).freqItems(["key"], 1 / HOT_KEYS).first()[0]
+    hot = _hot_keys(lists)
     wanted = lists.agg(F.sum(F.size("keys"))).first()[0] or 0
     needed = (wanted + table.count()) // _SHARD_KEYS + 1
     shards = max(lists.sparkSession.sparkContext.defaultParallelism, needed)
@@ -33,8 +42,7 @@ def key_sums(lists: DataFrame, table: DataFrame) -> DataFrame:
             keys, lengths = flat_lists(batch["keys"])
             rows = np.repeat(batch["row"].to_numpy(), lengths)
             numbers = np.where(hot_keys.find(keys) < 0, keys, combine(rows, 0)) % shards
-            order = np.argsort(numbers.astype(np.min_scalar_type(shards)), kind="stable")
-            filled, sizes = tally(numbers)
+            order, filled, sizes = grouped(numbers.astype(np.min_scalar_type(shards)))
             yield {
                 "shard": filled,
                 "batch": np.repeat(rows[:1], len(filled)),
@@ -54,6 +62,20 @@ def key_sums(lists: DataFrame, table: DataFrame) -> DataFrame:
     return parts.groupBy("batch").applyInArrow(_batch_sums, "row LONG, value DOUBLE")
 
 
+def _hot_keys(lists: DataFrame) -> list[int]:
+    """The commonest keys. One with a large share of all lists has as large a share of a batch."""
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            keys, counts = tally(flat_lists(batch["keys"])[0])
+            is_heavy = counts * HOT_KEYS >= counts.sum()
+            yield {"key": keys[is_heavy], "count": counts[is_heavy]}
+
+    heavy = map_batches(lists.select("keys"), nominate, "key LONG, count LONG")
+    totals = heavy.groupBy("key").agg(F.sum("count").alias("count"))
+    return [row.key for row in totals.orderBy(F.desc("count")).take(HOT_KEYS)]
+
+
 def _shard_sums(dealt: pa.Table, table: pa.Table) -> pa.Table:
     keys, lengths = flat_lists(dealt["keys"])
     found = KeyIndex(table["key"].to_numpy()).find(keys)
