@@ -174,6 +174,23 @@ def test_no_step_of_key_sums_makes_a_row_per_key(spark, task_metrics):
     assert max(made) < 1000 and found == [(0, 25_000.0)]
 
 
+def test_the_table_of_key_sums_is_not_shuffled_a_row_per_entry(spark, shuffled):
+    values = spark.range(-50_000, 50_000, 1, 2).selectExpr("id AS key", "id / 4 AS value")
+    lists = local_table(spark, [(0, [-50_000, 7, 7, 50_000])], "row LONG, keys ARRAY<LONG>")
+    found = []
+    assert shuffled(lambda: found.extend(key_sums(lists, values).collect())) < 1000
+    assert found == [(0, -12_496.5)]
+
+
+def test_key_sums_find_every_entry_of_a_table_that_is_dealt_in_parts(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
+    monkeypatch.setattr("trug.llm.key_sums._SHARD_KEYS", 500)
+    values = spark.range(-1000, 1000, numPartitions=1).selectExpr("id AS key", "id / 4 AS value")
+    lists = {row: [-3, 999, row] for row in range(-1000, 1000)}
+    sums = key_sums(local_table(spark, lists.items(), "row LONG, keys ARRAY<LONG>"), values)
+    assert sorted(sums.collect()) == [(row, sum(keys) / 4) for row, keys in lists.items()]
+
+
 @pytest.mark.parametrize("size", [0, 1, 5000])
 def test_hash_order_also_sorts_keys_that_differ_only_in_their_low_bits(size):
     close = np.random.default_rng(1).integers(-500, 500, size)

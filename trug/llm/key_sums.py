@@ -14,6 +14,7 @@ from trug.llm.arrays import (
     grouped,
     list_array,
     owners_of,
+    ranges,
     run_starts,
     tally,
 )
@@ -50,9 +51,7 @@ def key_sums(lists: DataFrame, table: DataFrame) -> DataFrame:
                 "keys": list_array(keys[order], sizes),
             }
 
-    everywhere, own = F.sequence(F.lit(0), F.lit(shards - 1)), F.pmod("key", shards).cast("int")
-    homes = F.when(F.col("key").isin(hot), everywhere).otherwise(F.array(own))
-    values = table.select(F.explode(homes).alias("shard"), "key", "value")
+    values = _dealt_entries(table, shards, hot, _SHARD_KEYS)
     schema = "shard INT, batch LONG, rows ARRAY<LONG>, keys ARRAY<LONG>"
     dealt = map_batches(lists.select("row", "keys"), deal, schema)
     asked, held = (one.repartitionById(shards, "shard").groupBy("shard") for one in (dealt, values))
@@ -62,6 +61,39 @@ def key_sums(lists: DataFrame, table: DataFrame) -> DataFrame:
     return parts.groupBy("batch").applyInArrow(_batch_sums, "row LONG, value DOUBLE")
 
 
+def _dealt_entries(table: DataFrame, shards: int, hot: list[int], at_once: int) -> DataFrame:
+    """The table as arrays of ``keys`` and ``values`` by ``shard``, with hot keys in every shard.
+
+    A task deals ``at_once`` entries together, so its arrays stay long when there are many shards.
+    """
+
+    def by_shard(batches: list[pa.RecordBatch]) -> Columns:
+        keys, values = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        is_hot = KeyIndex(np.array(hot, np.int64)).find(keys) >= 0
+        copies = np.where(is_hot, shards, 1)
+        numbers = ranges(np.where(is_hot, 0, keys % shards), copies)
+        order, filled, sizes = grouped(numbers.astype(np.min_scalar_type(shards)))
+        entries = owners_of(copies)[order]
+        return {
+            "shard": filled,
+            "keys": list_array(keys[entries], sizes),
+            "values": list_array(values[entries], sizes),
+        }
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= at_once:
+                yield by_shard(waiting)
+                waiting = []
+        if waiting:
+            yield by_shard(waiting)
+
+    schema = "shard INT, keys ARRAY<LONG>, values ARRAY<DOUBLE>"
+    return map_batches(table.select("key", "value"), deal, schema)
+
+
 def _hot_keys(lists: DataFrame) -> list[int]:
     """The commonest keys. One with a large share of all lists has as large a share of a batch."""
 
@@ -78,11 +110,12 @@ def _hot_keys(lists: DataFrame) -> list[int]:
 
 def _shard_sums(dealt: pa.Table, table: pa.Table) -> pa.Table:
     keys, lengths = flat_lists(dealt["keys"])
-    found = KeyIndex(table["key"].to_numpy()).find(keys)
+    held, values = (flat_lists(table[name])[0] for name in ("keys", "values"))
+    found = KeyIndex(held).find(keys)
     hits = np.flatnonzero(found >= 0)
     rows = flat_lists(dealt["rows"])[0][hits]
     starts = run_starts(rows)
-    sums = np.add.reduceat(table["value"].to_numpy()[found[hits]], starts)
+    sums = np.add.reduceat(values[found[hits]], starts)
     sizes = np.bincount(owners_of(lengths)[hits[starts]], minlength=len(dealt))
     lists = {"rows": list_array(rows[starts], sizes), "sums": list_array(sums, sizes)}
     return pa.table({"batch": dealt["batch"], **lists})
