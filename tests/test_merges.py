@@ -1,8 +1,10 @@
 """Merges give the same tables however their input is repeated, split or interrupted."""
 
+import random
+
 import pytest
 
-from tests.shops import write_shop
+from tests.shops import at, write_shop
 from tests.sql import assert_matches, connect, rows, statements
 from trug.operators.versions import overlay, touched
 from trug.plans import merges, mining
@@ -82,6 +84,30 @@ def test_baskets_are_synced_alike_when_no_table_fits_a_broadcast(spark, odd_shop
     assert_matches(merges.sync_baskets(spark, odd_shop), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "times"), [(merges.merge_page_lines, 0.5), (merges.sync_baskets, 2)]
+)
+def test_the_texts_of_the_lines_stay_out_of_most_shuffles(spark, tmp_path, shuffled, job, times):
+    # Made-up product groups, too long and random for a shuffle to compress.
+    groups = [random.Random(number).randbytes(250).hex() for number in range(499)]
+    lines = [(item, item // 5, "v", groups[item % 499], at()) for item in range(20_000)]
+    tables = {
+        "cart_box_item": lines + lines[::100],
+        "cart_box": [(box, box, 1, 20240101, None, 1.0, 1.0, at()) for box in range(4000)],
+        "variety": [("v", "rose", "red")],
+    }
+    shop, results = write_shop(tmp_path / "shop", tables), []
+    moved = shuffled(lambda: results.append(job(spark, shop)), "Bytes")
+    assert moved < times * len(lines) * len(groups[0])
+    assert assert_matches(results[0], connect(shop).sql(statements()[job.__name__])) >= 4000
+
+
+def test_baskets_are_synced_alike_when_labels_are_too_many_to_code(spark, odd_shop, monkeypatch):
+    monkeypatch.setattr("trug.operators.codes.MAX_CODES", 3)
+    expected = connect(odd_shop).sql(statements()["sync_baskets"])
+    assert_matches(merges.sync_baskets(spark, odd_shop), expected)
+
+
 def test_a_stopped_merge_leaves_the_table_readable(
     spark, odd_shop, odd_tables, out_dir, monkeypatch
 ):

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.sql import rows
+from trug.operators.partitions import scans_sized_for, without_copies
 from trug.plans.substitutes import nearest_selling_replacement, replacement_families
 from trug.sources.tables import local_table
 
@@ -42,3 +43,22 @@ def test_tasks_stay_small_when_the_session_has_too_few_partitions(
     assert found == expected
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
+def test_scans_are_split_by_their_rows_only_within_the_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("trug.operators.partitions.ROWS_PER_TASK", 100)
+    folder, cores = str(tmp_path / "table"), spark.sparkContext.defaultParallelism
+    spark.range(400 * cores, numPartitions=4 * cores).write.parquet(folder)
+    with scans_sized_for(spark.read.parquet(folder)):
+        assert spark.read.parquet(folder).rdd.getNumPartitions() == 4 * cores
+    assert spark.read.parquet(folder).rdd.getNumPartitions() == cores
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+@pytest.mark.parametrize("blocks", [1, 100])
+def test_copies_go_and_differing_rows_of_a_repeated_or_null_key_stay(spark, monkeypatch, blocks):
+    monkeypatch.setattr("trug.operators.sieve.MAX_BLOCKS", blocks)
+    distinct = [(key, "a") for key in [*range(1000), None]] + [(1, "b"), (2, None), (None, None)]
+    copies = [*distinct[::5], (None, "a"), (None, None), (2, None)]
+    table = local_table(spark, distinct + copies, "key BIGINT, value STRING")
+    assert rows(without_copies(table, ["key"])) == rows(table.distinct())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trug.functions.text import label
+from trug.operators.codes import Codebook
 from trug.operators.relational import lookup
 from trug.sources.scratch import materialize
 
@@ -76,13 +77,21 @@ def labelled(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def labelled_purchases(
-    lines: DataFrame, boxes: DataFrame, catalogue: DataFrame, *, per_box: bool = False
+    lines: DataFrame,
+    boxes: DataFrame,
+    catalogue: DataFrame,
+    *,
+    per_box: bool = False,
+    codes: Codebook | None = None,
 ) -> DataFrame:
     """The purchased lines that have a label: what baskets and seeds are made of.
 
     ``per_box`` keeps only each box's distinct labels, and so shuffles a row per box, not per line.
+    With ``codes``, the codebook of the lines' labels, ``label`` holds a label's code.
     """
     lines = labelled(lines, catalogue)
+    if codes is not None:
+        lines = codes.encode(lines)
     if not per_box:
         return with_box(lines, purchased(boxes))
     contents = lines.groupBy("cart_box").agg(F.collect_set("label").alias("label"))

@@ -1,9 +1,13 @@
-"""Sizing shuffles by their rows, so that a task's memory does not grow with the table."""
+"""Sizing scans and shuffles by their rows, so that a task's memory does not grow with the table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trug.operators.sieve import sieved
+from trug.sources.scratch import materialize
 
 ROWS_PER_TASK = 500_000
 
@@ -22,19 +26,23 @@ def shuffles_sized_for(*tables: DataFrame) -> Iterator[None]:
     in a sort or hash table. Unlike a repartitioning, this leaves it free to broadcast a small side
     and to split a hot key. The settings are the session's, and are put back when the block ends.
     """
-    conf = tables[0].sparkSession.conf
     settings = {
         "spark.sql.shuffle.partitions": partitions_for(*tables),
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    before = {name: conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            conf.set(name, value)
+    with _configured(tables[0].sparkSession, settings):
+        yield
+
+
+@contextmanager
+def scans_sized_for(table: DataFrame) -> Iterator[None]:
+    """Split the scans that run in the block into about ``partitions_for`` the table.
+
+    Spark splits files by compressed bytes too, so a task that sorts what it reads could spill.
+    """
+    settings = {"spark.sql.files.minPartitionNum": partitions_for(table)}
+    with _configured(table.sparkSession, settings):
         yield
-    finally:
-        for name, value in before.items():
-            conf.set(name, value)
 
 
 def distinct_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,3 +51,30 @@ def distinct_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Rows with neighbouring keys compress better, in the shuffle and in files, than scattered ones.
     """
     return rows.repartitionByRange(partitions_for(rows), *keys).distinct()
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of a stored table. Keys may be null, or shared by rows that differ.
+
+    The keys are counted first, and only rows whose key may occur twice are shuffled whole.
+    """
+    ranges = rows.select(*keys).repartitionByRange(partitions_for(rows), *keys)
+    counts = ranges.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    repeated = materialize(counts.where(F.col("_rows") > 1).select(*keys))
+    suspects, others = sieved(rows, repeated, keys)
+    return others.unionByName(distinct_in_ranges(suspects, keys))
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

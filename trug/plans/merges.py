@@ -5,7 +5,7 @@ that beat their stored version, so a merge costs a scan rather than a rewrite, c
 when repeated, and gives the same table however its input is split into loads.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from trug.concurrency import concurrently
 from trug.functions.text import joined
 from trug.operators.baskets import gather, larger_than
-from trug.operators.lines import labelled_purchases
-from trug.operators.partitions import distinct_in_ranges
+from trug.operators.codes import Codebook
+from trug.operators.lines import labelled, labelled_purchases
+from trug.operators.partitions import scans_sized_for, shuffles_sized_for, without_copies
 from trug.operators.versions import newest, overlay, superseding
 from trug.plans.ingestion import screened
 from trug.registry import job
@@ -45,7 +46,7 @@ def upsert_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     outputs = Outputs.of_job(spark, "upsert_boxes", out_dir)
     stored, updates = concurrently(
         spark,
-        lambda: _written_copy(outputs, "boxes", stored_boxes(shop.boxes), key),
+        lambda: _written_copy(outputs, "boxes", lambda: stored_boxes(shop.boxes), key),
         lambda: materialize(latest_updates(shop.box_updates)),
     )
     winners = superseding(updates, outputs.read("boxes", keys_of=updates), key, BOX_ORDER)
@@ -65,10 +66,11 @@ def merge_page_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
     shop, key = Shop(spark, data_dir), ["item_id"]
     outputs = Outputs.of_job(spark, "merge_page_lines", out_dir)
     # A line that came from no page sorts after all pages of its time, and so wins a tie.
-    original = distinct_in_ranges(shop.lines, key).withColumns(
-        {"original": F.lit(True), "page_id": F.lit(None).cast("bigint")}
-    )
-    stored = _written_copy(outputs, "lines", original, key)
+    marks = {"original": F.lit(True), "page_id": F.lit(None).cast("bigint")}
+    with scans_sized_for(shop.lines):
+        stored = _written_copy(
+            outputs, "lines", lambda: without_copies(shop.lines, key).withColumns(marks), key
+        )
     with outputs.commit() as commit:
         records = (
             pages.line_records(screened(commit, pages.line_pages(shop.pages)))
@@ -101,7 +103,7 @@ def refresh_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None =
     entries = entries.withColumnRenamed("key", "variety_id")
     stored, fetched = concurrently(
         spark,
-        lambda: _written_copy(outputs, "catalogue", never_fetched, key),
+        lambda: _written_copy(outputs, "catalogue", lambda: never_fetched, key),
         lambda: materialize(newest(entries, key, pages.PAGE_ORDER)),
     )
     same_group = F.equal_null("product_group", "previous.product_group")
@@ -135,24 +137,30 @@ def sync_baskets(
     shop, key = Shop(spark, data_dir), ["purchase"]
     outputs = Outputs.of_job(spark, "sync_baskets", out_dir)
 
-    def baskets_of(*tables: DataFrame) -> DataFrame:
-        return larger_than(gather(labelled_purchases(*tables, per_box=True)), size_limit)
+    def baskets_of(lines: DataFrame, boxes: DataFrame, catalogue: DataFrame) -> DataFrame:
+        codes = Codebook.of(labelled(lines, catalogue), "label")
+        bought = labelled_purchases(lines, boxes, catalogue, per_box=True, codes=codes)
+        return codes.decode(larger_than(gather(bought), size_limit))
 
-    original = baskets_of(shop.lines, shop.boxes, shop.catalogue)
-    before = _written_copy(outputs, "baskets", original, key).withColumnRenamed("items", "before")
+    with scans_sized_for(shop.lines), shuffles_sized_for(shop.boxes):
+        before = _written_copy(
+            outputs, "baskets", lambda: baskets_of(shop.lines, shop.boxes, shop.catalogue), key
+        ).withColumnRenamed("items", "before")
     for merge in (merge_page_lines, upsert_boxes, refresh_catalogue):
         with scratch_scope():
             merge(spark, data_dir, outputs.path)
 
     merged = Outputs(spark, outputs.path)
-    after = baskets_of(*map(merged.read, ["lines", "boxes", "catalogue"]))
+    lines, boxes, catalogue = map(merged.read, ["lines", "boxes", "catalogue"])
     outcome = (
         F.when(F.col("before").isNull(), "added")
         .when(F.col("items").isNull(), "removed")
         .when(F.col("items") == F.col("before"), "unchanged")
         .otherwise("changed")
     )
-    compared = materialize(before.join(after, key, "full").withColumn("outcome", outcome))
+    with scans_sized_for(shop.lines), shuffles_sized_for(boxes):
+        after = baskets_of(lines, boxes, catalogue)
+        compared = materialize(before.join(after, key, "full").withColumn("outcome", outcome))
     changes = compared.where(F.col("outcome") != "unchanged").select("purchase", "items")
     with merged.commit() as commit:
         commit.upsert("baskets", changes, key, remove_if=F.col("items").isNull())
@@ -161,9 +169,9 @@ def sync_baskets(
 
 
 def _written_copy(
-    outputs: Outputs, name: str, original: DataFrame, key: Sequence[str]
+    outputs: Outputs, name: str, original: Callable[[], DataFrame], key: Sequence[str]
 ) -> DataFrame:
     if name not in outputs:
         with outputs.commit() as commit:
-            commit.upsert(name, original, key)
+            commit.upsert(name, original(), key)
     return outputs.read(name)
